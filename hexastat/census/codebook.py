@@ -7,13 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexastat.functions.expressions import named, quoted, text_literal
+from hexastat.functions.expressions import quoted, text_literal
 
 THEMES = ("activite", "demographie", "habitat", "mobilite")
 IGNORED = "IGNORE"
 
 CODE_WIDTH = 3
 
+# Published columns follow the variables' names, except that activity opens with the number of students.
+FIRST_VARIABLE = "INEEM"
+
 # Labels become columns, so the codebook is read into the plan; a real one has under a thousand entries.
 MAX_ENTRIES = 20_000
 
@@ -24,9 +27,9 @@ def padded_code(code: str) -> Column:
 
 
 def entries(logement_valeurs: DataFrame) -> DataFrame:
-    """The `theme`, `cod_var`, padded `code` and `libelle` of each row of the raw codebook."""
+    """The distinct `theme`, `cod_var`, padded `code` and `libelle` of the raw codebook."""
     coded = logement_valeurs.withColumn("code", padded_code("cod_mod"))
-    return coded.selectExpr("theme", "cod_var", "code", "libelle_a_afficher_apres_aggregation AS libelle")
+    return coded.selectExpr("theme", "cod_var", "code", "libelle_a_afficher_apres_aggregation AS libelle").distinct()
 
 
 @dataclass(frozen=True)
@@ -72,19 +75,15 @@ class Codebook:
 
     @classmethod
     def read(cls, logement_valeurs: DataFrame) -> "Codebook":
-        """Read the raw codebook, rejecting a code with two labels and a label shared by two variables.
-
-        Variables and labels keep the order in which the codebook lists them.
-        """
-        listed = entries(logement_valeurs)
-        numbered = listed.selectExpr("*", "monotonically_increasing_id() AS line")
-        rows = numbered.groupBy(*listed.columns).agg(*named(line="min(line)")).orderBy("line").take(MAX_ENTRIES + 1)
+        """Read the raw codebook, rejecting a code with two labels and a label shared by two variables."""
+        column_order = F.expr(f"cod_var != '{FIRST_VARIABLE}'"), "cod_var", "code"
+        rows = entries(logement_valeurs).orderBy(*column_order).take(MAX_ENTRIES + 1)
         if len(rows) > MAX_ENTRIES:
             raise ValueError(f"The codebook has more than {MAX_ENTRIES} entries")
         reject_repeats("Codes with several labels or themes", ((row.cod_var, row.code) for row in rows))
 
         labelled = defaultdict(dict)
-        for theme, name, code, label, _ in rows:
+        for theme, name, code, label in rows:
             if theme != IGNORED:
                 labelled[name, theme][code] = label
         published = tuple(Variable(name, theme, labels) for (name, theme), labels in labelled.items())

@@ -20,7 +20,7 @@ def _census(spark: SparkSession, data_dir: str) -> tuple[RawTables, Codebook]:
 def codebook_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and store the codebook, and list the variables, codes and labels that each theme publishes."""
     raw, _ = _census(spark, data_dir)
-    stored = publish(entries(raw["logement_valeurs"]).distinct(), "logement_modalites", INTERMEDIATE)
+    stored = publish(entries(raw["logement_valeurs"]), "logement_modalites", INTERMEDIATE)
     return stored.where(f"theme != '{IGNORED}'")
 
 

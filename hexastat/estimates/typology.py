@@ -28,11 +28,12 @@ def housing_shares(commune_counts: DataFrame) -> DataFrame:
 
 def with_class(shares: DataFrame, classes: int = 6, seed: int = 1) -> DataFrame:
     """Add `classe`, which groups communes with close shares; class 1 is the largest."""
-    shares, count = materialize_and_measure(shares)
-    if count == 0:
+    profile = f"array({', '.join(SHARE_LABELS)})"
+    shares, profiles = materialize_and_measure(shares, f"approx_count_distinct({profile})")
+    if profiles < 2:
         return shares.selectExpr("*", "1 AS classe")
-    points = shares.withColumn("features", array_to_vector(F.expr(f"array({', '.join(SHARE_LABELS)})")))
-    clustered = KMeans(k=classes, seed=seed, maxIter=50, tol=0.003).fit(points).transform(points)
+    points = shares.withColumn("features", array_to_vector(F.expr(profile)))
+    clustered = KMeans(k=min(classes, profiles), seed=seed, maxIter=50, tol=0.003).fit(points).transform(points)
     sizes = clustered.groupBy("prediction").agg(*named(size="count(*)", least=f"min({COMMUNE})")).take(classes)
     ranking = ", ".join(str(row.prediction) for row in sorted(sizes, key=lambda row: (-row.size, row.least)))
     return clustered.selectExpr(*shares.columns, f"int(array_position(array({ranking}), prediction)) AS classe")

@@ -92,17 +92,19 @@ def interior_point(shape: str) -> Column:
     above = "array_min(filter(s.ys, h -> h > s.middle))"
     crossing = "(e.`0`.x * (e.`1`.y - s.y) - e.`1`.x * (e.`0`.y - s.y)) / (e.`1`.y - e.`0`.y)"
     crossings = f"transform(filter({edges_sql('r')}, e -> (e.`0`.y > s.y) != (e.`1`.y > s.y)), e -> {crossing})"
-    middle = f"named_struct('x', (s.xs[i] + s.xs[i + 1]) / 2, 'y', s.y, 'srid', {shape}.srid)"
+    stretch = "named_struct('width', s.xs[i + 1] - s.xs[i], 'x', (s.xs[i] + s.xs[i + 1]) / 2, 'y', s.y)"
     steps_per_polygon = (
         "named_struct('rings', s, 'ys', flatten(s).y, 'middle', (array_min(s[0].y) + array_max(s[0].y)) / 2)",
         f"named_struct('rings', s.rings, 'y', ({below} + {above}) / 2)",
         f"named_struct('y', s.y, 'xs', sort_array(flatten(transform(s.rings, r -> {crossings}))))",
-        f"transform(sequence(0, size(s.xs) - 2, 2), i -> struct(s.xs[i + 1] - s.xs[i] AS width, {middle} AS middle))",
+        f"transform(sequence(0, size(s.xs) - 2, 2), i -> {stretch})",
     )
     stretches = f"{shape}.polygons"
     for step in steps_per_polygon:
         stretches = f"transform({stretches}, s -> {step})"
-    return F.expr(f"array_max(flatten({stretches})).middle")
+    widest = f"array(array_max(flatten({stretches})))"
+    middle = f"transform({widest}, _widest -> named_struct('x', _widest.x, 'y', _widest.y, 'srid', {shape}.srid))[0]"
+    return F.expr(f"if({shape} IS NULL, NULL, {middle})")
 
 
 def point_ewkt(location: str) -> Column:

@@ -55,6 +55,8 @@ class DeliveredSales:
         if len(pending) > MAX_PENDING_DELIVERIES:
             raise ValueError(f"More than {MAX_PENDING_DELIVERIES} deliveries are pending")
         deliveries = sorted(row.date_livraison for row in pending)
+        if deliveries and _last_delivery(self.transfers) is None:
+            self.rebuild(dvf, deliveries[-1])
         self._update_sales()
         for delivery in deliveries:
             self.apply(dvf, delivery)

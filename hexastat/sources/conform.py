@@ -24,7 +24,7 @@ _PARTS = {
     "logement_valeurs": {"logement_2020_valeurs": {}},
     "cog": {
         "cog_communes": {},
-        "cog_(arrondissement|departement|region)s": {"type_entite": r"'\1'"},
+        "cog_(arrondissement|departement|region)s": {"type_entite": r"'\1'", "codes_postaux": "NULL"},
     },
     "contours": {
         "shape_commune_2024": {"code": "insee_com", "couche": "'commune'", **_OUTLINE},

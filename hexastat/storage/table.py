@@ -131,6 +131,8 @@ class Table:
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _write_folder(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+        if not rows.columns:
+            return []
         name = f"write=w{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         if partition_by is None:

@@ -35,7 +35,7 @@ def chord_of_arc(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
 
 
-def arc_metres(squared_chord: str) -> Column:
-    """The distance along the surface between two points, from their squared distance in space."""
-    half_sine = f"sqrt({squared_chord}) / (2 * {_RADIUS})"
+def arc_metres(chord: str) -> Column:
+    """The distance along the surface between two points, from their straight distance in space."""
+    half_sine = f"{chord} / (2 * {_RADIUS})"
     return F.expr(f"2 * {_RADIUS} * asin(if({half_sine} > 1, 1D, {half_sine}))")

@@ -40,12 +40,12 @@ def with_containing(
 
 
 def shapes_within(points: DataFrame, shapes: DataFrame, key: str, shape: str, distance: float) -> DataFrame:
-    """The distinct `x`, `y` of `points` with the `key` and `distance` of each shape at most that far away.
+    """Each distinct row of `points` with the `key` and `distance` of each shape at most that far away.
 
     The distance is 0 inside a shape, and otherwise that to the nearest point of its border.
     """
-    places = points.select("x", "y").dropna().distinct()
-    inside = with_containing(places, shapes, key, shape).selectExpr("x", "y", f"explode(containing) AS {key}")
+    own = points.columns
+    inside = with_containing(points, shapes, key, shape).selectExpr(*own, f"explode_outer(containing) AS {key}")
     reach = double_literal(distance)
     around_edge = {
         "x": (f"x1 - {reach}", f"x2 + {reach}"),
@@ -53,10 +53,10 @@ def shapes_within(points: DataFrame, shapes: DataFrame, key: str, shape: str, di
     }
     along = "try_divide((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1), pow(x2 - x1, 2) + pow(y2 - y1, 2))"
     near_border = (
-        join_within_boxes(places, edges(shapes, [key], shape), around_edge, 4 * distance)
+        join_within_boxes(points, edges(shapes, [key], shape), around_edge, 4 * distance)
         .withColumn("_along", F.expr(f"least(greatest({along}, 0), 1)"))
-        .selectExpr("x", "y", key, "hypot(x - x1 - _along * (x2 - x1), y - y1 - _along * (y2 - y1)) AS distance")
+        .selectExpr(*own, key, "hypot(x - x1 - _along * (x2 - x1), y - y1 - _along * (y2 - y1)) AS distance")
         .where(f"distance <= {reach}")
     )
-    found = near_border.unionByName(inside.withColumn("distance", F.lit(0.0)))
-    return found.groupBy("x", "y", key).agg(*named(distance="min(distance)"))
+    found = near_border.unionByName(inside.dropna(subset=[key]).withColumn("distance", F.lit(0.0)))
+    return found.groupBy(*own, key).agg(*named(distance="min(distance)"))

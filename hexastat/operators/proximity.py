@@ -1,7 +1,7 @@
 """Group and count things that lie within a fixed distance of each other."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,88 +9,123 @@ from pyspark.sql import functions as F
 from hexastat.functions.expressions import double_literal, named
 from hexastat.operators.graphs import connected_components
 from hexastat.operators.grid import join_within_boxes
+from hexastat.operators.joins import stack
 from hexastat.operators.neighbours import with_nearest
+from hexastat.operators.ranking import top_per_group
+from hexastat.operators.skew import look_up
 from hexastat.operators.tiles import Space
 from hexastat.storage.scratch import materialize, materialize_and_measure
 
+# Neither number changes a result; beyond them, a slower exact path takes over.
+WITNESSES_PER_CELL = 16
+FEW_POINTS = 16
 
-def _squared_norm(differences: Sequence[str]) -> str:
-    return " + ".join(f"({difference}) * ({difference})" for difference in differences)
 
+def _norm(differences: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({difference}) * ({difference})' for difference in differences)})"
 
-def chain_clusters(points: DataFrame, identifier: str, space: Space, radius: float) -> DataFrame:
+
+def chain_clusters(
+    points: DataFrame, identifier: str, space: Space, radius: float, witnesses: int = WITNESSES_PER_CELL
+) -> DataFrame:
     """Give each `identifier` a `cluster` label, shared along chains of points at most `radius` apart.
 
     Pairs of points are never listed. Grid cells are so small that all the points of one are linked, which
-    leaves a graph of cells with a few dozen possible neighbours each. Most pairs of cells are decided by one
-    point of each or by their bounding boxes, and the rest by a nearest-neighbour search.
+    leaves a graph of cells with a few dozen possible neighbours each. Nearly every pair of cells is decided by
+    a few `witnesses` from each, and the rest exactly, by a nearest-neighbour search over all their points.
     """
     axes = list(space.axes)
     side = double_literal(0.999 * radius / math.sqrt(len(axes)))
     indices = (f"string(floor({axis} / {side}))" for axis in axes)
     points = materialize(points.selectExpr(identifier, *axes, f"concat_ws(':', {', '.join(indices)}) AS cell"))
-    pairs, undecided = materialize_and_measure(_close_cells(points, axes, radius), "count_if(NOT linked)")
+    pairs, undecided = materialize_and_measure(_close_cells(points, axes, radius, witnesses), "count_if(NOT linked)")
     links = pairs.where("linked").select("cell", "other")
     if undecided:
         links = links.union(_linked_by_some_point(points, pairs.where("NOT linked"), space, radius))
     components = connected_components(links).toDF("cell", "component")
-    return points.join(components, "cell", "left").selectExpr(identifier, "coalesce(component, cell) AS cluster")
+    clustered = look_up(points, components, ["cell"], spread_by=[identifier])
+    return clustered.selectExpr(identifier, "coalesce(component, cell) AS cluster")
 
 
-def _close_cells(points: DataFrame, axes: list[str], radius: float) -> DataFrame:
-    """The pairs of cells whose boxes are within reach; `linked` if their first points already are."""
-    reach = double_literal(radius)
+def _close_cells(points: DataFrame, axes: list[str], radius: float, witnesses: int) -> DataFrame:
+    """The pairs of cells that are `linked` by their witnesses, or that may be by their other points."""
+    reach, position = double_literal(radius), f"struct({', '.join(axes)})"
     limits = {f"{end}_{axis}": f"{end}({axis})" for axis in axes for end in ("min", "max")}
-    cells = points.groupBy("cell").agg(*named(point=f"min(struct({', '.join(axes)}))", **limits))
+    places = points.select("cell", *axes).distinct()
+    chosen = top_per_group(places, ["cell"], f"xxhash64({position}), {position}", witnesses)
+    cells = places.groupBy("cell").agg(*named(is_whole=f"count(*) <= {witnesses}", **limits))
+    cells = cells.join(chosen.groupBy("cell").agg(*named(witnesses=f"collect_list({position})")), "cell")
     others = cells.toDF("other", *(f"other_{name}" for name in cells.columns[1:]))
+
     around = {f"min_{axis}": (f"other_min_{axis} - 2 * {reach}", f"other_max_{axis} + {reach}") for axis in axes}
-    gaps = [f"greatest(min_{axis} - other_max_{axis}, other_min_{axis} - max_{axis}, 0)" for axis in axes]
-    offsets = [f"point.{axis} - other_point.{axis}" for axis in axes]
+    gap = _norm(f"greatest(min_{axis} - other_max_{axis}, other_min_{axis} - max_{axis}, 0)" for axis in axes)
+    apart = _norm(f"a.{axis} - b.{axis}" for axis in axes)
+    linked = f"exists(witnesses, a -> exists(other_witnesses, b -> {apart} <= {reach}))"
     return (
         join_within_boxes(cells, others, around, 4 * radius)
-        .where(f"cell < other AND sqrt({_squared_norm(gaps)}) <= {reach}")
-        .selectExpr("cell", "other", f"sqrt({_squared_norm(offsets)}) <= {reach} AS linked")
+        .where(f"cell < other AND {gap} <= {reach}")
+        .withColumn("linked", F.expr(linked))
+        .where("NOT (is_whole AND other_is_whole) OR linked")
+        .select("cell", "other", "linked")
     )
 
 
 def _linked_by_some_point(points: DataFrame, pairs: DataFrame, space: Space, radius: float) -> DataFrame:
     """The pairs of cells in which a point of the first has its nearest point of the other within reach."""
-    asking = points.select("cell", *space.axes).join(pairs.select("cell", "other"), "cell")
-    offered = points.selectExpr("cell AS other", "cell", *space.axes).join(pairs.select("other"), "other", "left_semi")
+    places = points.select("cell", *space.axes).distinct()
+    asking = places.join(pairs.select("cell", "other"), "cell")
+    offered = places.selectExpr("*", "cell AS other").join(pairs.select("other"), "other", "left_semi")
     found = with_nearest(asking, offered, Space(space.axes, ["other"], space.extent), ["cell"], k=1)
     return found.where(f"sqrt(get(nearest, 0).squared_distance) <= {double_literal(radius)}").select("cell", "other")
 
 
-def count_within(centres: DataFrame, things: DataFrame, axes: Sequence[str], radius: float) -> DataFrame:
-    """Per centre `id`: the `count` of distinct thing ids within `radius`, and their least `squared_distance`.
+def count_within(
+    centres: DataFrame, things: DataFrame, axes: Sequence[str], radius: float, few: int = FEW_POINTS
+) -> DataFrame:
+    """Per centre `id`: the `count` of distinct thing ids within `radius`, and their least `distance`.
 
     Both inputs have the columns `id` and `axes`. An id may have several points, and is near as soon as one of
-    them is. All the ids that have the same single point are handled as one, so a crowd on a point does not
-    multiply the pairs, and pairs of such points are summed up where they are found instead of being shuffled.
+    them is. Ids with the same few points are handled as one unit, so a crowd on a point does not multiply the
+    pairs. A pair of such units is counted by the first two of their points that are in range, which each match
+    can tell by itself: matches are summed up where they are found instead of being shuffled.
     """
     axes, reach = list(axes), double_literal(radius)
-    members = materialize(_with_unit(centres, axes))
-    centre_points = members.selectExpr("unit AS centre", *(f"{axis} AS centre_{axis}" for axis in axes)).distinct()
-    thing_points = _with_unit(things, axes).groupBy("unit", *axes).agg(*named(size="count(*)"))
+    members, centre_points = _units(centres, axes, few)
+    centre_points = centre_points.toDF(*(f"centre_{name}" for name in centre_points.columns))
     around = {axis: (f"centre_{axis} - {reach}", f"centre_{axis} + {reach}") for axis in axes}
-    pairs = (
-        join_within_boxes(thing_points, centre_points, around, radius)
-        .withColumn("squared_distance", F.expr(_squared_norm([f"{axis} - centre_{axis}" for axis in axes])))
-        .where(f"squared_distance <= {reach} * {reach}")
+
+    def in_range(thing: str, centre: str) -> str:
+        return f"{_norm(f'{thing}{axis} - {centre}{axis}' for axis in axes)} <= {reach}"
+
+    met_before = f"""exists(slice(points, 1, turn), t -> {in_range("t.", "centre_")})
+        OR exists(slice(centre_points, 1, centre_turn), c -> exists(points, t -> {in_range("t.", "c.")}))"""
+    # Where a unit has too many points to carry them along, the pair is told apart by grouping instead.
+    both_carried = "points IS NOT NULL AND centre_points IS NOT NULL"
+    matches = (
+        join_within_boxes(_units(things, axes, few)[1], centre_points, around, radius)
+        .withColumn("distance", F.expr(_norm(f"{axis} - centre_{axis}" for axis in axes)))
+        .where(f"distance <= {reach}")
+        .groupBy("centre_unit", *named(grouped_unit=f"if({both_carried}, NULL, unit)"))
+        .agg(*named(firsts=f"sum(if({met_before}, 0, size))", once="max(size)", distance="min(distance)"))
+    )
+    totals = named(count="sum(if(grouped_unit IS NULL, firsts, once))", distance="min(distance)")
+    counted = look_up(members, matches.groupBy(*named(unit="centre_unit")).agg(*totals), ["unit"], spread_by=["id"])
+    return counted.selectExpr("id", "coalesce(count, 0) AS count", "distance")
+
+
+def _units(rows: DataFrame, axes: list[str], few: int) -> tuple[DataFrame, DataFrame]:
+    """Each `id` with its `unit`, and each unit's points with its `size` in ids.
+
+    The point of a unit that has at most `few` also carries all its `points` and its own `turn` among them.
+    """
+    places, position = rows.select("id", *axes).distinct(), f"struct({', '.join(axes)})"
+    firsts = top_per_group(places, ["id"], position, few + 1)
+    members = materialize(
+        firsts.groupBy("id")
+        .agg(*named(points=f"if(count(*) <= {few}, sort_array(collect_list({position})), NULL)"))
+        .selectExpr("*", "coalesce(string(points), concat('id ', id)) AS unit")
     )
-    # Two units can meet more than once only if one of them has several points.
-    met = pairs.groupBy("centre", *named(repeatable="if(coalesce(centre.id, unit.id) IS NULL, NULL, unit)"))
-    met = met.agg(*named(every="sum(size)", once="max(size)", squared_distance="min(squared_distance)"))
-    totals = named(count="sum(if(repeatable IS NULL, every, once))", squared_distance="min(squared_distance)")
-    per_unit = met.groupBy(*named(unit="centre")).agg(*totals)
-    counted = members.select("id", "unit").distinct().join(per_unit, "unit", "left")
-    return counted.selectExpr("id", "coalesce(count, 0) AS count", "squared_distance")
-
-
-def _with_unit(points: DataFrame, axes: list[str]) -> DataFrame:
-    """The distinct points of each id with its `unit`: the point if it has only that one, else the id itself."""
-    points = points.select("id", *axes).distinct()
-    spread = points.groupBy("id").agg(*named(scattered="count(*) > 1")).where("scattered")
-    position = ", ".join(f"if(scattered, NULL, {axis}) AS {axis}" for axis in axes)
-    unit = f"struct(if(scattered, id, NULL) AS id, {position})"
-    return points.join(spread, "id", "left").selectExpr("id", *axes, f"{unit} AS unit")
+    compact = members.where("points IS NOT NULL").groupBy("unit", "points").agg(*named(size="count(*)"))
+    compact = compact.selectExpr("*", "posexplode(points) AS (turn, point)").selectExpr("* EXCEPT (point)", "point.*")
+    scattered = places.join(members.where("points IS NULL"), "id").selectExpr("unit", "1L AS size", *axes)
+    return members.select("id", "unit"), stack([compact, scattered])

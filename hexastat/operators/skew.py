@@ -6,13 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexastat.functions.expressions import named
+from hexastat.functions.expressions import named, quoted
 from hexastat.operators.joins import join_null_safe
 from hexastat.storage.scratch import materialize, materialize_and_measure
 
 # The most rows of one group that a single task is asked to sort.
 GROUP_LIMIT = 250_000
 
+# The most pieces that salting cuts one group into.
+SALTS = 4096
+
 
 class Groups(NamedTuple):
     """The rows of ordinary groups, those of hot groups if there are any, and the size of the hottest."""
@@ -36,15 +39,32 @@ def split_hot_groups(df: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMI
     )
 
 
+def _salted(df: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
+    # A hash rather than a random number, so that a task that is run again deals its rows the same way.
+    return df.withColumn("_salt", F.expr(f"pmod(xxhash64({', '.join(map(quoted, spread_by))}), {salts})"))
+
+
+def look_up(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int = SALTS
+) -> DataFrame:
+    """A left join to a `table` with one row per key, in which the rows of a hot key are spread by `spread_by`.
+
+    A row of `table` is copied only to the salts that its key has, so ordinary keys cost no extra copies.
+    """
+    salted = _salted(df, spread_by, salts)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def with_group_totals(
-    df: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[str, str]], salts: int = 1024
+    df: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[str, str]], salts: int = SALTS
 ) -> DataFrame:
     """Add to each row totals of its group, given as `name: (sum, min or max, SQL expression)`.
 
     A window would bring a whole group to one task. Here rows meet only the subtotal of their own salt, a
     hash of `spread_by`, and just the subtotals of a group are brought together.
     """
-    salted = df.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    salted = _salted(df, [spread_by], salts)
     subtotals = {name: f"{function}({value})" for name, (function, value) in totals.items()}
     combined = {name: f"{function}({name}) OVER (PARTITION BY {key})" for name, (function, _) in totals.items()}
     per_salt = salted.groupBy(key, "_salt").agg(*named(**subtotals)).select(key, "_salt", *named(**combined))

@@ -15,7 +15,7 @@ from hexastat.functions.expressions import double_literal, named
 from hexastat.functions.sphere import SPACE_AXES
 from hexastat.storage.scratch import materialize_and_measure
 
-TILE_SIZE = 100_000
+TILE_SIZE = 250_000
 
 _FINEST_LEVEL = 48
 _SAMPLES_PER_TILE = 64
@@ -42,6 +42,15 @@ class Space:
         """The cell of the given level that holds a row's point."""
         return f"array(bigint({level}), {', '.join(self.index(axis, level) for axis in self.axes)})"
 
+    def whole(self) -> str:
+        """The one cell of level 0."""
+        return f"array_repeat(0L, {len(self.axes) + 1})"
+
+    def holds_ball(self, cell: str, radius: str) -> str:
+        """Whether all that lies within a known `radius` of a row's point is in the point's own `cell`."""
+        ends = ([self.index(f"{axis} {sign} {radius}", f"{cell}[0]") for sign in "-+"] for axis in self.axes)
+        return f"({radius} IS NOT NULL AND {' AND '.join(f'{low} = {high}' for low, high in ends)})"
+
     def ancestors(self, cell: str) -> str:
         """The cells that contain `cell`, from the whole space down to itself."""
         indices = (f"shiftright({cell}[{axis + 1}], int({cell}[0] - level))" for axis in range(len(self.axes)))

@@ -50,7 +50,8 @@ def with_nearest_site(rows: DataFrame, site_table: DataFrame) -> DataFrame:
     located = rows.where(IS_LOCATED).withColumns(space_position())
     found = with_nearest(located, candidates, GLOBE, ["id_site", "lacks_tier", "id_seuil"], k=1)
     found = found.selectExpr(*rows.columns, "get(nearest, 0) AS site")
-    return found.select(*rows.columns, "site.id_site", "site.id_seuil", arc_metres("site.squared_distance").alias("distance_m"))
+    found = found.withColumn("distance_m", arc_metres("sqrt(site.squared_distance)"))
+    return found.select(*rows.columns, "site.id_site", "site.id_seuil", "distance_m")
 
 
 def places_near_sites(site_table: DataFrame, places: DataFrame, radius_m: float = 500) -> DataFrame:
@@ -58,7 +59,7 @@ def places_near_sites(site_table: DataFrame, places: DataFrame, radius_m: float
     centres = _in_space(site_table, "id_site").selectExpr("id_site AS id", *SPACE_AXES)
     things = _in_space(places, "uri_id_du_poi").selectExpr("uri_id_du_poi AS id", *SPACE_AXES)
     counted = count_within(centres, things, SPACE_AXES, chord_of_arc(radius_m))
-    return counted.select("id", "count", arc_metres("squared_distance")).toDF("id_site", "nb_lieux", "distance_min_m")
+    return counted.select("id", "count", arc_metres("distance")).toDF("id_site", "nb_lieux", "distance_min_m")
 
 
 def exposed_tracts(site_table: DataFrame, contours: DataFrame, distance_m: float = 1000) -> DataFrame:
@@ -66,7 +67,7 @@ def exposed_tracts(site_table: DataFrame, contours: DataFrame, distance_m: float
     projected = site_table.where("id_site IS NOT NULL").withColumns(lambert_93("longitude", "latitude"))
     tracts = layer(contours, "iris").select("code", require_lambert_93("contour")).toDF("code_iris", "contour")
     return (
-        projected.join(shapes_within(projected, tracts, "code_iris", "contour", distance_m), ["x", "y"])
+        shapes_within(projected.select("id_site", "id_seuil", "x", "y"), tracts, "code_iris", "contour", distance_m)
         .groupBy("code_iris", "id_site")
         .agg(*named(is_upper_tier=f"bool_or(id_seuil = {UPPER_TIER})", distance="min(distance)"))
         .groupBy("code_iris")

@@ -102,5 +102,5 @@ def test_unsupported_coordinate_system_is_rejected(spark):
 
 
 def test_arc_and_chord_are_inverse(spark):
-    chords = frame(spark, "squared double", [(sphere.chord_of_arc(metres) ** 2,) for metres in (0.0, 200.0, 2e7)] + [(None,)])
-    assert [row[0] for row in chords.select(sphere.arc_metres("squared")).collect()] == pytest.approx([0, 200, 2e7, None])
+    chords = frame(spark, "chord double", [(sphere.chord_of_arc(metres),) for metres in (0.0, 200.0, 2e7)] + [(None,)])
+    assert [row[0] for row in chords.select(sphere.arc_metres("chord")).collect()] == pytest.approx([0, 200, 2e7, None])

@@ -104,17 +104,19 @@ def test_box_join_includes_limits_and_repeats_nothing(spark):
     assert rows_of(pairs.groupBy("name").count()) == [("dot", 1), ("wide", 64)]
 
 
-def test_chain_clusters_equal_brute_force(spark):
+@pytest.mark.parametrize("witnesses", [1, 16])
+def test_chain_clusters_equal_brute_force(spark, witnesses):
     rng = random.Random(5)
     places = [(rng.uniform(-12, 12), rng.uniform(-12, 12)) for _ in range(600)] + [(0.5, 0.5)] * 100
     places += [(20.0, 20.0), (21.0, 20.0), (22.0000001, 20.0)]
     points = frame(spark, "id int, x double, y double", [(number, *place) for number, place in enumerate(places)])
-    clusters = chain_clusters(points, "id", Space(["x", "y"]), radius=1).groupBy("cluster").agg({"id": "collect_list"})
+    clusters = chain_clusters(points, "id", Space(["x", "y"]), 1, witnesses).groupBy("cluster").agg({"id": "collect_list"})
     expected = groups_of(range(len(places)), lambda a, b: math.dist(places[a], places[b]) <= 1)
     assert {frozenset(members) for _, members in clusters.collect()} == expected
 
 
-def test_counts_within_a_radius_equal_brute_force(spark):
+@pytest.mark.parametrize("few", [2, 16])
+def test_counts_within_a_radius_equal_brute_force(spark, few):
     rng = random.Random(6)
 
     def scattered(ids, count):
@@ -124,7 +126,7 @@ def test_counts_within_a_radius_equal_brute_force(spark):
     centres, things = [*scattered(150, 100), ("alone", 99.0, 99.0)], scattered(900, 600)
     near = {name: [] for name, _, _ in centres}
     for name, *centre in centres:
-        near[name] += [(other, math.dist(centre, place) ** 2) for other, *place in things if math.dist(centre, place) <= 1]
+        near[name] += [(other, math.dist(centre, place)) for other, *place in things if math.dist(centre, place) <= 1]
     expected = [(name, len(dict(found)), min((d for _, d in found), default=None)) for name, found in near.items()]
-    schema = "id string, x double, y double"
-    assert_rows(rows_of(count_within(frame(spark, schema, centres), frame(spark, schema, things), ["x", "y"], 1)), expected)
+    inputs = (frame(spark, "id string, x double, y double", rows) for rows in (centres, things))
+    assert_rows(rows_of(count_within(*inputs, ["x", "y"], 1, few)), expected)

@@ -15,16 +15,12 @@ from hexastat.operators.ranking import dominant
 _ADMINISTRATIVE_AREAS = "stack(2, 'arrondissement', code_arrondissement, 'region', code_region) AS (niveau, code)"
 
 
-def merged_outlines(members: DataFrame, keys: Sequence[str], outlined_communes: DataFrame) -> DataFrame:
-    """Per group of `members`, which lists `code_commune`: the union of their outlines as `contour`.
+def merged_outlines(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of `members`, distinct communes with their outlines: the union of those as `contour`.
 
     Outlines to merge must not overlap, so a district is left out of a group that also holds its city.
     """
-    keys = list(keys)
-    shapes = outlined_communes.where("commune_contour IS NOT NULL")
-    outlined = members.select(*keys, "code_commune").distinct().join(
-        shapes.selectExpr("code_commune", "code_ville", "commune_contour AS contour"), "code_commune"
-    )
+    outlined = members.withColumnRenamed("commune_contour", "contour").where("contour IS NOT NULL")
     family = ", ".join([*keys, "coalesce(code_ville, code_commune)"])
     outlined = outlined.selectExpr("*", f"bool_or(code_ville IS NULL) OVER (PARTITION BY {family}) AS has_city")
     return dissolve(outlined.where("code_ville IS NULL OR NOT has_city"), keys, "contour")
@@ -47,7 +43,7 @@ def departments(commune_table: DataFrame) -> DataFrame:
 def mapped_departments(outlined_communes: DataFrame) -> DataFrame:
     """The published département table: `departments` with one merged outline each."""
     key = ["code_departement"]
-    outlines = merged_outlines(outlined_communes, key, outlined_communes).withColumnRenamed("contour", "contour_departement")
+    outlines = merged_outlines(outlined_communes, key).withColumnRenamed("contour", "contour_departement")
     return join_null_safe(departments(outlined_communes), outlines, key, "left")
 
 
@@ -93,18 +89,18 @@ def planning_areas(communes_to_scot: DataFrame, commune_table: DataFrame) -> Dat
 
 def mapped_planning_areas(communes_to_scot: DataFrame, outlined_communes: DataFrame) -> DataFrame:
     """The published table of planning areas: `planning_areas` with one merged outline each."""
-    outlines = merged_outlines(_plan_members(communes_to_scot), _PLAN_KEY, outlined_communes)
+    members = _plan_members(communes_to_scot).distinct().join(outlined_communes, "code_commune")
+    outlines = merged_outlines(members, _PLAN_KEY)
     return join_null_safe(planning_areas(communes_to_scot, outlined_communes), outlines, _PLAN_KEY, "left")
 
 
 def map_layers(outlined_communes: DataFrame, cog_poste: DataFrame) -> DataFrame:
     """The merged outline and member count of every arrondissement, région and postal code, by `niveau` and `code`."""
-    shapes = outlined_communes.where("commune_contour IS NOT NULL")
-    postal = padded_links(cog_poste).join(shapes, "code_commune", "left_semi")
-    members = shapes.selectExpr("code_commune", _ADMINISTRATIVE_AREAS)
-    members = members.union(postal.selectExpr("code_commune", "'postal'", "code_postal")).dropna().distinct()
+    postal = padded_links(cog_poste).distinct().selectExpr("code_commune", "'postal'", "code_postal")
+    listed = outlined_communes.selectExpr("code_commune", _ADMINISTRATIVE_AREAS).union(postal).dropna()
+    members = listed.join(outlined_communes.where("commune_contour IS NOT NULL"), "code_commune")
     key = ["niveau", "code"]
-    return members.groupBy(*key).agg(*named(nb_membres="count(*)")).join(merged_outlines(members, key, shapes), key)
+    return members.groupBy(*key).agg(*named(nb_membres="count(*)")).join(merged_outlines(members, key), key)
 
 
 def intermunicipal_links(cog: DataFrame, communes_to_scot: DataFrame) -> DataFrame:

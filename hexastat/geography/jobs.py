@@ -21,6 +21,7 @@ from hexastat.geography.tracts import mapped_tracts
 from hexastat.operators.reshape import multi_valued
 from hexastat.sources.raw import raw_tables
 from hexastat.storage.geojson import read_features, write_features
+from hexastat.storage.scratch import materialize
 from hexastat.storage.warehouse import Warehouse, publish
 
 
@@ -69,7 +70,8 @@ def infos_postes(spark: SparkSession, data_dir: str) -> DataFrame:
 def infos_scot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the planning areas with their région, main département, population and merged outline."""
     raw = raw_tables(spark, data_dir)
-    table = areas.mapped_planning_areas(raw["communes_to_scot"], with_outlines(communes(raw["cog"]), raw["contours"]))
+    outlined = with_outlines(materialize(communes(raw["cog"])), raw["contours"])
+    table = areas.mapped_planning_areas(raw["communes_to_scot"], outlined)
     return _measured(publish(table, "infos_scot"), "contour")
 
 

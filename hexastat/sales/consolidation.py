@@ -1,7 +1,7 @@
 """From register lines, one per lot or parcel, to one row per home sale.
 
 A transfer is reduced to a small summary by aggregates that can be merged. Spark therefore combines lines
-before the shuffle, a transfer of any size costs one row per task, and deliveries and streams add to the same
+before the shuffle, a transfer of any size costs one row per task, and a stream keeps as its state the very
 summaries that a full build computes.
 """
 
@@ -32,40 +32,33 @@ _RANKED_HOME = """
         code_commune
     ), NULL)"""
 
-# name: (aggregate, its input on a line). The same aggregate merges two summaries.
 _SUMMARY = {
-    "main_home": ("min", _RANKED_HOME),
-    "total_surface": ("sum", "surface_reelle_bati"),
-    "total_pieces": ("sum", "nombre_pieces_principales"),
-    "has_other_nature": ("max", "coalesce(nature_mutation != 'Vente', false)"),
+    "main_home": f"min({_RANKED_HOME})",
+    "total_surface": "sum(surface_reelle_bati)",
+    "total_pieces": "sum(nombre_pieces_principales)",
+    "has_other_nature": "bool_or(coalesce(nature_mutation != 'Vente', false))",
 }
 
 # Further facts about a transfer, computed for the callers that name them.
 EXTRAS = {
-    "nb_lignes": ("sum", "1L"),
-    "date_vente": ("min", "date_mutation"),
-    "derniere_livraison": ("max", "date_livraison"),
-    "first_house_parcel": ("min", "if(type_local = 'Maison', id_parcelle, NULL)"),
-    "last_house_parcel": ("max", "if(type_local = 'Maison', id_parcelle, NULL)"),
+    "nb_lignes": "count(*)",
+    "date_vente": "min(date_mutation)",
+    "derniere_livraison": "max(date_livraison)",
+    "first_house_parcel": "min(if(type_local = 'Maison', id_parcelle, NULL))",
+    "last_house_parcel": "max(if(type_local = 'Maison', id_parcelle, NULL))",
 }
 
 
 def typed_lines(dvf: DataFrame) -> DataFrame:
     """Register lines with their date and numbers typed; unreadable ones become null."""
-    return dvf.withColumns({"date_mutation": iso_date("date_mutation"), **{name: number(name) for name in NUMERIC_COLUMNS}})
+    numbers = {name: number(name) for name in NUMERIC_COLUMNS}
+    return dvf.withColumns({"date_mutation": iso_date("date_mutation"), **numbers})
 
 
 def summarize_transfers(dvf: DataFrame, *extras: str) -> DataFrame:
     """One summary per transfer, whether or not it is a home sale so far. `dvf` may be a stream."""
-    aggregates = {**_SUMMARY, **{name: EXTRAS[name] for name in extras}}
     lines = typed_lines(dvf.where("id_mutation IS NOT NULL")).withColumn("code_postal", padded("code_postal"))
-    return lines.groupBy(*SALE_KEY).agg(*named(**{name: f"{how}({value})" for name, (how, value) in aggregates.items()}))
-
-
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Merge summaries of different lines of the same transfers into what all those lines would have given."""
-    merged = {name: f"{how}({name})" for name, (how, _) in {**_SUMMARY, **EXTRAS}.items() if name in summaries.columns}
-    return summaries.groupBy(*SALE_KEY).agg(*named(**merged))
+    return lines.groupBy(*SALE_KEY).agg(*named(**_SUMMARY, **{name: EXTRAS[name] for name in extras}))
 
 
 def describe_transfers(summaries: DataFrame) -> DataFrame:

@@ -8,90 +8,84 @@ from pyspark.sql import DataFrame
 from hexastat.sales.consolidation import (
     SALE_KEY,
     describe_transfers,
-    merge_summaries,
+    home_sales,
     placed_sales,
     sales_table,
     summarize_transfers,
 )
 from hexastat.storage.table import Table
-from hexastat.storage.warehouse import INTERMEDIATE, Warehouse
 
 # Deliveries come twice a year; this many distinct dates would mean that the column holds something else.
-MAX_PENDING_DELIVERIES = 10_000
+MAX_DELIVERIES = 10_000
+
+_LAST_DELIVERY = "derniere_livraison"
+_TAG_PREFIX = "deliveries:"
 
 
 def refresh_vintages(table: Table, dvf: DataFrame, commune_table: DataFrame, vintages: Iterable[int]) -> Table:
     """Rebuild the given vintages of the stored sales from all their lines; other vintages' files stay as they are."""
     years = sorted(set(vintages))
-    rebuilt = sales_table(dvf.where(dvf["millesime"].isin(years)), commune_table)
+    lines = dvf.where(dvf["millesime"].isin(years))
     if not table.exists():
-        return table.write(rebuilt, partition_by="millesime")
-    return table.replace_partitions(rebuilt, [date(year, 1, 1) for year in years])
+        return table.write(sales_table(lines, commune_table), partition_by="millesime")
+    extras = [name for name in table.read().columns if name == _LAST_DELIVERY]
+    rebuilt = placed_sales(home_sales(lines, *extras), commune_table)
+    return table.replace_partitions(rebuilt, [date(year, 1, 1) for year in years], table.tag())
 
 
-class DeliveredSales:
-    """The sales table of a warehouse, fed by deliveries of register lines.
+def applied_deliveries(table: Table) -> set[date]:
+    """The deliveries whose lines the stored sales reflect; none if the table was made in another way."""
+    tag = table.tag() or ""
+    return set(map(date.fromisoformat, tag.split()[1:])) if tag.startswith(_TAG_PREFIX) else set()
 
-    Beside the sales, a summary of every transfer is kept, since a later line can turn any transfer into a sale
-    or disqualify it. Each table records the last delivery it holds in the same step as it takes its rows, so a
-    delivery counts once however often it is applied.
-    """
 
-    def __init__(self, warehouse: Warehouse, commune_table: DataFrame):
-        self.transfers = warehouse.table("mutations", INTERMEDIATE)
-        self.sales = warehouse.table("ventes_immobilieres", INTERMEDIATE)
-        self._communes = commune_table
-
-    def rebuild(self, dvf: DataFrame, delivered_up_to: date) -> None:
-        """Start afresh from all the lines delivered up to a day."""
-        summaries = summarize_transfers(dvf.where(f"date_livraison <= DATE '{delivered_up_to}'"), "derniere_livraison")
-        self.transfers.write(summaries, tag=delivered_up_to.isoformat())
-        self._write_all_sales()
-
-    def catch_up(self, dvf: DataFrame) -> list[date]:
-        """Apply, oldest first, the deliveries of `dvf` that are not recorded yet, and return their dates."""
-        later = dvf.where(f"date_livraison > DATE '{_last_delivery(self.transfers) or date.min}'")
-        pending = later.select("date_livraison").distinct().take(MAX_PENDING_DELIVERIES + 1)
-        if len(pending) > MAX_PENDING_DELIVERIES:
-            raise ValueError(f"More than {MAX_PENDING_DELIVERIES} deliveries are pending")
-        deliveries = sorted(row.date_livraison for row in pending)
-        if deliveries and _last_delivery(self.transfers) is None:
-            self.rebuild(dvf, deliveries[-1])
-        self._update_sales()
-        for delivery in deliveries:
-            self.apply(dvf, delivery)
-        return deliveries
-
-    def apply(self, dvf: DataFrame, delivery: date) -> None:
-        """Add the lines of the next delivery, then insert, update and delete the sales that they touch."""
-        held = _last_delivery(self.transfers)
-        if held is None or held < delivery:
-            summaries = summarize_transfers(dvf.where(f"date_livraison = DATE '{delivery}'"), "derniere_livraison")
-            if held is not None:
-                earlier = self.transfers.read().join(summaries, list(SALE_KEY), "left_semi")
-                summaries = merge_summaries(earlier.unionByName(summaries))
-            self.transfers.upsert(summaries, SALE_KEY, tag=delivery.isoformat())
-        self._update_sales()
-
-    def _update_sales(self) -> None:
-        """Carry over the transfers that changed since the sales were last written, also before a stop."""
-        held, published = _last_delivery(self.transfers), _last_delivery(self.sales)
-        if held is None or held == published:
-            return
-        if published is None or published > held:
-            self._write_all_sales()
-        else:
-            touched = describe_transfers(self.transfers.read().where(f"derniere_livraison > DATE '{published}'"))
-            self.sales.upsert(placed_sales(touched, self._communes), SALE_KEY, deleted="excluded", tag=held.isoformat())
-
-    def _write_all_sales(self) -> None:
-        sales = describe_transfers(self.transfers.read()).where("NOT excluded").drop("excluded")
-        self.sales.write(placed_sales(sales, self._communes), partition_by="millesime", tag=self.transfers.tag())
-
-
-def _last_delivery(table: Table) -> date | None:
-    """The last delivery that a table holds; None if it is missing or was written by another kind of job."""
-    try:
-        return date.fromisoformat(table.tag() or "")
-    except ValueError:
-        return None
+def _tag(deliveries: Iterable[date]) -> str:
+    return " ".join([_TAG_PREFIX, *map(str, sorted(deliveries))])
+
+
+def deliveries_of(dvf: DataFrame) -> list[date]:
+    """The dates on which the lines were delivered, oldest first."""
+    found = dvf.select("date_livraison").distinct().orderBy("date_livraison").take(MAX_DELIVERIES + 1)
+    if len(found) > MAX_DELIVERIES:
+        raise ValueError(f"The register has more than {MAX_DELIVERIES} delivery dates")
+    return [row.date_livraison for row in found]
+
+
+def rebuild_from_deliveries(table: Table, dvf: DataFrame, commune_table: DataFrame) -> list[date]:
+    """Replace the stored sales by those of all the lines, and record and return their deliveries."""
+    deliveries = deliveries_of(dvf)
+    table.write(placed_sales(home_sales(dvf, _LAST_DELIVERY), commune_table), "millesime", _tag(deliveries))
+    return deliveries
+
+
+def apply_delivery(table: Table, dvf: DataFrame, commune_table: DataFrame, delivery: date) -> None:
+    """Insert, update and delete the sales that one delivery of `dvf` touches; do nothing if it is recorded.
+
+    A late line can complete, change or disqualify a transfer of any vintage, so the touched transfers are
+    worked out again from all their lines so far. Only their rows are written, in the same step that records
+    the delivery.
+    """
+    applied = applied_deliveries(table)
+    if delivery in applied:
+        return
+    delivered = dvf.where(dvf["date_livraison"] == delivery)
+    if not applied:
+        rebuild_from_deliveries(table, delivered, commune_table)
+        return
+    applied.add(delivery)
+    so_far = summarize_transfers(dvf.where(dvf["date_livraison"].isin(applied)), _LAST_DELIVERY)
+    # When the keys are few enough to broadcast, Spark applies this join to the lines, before summing them.
+    touched = so_far.join(delivered.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_semi")
+    changes = placed_sales(describe_transfers(touched), commune_table)
+    table.upsert(changes, SALE_KEY, deleted="excluded", tag=_tag(applied))
+
+
+def catch_up(table: Table, dvf: DataFrame, commune_table: DataFrame) -> list[date]:
+    """Apply, oldest first, the deliveries of `dvf` that are not recorded yet, and return their dates."""
+    applied = applied_deliveries(table)
+    if not applied:
+        return rebuild_from_deliveries(table, dvf, commune_table)
+    pending = [delivery for delivery in deliveries_of(dvf) if delivery not in applied]
+    for delivery in pending:
+        apply_delivery(table, dvf, commune_table, delivery)
+    return pending

@@ -4,7 +4,8 @@ Public files correct the past for years, so no stream has a watermark and no row
 default a stream takes what has arrived and stops; run it again, or give it an interval, to take the rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +16,12 @@ from hexastat.storage.table import Table
 
 FILES_PER_BATCH = 1000
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that land in a folder or its subfolders."""
@@ -36,17 +43,37 @@ def append_to_folder(rows: DataFrame, folder: str, partition_by: str, interval:
 
 
 def upsert_into(
-    updates: DataFrame, table: Table, keys: Sequence[str], deleted: str | None = None, interval: str | None = None
+    updates: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    deleted: str | None = None,
+    interval: str | None = None,
+    small_state: bool = False,
 ) -> StreamingQuery:
     """After each batch, write the rows of a streaming aggregate that changed, and only those, into a table.
 
     A row holds its key's whole value so far, not an increment, so a batch repeated after a stop changes nothing.
+    The aggregate's state is kept on disk, unless the caller knows it to be small or the session names a store.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         table.upsert(batch, keys, deleted, tag=f"batch-{number}")
 
-    return _start(updates.writeStream.outputMode("update").foreachBatch(write_batch), table.path, interval)
+    with _defaults(updates.sparkSession, {} if small_state else _STATE_ON_DISK):
+        return _start(updates.writeStream.outputMode("update").foreachBatch(write_batch), table.path, interval)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks while a stream starts; the stream keeps its own copy."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def _start(writer: DataStreamWriter, destination: str, interval: str | None) -> StreamingQuery:

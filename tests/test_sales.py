@@ -12,9 +12,8 @@ from hexastat.geography.communes import communes
 from hexastat.geography.sql import COMMUNE_BORDERS, COMMUNES
 from hexastat.sales import jobs, sql
 from hexastat.sales.consolidation import home_sales, sales_table
-from hexastat.sales.incremental import DeliveredSales, refresh_vintages
+from hexastat.sales.incremental import apply_delivery, catch_up, refresh_vintages
 from hexastat.sales.market import estimated_parcels
-from hexastat.storage.table import Table
 from tests.registers import code_list, entity, line, register
 from tests.support import assert_rows, groups_of, rows_of
 
@@ -87,20 +86,22 @@ def test_refresh_replaces_whole_vintages_only(spark, warehouse, commune_table):
         assert rows_of(table.read(), "id_mutation", "total_surface") == [("kept as it was", 50), ("new", 50)]
 
 
-def test_merged_deliveries_equal_a_full_build_despite_a_stop(spark, warehouse, commune_table, monkeypatch):
-    dvf, stored = register(spark, DELIVERED_LINES), DeliveredSales(warehouse, commune_table)
-    stored.apply(dvf, FIRST)
-    assert [row[0] for row in rows_of(stored.sales.read(), "id_mutation")] == ["disqualified", "grows", "untouched"]
+@pytest.mark.parametrize(("early", "pending"), [(SECOND, THIRD), (THIRD, SECOND)])
+def test_deliveries_in_any_order_equal_a_full_build(spark, warehouse, commune_table, early, pending):
+    dvf, table = register(spark, DELIVERED_LINES), warehouse.table("ventes")
+    apply_delivery(table, dvf, commune_table, FIRST)
+    assert rows_of(table.read(), "id_mutation") == [("disqualified",), ("grows",), ("untouched",)]
+    first_files = set(table.read().inputFiles())
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(stored.sales, Table.upsert.__name__, lambda *args, **kwargs: 1 / 0)
-        stored.catch_up(dvf)
+    for _ in range(2):
+        apply_delivery(table, dvf, commune_table, early)
+    with pytest.raises(Exception, match="stopped"):
+        catch_up(table, dvf, commune_table.where("assert_true(nom_commune = '', 'stopped') IS NULL"))
+    assert catch_up(table, dvf, commune_table) == [pending]
 
-    resumed = DeliveredSales(warehouse, commune_table)
-    assert resumed.catch_up(dvf) == [THIRD]
-    resumed.apply(dvf, SECOND)
     expected = sales_table(dvf, commune_table)
-    assert rows_of(resumed.sales.read(), *expected.columns) == rows_of(expected)
+    assert rows_of(table.read(), *expected.columns) == rows_of(expected)
+    assert table.version().number == 3 and first_files < set(table.read().inputFiles())
 
 
 def test_nearby_sales_are_within_the_allowed_distance(spark, data_dir, duck):

@@ -51,7 +51,11 @@ def labelled_dwellings(logement: DataFrame, variables: Sequence[Variable]) -> Da
     """
     require_answers(logement, (variable.column for variable in variables))
     labels = {_label_column(variable): variable.label() for variable in variables}
-    return placed_dwellings(logement).withColumns(labels).selectExpr(COMMUNE, "catl", TRACT, *map(quoted, labels), WEIGHT)
+    return (
+        placed_dwellings(logement)
+        .withColumns(labels)
+        .selectExpr(COMMUNE, "catl", TRACT, *map(quoted, labels), WEIGHT)
+    )
 
 
 def _label_column(variable: Variable) -> str:

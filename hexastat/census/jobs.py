@@ -81,7 +81,9 @@ def census_dominant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.dominant_labels(raw["logement"], codebook.variables(*THEMES))
 
 
-def census_two_way_crosstab(spark: SparkSession, data_dir: str, down: str = "STOCD", across: str = "INPER") -> DataFrame:
+def census_two_way_crosstab(
+    spark: SparkSession, data_dir: str, down: str = "STOCD", across: str = "INPER"
+) -> DataFrame:
     """Cross two census questions in each département; by default, tenure and household size."""
     raw, codebook = _census(spark, data_dir)
     variables = codebook.variable(down), codebook.variable(across)

@@ -27,7 +27,8 @@ DWELLINGS = f"""
 ANSWERS = f"""
     SELECT * REPLACE (upper(cod_var) AS cod_var), {padded_code("answer")} AS code
     FROM ({DWELLINGS}) UNPIVOT INCLUDE NULLS (
-        answer FOR cod_var IN (COLUMNS(* EXCLUDE (code_commune_insee, code_iris, ipondl, poids_du_logement, weight))))"""
+        answer FOR cod_var IN (
+            COLUMNS(* EXCLUDE (code_commune_insee, code_iris, ipondl, poids_du_logement, weight))))"""
 
 _LABELLED_ANSWERS = f"""
     SELECT * FROM ({ANSWERS})
@@ -36,7 +37,8 @@ _LABELLED_ANSWERS = f"""
 
 
 def _label(column: str) -> str:
-    return f"(SELECT libelle FROM ({PUBLISHED_CODES}) WHERE cod_var = '{column.upper()}' AND code = {padded_code(column)})"
+    is_its_code = f"cod_var = '{column.upper()}' AND code = {padded_code(column)}"
+    return f"(SELECT libelle FROM ({PUBLISHED_CODES}) WHERE {is_its_code})"
 
 
 LABELLED_MOBILITY = f"""
@@ -65,7 +67,8 @@ TENURE_BY_HOUSEHOLD_SIZE = f"""
         SELECT code_departement, {_label("stocd")} AS libelle_ligne, {_label("inper")} AS libelle_colonne, weight
         FROM ({DWELLINGS}) JOIN ({COMMUNES}) ON code_commune = code_commune_insee),
     cells AS (
-        SELECT code_departement, libelle_ligne, libelle_colonne, count(*) AS nb_observations, sum(weight)::BIGINT AS poids
+        SELECT code_departement, libelle_ligne, libelle_colonne, count(*) AS nb_observations,
+               sum(weight)::BIGINT AS poids
         FROM labelled WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
     SELECT *, poids / nullif(sum(poids) OVER (PARTITION BY code_departement, libelle_ligne), 0) AS proportion_ligne
     FROM cells"""

@@ -44,7 +44,8 @@ def usable_sales(sales: DataFrame, commune_table: DataFrame, income: DataFrame)
 def fit(training: DataFrame) -> DataFrame:
     """The model as rows of `niveau`, `code` and `valeur`: its global terms, then each area's effect."""
     spark = training.sparkSession
-    overall = exact_quantiles(training.selectExpr("0 AS everywhere", "prix_m2"), ["everywhere"], "prix_m2", {"median": 0.5}).first()
+    prices = training.selectExpr("0 AS everywhere", "prix_m2")
+    overall = exact_quantiles(prices, ["everywhere"], "prix_m2", {"median": 0.5}).first()
     if overall is None:
         return spark.createDataFrame([], "niveau string, code string, valeur double")
     target = f"ln(prix_m2 / {double_literal(overall.median)})"
@@ -55,9 +56,13 @@ def fit(training: DataFrame) -> DataFrame:
     residuals = named(sales="count(*)", residual=f"sum({target} - {prediction_sql(coefficients, features)})")
     in_department = "OVER (PARTITION BY code_departement)"
     areas = plausible.groupBy("code_departement", "code_commune").agg(*residuals)
-    areas = areas.selectExpr("*", f"sum(residual) {in_department} / (sum(sales) {in_department} + {PRIOR_SALES}) AS shared")
+    areas = areas.selectExpr(
+        "*", f"sum(residual) {in_department} / (sum(sales) {in_department} + {PRIOR_SALES}) AS shared"
+    )
     own = f"(residual - sales * if(code_departement IS NULL, 0, shared)) / (sales + {PRIOR_SALES})"
-    terms = ", ".join(f"'{term}', {double_literal(value)}" for term, value in zip(_TERMS, [overall.median, *coefficients]))
+    terms = ", ".join(
+        f"'{term}', {double_literal(value)}" for term, value in zip(_TERMS, [overall.median, *coefficients])
+    )
     return stack(
         [
             spark.sql(f"SELECT '{_GLOBAL}' AS niveau, explode(map({terms})) AS (code, valeur)"),
@@ -81,4 +86,6 @@ def score(sales: DataFrame, model: DataFrame) -> DataFrame:
     premium += " + coalesce(departement_effect, 0) + coalesce(commune_effect, 0)"
     flat_rate = f"total_surface * {double_literal(median)}"
     factor = f"least(greatest(exp({premium}), 1 / {IMPLAUSIBLE_RATIO}), {IMPLAUSIBLE_RATIO})"
-    return scored.selectExpr(*sales.columns, f"{flat_rate} AS valeur_reference", f"{flat_rate} * {factor} AS valeur_estimee")
+    return scored.selectExpr(
+        *sales.columns, f"{flat_rate} AS valeur_reference", f"{flat_rate} * {factor} AS valeur_estimee"
+    )

@@ -20,7 +20,9 @@ def sale_price_model(spark: SparkSession, data_dir: str, last_training_year: int
     """Learn home values from past sales, store the model as `modeles/prix_logements`, and value the later sales."""
     raw = raw_tables(spark, data_dir)
     current = current_entities(raw["cog"])
-    sales = materialize(home_values.usable_sales(home_sales(raw["dvf"]), current, commune_income(raw["filosofi"], current)))
+    sales = materialize(
+        home_values.usable_sales(home_sales(raw["dvf"]), current, commune_income(raw["filosofi"], current))
+    )
     is_past = f"year(millesime) <= {last_training_year}"
     model = publish(home_values.fit(sales.where(is_past)), "prix_logements", MODEL_SCHEMA)
     scored = home_values.score(sales.where(f"NOT {is_past}"), model)
@@ -29,7 +31,9 @@ def sale_price_model(spark: SparkSession, data_dir: str, last_training_year: int
 
 def sales_rooms_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct badly reported room counts from the surface, as learned from plausible sales."""
-    sales = home_sales(raw_tables(spark, data_dir)["dvf"]).select(*SALE_KEY, "type_local", "total_surface", "total_pieces")
+    sales = home_sales(raw_tables(spark, data_dir)["dvf"]).select(
+        *SALE_KEY, "type_local", "total_surface", "total_pieces"
+    )
     return rooms.with_corrected_rooms(sales)
 
 

@@ -48,6 +48,8 @@ def estimated_rates(income: DataFrame, shares: DataFrame) -> DataFrame:
     rate = f"expm1(array({', '.join(map(fitted, range(FOLDS)))})[fold])"
     return (
         communes.selectExpr("code_commune", "taux_publie", f"{rate} AS rate")
-        .selectExpr("* EXCEPT (rate)", "CASE WHEN rate < 0 THEN 0 WHEN rate > 100 THEN 100 ELSE rate END AS taux_estime")
+        .selectExpr(
+            "* EXCEPT (rate)", "CASE WHEN rate < 0 THEN 0 WHEN rate > 100 THEN 100 ELSE rate END AS taux_estime"
+        )
         .selectExpr("*", "coalesce(taux_publie, taux_estime) AS taux_retenu", "taux_publie IS NULL AS est_estime")
     )

@@ -21,7 +21,9 @@ def _room_rules(sales: DataFrame) -> DataFrame:
             per_m2=f"greatest(coalesce(regr_intercept({density}, {smallness}), avg({density})), 0)",
         )
     )
-    offered = fitted.selectExpr("type_local AS fitted_on", "base", "per_m2", "explode(array('Maison', 'Appartement')) AS type_local")
+    offered = fitted.selectExpr(
+        "type_local AS fitted_on", "base", "per_m2", "explode(array('Maison', 'Appartement')) AS type_local"
+    )
     return offered.groupBy("type_local").agg(*named(rule="max_by(struct(base, per_m2), fitted_on = type_local)"))
 
 

@@ -78,8 +78,8 @@ def outline_measures(shape: str) -> dict[str, Column]:
 def oriented(shape: str, shells_clockwise: bool = False) -> Column:
     """The outline with its shells wound one way and its holes the other."""
     is_shell_winding = f"({signed_area_sql('r')} {'<' if shells_clockwise else '>'} 0)"
-    rewound = f"transform({shape}.polygons, p -> transform(p, (r, i) -> if({is_shell_winding} = (i = 0), r, reverse(r))))"
-    return outline(rewound, f"{shape}.srid")
+    rewound = f"(r, i) -> if({is_shell_winding} = (i = 0), r, reverse(r))"
+    return outline(f"transform({shape}.polygons, p -> transform(p, {rewound}))", f"{shape}.srid")
 
 
 def interior_point(shape: str) -> Column:

@@ -9,7 +9,8 @@ import math
 
 def number(text: str, data_type: str = "DOUBLE") -> str:
     """Strictly written numbers; anything else is null."""
-    return f"CAST(CASE WHEN regexp_full_match({text}, ' *-?[0-9]{{1,12}}([.][0-9]+)? *') THEN {text} END AS {data_type})"
+    is_number = f"regexp_full_match({text}, ' *-?[0-9]{{1,12}}([.][0-9]+)? *')"
+    return f"CAST(CASE WHEN {is_number} THEN {text} END AS {data_type})"
 
 
 def rounded_number(text: str) -> str:
@@ -53,7 +54,8 @@ def linked_groups(links: str) -> str:
     """For rows of a member and a connector: each member, the least one it is chained to, and the group's sizes."""
     return f"""
         WITH RECURSIVE
-        links AS (SELECT DISTINCT * FROM ({links}) l(member, connector) WHERE member IS NOT NULL AND connector IS NOT NULL),
+        links AS (
+            SELECT DISTINCT * FROM ({links}) l(member, connector) WHERE member IS NOT NULL AND connector IS NOT NULL),
         steps AS (SELECT DISTINCT a.member AS here, b.member AS there FROM links a JOIN links b USING (connector)),
         reached(member, other) AS (
             SELECT here, there FROM steps

@@ -10,7 +10,11 @@ from hexastat.operators.ranking import central_member
 
 def postal_bridge(cog_poste: DataFrame) -> DataFrame:
     """The distinct pairs of a padded postal code and a commune code as written."""
-    return cog_poste.withColumn("code_postal", padded("code_postal")).select("code_postal", "code_commune_insee").distinct()
+    return (
+        cog_poste.withColumn("code_postal", padded("code_postal"))
+        .select("code_postal", "code_commune_insee")
+        .distinct()
+    )
 
 
 def padded_links(cog_poste: DataFrame) -> DataFrame:

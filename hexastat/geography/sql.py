@@ -31,8 +31,10 @@ CENTRED_COMMUNES = f"""
     SELECT * FROM ({COMMUNES}) LEFT JOIN centres USING (code_commune)"""
 
 OUTLINE_EDGES = """
-    WITH polygons AS (SELECT code, couche, unnest(geom) AS rings, generate_subscripts(geom, 1) AS polygon FROM contours),
-    rings AS (SELECT code, couche, polygon, unnest(rings) AS points, generate_subscripts(rings, 1) AS ring FROM polygons),
+    WITH polygons AS (
+        SELECT code, couche, unnest(geom) AS rings, generate_subscripts(geom, 1) AS polygon FROM contours),
+    rings AS (
+        SELECT code, couche, polygon, unnest(rings) AS points, generate_subscripts(rings, 1) AS ring FROM polygons),
     ends AS (SELECT code, couche, polygon, ring, unnest(points[:-2]) AS a, unnest(points[2:]) AS b FROM rings)
     SELECT code, couche, polygon, ring, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2 FROM ends"""
 
@@ -82,7 +84,8 @@ CENTRAL_COMMUNES = f"""
         FROM members QUALIFY gap - min(gap) OVER (PARTITION BY code_postal) <= 1e-9),
     winners AS (
         SELECT DISTINCT ON (code_postal)
-               code_postal, code_commune AS code_commune_centrale, nom_commune AS nom_commune_centrale, code_departement,
+               code_postal, code_commune AS code_commune_centrale, nom_commune AS nom_commune_centrale,
+               code_departement,
                latitude AS latitude_centrale_code_postal, longitude AS longitude_centrale_code_postal
         FROM closest ORDER BY code_postal, population DESC NULLS FIRST, code_commune_insee NULLS LAST)
     SELECT * FROM winners LEFT JOIN ({_DEPARTMENT_NAMES}) USING (code_departement)"""

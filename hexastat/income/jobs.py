@@ -16,7 +16,9 @@ def revenu_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the income indicators of each commune under readable names, with its geography."""
     raw = raw_tables(spark, data_dir)
     table = commune_income(raw["filosofi"], mapped_communes(raw["cog"], raw["cog_poste"], raw["contours"]))
-    return publish(table, "revenu_commune").select("code_commune_2024", *COMMUNE_INDICATORS.values(), *HIERARCHY, "population")
+    return publish(table, "revenu_commune").select(
+        "code_commune_2024", *COMMUNE_INDICATORS.values(), *HIERARCHY, "population"
+    )
 
 
 def revenu_iris(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,18 @@ def tract_crosswalk(old_tracts: DataFrame, current_tracts: DataFrame) -> DataFra
     )
     in_commune = "PARTITION BY left(code, 5), was"
     changed = codes.where("was IS NULL OR stays IS NULL").selectExpr(
-        "*", "left(code, 5) AS commune", f"row_number() OVER ({in_commune} ORDER BY code) AS turn", f"count(*) OVER ({in_commune}) AS size"
+        "*",
+        "left(code, 5) AS commune",
+        f"row_number() OVER ({in_commune} ORDER BY code) AS turn",
+        f"count(*) OVER ({in_commune}) AS size",
     )
     retired = changed.where("was").selectExpr("commune", "turn", "size", "code AS retired")
     redrawn = changed.where("stays").join(retired, ["commune", "turn", "size"], "left")
     return stack(
         [
-            codes.where("was AND stays").selectExpr("code AS code_iris", "code AS ancien_iris", "'unchanged' AS methode"),
+            codes.where("was AND stays").selectExpr(
+                "code AS code_iris", "code AS ancien_iris", "'unchanged' AS methode"
+            ),
             redrawn.selectExpr(
                 "code AS code_iris",
                 "coalesce(retired, commune) AS ancien_iris",
@@ -60,5 +65,7 @@ def on_current_tracts(filosofi: DataFrame, current_tracts: DataFrame, dwellings_
         tract_crosswalk(old.select("ancien_iris"), current_tracts)
         .join(old.unionByName(pools), "ancien_iris")
         .join(sizes, "code_iris", "left")
-        .selectExpr("code_iris AS code_iris_2024", "ancien_iris", "methode", "coalesce(nb_logements, 0) AS nb_logements", *means)
+        .selectExpr(
+            "code_iris AS code_iris_2024", "ancien_iris", "methode", "coalesce(nb_logements, 0) AS nb_logements", *means
+        )
     )

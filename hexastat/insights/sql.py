@@ -18,7 +18,8 @@ AFFORDABILITY = f"""
         FROM ({HOME_SALES}) WHERE year(millesime) = 2021 AND valeur_fonciere IS NOT NULL GROUP BY ALL)
     SELECT code_commune, code_departement, nb_ventes, prix_median,
            prix_median / mediane_niveau_vie_euro::DOUBLE AS annees_de_revenu,
-           (row_number() OVER (PARTITION BY code_departement ORDER BY annees_de_revenu DESC, code_commune))::INTEGER AS rang
+           (row_number() OVER (PARTITION BY code_departement
+                               ORDER BY annees_de_revenu DESC, code_commune))::INTEGER AS rang
     FROM medians JOIN ({COMMUNE_INCOME}) ON code_commune_2024 = code_commune WHERE mediane_niveau_vie_euro > 0"""
 
 PLAN_MARKETS = f"""
@@ -28,7 +29,8 @@ PLAN_MARKETS = f"""
     members AS (
         FROM listed
         UNION
-        SELECT scot_code, code FROM listed JOIN cog ON chef_lieu = code_commune AND type_entite = 'arrondissement-municipal'),
+        SELECT scot_code, code FROM listed
+        JOIN cog ON chef_lieu = code_commune AND type_entite = 'arrondissement-municipal'),
     stock AS (
         SELECT scot_code, coalesce(sum(weight), 0)::BIGINT AS nb_logements
         FROM members LEFT JOIN ({DWELLINGS}) ON code_commune_insee = code_commune GROUP BY ALL)
@@ -43,10 +45,12 @@ COMMUNE_PROFILES = f"""
         SELECT code AS code_commune,
                max(cell) FILTER (colonne = 'nombre_de_logements_total_tous_status_occupation') AS total,
                max(cell) FILTER (colonne = 'nombre_de_logements_vacants') / nullif(total, 0) AS taux_vacance,
-               max(cell) FILTER (colonne = 'nombre_de_logements_residences_secondaires') / nullif(total, 0) AS taux_secondaires,
+               max(cell) FILTER (colonne = 'nombre_de_logements_residences_secondaires')
+               / nullif(total, 0) AS taux_secondaires,
                max(cell) FILTER (colonne = 'social_oui') / nullif(total, 0) AS taux_social
         FROM ({COMMUNE_CELLS}) GROUP BY code),
-    market AS (SELECT code_commune, count(*) AS sales, median(prix_m2) AS prix_m2_median FROM ({HOME_SALES}) GROUP BY ALL)
+    market AS (
+        SELECT code_commune, count(*) AS sales, median(prix_m2) AS prix_m2_median FROM ({HOME_SALES}) GROUP BY ALL)
     SELECT code_commune, c.nom_commune, c.code_departement, c.population, coalesce(total, 0) AS nb_logements,
            taux_vacance, taux_secondaires, taux_social, mediane_niveau_vie_euro, taux_pauvrete_ensemble_pourcentage,
            coalesce(sales, 0) AS nb_ventes, prix_m2_median

@@ -11,7 +11,9 @@ MAX_PUSHED_BOXES = 200
 _CURVE_BITS = 26
 
 
-def join_within_boxes(points: DataFrame, boxes: DataFrame, limits: Mapping[str, tuple[str, str]], side: float) -> DataFrame:
+def join_within_boxes(
+    points: DataFrame, boxes: DataFrame, limits: Mapping[str, tuple[str, str]], side: float
+) -> DataFrame:
     """Every pair of a point and a box that holds it, limits included, exactly once.
 
     `limits` maps each coordinate column of `points` to SQL for the lower and upper limit of a box. A box is

@@ -140,7 +140,10 @@ class _Search:
             counted = join_null_safe(df, workload.tiles.drop("_candidates").where("_slices > 0"), self.tile)
             return counted.selectExpr("* EXCEPT (_slices)", f"{choice} AS _slice")
 
-        sides = [with_slice(rows, "pmod(xxhash64(*), _slices)"), with_slice(candidates, "explode(sequence(0, _slices - 1))")]
+        sides = [
+            with_slice(rows, "pmod(xxhash64(*), _slices)"),
+            with_slice(candidates, "explode(sequence(0, _slices - 1))"),
+        ]
         # A slice is far more work than its bytes suggest, so a handful of them must not be packed into one task.
         if 0 < workload.totals.slices <= 4 * rows.sparkSession.sparkContext.defaultParallelism:
             return [side.repartition(3 * workload.totals.slices, *self.tile, "_slice") for side in sides]
@@ -163,7 +166,9 @@ class _Search:
         abroad = self.in_tiles(materialize(visits.drop("_home")), candidates)
 
         met = abroad.selectExpr(*self.place, "_radius", "explode(nearest) AS _neighbour")
-        best = top_per_group(met.where("sqrt(_neighbour.squared_distance) <= _radius"), self.place, "_neighbour", self.k)
+        best = top_per_group(
+            met.where("sqrt(_neighbour.squared_distance) <= _radius"), self.place, "_neighbour", self.k
+        )
         best = materialize(best.groupBy(*self.place).agg(*named(_abroad="collect_list(_neighbour)")))
         merged = F.expr(f"slice(sort_array(concat(nearest, coalesce(_abroad, array()))), 1, {self.k})")
         completed = look_up(unsettled, best, self.place, spread_by=rows.columns).withColumn("nearest", merged)

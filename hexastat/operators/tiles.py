@@ -114,7 +114,9 @@ class Tiling:
         """
         space = self.space
         fitting = f"floor(least(greatest(log2({double_literal(space.extent)}) - log2(_radius), 0), {self.depth}))"
-        cells = balls.selectExpr("*", f"{fitting} AS _fitting").selectExpr("*", "explode(sequence(0, _fitting)) AS _level")
+        cells = balls.selectExpr("*", f"{fitting} AS _fitting").selectExpr(
+            "*", "explode(sequence(0, _fitting)) AS _level"
+        )
         for axis in space.axes:
             ends = space.index(f"{axis} - _radius", "_level"), space.index(f"{axis} + _radius", "_level")
             cells = cells.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS _index_{axis}")

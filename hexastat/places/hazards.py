@@ -18,7 +18,11 @@ UPPER_TIER = 1
 
 def sites(seveso: DataFrame) -> DataFrame:
     """Every row of the site file, typed, under readable names and with a point."""
-    typed = {"longitude": number("longitude"), "latitude": number("latitude"), "id_seuil": integer("id_lex_aiot_seveso")}
+    typed = {
+        "longitude": number("longitude"),
+        "latitude": number("latitude"),
+        "id_seuil": integer("id_lex_aiot_seveso"),
+    }
     return (
         seveso.withColumns(typed)
         .withColumn("point", point("longitude", "latitude"))

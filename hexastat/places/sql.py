@@ -28,7 +28,8 @@ def _typed_places(rows: str) -> str:
                {number("longitude")} AS longitude, {number("latitude")} AS latitude, adresse_postale,
                string_split(code_postal_et_commune, '#')[1] AS code_postal,
                string_split(code_postal_et_commune, '#')[2] AS commune, createur_de_la_donnee, sit_diffuseur,
-               {iso_date("date_de_mise_a_jour")} AS date_de_mise_a_jour, contacts_du_poi, classements_du_poi, description
+               {iso_date("date_de_mise_a_jour")} AS date_de_mise_a_jour,
+               contacts_du_poi, classements_du_poi, description
         FROM {rows}"""
 
 
@@ -48,7 +49,9 @@ CURRENT_PLACES = f"""
     FROM ({_typed_places("latest")})"""
 
 TAG_COUNTS = f"""
-    WITH tags AS (SELECT uri_id_du_poi, lpad(code_postal, 5, '0') AS code_postal, unnest(categories) AS categorie FROM ({_VERSIONS}))
+    WITH tags AS (
+        SELECT uri_id_du_poi, lpad(code_postal, 5, '0') AS code_postal, unnest(categories) AS categorie
+        FROM ({_VERSIONS}))
     SELECT code_departement, categorie, count(DISTINCT uri_id_du_poi) AS nb_lieux
     FROM tags LEFT JOIN ({POSTAL_CODES}) USING (code_postal)
     WHERE uri_id_du_poi IS NOT NULL AND categorie <> '' GROUP BY ALL"""
@@ -66,12 +69,14 @@ _CLOSE_PLACES = f"""
     SELECT a.uri_id_du_poi, b.uri_id_du_poi FROM places a JOIN places b ON {great_circle("a", "b")} <= 200"""
 
 DESTINATIONS = f"""
-    SELECT member AS uri_id_du_poi, least_member AS id_groupe, members AS nb_lieux FROM ({linked_groups(_CLOSE_PLACES)})"""
+    SELECT member AS uri_id_du_poi, least_member AS id_groupe, members AS nb_lieux
+    FROM ({linked_groups(_CLOSE_PLACES)})"""
 
 NEAREST_SITES = f"""
     SELECT millesime, id_mutation, id_site, id_seuil, if(id_site IS NULL, NULL, {great_circle("a", "b")}) AS distance_m
     FROM (SELECT * FROM ({HOME_SALES}) WHERE {_LOCATED}) a LEFT JOIN ({_LOCATED_SITES}) b ON true
-    QUALIFY row_number() OVER (PARTITION BY millesime, id_mutation ORDER BY distance_m, id_site, id_seuil NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY millesime, id_mutation ORDER BY distance_m, id_site, id_seuil NULLS LAST) = 1"""
 
 PLACES_NEAR_SITES = f"""
     WITH places AS (SELECT * FROM ({_VERSIONS}) WHERE uri_id_du_poi IS NOT NULL AND {_LOCATED}),
@@ -84,10 +89,12 @@ PLACES_NEAR_SITES = f"""
 EXPOSED_TRACTS = f"""
     WITH sites AS ({projected(_LOCATED_SITES)}),
     feet AS (
-        SELECT *, least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / ((x2 - x1) ** 2 + (y2 - y1) ** 2))) AS t
+        SELECT *, least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1))
+                                       / ((x2 - x1) ** 2 + (y2 - y1) ** 2))) AS t
         FROM sites JOIN ({OUTLINE_EDGES}) ON x BETWEEN least(x1, x2) - 1001 AND greatest(x1, x2) + 1001),
     distances AS (
-        SELECT code, couche, id_site, id_seuil, sqrt((x1 + t * (x2 - x1) - x) ** 2 + (y1 + t * (y2 - y1) - y) ** 2) AS metres
+        SELECT code, couche, id_site, id_seuil,
+               sqrt((x1 + t * (x2 - x1) - x) ** 2 + (y1 + t * (y2 - y1) - y) ** 2) AS metres
         FROM feet
         UNION ALL
         SELECT code, couche, id_site, id_seuil, 0 FROM sites JOIN ({shapes_around("sites")}) USING (x, y)),

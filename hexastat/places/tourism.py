@@ -88,7 +88,9 @@ def counts_by_commune(places: DataFrame, central_communes: DataFrame, commune_ta
         places.withColumn("code_postal", padded("code_postal"))
         .groupBy("code_postal")
         .count()
-        .join(central_communes.selectExpr("code_postal", "code_commune_centrale AS code_commune"), "code_postal", "left")
+        .join(
+            central_communes.selectExpr("code_postal", "code_commune_centrale AS code_commune"), "code_postal", "left"
+        )
         .groupBy("code_commune")
         .agg(*named(nb_lieux="sum(count)"))
         .join(commune_table, "code_commune", "left")
@@ -104,6 +106,8 @@ def counts_by_commune(places: DataFrame, central_communes: DataFrame, commune_ta
 
 def destinations(places: DataFrame, radius_m: float = 200) -> DataFrame:
     """Each located place with its cluster, a chain of places within the radius of each other, and its size."""
-    clusters = chain_clusters(places.where(IS_LOCATED).withColumns(space_position()), PLACE, GLOBE, chord_of_arc(radius_m))
+    clusters = chain_clusters(
+        places.where(IS_LOCATED).withColumns(space_position()), PLACE, GLOBE, chord_of_arc(radius_m)
+    )
     totals = {"id_groupe": ("min", PLACE), "nb_lieux": ("sum", "1")}
     return with_group_totals(clusters, "cluster", PLACE, totals).select(PLACE, *totals)

@@ -56,7 +56,9 @@ def build(
 
 def check_columns(raw: RawTables, names: Iterable[str]) -> None:
     """Fail before anything is built if a raw table lacks a column that its models read."""
-    missing = [f"{name}.{column}" for name in sorted(names) for column in RAW_COLUMNS[name] if column not in raw[name].columns]
+    missing = [
+        f"{name}.{column}" for name in sorted(names) for column in RAW_COLUMNS[name] if column not in raw[name].columns
+    ]
     if missing:
         raise ValueError(f"The raw tables lack columns: {missing}")
 

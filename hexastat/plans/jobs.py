@@ -35,7 +35,10 @@ def census_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     themes = {f"{theme}_{level}": theme for theme in THEMES for level in CENSUS_LEVELS}
     tables = build(raw, Warehouse.of_session(spark), only=themes)
     codebook = Codebook.read(raw["logement_valeurs"])
-    counts = {name: tables[name].selectExpr(*STOCK_COUNTS, *map(quoted, codebook.labels(theme))) for name, theme in themes.items()}
+    counts = {
+        name: tables[name].selectExpr(*STOCK_COUNTS, *map(quoted, codebook.labels(theme)))
+        for name, theme in themes.items()
+    }
     return count_profiles(counts)
 
 
@@ -47,7 +50,12 @@ def build_sample_target(spark: SparkSession, data_dir: str) -> DataFrame:
         tables = build(with_extracts(raw, warehouse) if target == DEV else raw, warehouse, target, _TARGET_TOTALS)
         return stack(
             tables[name].agg(
-                *named(cible=f"'{target}'", nom_table=f"'{name}'", nb_lignes="count(*)", total=f"coalesce(sum({column}), 0D)")
+                *named(
+                    cible=f"'{target}'",
+                    nom_table=f"'{name}'",
+                    nb_lignes="count(*)",
+                    total=f"coalesce(sum({column}), 0D)",
+                )
             )
             for name, column in _TARGET_TOTALS.items()
         )

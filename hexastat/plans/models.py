@@ -25,7 +25,15 @@ CENSUS_LEVELS = ("communes", "iris", "departements")
 
 # The columns of each raw table that the models read. The census also needs the codebook's variables.
 RAW_COLUMNS = {
-    "dvf": (*SALE_KEY, "date_mutation", "nature_mutation", "type_local", "code_postal", "code_commune", *NUMERIC_COLUMNS),
+    "dvf": (
+        *SALE_KEY,
+        "date_mutation",
+        "nature_mutation",
+        "type_local",
+        "code_postal",
+        "code_commune",
+        *NUMERIC_COLUMNS,
+    ),
     "logement": ("commune", "arm", "iris", "ipondl", "catl"),
     "logement_valeurs": ("cod_var", "cod_mod", "theme", "libelle_a_afficher_apres_aggregation"),
     "cog": ("code", "type_entite", "nom", "code_zone", *PARENT_CODES, "codes_postaux", "population"),

@@ -58,12 +58,16 @@ def _target_totals(target: str, lines: str, dwellings: str) -> str:
     }
     return " UNION ALL ".join(
         f"""
-        SELECT '{target}' AS cible, '{name}' AS nom_table, count(*) AS nb_lignes, coalesce(sum(amount), 0)::DOUBLE AS total
+        SELECT '{target}' AS cible, '{name}' AS nom_table, count(*) AS nb_lignes,
+               coalesce(sum(amount), 0)::DOUBLE AS total
         FROM ({rows})"""
         for name, rows in amounts.items()
     )
 
 
 TARGET_TOTALS = " UNION ALL ".join(
-    [_target_totals("dev", "code_departement = '34'", "code_region = '76'"), _target_totals("production", "true", "true")]
+    [
+        _target_totals("dev", "code_departement = '34'", "code_region = '76'"),
+        _target_totals("production", "true", "true"),
+    ]
 )

@@ -62,17 +62,22 @@ def unexpected_count(df: DataFrame, column: str, expected: int, count: str) -> D
 
 def wrong_totals(df: DataFrame, keys: Sequence[str], measure: str, is_total: str) -> DataFrame:
     """The groups whose `details` do not add up to the `total` of their own rows where `is_total` holds."""
-    sums = named(details=f"sum({measure}) FILTER (WHERE NOT ({is_total}))", total=f"sum({measure}) FILTER (WHERE {is_total})")
+    sums = named(
+        details=f"sum({measure}) FILTER (WHERE NOT ({is_total}))", total=f"sum({measure}) FILTER (WHERE {is_total})"
+    )
     return df.groupBy(*keys).agg(*sums).where("details != total")
 
 
-def differences(expected: DataFrame, actual: DataFrame, keys: Sequence[str], value: str, tolerance: float = 1e-6) -> DataFrame:
+def differences(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], value: str, tolerance: float = 1e-6
+) -> DataFrame:
     """The keys that are `missing` from `actual`, `new` in it, or whose numeric `value` has `changed`."""
     before, after = f"{value}_attendu", f"{value}_obtenu"
     gap = f"""
         CASE WHEN _actual IS NULL THEN 'missing'
              WHEN _expected IS NULL THEN 'new'
-             WHEN ({before} IS NULL) != ({after} IS NULL) OR abs({after} - {before}) > {double_literal(tolerance)} THEN 'changed'
+             WHEN ({before} IS NULL) != ({after} IS NULL)
+               OR abs({after} - {before}) > {double_literal(tolerance)} THEN 'changed'
         END"""
     return (
         expected.selectExpr(*keys, f"{value} AS {before}", "true AS _expected")

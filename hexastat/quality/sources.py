@@ -36,7 +36,9 @@ def communes_with_several_centres(cog_poste: DataFrame) -> DataFrame:
 def wrong_health_totals(professionels_sante: DataFrame) -> DataFrame:
     """Regional headcounts that differ from the sum of their départements."""
     keys = ["annee", "profession_sante", "libelle_region"]
-    rows = professionels_sante.where("libelle_region IS NOT NULL").withColumn("effectif", number("effectif", "decimal(28, 15)"))
+    rows = professionels_sante.where("libelle_region IS NOT NULL").withColumn(
+        "effectif", number("effectif", "decimal(28, 15)")
+    )
     return wrong_totals(rows, keys, "effectif", f"libelle_departement = '{ALL_DEPARTMENTS}'").selectExpr(
         *keys, "double(details) AS effectif_total_calcule", "double(total) AS tout_departement_effectif"
     )
@@ -52,9 +54,13 @@ def orphan_commune_codes(raw: RawTables) -> DataFrame:
         "cog_poste": raw["cog_poste"].select(padded("code_commune_insee")),
     }
     listed = raw["cog"].groupBy(*named(code_commune="code"))
-    listed = listed.agg(*named(current=f"bool_or(type_entite IN {CURRENT_TYPES})", former=f"bool_or(type_entite IN {FORMER_TYPES})"))
+    listed = listed.agg(
+        *named(current=f"bool_or(type_entite IN {CURRENT_TYPES})", former=f"bool_or(type_entite IN {FORMER_TYPES})")
+    )
     return (
-        stack(df.toDF("code_commune").selectExpr(f"'{name}' AS nom_table", "code_commune") for name, df in codes.items())
+        stack(
+            df.toDF("code_commune").selectExpr(f"'{name}' AS nom_table", "code_commune") for name, df in codes.items()
+        )
         .groupBy("nom_table", "code_commune")
         .agg(*named(nb_lignes="count(*)"))
         .join(listed, "code_commune", "left")

@@ -20,7 +20,8 @@ COMMUNES_WITH_SEVERAL_CENTRES = """
     SELECT code_commune_insee, count(DISTINCT geopoint) AS geopoint_count
     FROM cog_poste GROUP BY ALL HAVING geopoint_count > 1"""
 
-WRONG_COMMUNE_COUNT = f"SELECT count(*) AS commune_count, 35074::BIGINT AS attendu FROM ({COMMUNES}) HAVING count(*) <> 35074"
+WRONG_COMMUNE_COUNT = f"""
+    SELECT count(*) AS commune_count, 35074::BIGINT AS attendu FROM ({COMMUNES}) HAVING count(*) <> 35074"""
 
 WRONG_HEALTH_TOTALS = f"""
     SELECT annee, profession_sante, libelle_region,
@@ -31,9 +32,11 @@ WRONG_HEALTH_TOTALS = f"""
 
 SALES_CHANGED_SINCE_2024 = f"""
     SELECT millesime, id_mutation,
-           CASE WHEN b.type_local IS NULL THEN 'missing' WHEN a.type_local IS NULL THEN 'new' ELSE 'changed' END AS ecart,
+           CASE WHEN b.type_local IS NULL THEN 'missing' WHEN a.type_local IS NULL THEN 'new' ELSE 'changed'
+           END AS ecart,
            a.prix_m2 AS prix_m2_attendu, b.prix_m2 AS prix_m2_obtenu
-    FROM ({sales_from("date_livraison < DATE '2024-01-01'")}) a FULL JOIN ({HOME_SALES}) b USING (millesime, id_mutation)
+    FROM ({sales_from("date_livraison < DATE '2024-01-01'")}) a
+    FULL JOIN ({HOME_SALES}) b USING (millesime, id_mutation)
     WHERE ecart <> 'changed' OR coalesce(abs(a.prix_m2 - b.prix_m2) > 1e-6, a.prix_m2 IS DISTINCT FROM b.prix_m2)"""
 
 ORPHAN_COMMUNE_CODES = f"""
@@ -97,7 +100,10 @@ _VIOLATIONS = {
         f"unique:cog.{kind}": f"FROM ({REPEATED_CODES}) WHERE type_entite = '{kind}'"
         for kind in ("region", "departement", "arrondissement", "commune-actuelle")
     },
-    **{f"not_null:{table}.{column}": f"FROM ({rows}) WHERE {column} IS NULL" for table, column, _, rows in _TESTED_COLUMNS},
+    **{
+        f"not_null:{table}.{column}": f"FROM ({rows}) WHERE {column} IS NULL"
+        for table, column, _, rows in _TESTED_COLUMNS
+    },
     **{
         f"unique:{table}.{column}": f"SELECT 1 FROM ({rows}) GROUP BY {column} HAVING count({column}) > 1"
         for table, column, unique, rows in _TESTED_COLUMNS

@@ -92,7 +92,9 @@ def wrong_commune_count(commune_rows: DataFrame, expected: int = OFFICIAL_COMMUN
     return unexpected_count(commune_rows, "code_commune", expected, "commune_count")
 
 
-def all_checks(raw: RawTables, tables: Mapping[str, DataFrame], commune_count: int = OFFICIAL_COMMUNE_COUNT) -> list[Check]:
+def all_checks(
+    raw: RawTables, tables: Mapping[str, DataFrame], commune_count: int = OFFICIAL_COMMUNE_COUNT
+) -> list[Check]:
     """Every test on the raw tables and on the published `tables`."""
     single = {
         "check_one_price_per_sale": lambda: sources.transfers_with_several_prices(raw["dvf"]),
@@ -132,6 +134,8 @@ def run_checks(checks: Sequence[Check], warehouse: Warehouse) -> Report:
     outcomes = map_concurrently(warehouse.spark, count_violations, checks)
     counts = {test: count for outcome in outcomes for test, count in outcome.items()}
     passes = [count == 0 for count in counts.values()]
-    rows = pa.table({"nom_test": list(counts), "nb_violations": pa.array(counts.values(), pa.int64()), "reussi": passes})
+    rows = pa.table(
+        {"nom_test": list(counts), "nb_violations": pa.array(counts.values(), pa.int64()), "reussi": passes}
+    )
     report = warehouse.table("rapport_tests", REPORT_SCHEMA).write(warehouse.spark.createDataFrame(rows).coalesce(1))
     return Report(report.read(), all(passes))

@@ -115,6 +115,8 @@ def dvf_typed_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed lines as `dvf_types` and bad ones as `dvf_quarantaine`, and count both by vintage and status."""
     warehouse = Warehouse.of_session(spark)
     parts = dict(zip(("dvf_types", "dvf_quarantaine"), quarantine.split_lines(raw_tables(spark, data_dir)["dvf"])))
-    valid, rejected = map_concurrently(spark, lambda name: warehouse.table(name, INTERMEDIATE).write(parts[name]).read(), parts)
+    valid, rejected = map_concurrently(
+        spark, lambda name: warehouse.table(name, INTERMEDIATE).write(parts[name]).read(), parts
+    )
     lines = rejected.select("millesime", "statut").union(valid.selectExpr("millesime", f"'{quarantine.VALID}'"))
     return lines.groupBy("millesime", "statut").agg(*named(nb_lignes="count(*)"))

@@ -60,7 +60,9 @@ def monthly_trend(dated_sales: DataFrame, area: str) -> DataFrame:
     return (
         monthly.selectExpr("*", f"{until} AS last_month")
         .selectExpr("*", "explode(sequence(sold_in, last_month, INTERVAL 1 MONTH)) AS mois")
-        .selectExpr(area, "mois", *(f"if(mois = sold_in, {name}, 0) AS {name}" for name in ("sales", "value", "surface")))
+        .selectExpr(
+            area, "mois", *(f"if(mois = sold_in, {name}, 0) AS {name}" for name in ("sales", "value", "surface"))
+        )
         .selectExpr(
             area,
             "mois",
@@ -68,7 +70,9 @@ def monthly_trend(dated_sales: DataFrame, area: str) -> DataFrame:
             f"sum(sales) {year} AS nb_ventes_12_mois",
             f"try_divide(sum(value) {year}, sum(surface) {year}) AS prix_m2_12_mois",
         )
-        .selectExpr("*", f"try_divide(prix_m2_12_mois, lag(prix_m2_12_mois, 12) OVER ({in_order})) - 1 AS evolution_annuelle")
+        .selectExpr(
+            "*", f"try_divide(prix_m2_12_mois, lag(prix_m2_12_mois, 12) OVER ({in_order})) - 1 AS evolution_annuelle"
+        )
     )
 
 
@@ -84,7 +88,9 @@ def estimated_deciles(sales: DataFrame, commune_table: DataFrame) -> DataFrame:
         .where("code IS NOT NULL")
         .groupBy("niveau", "code", "millesime")
         .agg(*named(nb_ventes="count(*)", deciles=deciles))
-        .selectExpr("* EXCEPT (deciles)", "deciles[0] AS prix_m2_p10", "deciles[1] AS prix_m2_p50", "deciles[2] AS prix_m2_p90")
+        .selectExpr(
+            "* EXCEPT (deciles)", "deciles[0] AS prix_m2_p10", "deciles[1] AS prix_m2_p50", "deciles[2] AS prix_m2_p90"
+        )
     )
 
 

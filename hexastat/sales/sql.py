@@ -140,7 +140,8 @@ LINE_STATUS_COUNTS = f"""
     SELECT millesime,
            CASE WHEN id_mutation IS NULL THEN 'no_id'
                 WHEN date_mutation IS NOT NULL AND {iso_date("date_mutation")} IS NULL THEN 'bad_date'
-                WHEN {" OR ".join(f"{name} IS NOT NULL AND {number(name)} IS NULL" for name in _NUMBERS)} THEN 'bad_number'
+                WHEN {" OR ".join(f"{name} IS NOT NULL AND {number(name)} IS NULL" for name in _NUMBERS)}
+                THEN 'bad_number'
                 ELSE 'valid'
            END AS statut,
            count(*) AS nb_lignes

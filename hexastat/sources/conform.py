@@ -28,7 +28,11 @@ _PARTS = {
     },
     "contours": {
         "shape_commune_2024": {"code": "insee_com", "couche": "'commune'", **_OUTLINE},
-        "shape_arrondissement_municipal_2024": {"code": "insee_arm", "couche": "'arrondissement_municipal'", **_OUTLINE},
+        "shape_arrondissement_municipal_2024": {
+            "code": "insee_arm",
+            "couche": "'arrondissement_municipal'",
+            **_OUTLINE,
+        },
         "shape_iris_2024": {"code": "code_iris", "couche": "'iris'", "nom": "nom_iris", **_OUTLINE},
     },
     "filosofi": {
@@ -72,7 +76,9 @@ def loaded_tables(warehouse: Warehouse) -> RawTables:
     def open_table(name: str) -> DataFrame:
         patterns = {name: {}} if name in stored else _PARTS.get(name, {})
         parts = [
-            _conformed(warehouse.table(table, RAW).read(), name, {column: match.expand(sql) for column, sql in added.items()})
+            _conformed(
+                warehouse.table(table, RAW).read(), name, {column: match.expand(sql) for column, sql in added.items()}
+            )
             for pattern, added in patterns.items()
             for table in stored
             if (match := re.fullmatch(pattern, table))

@@ -61,7 +61,9 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Source]:
     def resolved(source: str) -> str:
         return source if source.startswith("/") or ":/" in source else folder + source
 
-    return {name: Source(**{**entry, "storage_path": resolved(entry["storage_path"])}) for name, entry in entries.items()}
+    return {
+        name: Source(**{**entry, "storage_path": resolved(entry["storage_path"])}) for name, entry in entries.items()
+    }
 
 
 def _parse_yaml(text: str) -> dict:

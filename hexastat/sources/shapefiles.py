@@ -27,7 +27,14 @@ _SRID_BY_PATTERN = {
     r'GEOGCS\["[^"]*rgf[_ ]?(19)?93': 4171,
 }
 
-_ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "double", "date": "date32", "boolean": "bool"}
+_ARROW_TYPES = {
+    "string": "string",
+    "int": "int32",
+    "bigint": "int64",
+    "double": "double",
+    "date": "date32",
+    "boolean": "bool",
+}
 
 
 def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None) -> DataFrame:
@@ -49,7 +56,9 @@ def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None) ->
         for batch in batches:
             records = batch["record"].to_pylist()
             columns = {
-                field.name: pa.array([decode_attribute(r, field, encoding) for r in records], _ARROW_TYPES[field.data_type])
+                field.name: pa.array(
+                    [decode_attribute(r, field, encoding) for r in records], _ARROW_TYPES[field.data_type]
+                )
                 for field in fields
             }
             shapes = [decode_polygons(shape) for shape in batch["shape"].to_pylist()]

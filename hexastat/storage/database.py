@@ -63,7 +63,9 @@ class Database:
 
     def read_table(self, schema: str, name: str, slices: Sequence[str] | None = None) -> DataFrame:
         """Read a table, with one task for each of the disjoint SQL conditions `slices`."""
-        return self.spark.read.jdbc(self.url, _identifier(schema, name), predicates=slices or None, properties=dict(self.properties))
+        return self.spark.read.jdbc(
+            self.url, _identifier(schema, name), predicates=slices or None, properties=dict(self.properties)
+        )
 
     def _promote(self, schema: str, draft: str, name: str, expected: int) -> None:
         with self._transaction() as connection:

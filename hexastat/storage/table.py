@@ -91,7 +91,9 @@ class Table:
         kept = [folder for folder in previous.folders if not folder.endswith(replaced)]
         return self._publish(replace(previous, number=previous.number + 1, folders=kept + written, tag=tag))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], deleted: str | None = None, tag: str | None = None) -> "Table":
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], deleted: str | None = None, tag: str | None = None
+    ) -> "Table":
         """Insert or replace one row per key, and remove the keys whose boolean column `deleted` is true.
 
         Only the changes are written. They are applied on reading, and folded in once they have piled up.

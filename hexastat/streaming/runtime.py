@@ -23,13 +23,23 @@ _STATE_ON_DISK = {
 }
 
 
-def arriving_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder or its subfolders."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .parquet(folder)
+    )
 
 
 def arriving_csv(
-    spark: SparkSession, folder: str, columns: Sequence[str], delimiter: str = ",", files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    delimiter: str = ",",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows, all text, of the CSV files that land in a folder; a file with another header stops the stream."""
     reader = spark.readStream.schema(text_schema(columns)).options(**csv_options(delimiter))

@@ -37,15 +37,19 @@ def keep_monthly_transfers(lines: DataFrame, table: Table, interval: str | None
     # A stream cannot count distinct values, so each transfer adds one marker the first time a group sees it.
     markers = dated.select(*keys, "id_mutation").distinct().selectExpr(*keys, "true AS is_marker", "false AS is_late")
     every_line = dated.selectExpr(*keys, "false", f"datediff(date_livraison, date_mutation) > {LATE_AFTER_DAYS}")
-    counts = named(nb_lignes="count_if(NOT is_marker)", nb_mutations="count_if(is_marker)", nb_lignes_tardives="count_if(is_late)")
+    counts = named(
+        nb_lignes="count_if(NOT is_marker)", nb_mutations="count_if(is_marker)", nb_lignes_tardives="count_if(is_late)"
+    )
     return upsert_into(markers.union(every_line).groupBy(*keys).agg(*counts), table, keys, interval=interval)
 
 
-def keep_dwelling_counts(dwellings: DataFrame, communes: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def keep_dwelling_counts(
+    dwellings: DataFrame, communes: DataFrame, table: Table, interval: str | None = None
+) -> StreamingQuery:
     """Keep weighted dwelling counts per commune, named from the static `communes`, while census files arrive."""
     names = communes.selectExpr(f"code_commune AS {COMMUNE}", "nom_commune", "code_departement")
     counts = dwelling_stock(dwellings, COMMUNE).join(names, COMMUNE, "left")
-    return upsert_into(counts, table, [COMMUNE], interval=interval)
+    return upsert_into(counts, table, [COMMUNE], interval=interval, small_state=True)
 
 
 def keep_current_places(versions: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:

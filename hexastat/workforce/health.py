@@ -19,7 +19,9 @@ def headcount_table(professionels_sante: DataFrame, departments: DataFrame) -> D
     Every row given is added, subtotals too; `density` shows how to count each person once.
     """
     counts = professionels_sante.withColumn("effectif", number("effectif"))
-    wide = pivot_sums(counts, ["departement", "annee"], "profession_sante", {"effectif": ""}, reserved=departments.columns)
+    wide = pivot_sums(
+        counts, ["departement", "annee"], "profession_sante", {"effectif": ""}, reserved=departments.columns
+    )
     return wide.join(departments, wide["departement"] == departments["code_departement"], "left")
 
 
@@ -27,7 +29,9 @@ def density(professionels_sante: DataFrame, cog: DataFrame) -> DataFrame:
     """Professionals per 100,000 inhabitants by département, year and profession; rank 1 is the least served."""
     known = cog.where("type_entite = 'departement'").selectExpr("code AS departement")
     whole_communes = current_entities(cog).where("type_entite = 'commune-actuelle'")
-    inhabitants = whole_communes.groupBy(*named(departement="code_departement")).agg(*named(population="sum(population)"))
+    inhabitants = whole_communes.groupBy(*named(departement="code_departement")).agg(
+        *named(population="sum(population)")
+    )
     rank = "rank() OVER (PARTITION BY annee, profession_sante ORDER BY densite NULLS LAST)"
     return (
         professionels_sante.where(f"classe_age = '{ALL_AGES}' AND libelle_sexe = '{ALL_SEXES}'")

@@ -22,7 +22,9 @@ def _departments(raw: RawTables) -> DataFrame:
 def professionels_sante_departement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish health headcounts per département and year, with one column per profession."""
     raw = raw_tables(spark, data_dir)
-    table = publish(health.headcount_table(raw["professionels_sante"], _departments(raw)), "professionels_sante_departement")
+    table = publish(
+        health.headcount_table(raw["professionels_sante"], _departments(raw)), "professionels_sante_departement"
+    )
     cells = pivot_cells(table, "profession_sante", ["effectif"])
     return cells.select("departement", "annee", "profession_sante", "effectif", *_DEPARTMENT)
 

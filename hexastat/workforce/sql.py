@@ -33,7 +33,8 @@ HEALTH_DENSITY = f"""
         SELECT code_departement AS departement, sum(population)::BIGINT AS population FROM ({COMMUNES})
         WHERE code_commune IN (SELECT code FROM cog WHERE type_entite = 'commune-actuelle') GROUP BY ALL),
     densities AS (
-        SELECT *, 100000 * effectif / nullif(population, 0) AS densite FROM counts LEFT JOIN inhabitants USING (departement))
+        SELECT *, 100000 * effectif / nullif(population, 0) AS densite
+        FROM counts LEFT JOIN inhabitants USING (departement))
     SELECT *, if(densite IS NULL, NULL, 1 + (
                   SELECT count(*) FROM densities o
                   WHERE o.annee = d.annee AND o.profession_sante = d.profession_sante AND o.densite < d.densite
@@ -47,6 +48,7 @@ HARDEST_JOBS = f"""
                count(*) FILTER (xmet = '*') AS nb_secrets
         FROM bmo WHERE dept IS NOT NULL GROUP BY ALL)
     SELECT code_departement,
-           (row_number() OVER (PARTITION BY code_departement ORDER BY besoins_difficiles DESC, code_metier))::INTEGER AS rang,
+           (row_number() OVER (PARTITION BY code_departement
+                               ORDER BY besoins_difficiles DESC, code_metier))::INTEGER AS rang,
            * EXCLUDE (code_departement), besoins_difficiles / nullif(besoins, 0) AS taux_difficulte
     FROM jobs QUALIFY rang <= 10"""

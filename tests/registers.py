@@ -30,7 +30,9 @@ def line(id_mutation, type_local="Maison", surface="50", rooms="2", **others):
 
 def register(spark, lines):
     """A raw register of the given lines."""
-    return frame(spark, ", ".join([*(f"{name} string" for name in _LINE), "millesime int", "date_livraison date"]), lines)
+    return frame(
+        spark, ", ".join([*(f"{name} string" for name in _LINE), "millesime int", "date_livraison date"]), lines
+    )
 
 
 def entity(code, type_entite="commune-actuelle", **others):
@@ -41,4 +43,6 @@ def entity(code, type_entite="commune-actuelle", **others):
 def code_list(spark, entities):
     """A raw geographic code of the given rows."""
     texts = "code type_entite nom code_zone code_arrondissement code_departement code_region chef_lieu population"
-    return frame(spark, ", ".join([*(f"{name} string" for name in texts.split()), "codes_postaux array<string>"]), entities)
+    return frame(
+        spark, ", ".join([*(f"{name} string" for name in texts.split()), "codes_postaux array<string>"]), entities
+    )

@@ -17,7 +17,9 @@ def write_archive(path, fields, records, encoding="UTF-8", projection=LAMBERT_93
         geometry += struct.pack(">ii", number + 1, len(body) // 2) + body
         table += b"*" if number in deleted else b" "
         table += b"".join(value.encode(encoding).ljust(field[2]) for value, field in zip(values, fields))
-    described = b"".join(struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), *size) for name, kind, *size in fields)
+    described = b"".join(
+        struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), *size) for name, kind, *size in fields
+    )
     header = struct.pack("<4xIHH20x", len(records), 33 + len(described), 1 + sum(field[2] for field in fields))
     with zipfile.ZipFile(path, "w") as archive:
         archive.writestr("layer/FIRST.SHP", bytes(100) + geometry)

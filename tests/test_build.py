@@ -48,10 +48,18 @@ def test_missing_column_fails_before_anything_is_built(raw, warehouse):
 
 def test_a_check_that_cannot_run_fails_alone(spark, warehouse):
     passing = Check(["passes"], lambda: spark.range(0), "'passes'")
-    others = [Check(["fails"], lambda: spark.range(3), "'fails'"), Check(["breaks"], lambda: spark.range(1).select("x"), "'breaks'")]
+    others = [
+        Check(["fails"], lambda: spark.range(3), "'fails'"), Check(
+            ["breaks"], lambda: spark.range(1).select("x"), "'breaks'"
+        )
+    ]
     assert run_checks([passing], warehouse).passed
     report = run_checks([passing, *others], warehouse)
-    assert not report.passed and rows_of(report.rows) == [("breaks", None, False), ("fails", 3, False), ("passes", 0, True)]
+    assert not report.passed and rows_of(report.rows) == [
+        ("breaks", None, False),
+        ("fails", 3, False),
+        ("passes", 0, True),
+    ]
 
 
 def test_differences_see_missing_rows_and_nulls(spark):

@@ -47,7 +47,16 @@ def test_exact_counts_make_only_the_sum_whole(spark):
 
 def test_codes_are_padded_but_never_cut(spark):
     entries = [("VOIT", code, "mobilite", f"is {code}") for code in ("0", "2", "C2018", "C2019")]
-    labels = {"": "is 0", "002": "is 2", "0002": None, " 2": None, "C2019": "is C2019", "C20": None, "c2018": None, None: None}
+    labels = {
+        "": "is 0",
+        "002": "is 2",
+        "0002": None,
+        " 2": None,
+        "C2019": "is C2019",
+        "C20": None,
+        "c2018": None,
+        None: None,
+    }
     dwellings = census(spark, [("01004", None, answer, "1", answer, "1") for answer in labels])
     assert dict(rows_of(labelled_dwellings(dwellings, codebook(spark, entries).variables()), TRACT, "voit")) == labels
 
@@ -85,4 +94,6 @@ def test_each_theme_has_a_view_and_housing_keeps_the_raw_occupancy(spark, data_d
 def test_every_cell_of_a_wide_table(spark, data_dir, raw, duck, job, theme, keys, cells):
     columns = [*STOCK_COUNTS, *Codebook.read(raw["logement_valeurs"]).labels(theme)]
     expected = duck(f"SELECT * EXCLUDE (theme) FROM ({cells}) WHERE theme = '{theme}'")
-    assert_matches(job(spark, data_dir).unpivot(keys, columns, "colonne", "cell").toDF(*expected.column_names), expected)
+    assert_matches(
+        job(spark, data_dir).unpivot(keys, columns, "colonne", "cell").toDF(*expected.column_names), expected
+    )

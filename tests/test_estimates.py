@@ -21,7 +21,9 @@ SHARES = ", ".join(["code_commune_insee string", *(f"{share} double" for share i
 
 def usable(spark, raw, lines):
     current = communes(raw["cog"])
-    return home_values.usable_sales(home_sales(register(spark, lines)), current, commune_income(raw["filosofi"], current))
+    return home_values.usable_sales(
+        home_sales(register(spark, lines)), current, commune_income(raw["filosofi"], current)
+    )
 
 
 def test_home_values_beat_a_flat_rate_and_the_stored_model_scores_odd_sales(spark, data_dir, raw, warehouse):
@@ -45,7 +47,8 @@ def test_room_estimates_beat_the_median_and_never_fall(spark, data_dir):
     plausible = sales[sales.plausible]
     error = (plausible.pieces_estimees - plausible.total_pieces).abs().mean()
     assert error <= 0.7 * (plausible.total_pieces - plausible.total_pieces.median()).abs().mean()
-    assert sales.groupby("type_local").pieces_estimees.is_monotonic_increasing.all() and sales.pieces_estimees.min() >= 1
+    assert sales.groupby("type_local").pieces_estimees.is_monotonic_increasing.all()
+    assert sales.pieces_estimees.min() >= 1
     assert (sales.pieces_corrigees == sales.total_pieces.where(sales.plausible, sales.pieces_estimees)).all()
 
 
@@ -75,7 +78,8 @@ def test_poverty_estimates_beat_the_mean(spark, data_dir):
     table = jobs.poverty_rate_estimates(spark, data_dir).toPandas()
     known = table[~table.est_estime]
     assert table.taux_estime.between(0, 100).all() and (known.taux_retenu == known.taux_publie).all()
-    assert (known.taux_estime - known.taux_publie).abs().mean() <= 0.7 * (known.taux_publie - known.taux_publie.mean()).abs().mean()
+    error = (known.taux_estime - known.taux_publie).abs().mean()
+    assert error <= 0.7 * (known.taux_publie - known.taux_publie.mean()).abs().mean()
 
 
 def estimates(spark, rates):
@@ -95,12 +99,22 @@ def test_only_published_rate_informs_everyone_else(spark):
 
 
 def test_redrawn_tracts_inherit_from_retired_ones(spark):
-    medians = {"010010101": "10", "010015102": "20", "010020101": "10", "010020102": "40", "010020103": "ns", "010030101": "7"}
+    medians = {
+        "010010101": "10",
+        "010015102": "20",
+        "010020101": "10",
+        "010020102": "40",
+        "010020103": "ns",
+        "010030101": "7",
+    }
     rows = [{"codgeo": code, "niveau": "iris", "dec_med21": median} for code, median in medians.items()]
     filosofi = text_frame(spark, " ".join(["codgeo", "niveau", *TRACT_INDICATORS]), rows)
     current = text_frame(spark, "code", [("010010101",), ("010010102",), ("010020201",), ("010040000",)])
-    dwellings = frame(spark, "code string, dwellings bigint", [("010020101", 200), ("010020102", 100), ("010010102", 5)])
-    assert rows_of(on_current_tracts(filosofi, current, dwellings), "code_iris_2024", "methode", "nb_logements", "mediane_euro") == [
+    dwellings = frame(
+        spark, "code string, dwellings bigint", [("010020101", 200), ("010020102", 100), ("010010102", 5)]
+    )
+    carried = on_current_tracts(filosofi, current, dwellings)
+    assert rows_of(carried, "code_iris_2024", "methode", "nb_logements", "mediane_euro") == [
         ("010010101", "unchanged", 0, Decimal(10)),
         ("010010102", "renumbered", 5, Decimal(20)),
         ("010020201", "pooled", 0, Decimal(20)),
@@ -109,5 +123,5 @@ def test_redrawn_tracts_inherit_from_retired_ones(spark):
 
 def test_carrying_over_covers_more_tracts_than_matching_codes(spark, data_dir, duck):
     codes = [row[0] for row in rows_of(revenu_iris_on_current_tracts(spark, data_dir), "code_iris_2024")]
-    matching = duck("SELECT code FROM contours JOIN filosofi ON code = codgeo WHERE couche = 'iris'")["code"].to_pylist()
-    assert len(codes) == len(set(codes)) and set(matching) < set(codes)
+    matching = duck("SELECT code FROM contours JOIN filosofi ON code = codgeo WHERE couche = 'iris'")
+    assert len(codes) == len(set(codes)) and set(matching["code"].to_pylist()) < set(codes)

@@ -23,11 +23,20 @@ CASES = {
         "0,0000005": Decimal("0.000001"),
         **dict.fromkeys(["s", "ns", "so", "nd", "1,2,3", None]),
     },
-    parsing.rounded_number: {"2.5": 3, "-2.5": -3, "2.4" + "9" * 40: 2, "805.0": 805, "999999999999.5": 10**12, "1,25": None},
+    parsing.rounded_number: {
+        "2.5": 3,
+        "-2.5": -3,
+        "2.4" + "9" * 40: 2,
+        "805.0": 805,
+        "999999999999.5": 10**12,
+        "1,25": None,
+    },
     parsing.integer: {" 2": 2, "2147483647": 2147483647, "2147483648": None, "1.0": None},
     parsing.iso_date: {
         "2020-02-29": date(2020, 2, 29),
-        **dict.fromkeys(["2021-02-30", "2021-2-3", "2021-02-03T10:00", "14/03/2014", "0000-01-01", " 2021-02-03", None]),
+        **dict.fromkeys(
+            ["2021-02-30", "2021-2-3", "2021-02-03T10:00", "14/03/2014", "0000-01-01", " 2021-02-03", None]
+        ),
     },
     parsing.uri_tags: {
         "http://a/b#Musee|http://c/Musee|http://c/Art": ["Art", "Musee"],
@@ -80,7 +89,8 @@ def test_outline_measures_ignore_winding_and_subtract_holes(spark):
 
 def test_outline_as_text(spark):
     triangle = frame(spark, f"s {geometry.OUTLINE_TYPE}", [(shape([ring((0, 0), (1, 0), (0, 1))]),)])
-    assert triangle.select(geometry.outline_ewkt("s")).first()[0] == "SRID=2154;MULTIPOLYGON(((0.0 0.0,1.0 0.0,0.0 1.0,0.0 0.0)))"
+    (text,) = triangle.select(geometry.outline_ewkt("s")).first()
+    assert text == "SRID=2154;MULTIPOLYGON(((0.0 0.0,1.0 0.0,0.0 1.0,0.0 0.0)))"
 
 
 def test_projection_there_and_back(spark):

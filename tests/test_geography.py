@@ -71,13 +71,18 @@ def measured(duck):
 def test_departments(spark, data_dir, duck, measured):
     table = jobs.infos_departements(spark, data_dir)
     assert_matches(table.drop(*MEASURES), duck(sql.DEPARTMENTS))
-    assert_rows(rows_of(table, "code_departement", *MEASURES), measured(f"SELECT code_departement, code_commune FROM ({sql.COMMUNES})"))
+    assert_rows(
+        rows_of(table, "code_departement", *MEASURES),
+        measured(f"SELECT code_departement, code_commune FROM ({sql.COMMUNES})"),
+    )
 
 
 def test_planning_areas(spark, data_dir, duck, measured):
     table = jobs.infos_scot(spark, data_dir)
     assert_matches(table.drop(*MEASURES), duck(sql.PLANNING_AREAS))
-    members = "SELECT id_scot, siren_epci, scot, lpad(insee_commune, 5, '0') FROM communes_to_scot WHERE insee_commune IS NOT NULL"
+    members = """
+        SELECT id_scot, siren_epci, scot, lpad(insee_commune, 5, '0') FROM communes_to_scot
+        WHERE insee_commune IS NOT NULL"""
     assert_rows(rows_of(table, "scot_code", "siren", "scot_name", *MEASURES), measured(members))
 
 
@@ -91,14 +96,18 @@ def test_map_layers(spark, data_dir, duck, measured):
                   FROM outlined JOIN cog_poste ON code_commune = lpad(code_commune_insee, 5, '0'))
         FROM members WHERE code IS NOT NULL"""
     table = jobs.dissolve_outlines(spark, data_dir)
-    assert_matches(table.drop(*MEASURES), duck(f"SELECT niveau, code, count(*) AS nb_membres FROM ({members}) GROUP BY ALL"))
+    assert_matches(
+        table.drop(*MEASURES), duck(f"SELECT niveau, code, count(*) AS nb_membres FROM ({members}) GROUP BY ALL")
+    )
     assert_rows(rows_of(table, "niveau", "code", *MEASURES), measured(members))
 
 
 def test_tracts_have_a_point_inside_in_both_systems(spark, data_dir, duck):
     table = jobs.infos_iris(spark, data_dir)
-    parents = f"SELECT code AS code_iris_2024, {sql.HIERARCHY_COLUMNS} FROM contours LEFT JOIN ({sql.COMMUNES}) ON code_commune = insee_com"
-    assert_matches(table.select("code_iris_2024", *HIERARCHY), duck(f"{parents} WHERE couche = 'iris'"))
+    parents = f"""
+        SELECT code AS code_iris_2024, {sql.HIERARCHY_COLUMNS}
+        FROM contours LEFT JOIN ({sql.COMMUNES}) ON code_commune = insee_com WHERE couche = 'iris'"""
+    assert_matches(table.select("code_iris_2024", *HIERARCHY), duck(parents))
     outlines = dict(zip(*duck("SELECT code, geom FROM contours").to_pydict().values()))
     assert all(holds(outlines[row.code_iris_2024], row.centre_x, row.centre_y) for row in table.collect())
     connection = duckdb.connect()
@@ -114,7 +123,8 @@ def test_export_keeps_every_vertex(spark, data_dir, duck):
                len(flatten(geom)) - len(geom) AS nb_trous
         FROM contours""")
     assert_matches(exported.select(*counts.column_names), counts)
-    in_france = "-10 < longitude_min AND longitude_min < longitude_max AND 41 < latitude_min AND latitude_min < latitude_max"
+    in_france = """-10 < longitude_min AND longitude_min < longitude_max
+                   AND 41 < latitude_min AND latitude_min < latitude_max"""
     assert exported.where(in_france).count() == len(counts)
 
 
@@ -136,5 +146,7 @@ def test_a_code_under_several_types_is_one_commune(spark):
             entity("2", "commune-deleguee", chef_lieu="1"),
         ],
     )
-    assert rows_of(communes(cog), "nom_commune", "population", "nom_departement", "nom_region") == [("commune", 805, "Aude", None)]
+    assert rows_of(communes(cog), "nom_commune", "population", "nom_departement", "nom_region") == [
+        ("commune", 805, "Aude", None)
+    ]
     assert rows_of(successors(cog)) == [("2", "1", 1)]

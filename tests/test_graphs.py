@@ -29,7 +29,9 @@ def test_no_edges_give_no_components(spark):
 
 
 def test_member_and_connector_with_one_text_stay_apart(spark):
-    links = text_frame(spark, "member connector", [("1", "2"), ("2", "1"), ("3", "1"), ("3", "9"), ("4", None), ("", "")])
+    links = text_frame(
+        spark, "member connector", [("1", "2"), ("2", "1"), ("3", "1"), ("3", "9"), ("4", None), ("", "")]
+    )
     assert_rows(rows_of(linked_groups(links)), [("1", "1", 1, 1), ("2", "2", 2, 2), ("3", "2", 2, 2), ("", "", 1, 1)])
 
 
@@ -37,7 +39,9 @@ def test_chains_of_any_length_loops_and_dead_ends(spark):
     chain = [(str(n), str(n - 1)) for n in range(1, 12)]
     lost = [("a", "b"), ("b", "a"), ("into loop", "a"), ("self", "self"), ("null", None), ("unknown", "?")]
     found = follow_links(text_frame(spark, "node next", chain + lost), text_frame(spark, "code", [("0",), ("0",)]))
-    assert_rows(rows_of(found), [(node, "0", int(node)) for node, _ in chain] + [(node, None, None) for node, _ in lost])
+    assert_rows(
+        rows_of(found), [(node, "0", int(node)) for node, _ in chain] + [(node, None, None) for node, _ in lost]
+    )
 
 
 def test_values_spread_step_by_step_and_then_stay(spark):

@@ -32,7 +32,9 @@ def test_quantiles_equal_numpy(spark, limit):
     expected = []
     for name, group in groups.items():
         known = [value for value in group if value is not None]
-        expected.append((name, len(group), *(float(np.quantile(known, p)) if known else None for p in quantiles.values())))
+        expected.append(
+            (name, len(group), *(float(np.quantile(known, p)) if known else None for p in quantiles.values()))
+        )
     assert_rows(rows_of(exact_quantiles(values, ["name"], "value", quantiles, {"size": "count(*)"}, limit)), expected)
 
 
@@ -42,13 +44,21 @@ def test_previous_row_is_found_across_blocks(spark, limit):
     rows = [(name, turn, f"{name} {turn}") for name, size in sizes.items() for turn in range(size)]
     random.Random(1).shuffle(rows)
     paired = with_previous(frame(spark, "name string, turn int, note string", rows), "name", ["turn"], ["note"], limit)
-    assert_rows(rows_of(paired, "note", "previous.note"), [(note, f"{name} {turn - 1}" if turn else None) for name, turn, note in rows])
+    assert_rows(
+        rows_of(paired, "note", "previous.note"),
+        [(note, f"{name} {turn - 1}" if turn else None) for name, turn, note in rows],
+    )
 
 
 def test_group_totals_reach_every_row(spark):
-    rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 'hot' WHEN id < 299 THEN NULL ELSE 'one' END AS name")
+    rows = spark.range(300).selectExpr(
+        "id", "CASE WHEN id < 200 THEN 'hot' WHEN id < 299 THEN NULL ELSE 'one' END AS name"
+    )
     totals = with_group_totals(rows, "name", "id", {"size": ("sum", "1"), "least": ("min", "id")}, salts=7)
-    assert_rows(rows_of(totals.groupBy("name", "size", "least").count()), [("hot", 200, 0, 200), (None, 99, 200, 99), ("one", 1, 299, 1)])
+    assert_rows(
+        rows_of(totals.groupBy("name", "size", "least").count()),
+        [("hot", 200, 0, 200), (None, 99, 200, 99), ("one", 1, 299, 1)],
+    )
 
 
 def test_dominant_category_and_its_ties(spark):
@@ -60,10 +70,17 @@ def test_dominant_category_and_its_ties(spark):
 
 def test_central_member_ignores_floating_point_noise(spark):
     rows = [("pair", "b", 0.1, 0.3, 1), ("pair", "a", 0.7, 0.6, 1), ("pair", "0", None, None, 9)]
-    rows += [("weighted", "a", 0.0, 0.0, 1), ("weighted", "b", 4.0, 0.0, 3), ("lost", "b", None, None, 1), ("lost", "a", None, None, 1)]
+    rows += [
+        ("weighted", "a", 0.0, 0.0, 1),
+        ("weighted", "b", 4.0, 0.0, 3),
+        ("lost", "b", None, None, 1),
+        ("lost", "a", None, None, 1),
+    ]
     members = frame(spark, "name string, member string, x double, y double, rows int", rows)
     central = central_member(members, ["name"], "x", "y", "rows", ties="member")
-    assert_rows(rows_of(central, "name", "member", "mean_x"), [("pair", "a", 0.4), ("weighted", "b", 3.0), ("lost", "a", None)])
+    assert_rows(
+        rows_of(central, "name", "member", "mean_x"), [("pair", "a", 0.4), ("weighted", "b", 3.0), ("lost", "a", None)]
+    )
 
 
 def test_pivot_keeps_awkward_values_apart_through_storage(spark, warehouse):
@@ -75,7 +92,9 @@ def test_pivot_keeps_awkward_values_apart_through_storage(spark, warehouse):
 
 
 def test_pivot_without_values_keeps_its_rows(spark):
-    wide = pivot_sums(frame(spark, "area string, job string, people double", [("01", None, 1.0)]), ["area"], "job", {"people": ""})
+    wide = pivot_sums(
+        frame(spark, "area string, job string, people double", [("01", None, 1.0)]), ["area"], "job", {"people": ""}
+    )
     assert rows_of(wide) == [("01",)] and pivot_cells(wide, "job", ["people"]).count() == 0
 
 
@@ -92,7 +111,10 @@ def test_roll_up_drops_orphans_and_keeps_unknown_sums(spark):
 def test_tallies_equal_counting_one_by_one(spark):
     rng = random.Random(2)
     labels = {"1": "one", "01": "one", "2": "two", "3": "unused"}
-    rows = [(rng.choice(["a", "b", None]), rng.choice(["1", "01", "2", "?", None]), rng.randrange(10**12)) for _ in range(500)]
+    rows = [
+        (rng.choice(["a", "b", None]), rng.choice(["1", "01", "2", "?", None]), rng.randrange(10**12))
+        for _ in range(500)
+    ]
     answers = frame(spark, "area string, answer string, weight bigint", [*rows, ("silent", "?", 4)]).repartition(3)
     sums = Counter()
     for area, answer, weight in rows:
@@ -100,12 +122,17 @@ def test_tallies_equal_counting_one_by_one(spark):
 
     wide = weighted_crosstab(answers, ["area"], {"answer": labels}, "weight")
     assert wide.columns == ["area", "one", "two", "unused"]
-    assert_rows(rows_of(wide), [(a, sums[a, "one"], sums[a, "two"], 0) for a in ("a", "b", None)] + [("silent", None, None, None)])
+    assert_rows(
+        rows_of(wide),
+        [(a, sums[a, "one"], sums[a, "two"], 0) for a in ("a", "b", None)] + [("silent", None, None, None)],
+    )
     long = weighted_counts(answers, ["area"], {"answer": labels}, ["weight"]).drop("variable")
     assert_rows(rows_of(long), [(*cell, total) for cell, total in sums.items()] + [("silent", None, 4)])
 
 
 def test_decimal_weights_are_summed_exactly(spark):
     rows = [("x", Decimal("0.1"))] * 25 + [("y", None)]
-    counts = weighted_counts(frame(spark, "answer string, weight decimal(38, 20)", rows), [], {"answer": None}, ["weight"])
+    counts = weighted_counts(
+        frame(spark, "answer string, weight decimal(38, 20)", rows), [], {"answer": None}, ["weight"]
+    )
     assert rows_of(counts, "label", "weight") == [("x", Decimal("2.5")), ("y", None)]

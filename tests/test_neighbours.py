@@ -83,7 +83,9 @@ def test_no_candidates_gives_empty_lists(spark):
 
 def test_slack_bounds_the_error(spark):
     points, candidates = awkward_points(3), awkward_points(4)
-    found = with_nearest(frame(spark, POINTS, points), frame(spark, POINTS, candidates), PLANE, ["id"], 4, 16, slack=1.25)
+    found = with_nearest(
+        frame(spark, POINTS, points), frame(spark, POINTS, candidates), PLANE, ["id"], 4, 16, slack=1.25
+    )
     for *row, nearest in found.collect():
         exact = nearest_by_brute_force(tuple(row), candidates, 4)
         assert len({other.id for other in nearest}) == len(exact)
@@ -99,7 +101,9 @@ def test_tiles_stay_small_around_a_dense_town(spark):
 
 def test_box_join_includes_limits_and_repeats_nothing(spark):
     points = frame(spark, "x double, y double", [(float(x), float(y)) for x in range(-5, 6) for y in range(-5, 6)])
-    boxes = frame(spark, "name string, low double, high double", [("wide", -3.0, 4.0), ("dot", 2.0, 2.0), ("off", 8.0, 9.0)])
+    boxes = frame(
+        spark, "name string, low double, high double", [("wide", -3.0, 4.0), ("dot", 2.0, 2.0), ("off", 8.0, 9.0)]
+    )
     pairs = join_within_boxes(points, boxes, {"x": ("low", "high"), "y": ("low", "high")}, side=2)
     assert rows_of(pairs.groupBy("name").count()) == [("dot", 1), ("wide", 64)]
 
@@ -110,7 +114,11 @@ def test_chain_clusters_equal_brute_force(spark, witnesses):
     places = [(rng.uniform(-12, 12), rng.uniform(-12, 12)) for _ in range(600)] + [(0.5, 0.5)] * 100
     places += [(20.0, 20.0), (21.0, 20.0), (22.0000001, 20.0)]
     points = frame(spark, "id int, x double, y double", [(number, *place) for number, place in enumerate(places)])
-    clusters = chain_clusters(points, "id", Space(["x", "y"]), 1, witnesses).groupBy("cluster").agg({"id": "collect_list"})
+    clusters = (
+        chain_clusters(points, "id", Space(["x", "y"]), 1, witnesses)
+        .groupBy("cluster")
+        .agg({"id": "collect_list"})
+    )
     expected = groups_of(range(len(places)), lambda a, b: math.dist(places[a], places[b]) <= 1)
     assert {frozenset(members) for _, members in clusters.collect()} == expected
 

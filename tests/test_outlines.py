@@ -58,7 +58,9 @@ def test_each_polygon_covers_exactly_one_connected_piece(spark):
     groups = random_groups() | {name: cells_of(picture) for name, (picture, _) in PICTURES.items()}
     board = [(x, y) for x in range(7) for y in range(7)]
     for name, merged in dissolve(tiles(spark, groups), ["name"], "s").collect():
-        covered = {frozenset((x, y) for x, y in board if holds([polygon], x + 0.5, y + 0.5)) for polygon in merged.polygons}
+        covered = {
+            frozenset((x, y) for x, y in board if holds([polygon], x + 0.5, y + 0.5)) for polygon in merged.polygons
+        }
         assert covered == groups_of(groups[name], lambda a, b: math.dist(a, b) == 1)
         for polygon in merged.polygons:
             for position, points in enumerate(polygon):
@@ -109,6 +111,15 @@ def test_containment_equals_brute_force(spark, cell):
 
 def test_distance_is_zero_inside_and_a_hole_is_outside(spark):
     shapes = frame(spark, SHAPES, [("holed", shape([square(0, 0, 100), square(40, 40, 20)]))])
-    places = {(20.0, 20.0): 0, (42.0, 50.0): 2, (50.0, 50.0): None, (-3.0, -4.0): 5, (50.0, 104.0): 4, (-4.0, -4.0): None}
+    places = {
+        (20.0, 20.0): 0,
+        (42.0, 50.0): 2,
+        (50.0, 50.0): None,
+        (-3.0, -4.0): 5,
+        (50.0, 104.0): 4,
+        (-4.0, -4.0): None,
+    }
     near = shapes_within(frame(spark, "x double, y double", places), shapes, "name", "s", 5)
-    assert_rows(rows_of(near, "x", "y", "distance"), [(*place, float(d)) for place, d in places.items() if d is not None])
+    assert_rows(
+        rows_of(near, "x", "y", "distance"), [(*place, float(d)) for place, d in places.items() if d is not None]
+    )

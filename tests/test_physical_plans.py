@@ -27,7 +27,9 @@ def test_all_census_themes_take_one_scan_and_one_shuffle(raw):
 
 def test_spatial_joins_are_equi_joins(raw):
     sales = home_sales(raw["dvf"])
-    placed = with_containing(sales.selectExpr("longitude AS x", "latitude AS y"), layer(raw["contours"]), "code", "contour")
+    placed = with_containing(
+        sales.selectExpr("longitude AS x", "latitude AS y"), layer(raw["contours"]), "code", "contour"
+    )
     for df in (with_neighbour_price(sales), placed):
         assert not re.search("CartesianProduct|NestedLoop|SinglePartition", physical_plan(df))
 

@@ -54,7 +54,9 @@ def test_which_transfers_are_sales_and_what_they_total(spark):
         *[line("repeated")] * 2,
         line(None),
     ]
-    found = rows_of(home_sales(register(spark, lines)), "id_mutation", "type_local", "total_surface", "total_pieces", "prix_m2")
+    found = rows_of(
+        home_sales(register(spark, lines)), "id_mutation", "type_local", "total_surface", "total_pieces", "prix_m2"
+    )
     assert found == [
         ("a", "Maison", 150, 7, 2000),
         ("no nature", "Appartement", 50, 2, 2000),
@@ -73,8 +75,13 @@ def test_main_home_is_chosen_by_a_total_order(spark):
         "least padded postal code": ({"code_postal": "9000"}, {"code_postal": "10000"}),
         "known postal code": ({}, {"code_postal": None}),
     }
-    lines = [line(name, code_commune=code, **own) for name, pair in rivals.items() for code, own in zip(("won", "lost"), pair)]
-    assert dict(rows_of(home_sales(register(spark, lines)), "id_mutation", "code_commune")) == dict.fromkeys(rivals, "won")
+    lines = [
+        line(name, code_commune=code, **own)
+        for name, pair in rivals.items()
+        for code, own in zip(("won", "lost"), pair)
+    ]
+    sales = home_sales(register(spark, lines))
+    assert dict(rows_of(sales, "id_mutation", "code_commune")) == dict.fromkeys(rivals, "won")
 
 
 def test_refresh_replaces_whole_vintages_only(spark, warehouse, commune_table):
@@ -107,7 +114,10 @@ def test_deliveries_in_any_order_equal_a_full_build(spark, warehouse, commune_ta
 def test_nearby_sales_are_within_the_allowed_distance(spark, data_dir, duck):
     vintages = defaultdict(dict)
     for sale in duck(f"FROM ({sql.HOME_SALES}) WHERE longitude + latitude + prix_m2 IS NOT NULL").to_pylist():
-        vintages[sale["millesime"]][sale["id_mutation"]] = (complex(sale["longitude"], sale["latitude"]), sale["prix_m2"])
+        vintages[sale["millesime"]][sale["id_mutation"]] = (
+            complex(sale["longitude"], sale["latitude"]),
+            sale["prix_m2"],
+        )
     points = {vintage: np.array([point for point, _ in sales.values()]) for vintage, sales in vintages.items()}
     found = jobs.approx_neighbour_prices(spark, data_dir).collect()
     assert len(found) == sum(map(len, vintages.values()))
@@ -130,32 +140,42 @@ def test_estimated_deciles_are_within_a_percent_in_rank(spark, data_dir, duck):
     for row in found:
         values, n = prices[row[:3]], row.nb_ventes
         for p, estimate in zip((0.1, 0.5, 0.9), row[4:]):
-            assert values[max(math.floor((p - 0.01) * n), 1) - 1] <= estimate <= values[min(math.ceil((p + 0.01) * n), n) - 1]
+            assert values[max(math.floor((p - 0.01) * n), 1) - 1] <= estimate <= values[
+                min(math.ceil((p + 0.01) * n), n) - 1
+            ]
 
 
 def test_parcel_estimates_are_close_and_ignore_repeats(spark):
     lines = spark.range(200_000).selectExpr(
-        "string(NULL) AS code_departement", "2020 + int(id / 100000) AS millesime", "nullif(string(id % 150000), '7') AS id_parcelle"
+        "string(NULL) AS code_departement",
+        "2020 + int(id / 100000) AS millesime",
+        "nullif(string(id % 150000), '7') AS id_parcelle",
     )
     once = rows_of(estimated_parcels(lines), "millesime", "nb_parcelles", "nb_parcelles_cumul")
     assert np.array(once)[:, 1:] == pytest.approx(np.array([[100_000, 100_000], [100_000, 150_000]]), rel=0.05)
-    assert rows_of(estimated_parcels(lines.union(lines).repartition(5)), "millesime", "nb_parcelles", "nb_parcelles_cumul") == once
+    twice = estimated_parcels(lines.union(lines).repartition(5))
+    assert rows_of(twice, "millesime", "nb_parcelles", "nb_parcelles_cumul") == once
 
 
 def test_price_index_equals_least_squares_on_every_pair(spark, data_dir, duck):
     regions = defaultdict(list)
-    for pair in duck(f"FROM ({sql.RESALES}) JOIN ({COMMUNES}) USING (code_commune) WHERE code_region IS NOT NULL").to_pylist():
+    placed = duck(f"FROM ({sql.RESALES}) JOIN ({COMMUNES}) USING (code_commune) WHERE code_region IS NOT NULL")
+    for pair in placed.to_pylist():
         years = pair["date_precedente"].year, pair["date_vente"].year
         if years[0] != years[1]:
             regions[pair["code_region"]].append((years, math.log(pair["valeur_fonciere"] / pair["valeur_precedente"])))
     expected = []
     for region, pairs in regions.items():
         spans = [span for span, _ in pairs]
-        linked = groups_of({year for span in spans for year in span}, lambda a, b, spans=spans: (min(a, b), max(a, b)) in spans)
+        linked = groups_of(
+            {year for span in spans for year in span}, lambda a, b, spans=spans: (min(a, b), max(a, b)) in spans
+        )
         years = sorted(min(linked, key=min))
         design = [[(sold == year) - (bought == year) for year in years[1:]] for bought, sold in spans]
         levels = [0, *np.linalg.lstsq(design, [change for _, change in pairs])[0]]
-        expected += [(region, y, 100 * math.exp(level), sum(y in span for span in spans)) for y, level in zip(years, levels)]
+        expected += [
+            (region, y, 100 * math.exp(level), sum(y in span for span in spans)) for y, level in zip(years, levels)
+        ]
     assert_rows(rows_of(jobs.repeat_sales_index(spark, data_dir)), expected)
 
 
@@ -175,4 +195,6 @@ def test_price_map_equals_a_breadth_first_fill(spark, data_dir, duck):
             break
         priced |= {code: (fmean(prices), step) for code, prices in offers.items()}
     codes = duck("SELECT code FROM contours WHERE couche = 'commune'")["code"].to_pylist()
-    assert_rows(rows_of(jobs.commune_price_fill(spark, data_dir)), [(code, *priced.get(code, (None, None))) for code in codes])
+    assert_rows(
+        rows_of(jobs.commune_price_fill(spark, data_dir)), [(code, *priced.get(code, (None, None))) for code in codes]
+    )

@@ -22,10 +22,22 @@ def written(folder, name, text):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_values_stay_as_written(spark, tmp_path, line_end):
-    lines = ['\N{BYTE ORDER MARK}code;"nom. complet"', '01004; é😀 ', '"";', '#1;"a;""b""\r\nc\rd\n"', "a\\;\\N", "a\\;\\N"]
+    lines = [
+        '\N{BYTE ORDER MARK}code;"nom. complet"',
+        '01004; é😀 ',
+        '"";',
+        '#1;"a;""b""\r\nc\rd\n"',
+        "a\\;\\N",
+        "a\\;\\N",
+    ]
     table = read_csv(spark, written(tmp_path, "a.csv", line_end.join(lines) + line_end), ";")
     assert table.dtypes == [("code", "string"), ("nom. complet", "string")]
-    assert list(map(tuple, table.collect())) == [("01004", " é😀 "), ("", None), ("#1", 'a;"b"\r\nc\rd\n'), *[("a\\", "\\N")] * 2]
+    assert list(map(tuple, table.collect())) == [
+        ("01004", " é😀 "),
+        ("", None),
+        ("#1", 'a;"b"\r\nc\rd\n'),
+        *[("a\\", "\\N")] * 2,
+    ]
 
 
 def test_csv_may_be_compressed_or_read_by_lines(spark, tmp_path):
@@ -48,7 +60,11 @@ def test_files_of_a_folder_must_share_their_header(spark, tmp_path):
 
 
 def test_json_values_stay_as_written(spark, tmp_path):
-    document = '[\n{"code": "01", "population": 805.00, "postaux": ["09", "01"]},\n{"population": 805, "rang": true}\n]\n'
+    document = """[
+        {"code": "01", "population": 805.00, "postaux": ["09", "01"]},
+        {"population": 805, "rang": true}
+    ]
+    """
     assert [row.asDict() for row in read_json_records(spark, written(tmp_path, "a.json", document)).collect()] == [
         {"code": "01", "population": "805.00", "postaux": ["09", "01"], "rang": None},
         {"code": None, "population": "805", "postaux": None, "rang": "true"},
@@ -70,7 +86,9 @@ def test_shapefile_attributes_are_typed_and_holes_find_their_shell(spark, tmp_pa
         ("", "******", "", "", "?", []),
     ]
     write_archive(tmp_path / "a.zip", fields, records, encoding="1252", deleted=[1])
-    first, second = (list(row.asDict(True).values()) for row in read_shapefiles(spark, str(tmp_path)).orderBy("POP").tail(3)[::-1])
+    first, second = (
+        list(row.asDict(True).values()) for row in read_shapefiles(spark, str(tmp_path)).orderBy("POP").tail(3)[::-1]
+    )
     assert first == [" Cœur", 12, 0.5, date(2024, 1, 1), True, shape([land, lake], [island, pond])]
     assert second == [None] * 6
 
@@ -89,7 +107,12 @@ def test_loader_skips_resumes_and_never_trusts_a_failed_load(spark, tmp_path, wa
     entries = {
         "sample": {"storage_path": "sample.csv", "file_format": "csv"},
         "empty": {"storage_path": "empty.json", "file_format": "json", "db_schema": "other"},
-        "full": {"storage_path": str(tmp_path / "full.csv"), "file_format": "csv", "csv_delimiter": ";", "production": True},
+        "full": {
+            "storage_path": str(tmp_path / "full.csv"),
+            "file_format": "csv",
+            "csv_delimiter": ";",
+            "production": True,
+        },
     }
     manifest = read_manifest(spark, written(tmp_path, "manifest.json", json.dumps(entries)))
 
@@ -109,4 +132,8 @@ def test_unsupported_format_is_rejected():
 
 
 def test_headers_become_plain_names():
-    assert [plain_name(name) for name in ("Code_métier_BMO", "Id SCoT", "_geopoint")] == ["code_metier_bmo", "id_scot", "geopoint"]
+    assert [plain_name(name) for name in ("Code_métier_BMO", "Id SCoT", "_geopoint")] == [
+        "code_metier_bmo",
+        "id_scot",
+        "geopoint",
+    ]

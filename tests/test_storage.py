@@ -58,7 +58,9 @@ def test_upserts_insert_update_delete_and_get_folded_in(spark, warehouse, monkey
     table = warehouse.table("keyed")
 
     def upsert(*rows):
-        return dict(table.upsert(frame(spark, "key string, value int, gone boolean", rows), ["key"], "gone").read().collect())
+        return dict(
+            table.upsert(frame(spark, "key string, value int, gone boolean", rows), ["key"], "gone").read().collect()
+        )
 
     assert upsert(("a", 1, False), (None, 1, False), ("never", 1, True)) == {"a": 1, None: 1}
     assert upsert(("a", 2, True), (None, 2, False), ("b", 2, False)) == {None: 2, "b": 2}
@@ -98,9 +100,17 @@ def test_names_that_a_database_would_confuse_are_rejected():
 
 def test_features_are_wound_as_map_tools_expect(spark, tmp_path):
     holed = shape([square(700_000, 6_600_000, 30)[::-1], square(700_010, 6_600_010, 10)])
-    write_features(frame(spark, f"layer string, s {OUTLINE_TYPE}", [("iris", holed)]), "s", str(tmp_path / "out"), "layer")
-    (feature,) = (json.loads(line) for file in tmp_path.glob("out/layer=iris/*.json") for line in file.read_text().splitlines())
-    assert (feature["type"], feature["properties"], feature["geometry"]["type"]) == ("Feature", {"layer": "iris"}, "MultiPolygon")
+    write_features(
+        frame(spark, f"layer string, s {OUTLINE_TYPE}", [("iris", holed)]), "s", str(tmp_path / "out"), "layer"
+    )
+    (feature,) = (
+        json.loads(line) for file in tmp_path.glob("out/layer=iris/*.json") for line in file.read_text().splitlines()
+    )
+    assert (feature["type"], feature["properties"], feature["geometry"]["type"]) == (
+        "Feature",
+        {"layer": "iris"},
+        "MultiPolygon",
+    )
     ((shell, hole),) = feature["geometry"]["coordinates"]
     assert shell[0] == pytest.approx([3, 46.5], abs=1e-9)
     assert signed_area(np.array(shell) @ [1, 1j]) > 0 > signed_area(np.array(hole) @ [1, 1j])

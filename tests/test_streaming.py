@@ -41,7 +41,10 @@ def test_sales_appear_change_and_vanish(spark, warehouse, deliver):
     first = [line("grows"), line("disqualified"), line("home comes last", "Dépendance")]
     second = [line("grows"), line("disqualified", nature_mutation="Echange"), line("home comes last")]
     table = warehouse.table("sales")
-    assert rows_of(deliver(register(spark, first), tables.keep_sales, table), "id_mutation") == [("disqualified",), ("grows",)]
+    assert rows_of(deliver(register(spark, first), tables.keep_sales, table), "id_mutation") == [
+        ("disqualified",),
+        ("grows",),
+    ]
     final = deliver(register(spark, second), tables.keep_sales, table)
     assert rows_of(final) == rows_of(home_sales(register(spark, first + second), "nb_lignes"))
 

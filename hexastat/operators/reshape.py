@@ -54,13 +54,16 @@ def _free_name(wanted: str, taken: set[str]) -> str:
 
 def pivot_cells(wide: DataFrame, column: str, measures: Sequence[str]) -> DataFrame:
     """Undo `pivot_sums`: one row per row and value, with `column` and the measures in place of the cells."""
-    cells = {(f.metadata["value"], f.metadata["measure"]): f.name for f in wide.schema if "measure" in f.metadata}
+    pivoted = [field for field in wide.schema if "measure" in field.metadata]
+    # Names that come from the data are swapped for plain ones before they go into an expression.
+    plain = {field.name: f"_cell_{number}" for number, field in enumerate(pivoted)}
+    cells = {(field.metadata["value"], field.metadata["measure"]): plain[field.name] for field in pivoted}
     values = list(dict.fromkeys(value for value, _ in cells))
     lists = [f"array({', '.join(map(text_literal, values))})"]
-    lists += [f"array({', '.join(quoted(cells[value, measure]) for value in values)})" for measure in measures]
+    lists += [f"array({', '.join(cells[value, measure] for value in values)})" for measure in measures]
     fields = ", ".join([f"{column}: string", *(f"{measure}: double" for measure in measures)])
-    others = (quoted(name) for name in wide.columns if name not in cells.values())
-    return wide.selectExpr(*others, f"inline(cast(arrays_zip({', '.join(lists)}) AS array<struct<{fields}>>))")
+    records = f"cast(arrays_zip({', '.join(lists)}) AS array<struct<{fields}>>)"
+    return wide.withColumnsRenamed(plain).selectExpr("*", f"inline({records})").drop(*plain.values())
 
 
 def roll_up(df: DataFrame, parent: Sequence[str], measures: Sequence[str]) -> DataFrame:

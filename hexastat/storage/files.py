@@ -46,7 +46,8 @@ class Location:
 
     def temporary_child(self, prefix: str) -> "Location":
         """Create a new folder inside this one; it alone is removed when the application ends."""
-        child = Location(self._spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+        in_full = self._file_system.makeQualified(self._path).toString()
+        child = Location(self._spark, f"{in_full}/{prefix}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(child._path)
         self._file_system.deleteOnExit(child._path)
         return child

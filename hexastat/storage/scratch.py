@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"

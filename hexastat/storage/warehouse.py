@@ -1,12 +1,14 @@
 """A folder of schemas, each a folder of tables."""
 
+import logging
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hexastat.functions.expressions import quoted
 from hexastat.storage.files import Location
-from hexastat.storage.scratch import scratch_path
+from hexastat.storage.scratch import shared_folder
 from hexastat.storage.table import Table
 
 WAREHOUSE_SETTING = "spark.hexastat.warehouse"
@@ -26,8 +28,16 @@ class Warehouse:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Warehouse":
-        """The warehouse that the session's setting names, or else a new one that lasts for the application."""
-        return cls(spark, spark.conf.get(WAREHOUSE_SETTING, None) or scratch_path(spark, "warehouse"))
+        """The warehouse that the session's setting names, or else a new one in the shared folder."""
+        root = spark.conf.get(WAREHOUSE_SETTING, None)
+        return cls(spark, root) if root else cls.new(spark)
+
+    @classmethod
+    def new(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse under a dated name in the shared folder. Unlike scratch space, it stays."""
+        root = f"{shared_folder(spark)}/hexastat-warehouses/{_dated_name()}"
+        logging.getLogger(__name__).info("Storing tables in %s", root)
+        return cls(spark, root)
 
     def table(self, name: str, schema: str = PUBLISHED) -> Table:
         """The table of that name, whether or not it has been written yet."""
@@ -43,7 +53,7 @@ class Warehouse:
 
     def export_folder(self, name: str) -> str:
         """A new, dated folder for files that are meant for other tools."""
-        return f"{self.root}/exports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+        return f"{self.root}/exports/{name}/{_dated_name()}"
 
     def create_views(self, schema: str = PUBLISHED) -> None:
         """Make every table of a schema available to `spark.sql` under its name."""
@@ -51,6 +61,10 @@ class Warehouse:
             self.table(name, schema).read().createOrReplaceTempView(quoted(name))
 
 
+def _dated_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(rows: DataFrame, name: str, schema: str = PUBLISHED, partition_by: str | None = None) -> DataFrame:
     """Store `rows` as a table of the session's warehouse and return them as read from there."""
     return Warehouse.of_session(rows.sparkSession).table(name, schema).write(rows, partition_by).read()

@@ -1,7 +1,8 @@
-"""Control how many rows a task works on at once."""
+"""Take the Arrow batches that a task receives in the size and shape that it needs."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -16,3 +17,8 @@ def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
             held, count = [], 0
     if count:
         yield pa.Table.from_batches(held)
+
+
+def coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
+    """The coordinate columns as an `(axes, rows)` array; a null becomes NaN."""
+    return np.array([table[axis].to_numpy() for axis in axes], dtype=float)

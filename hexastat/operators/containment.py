@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hexastat.functions.expressions import double_literal, named
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.outlines import EDGE, edges
+from hexastat.storage.scratch import materialize
 
 
 def with_containing(
@@ -25,7 +26,8 @@ def with_containing(
         .groupBy(key, "_row")
         .agg(*named(west="min(x1)", east="max(x2)", edges=f"collect_list(struct({', '.join(EDGE)}))"))
     )
-    cells = (
+    # Once stored, the cells have a known size: Spark broadcasts them if they are small, and else splits hot ones.
+    cells = materialize(
         bands.selectExpr("*", f"explode(sequence(floor(west / {width}), floor(east / {width}))) AS _column")
         .groupBy("_row", "_column")
         .agg(*named(_bands=f"collect_list(struct({key} AS key, west, east, edges))"))

@@ -16,7 +16,7 @@ from hexastat.functions.expressions import named, quoted
 from hexastat.kernels.batches import regroup
 from hexastat.kernels.tally import number_groups, number_labels, sum_cells
 
-ROWS_PER_TALLY = 100_000
+ROWS_PER_TALLY = 250_000
 
 
 def weighted_crosstab(

@@ -34,6 +34,8 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
     links, passes = edges.toDF("a", "b").dropna(), []
     while True:
         roots = links.selectExpr("a", "b", "xxhash64(a) AS a_priority", "xxhash64(b) AS b_priority")
+        # Sorted, a task that is run again cuts the same batches, and so agrees with what was read of it before.
+        roots = roots.sortWithinPartitions("a_priority", "b_priority")
         by_priority = "OVER (PARTITION BY node ORDER BY xxhash64(root))"
         roots = roots.mapInArrow(contract, schema).select(
             "*", *named(component=f"first(root) {by_priority}", chosen=f"row_number() {by_priority} = 1")
@@ -68,7 +70,11 @@ def linked_groups(links: DataFrame, batch_size: int = EDGES_PER_BATCH) -> DataFr
         "members": ("sum", "int(member IS NOT NULL)"),
         "connectors": ("sum", "int(member IS NULL)"),
     }
-    return with_group_totals(nodes, "component", "member", totals).where("member IS NOT NULL").select("member", *totals)
+    return (
+        with_group_totals(nodes, "component", ["member"], totals)
+        .where("member IS NOT NULL")
+        .select("member", *totals)
+    )
 
 
 def follow_links(links: DataFrame, destinations: DataFrame) -> DataFrame:

@@ -12,20 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from hexastat.functions.expressions import double_literal, named
+from hexastat.kernels.batches import coordinates
 from hexastat.kernels.kdtree import KdTree
-from hexastat.operators.joins import join_null_safe
 from hexastat.operators.ranking import top_per_group
 from hexastat.operators.skew import look_up
-from hexastat.operators.tiles import TILE_SIZE, Space, Tiling
-from hexastat.storage.scratch import materialize, materialize_and_measure
-
-# Widens a search radius past floating-point error, so that a tie on its very edge is still seen.
-_SAFETY = 1 + 1e-9
+from hexastat.operators.tiles import SAFETY, TILE_SIZE, Space, Tiling, Workload
+from hexastat.storage.scratch import materialize
 
 
 def with_nearest(
@@ -45,15 +42,18 @@ def with_nearest(
 
     Both inputs are read more than once; materialize them first if they are costly.
     """
+    usable = candidates.select(*space.place, *fields).dropna(subset=space.place)
+    offered = top_per_group(usable, space.place, ", ".join(fields), k)
     search = _Search(space, list(fields), k, slice_size=tile_size // 2)
-    usable = candidates.select(*search.place, *fields).dropna(subset=search.place)
-    offered = top_per_group(usable, search.place, ", ".join(fields), k)
-    whole = F.expr(space.whole())
-    workload = search.measure(rows.withColumn("_tile", whole), usable.withColumn("_tile", whole))
-    if workload.totals.most_candidates > tile_size and (tiling := Tiling.fit(usable, space, tile_size)).depth > 0:
+
+    def as_one_tile(df: DataFrame) -> DataFrame:
+        return df.withColumn("_tile", F.expr(space.whole()))
+
+    workload = Workload.measure(as_one_tile(rows), as_one_tile(usable), space, search.slice_size)
+    if workload.most_candidates > tile_size and (tiling := Tiling.fit(usable, space, tile_size)).depth > 0:
         found = search.across_tiles(rows, offered, tiling, slack)
     else:
-        found = search.in_tiles(rows.withColumn("_tile", whole), offered.withColumn("_tile", whole), workload)
+        found = search.in_tiles(as_one_tile(rows), as_one_tile(offered), workload)
     return found.select(*rows.columns, "nearest")
 
 
@@ -77,83 +77,41 @@ def with_nearest_others(
     return found.withColumn("nearest", F.expr(others)).withColumn("nearest_mean", F.expr(mean))
 
 
-@dataclass(frozen=True)
-class _Workload:
-    """The `_slices` that each tile needs, and totals over all tiles."""
-
-    tiles: DataFrame
-    totals: Row
-
-
 @dataclass(frozen=True)
 class _Search:
-    """The steps of a search. They work on rows and candidates that have been given a `_tile`."""
+    """The steps of a search for `k` neighbours."""
 
     space: Space
     fields: list[str]
     k: int
     slice_size: int
 
-    @property
-    def place(self) -> list[str]:
-        return [*self.space.by, *self.space.axes]
-
-    @property
-    def tile(self) -> list[str]:
-        return [*self.space.by, "_tile"]
-
-    def measure(self, rows: DataFrame, candidates: DataFrame) -> _Workload:
-        both = rows.selectExpr(*self.tile, "true AS _asks").union(candidates.selectExpr(*self.tile, "false"))
-        sizes = named(_slices=f"ceil(count_if(_asks) / {self.slice_size})", _candidates="count_if(NOT _asks)")
-        totals = """struct(coalesce(max(_candidates), 0) AS most_candidates,
-                           coalesce(max(_slices), 0) AS most_slices, coalesce(sum(_slices), 0) AS slices)"""
-        return _Workload(*materialize_and_measure(both.groupBy(*self.tile).agg(*sizes), totals))
-
-    def in_tiles(self, rows: DataFrame, candidates: DataFrame, workload: _Workload | None = None) -> DataFrame:
-        """Add `nearest`, looking only at the candidates of each row's tile."""
+    def in_tiles(self, rows: DataFrame, candidates: DataFrame, workload: Workload | None = None) -> DataFrame:
+        """Add `nearest`, looking only at the candidates with the same `_tile` as the row."""
         axes, fields, k = list(self.space.axes), self.fields, self.k
 
         def search(points: pa.Table, offered: pa.Table) -> pa.Table:
             offered = offered.sort_by([(field, "ascending") for field in fields], null_placement="at_start")
-            queries, targets = (np.array([t[axis].to_numpy() for axis in axes], float) for t in (points, offered))
+            queries = coordinates(points, axes)
             is_placed = ~np.isnan(queries).any(axis=0)
             positions, distances = np.zeros(0, dtype=np.int64), np.zeros(0)
             if is_placed.any() and len(offered):
-                positions, distances = KdTree(targets, k).nearest(queries[:, is_placed])
+                positions, distances = KdTree(coordinates(offered, axes), k).nearest(queries[:, is_placed])
             columns = [pa.array(distances), *(offered[field].combine_chunks().take(positions) for field in fields)]
             offsets = np.append(0, np.cumsum(is_placed) * min(k, len(offered))).astype(np.int32)
             neighbours = pa.StructArray.from_arrays(columns, ["squared_distance", *fields])
-            return points.append_column("nearest", pa.ListArray.from_arrays(offsets, neighbours))
+            return points.drop_columns("_slice").append_column("nearest", pa.ListArray.from_arrays(offsets, neighbours))
 
-        rows, candidates = self._sliced(rows, candidates, workload or self.measure(rows, candidates))
         neighbour = StructType([StructField("squared_distance", DoubleType()), *(candidates.schema[f] for f in fields)])
         schema = StructType([*rows.schema, StructField("nearest", ArrayType(neighbour.toNullable()))])
-        piece = [*self.tile, "_slice"]
-        # Renaming gives the columns a new identity; Spark confuses the sides of a cogroup that share theirs.
-        pairs = rows.groupBy(*piece).cogroup(candidates.toDF(*candidates.columns).groupBy(*piece))
-        return pairs.applyInArrow(search, schema).drop("_slice")
-
-    def _sliced(self, rows: DataFrame, candidates: DataFrame, workload: _Workload) -> list[DataFrame]:
-        def with_slice(df: DataFrame, choice: str) -> DataFrame:
-            if workload.totals.most_slices <= 1:
-                return df.withColumn("_slice", F.lit(0))
-            counted = join_null_safe(df, workload.tiles.drop("_candidates").where("_slices > 0"), self.tile)
-            return counted.selectExpr("* EXCEPT (_slices)", f"{choice} AS _slice")
-
-        sides = [
-            with_slice(rows, "pmod(xxhash64(*), _slices)"),
-            with_slice(candidates, "explode(sequence(0, _slices - 1))"),
-        ]
-        # A slice is far more work than its bytes suggest, so a handful of them must not be packed into one task.
-        if 0 < workload.totals.slices <= 4 * rows.sparkSession.sparkContext.defaultParallelism:
-            return [side.repartition(3 * workload.totals.slices, *self.tile, "_slice") for side in sides]
-        return sides
+        workload = workload or Workload.measure(rows, candidates, self.space, self.slice_size)
+        return workload.apply(rows, candidates, search, schema)
 
     def across_tiles(self, rows: DataFrame, candidates: DataFrame, tiling: Tiling, slack: float) -> DataFrame:
         """Add `nearest` from each row's own tile and, where that may not be all, from the others within reach."""
-        candidates = materialize(tiling.assign(candidates))
-        radius = f"sqrt(get(nearest, {self.k - 1}).squared_distance) * {double_literal(_SAFETY / slack)}"
-        unplaced = " OR ".join(f"{column} IS NULL" for column in self.place)
+        place, candidates = self.space.place, materialize(tiling.assign(candidates))
+        radius = f"sqrt(get(nearest, {self.k - 1}).squared_distance) * {double_literal(SAFETY / slack)}"
+        unplaced = " OR ".join(f"{column} IS NULL" for column in place)
         at_home = materialize(
             self.in_tiles(tiling.assign(rows), candidates)
             .withColumn("_radius", F.expr(radius))
@@ -161,17 +119,16 @@ class _Search:
         )
         unsettled = at_home.where("NOT _settled")
         boxes = materialize(tiling.boxes(candidates))
-        balls = self._with_sure_radius(unsettled.select(*self.place, "_tile", "_radius").distinct(), boxes)
+        balls = self._with_sure_radius(unsettled.select(*place, "_tile", "_radius").distinct(), boxes)
         visits = tiling.reached(balls.withColumnRenamed("_tile", "_home"), boxes).where("_tile != _home")
         abroad = self.in_tiles(materialize(visits.drop("_home")), candidates)
 
-        met = abroad.selectExpr(*self.place, "_radius", "explode(nearest) AS _neighbour")
-        best = top_per_group(
-            met.where("sqrt(_neighbour.squared_distance) <= _radius"), self.place, "_neighbour", self.k
-        )
-        best = materialize(best.groupBy(*self.place).agg(*named(_abroad="collect_list(_neighbour)")))
+        met = abroad.selectExpr(*place, "_radius", "explode(nearest) AS _neighbour")
+        met = met.where("sqrt(_neighbour.squared_distance) <= _radius")
+        best = top_per_group(met, place, "_neighbour", self.k)
+        best = materialize(best.groupBy(*place).agg(*named(_abroad="collect_list(_neighbour)")))
         merged = F.expr(f"slice(sort_array(concat(nearest, coalesce(_abroad, array()))), 1, {self.k})")
-        completed = look_up(unsettled, best, self.place, spread_by=rows.columns).withColumn("nearest", merged)
+        completed = look_up(unsettled, best, place, spread_by=rows.columns).withColumn("nearest", merged)
         return at_home.where("_settled").unionByName(completed.drop("_abroad"))
 
     def _with_sure_radius(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -181,13 +138,13 @@ class _Search:
         cells = boxes.groupBy(*space.by, "_cell").agg(*named(_count="sum(_count)", **limits))
         smallest = (
             points.where("_radius IS NULL")
-            .select(*self.tile)
+            .select(*space.tile)
             .distinct()
             .selectExpr("*", f"explode({space.ancestors('_tile')}) AS _cell")
             .join(cells.where(f"_count >= {self.k}"), [*space.by, "_cell"])
-            .groupBy(*self.tile)
+            .groupBy(*space.tile)
             .agg(*named(**{limit: f"max_by({limit}, _cell[0])" for limit in limits}))
         )
         far_corner = " + ".join(f"pow(greatest({axis} - _min_{axis}, _max_{axis} - {axis}), 2)" for axis in space.axes)
-        radius = f"coalesce(_radius, sqrt({far_corner}) * {double_literal(_SAFETY)}, double('inf'))"
-        return points.join(smallest, self.tile, "left").withColumn("_radius", F.expr(radius)).drop(*limits)
+        radius = f"coalesce(_radius, sqrt({far_corner}) * {double_literal(SAFETY)}, double('inf'))"
+        return points.join(smallest, space.tile, "left").withColumn("_radius", F.expr(radius)).drop(*limits)

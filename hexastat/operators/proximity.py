@@ -1,24 +1,33 @@
 """Group and count things that lie within a fixed distance of each other."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hexastat.functions.expressions import double_literal, named
+from hexastat.kernels.kdtree import KdTree
+from hexastat.kernels.ranges import count_in_range, owned_points
 from hexastat.operators.graphs import connected_components
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.joins import stack
 from hexastat.operators.neighbours import with_nearest
 from hexastat.operators.ranking import top_per_group
-from hexastat.operators.skew import look_up
-from hexastat.operators.tiles import Space
+from hexastat.operators.skew import look_up, with_group_totals
+from hexastat.operators.tiles import SAFETY, Space, Tiling, Workload
 from hexastat.storage.scratch import materialize, materialize_and_measure
 
-# Neither number changes a result; beyond them, a slower exact path takes over.
 WITNESSES_PER_CELL = 16
-FEW_POINTS = 16
+
+# A count costs more than a search for a few neighbours, so its tiles and slices are smaller.
+COUNTING_TILE_SIZE = 32_000
+
+# What a centre finds in one tile: a count and a distance, or one listed thing and its size.
+_FINDINGS = pa.schema({"id": pa.string(), "thing": pa.string(), "count": pa.int64(), "distance": pa.float64()})
 
 
 def _norm(differences: Iterable[str]) -> str:
@@ -80,52 +89,49 @@ def _linked_by_some_point(points: DataFrame, pairs: DataFrame, space: Space, rad
 
 
 def count_within(
-    centres: DataFrame, things: DataFrame, axes: Sequence[str], radius: float, few: int = FEW_POINTS
+    centres: DataFrame, things: DataFrame, space: Space, radius: float, tile_size: int = COUNTING_TILE_SIZE
 ) -> DataFrame:
     """Per centre `id`: the `count` of distinct thing ids within `radius`, and their least `distance`.
 
-    Both inputs have the columns `id` and `axes`. An id may have several points, and is near as soon as one of
-    them is. Ids with the same few points are handled as one unit, so a crowd on a point does not multiply the
-    pairs. A pair of such units is counted by the first two of their points that are in range, which each match
-    can tell by itself: matches are summed up where they are found instead of being shuffled.
+    Both inputs have a text `id` and the axes. An id may have several points, and is near as soon as one of them
+    is. Things are cut into tiles, and a centre visits those in its range, where they are counted by whole
+    patches. Only where counts could overlap, for a centre with several points or a thing in several tiles, are
+    pairs listed and told apart.
     """
-    axes, reach = list(axes), double_literal(radius)
-    members, centre_points = _units(centres, axes, few)
-    centre_points = centre_points.toDF(*(f"centre_{name}" for name in centre_points.columns))
-    around = {axis: (f"centre_{axis} - {reach}", f"centre_{axis} + {reach}") for axis in axes}
-
-    def in_range(thing: str, centre: str) -> str:
-        return f"{_norm(f'{thing}{axis} - {centre}{axis}' for axis in axes)} <= {reach}"
-
-    met_before = f"""exists(slice(points, 1, turn), t -> {in_range("t.", "centre_")})
-        OR exists(slice(centre_points, 1, centre_turn), c -> exists(points, t -> {in_range("t.", "c.")}))"""
-    # Where a unit has too many points to carry them along, the pair is told apart by grouping instead.
-    both_carried = "points IS NOT NULL AND centre_points IS NOT NULL"
-    matches = (
-        join_within_boxes(_units(things, axes, few)[1], centre_points, around, radius)
-        .withColumn("distance", F.expr(_norm(f"{axis} - centre_{axis}" for axis in axes)))
-        .where(f"distance <= {reach}")
-        .groupBy("centre_unit", *named(grouped_unit=f"if({both_carried}, NULL, unit)"))
-        .agg(*named(firsts=f"sum(if({met_before}, 0, size))", once="max(size)", distance="min(distance)"))
-    )
-    totals = named(count="sum(if(grouped_unit IS NULL, firsts, once))", distance="min(distance)")
-    counted = look_up(members, matches.groupBy(*named(unit="centre_unit")).agg(*totals), ["unit"], spread_by=["id"])
-    return counted.selectExpr("id", "coalesce(count, 0) AS count", "distance")
+    axes = list(space.axes)
 
+    def count_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not len(visitors):
+            return _FINDINGS.empty_table()
+        asking, offered = owned_points(visitors, axes), owned_points(residents, axes)
+        counts, centre, thing = count_in_range(asking, offered, residents["size"].to_numpy(), radius)
+        _, squared = KdTree(offered.positions, 1).nearest(asking.positions)
+        distances = pa.array(np.sqrt(squared), mask=squared > radius**2)
+        counted = [visitors["id"], pa.nulls(len(counts)), counts, distances]
+        listed = [visitors["id"].take(centre), *residents.select(["id", "size"]).take(thing), pa.nulls(len(thing))]
+        return pa.concat_tables(pa.table(columns, schema=_FINDINGS) for columns in (counted, listed))
+
+    tiling = Tiling.fit(things, space, tile_size)
+    residents = materialize(_residents(tiling.assign(things.select("id", *axes).distinct()), axes))
+    balls = with_group_totals(centres.select("id", *axes).distinct(), "id", axes, {"points": ("sum", "1")})
+    balls = balls.selectExpr("id", *axes, "points > 1 AS is_partial", f"{double_literal(radius * SAFETY)} AS _radius")
+    visitors = materialize(tiling.reached(balls, tiling.boxes(residents)))
+    workload = Workload.measure(visitors, residents, space, slice_size=tile_size // 8)
+    return (
+        stack([workload.apply(visitors, residents, count_in_tile, from_arrow_schema(_FINDINGS)), centres.select("id")])
+        .groupBy("id", "thing")
+        .agg(*named(count="if(thing IS NULL, sum(count), max(count))", distance="min(distance)"))
+        .groupBy("id")
+        .agg(*named(count="coalesce(sum(count), 0)", distance="min(distance)"))
+    )
 
-def _units(rows: DataFrame, axes: list[str], few: int) -> tuple[DataFrame, DataFrame]:
-    """Each `id` with its `unit`, and each unit's points with its `size` in ids.
 
-    The point of a unit that has at most `few` also carries all its `points` and its own `turn` among them.
-    """
-    places, position = rows.select("id", *axes).distinct(), f"struct({', '.join(axes)})"
-    firsts = top_per_group(places, ["id"], position, few + 1)
-    members = materialize(
-        firsts.groupBy("id")
-        .agg(*named(points=f"if(count(*) <= {few}, sort_array(collect_list({position})), NULL)"))
-        .selectExpr("*", "coalesce(string(points), concat('id ', id)) AS unit")
+def _residents(points: DataFrame, axes: list[str]) -> DataFrame:
+    """Mark the ids that lie in several tiles, and let one `id` stand for the `size` that have the same one point."""
+    totals = {"points": ("sum", "1"), "first_tile": ("min", "_tile"), "last_tile": ("max", "_tile")}
+    return (
+        with_group_totals(points, "id", axes, totals)
+        .groupBy("_tile", *axes, *named(own_id="if(points > 1, id, NULL)", is_partial="first_tile != last_tile"))
+        .agg(*named(id="min(id)", size="count(*)"))
+        .drop("own_id")
     )
-    compact = members.where("points IS NOT NULL").groupBy("unit", "points").agg(*named(size="count(*)"))
-    compact = compact.selectExpr("*", "posexplode(points) AS (turn, point)").selectExpr("* EXCEPT (point)", "point.*")
-    scattered = places.join(members.where("points IS NULL"), "id").selectExpr("unit", "1L AS size", *axes)
-    return members.select("id", "unit"), stack([compact, scattered])

@@ -56,15 +56,30 @@ def look_up(
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def deal_into_slices(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], slices: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_slice` to both sides: rows are dealt among their key's slices, and partners are copied to each.
+
+    `slices` gives the number of `_slices` for the keys that need several.
+    """
+
+    def with_slice(df: DataFrame, choice: str) -> DataFrame:
+        counted = join_null_safe(df, slices.select(*keys, "_slices"), keys, "left").fillna(1, "_slices")
+        return counted.selectExpr("* EXCEPT (_slices)", f"{choice} AS _slice")
+
+    return with_slice(rows, "pmod(xxhash64(*), _slices)"), with_slice(partners, "explode(sequence(0, _slices - 1))")
+
+
 def with_group_totals(
-    df: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[str, str]], salts: int = SALTS
+    df: DataFrame, key: str, spread_by: Sequence[str], totals: Mapping[str, tuple[str, str]], salts: int = SALTS
 ) -> DataFrame:
     """Add to each row totals of its group, given as `name: (sum, min or max, SQL expression)`.
 
     A window would bring a whole group to one task. Here rows meet only the subtotal of their own salt, a
     hash of `spread_by`, and just the subtotals of a group are brought together.
     """
-    salted = _salted(df, [spread_by], salts)
+    salted = _salted(df, spread_by, salts)
     subtotals = {name: f"{function}({value})" for name, (function, value) in totals.items()}
     combined = {name: f"{function}({name}) OVER (PARTITION BY {key})" for name, (function, _) in totals.items()}
     per_salt = salted.groupBy(key, "_salt").agg(*named(**subtotals)).select(key, "_salt", *named(**combined))

@@ -5,18 +5,24 @@ crowded. The tree is a DataFrame of crowded cells and is only ever joined, never
 array: its level, then its index along each axis.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hexastat.functions.expressions import double_literal, named
 from hexastat.functions.sphere import SPACE_AXES
+from hexastat.operators.skew import deal_into_slices
 from hexastat.storage.scratch import materialize_and_measure
 
 TILE_SIZE = 250_000
 
+# Widens a search radius past floating-point error, so that a point on its very edge is still seen.
+SAFETY = 1 + 1e-9
+
 _FINEST_LEVEL = 48
 _SAMPLES_PER_TILE = 64
 
@@ -32,6 +38,16 @@ class Space:
     by: Sequence[str] = ()
     extent: float = 256.0
 
+    @property
+    def place(self) -> list[str]:
+        """The columns that say where a row is."""
+        return [*self.by, *self.axes]
+
+    @property
+    def tile(self) -> list[str]:
+        """The columns that identify a tile."""
+        return [*self.by, "_tile"]
+
     def index(self, coordinate: str, level: str) -> str:
         """The index of the cell that holds a coordinate, along its axis."""
         scale = double_literal(2**_FINEST_LEVEL / (2 * self.extent))
@@ -114,9 +130,8 @@ class Tiling:
         """
         space = self.space
         fitting = f"floor(least(greatest(log2({double_literal(space.extent)}) - log2(_radius), 0), {self.depth}))"
-        cells = balls.selectExpr("*", f"{fitting} AS _fitting").selectExpr(
-            "*", "explode(sequence(0, _fitting)) AS _level"
-        )
+        cells = balls.selectExpr("*", f"{fitting} AS _fitting")
+        cells = cells.selectExpr("*", "explode(sequence(0, _fitting)) AS _level")
         for axis in space.axes:
             ends = space.index(f"{axis} - _radius", "_level"), space.index(f"{axis} + _radius", "_level")
             cells = cells.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS _index_{axis}")
@@ -126,3 +141,43 @@ class Tiling:
         gap = " + ".join(f"pow(greatest(_min_{axis} - {axis}, {axis} - _max_{axis}, 0), 2)" for axis in space.axes)
         pairs = cells.join(boxes.selectExpr("*", roles), [*space.by, "_cell", "_with_descendants"])
         return pairs.where(f"sqrt({gap}) <= _radius").select(*balls.columns, "_tile")
+
+
+@dataclass(frozen=True)
+class Workload:
+    """How many rows and candidates each `_tile` has, and thus into how many slices its rows are to be dealt."""
+
+    space: Space
+    tiles: DataFrame
+    most_candidates: int
+    most_slices: int
+    slices: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame, candidates: DataFrame, space: Space, slice_size: int) -> "Workload":
+        """Count both sides, for slices of at most about `slice_size` rows."""
+        both = rows.selectExpr(*space.tile, "true AS _asks").union(candidates.selectExpr(*space.tile, "false"))
+        sizes = named(_slices=f"ceil(count_if(_asks) / {slice_size})", _candidates="count_if(NOT _asks)")
+        overall = "struct(max(_candidates), max(_slices), sum(_slices))"
+        tiles, totals = materialize_and_measure(both.groupBy(*space.tile).agg(*sizes), overall)
+        return cls(space, tiles, *(total or 0 for total in totals))
+
+    def apply(
+        self,
+        rows: DataFrame,
+        candidates: DataFrame,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Call `function` on each slice of the rows with all the candidates of its tile; either may be empty."""
+        piece = [*self.space.tile, "_slice"]
+        if self.most_slices > 1:
+            sides = deal_into_slices(rows, candidates, self.space.tile, self.tiles.where("_slices > 1"))
+        else:
+            sides = [side.withColumn("_slice", F.lit(0)) for side in (rows, candidates)]
+        # A slice is far more work than its bytes suggest, so a handful of them must not be packed into one task.
+        if 0 < self.slices <= 4 * rows.sparkSession.sparkContext.defaultParallelism:
+            sides = [side.repartition(3 * self.slices, *piece) for side in sides]
+        # Renaming gives the columns a new identity; Spark confuses the sides of a cogroup that share theirs.
+        asking, offered = (side.toDF(*side.columns).groupBy(*piece) for side in sides)
+        return asking.cogroup(offered).applyInArrow(function, schema)

@@ -62,7 +62,7 @@ def places_near_sites(site_table: DataFrame, places: DataFrame, radius_m: float
     """For each located site, the number of distinct tourist places within the radius and the least distance."""
     centres = _in_space(site_table, "id_site").selectExpr("id_site AS id", *SPACE_AXES)
     things = _in_space(places, "uri_id_du_poi").selectExpr("uri_id_du_poi AS id", *SPACE_AXES)
-    counted = count_within(centres, things, SPACE_AXES, chord_of_arc(radius_m))
+    counted = count_within(centres, things, GLOBE, chord_of_arc(radius_m))
     return counted.select("id", "count", arc_metres("distance")).toDF("id_site", "nb_lieux", "distance_min_m")
 
 

@@ -110,4 +110,4 @@ def destinations(places: DataFrame, radius_m: float = 200) -> DataFrame:
         places.where(IS_LOCATED).withColumns(space_position()), PLACE, GLOBE, chord_of_arc(radius_m)
     )
     totals = {"id_groupe": ("min", PLACE), "nb_lieux": ("sum", "1")}
-    return with_group_totals(clusters, "cluster", PLACE, totals).select(PLACE, *totals)
+    return with_group_totals(clusters, "cluster", [PLACE], totals).select(PLACE, *totals)

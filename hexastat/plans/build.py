@@ -4,11 +4,11 @@ from collections.abc import Iterable
 from concurrent.futures import Future
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hexastat.census.codebook import Codebook
 from hexastat.census.dwellings import create_theme_views
-from hexastat.concurrency import SparkThreads
+from hexastat.concurrency import SparkThreads, map_concurrently
 from hexastat.geography.postal import postal_bridge
 from hexastat.plans.models import RAW_COLUMNS, Model, all_models, needed_for
 from hexastat.plans.targets import PRODUCTION, sources_of, warehouse_of
@@ -30,7 +30,7 @@ def build(
     models = all_models(codebook) if only is None else needed_for(all_models(codebook), only)
     raw_names = {name for model in models for name in model.inputs if name in RAW_COLUMNS}
 
-    check_columns(raw, raw_names | {"logement_valeurs"} if "logement" in raw_names else raw_names)
+    check_columns(warehouse.spark, raw, raw_names | {"logement_valeurs"} if "logement" in raw_names else raw_names)
     if "logement" in raw_names:
         create_theme_views(raw["logement"], codebook())
     if "cog_poste" in raw_names:
@@ -54,11 +54,13 @@ def build(
     return tables
 
 
-def check_columns(raw: RawTables, names: Iterable[str]) -> None:
+def check_columns(spark: SparkSession, raw: RawTables, names: Iterable[str]) -> None:
     """Fail before anything is built if a raw table lacks a column that its models read."""
-    missing = [
-        f"{name}.{column}" for name in sorted(names) for column in RAW_COLUMNS[name] if column not in raw[name].columns
-    ]
+
+    def lacking(name: str) -> list[str]:
+        return [f"{name}.{column}" for column in RAW_COLUMNS[name] if column not in raw[name].columns]
+
+    missing = sorted(column for columns in map_concurrently(spark, lacking, names) for column in columns)
     if missing:
         raise ValueError(f"The raw tables lack columns: {missing}")
 

@@ -95,7 +95,7 @@ def all_models(codebook: Callable[[], Codebook]) -> list[Model]:
         Model("commune_centroid_poste", ["cog_poste", "infos_communes", "cog"], central_communes),
         Model("infos_scot", ["communes_to_scot", "infos_communes"], mapped_planning_areas),
         Model("ventes_immobilieres", ["dvf", "infos_communes"], sales_table, INTERMEDIATE, partition_by="millesime"),
-        Model("ventes_immobilieres_enrichies", ["ventes_immobilieres"], with_neighbour_price),
+        Model("ventes_immobilieres_enrichies", ["ventes_immobilieres"], with_neighbour_price, partition_by="millesime"),
         Model("revenu_commune", ["filosofi", "infos_communes"], commune_income),
         Model("professionels_sante_departement", ["professionels_sante", "infos_departements"], headcount_table),
         Model("besoin_main_oeuvre_departement", ["bmo", "infos_departements"], needs_table),

@@ -28,7 +28,8 @@ def ventes_immobilieres_enrichies(spark: SparkSession, data_dir: str, k: int = 5
     """Publish every sale with the mean price per square metre of its nearest sales of the same vintage."""
     raw = raw_tables(spark, data_dir)
     sales = materialize(sales_table(raw["dvf"], communes(raw["cog"])))
-    return publish(neighbourhood.with_neighbour_price(sales, k), "ventes_immobilieres_enrichies").select(
+    enriched = neighbourhood.with_neighbour_price(sales, k)
+    return publish(enriched, "ventes_immobilieres_enrichies", partition_by="millesime").select(
         *SALE_KEY, "type_local", "code_commune", "longitude", "latitude", "prix_m2", "nb_voisins", f"prix_m2_knn_{k}"
     )
 

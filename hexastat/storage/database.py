@@ -19,6 +19,8 @@ DATABASE_SETTING = "spark.hexastat.jdbc.url"
 # PostgreSQL silently cuts identifiers to this length.
 MAX_NAME_BYTES = 63
 
+COPY_ATTEMPTS = 3
+
 _EMBEDDED_URL = "jdbc:derby:memory:hexastat;create=true"
 
 
@@ -45,21 +47,26 @@ class Database:
     def replace_table(self, rows: DataFrame, schema: str, name: str) -> None:
         """Create or replace a table, with points and outlines as EWKT and other nested values as JSON.
 
-        Rows go to a new table that takes the name only once its count is right. Readers never see a partial
-        table, and a task that was run twice after losing its executor cannot leave repeats behind.
+        Rows go to a new table that takes the name only once its count is right, so readers never see a partial
+        one. A task that loses its executor just after committing is run again and leaves repeats; the count
+        shows them, and the copy starts over.
         """
-        draft = f"draft_{uuid.uuid4().hex}"
         flat = _flattened(rows).toDF(*database_names(rows.columns))
-        writer = flat.write.option("numPartitions", self.max_writers)
+        writer, expected = flat.write.option("numPartitions", self.max_writers), rows.count()
         with self._transaction() as connection:
             if not connection.getMetaData().getSchemas(None, schema).next():
                 _execute(connection, f"CREATE SCHEMA {_identifier(schema)}")
-        try:
-            writer.jdbc(self.url, _identifier(schema, draft), properties=dict(self.properties))
-            self._promote(schema, draft, name, rows.count())
-        finally:
-            with self._transaction() as connection:
-                _drop_if_present(connection, schema, draft)
+        for _ in range(COPY_ATTEMPTS):
+            draft = f"draft_{uuid.uuid4().hex}"
+            try:
+                writer.jdbc(self.url, _identifier(schema, draft), properties=dict(self.properties))
+                if self._count(schema, draft) == expected:
+                    self._promote(schema, draft, name)
+                    return
+            finally:
+                with self._transaction() as connection:
+                    _drop_if_present(connection, schema, draft)
+        raise RuntimeError(f"{schema}.{name} was left as it was: no copy had the {expected} rows that were sent")
 
     def read_table(self, schema: str, name: str, slices: Sequence[str] | None = None) -> DataFrame:
         """Read a table, with one task for each of the disjoint SQL conditions `slices`."""
@@ -67,14 +74,14 @@ class Database:
             self.url, _identifier(schema, name), predicates=slices or None, properties=dict(self.properties)
         )
 
-    def _promote(self, schema: str, draft: str, name: str, expected: int) -> None:
+    def _count(self, schema: str, name: str) -> int:
         with self._transaction() as connection:
-            counted = connection.createStatement().executeQuery(f"SELECT count(*) FROM {_identifier(schema, draft)}")
+            counted = connection.createStatement().executeQuery(f"SELECT count(*) FROM {_identifier(schema, name)}")
             counted.next()
-            received = counted.getLong(1)
-            counted.close()
-            if received != expected:
-                raise RuntimeError(f"{schema}.{name} was left as it was: {received} rows arrived for {expected} sent")
+            return counted.getLong(1)
+
+    def _promote(self, schema: str, draft: str, name: str) -> None:
+        with self._transaction() as connection:
             _drop_if_present(connection, schema, name)
             rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
             _execute(connection, rename.format(_identifier(schema, draft), _identifier(name)))

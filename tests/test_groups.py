@@ -54,7 +54,7 @@ def test_group_totals_reach_every_row(spark):
     rows = spark.range(300).selectExpr(
         "id", "CASE WHEN id < 200 THEN 'hot' WHEN id < 299 THEN NULL ELSE 'one' END AS name"
     )
-    totals = with_group_totals(rows, "name", "id", {"size": ("sum", "1"), "least": ("min", "id")}, salts=7)
+    totals = with_group_totals(rows, "name", ["id"], {"size": ("sum", "1"), "least": ("min", "id")}, salts=7)
     assert_rows(
         rows_of(totals.groupBy("name", "size", "least").count()),
         [("hot", 200, 0, 200), (None, 99, 200, 99), ("one", 1, 299, 1)],

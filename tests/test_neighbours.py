@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hexastat.functions.sphere import space_position
 from hexastat.kernels.kdtree import KdTree
+from hexastat.kernels.ranges import OwnedPoints, count_in_range
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.neighbours import with_nearest, with_nearest_others
 from hexastat.operators.proximity import chain_clusters, count_within
-from hexastat.operators.tiles import Space, Tiling
+from hexastat.operators.tiles import GLOBE, Space, Tiling
 from tests.support import assert_rows, frame, groups_of, rows_of
 
 POINTS = "id string, year int, x double, y double"
@@ -76,6 +78,26 @@ def test_neighbours_among_scarce_candidates(spark):
     assert {row.id: [tuple(other) for other in row.nearest] for row in found.collect()} == expected
 
 
+def test_nearest_on_the_globe_across_the_antimeridian_and_the_poles(spark):
+    rng = random.Random(7)
+
+    def scattered(count):
+        places = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(count)]
+        return [(number, *place) for number, place in enumerate(places)]
+
+    def cosine_of_angle(a, b):
+        (lon_a, lat_a), (lon_b, lat_b) = np.radians([a, b])
+        return math.sin(lat_a) * math.sin(lat_b) + math.cos(lat_a) * math.cos(lat_b) * math.cos(lon_a - lon_b)
+
+    points = [*scattered(300), (-1, 179.9, 0.0), (-2, 0.0, 89.9)]
+    sites = [*scattered(60), (-1, -179.9, 0.0), (-2, 180.0, 89.9)]
+    schema = "id int, longitude double, latitude double"
+    inputs = (frame(spark, schema, rows).withColumns(space_position()) for rows in (points, sites))
+    found = with_nearest(*inputs, GLOBE, ["id"], k=1, tile_size=8)
+    expected = [(name, [max(sites, key=lambda site: cosine_of_angle(at, site[1:]))[0]]) for name, *at in points]
+    assert_rows(rows_of(found, "id", "nearest.id"), expected)
+
+
 def test_no_candidates_gives_empty_lists(spark):
     found = with_nearest(frame(spark, POINTS, [("a", 1, 0.0, 0.0)]), frame(spark, POINTS, []), PLANE, ["id"], 3)
     assert rows_of(found, "id", "nearest") == [("a", [])]
@@ -123,8 +145,8 @@ def test_chain_clusters_equal_brute_force(spark, witnesses):
     assert {frozenset(members) for _, members in clusters.collect()} == expected
 
 
-@pytest.mark.parametrize("few", [2, 16])
-def test_counts_within_a_radius_equal_brute_force(spark, few):
+@pytest.mark.parametrize("tile_size", [32, 100_000])
+def test_counts_within_a_radius_equal_brute_force(spark, tile_size):
     rng = random.Random(6)
 
     def scattered(ids, count):
@@ -137,4 +159,22 @@ def test_counts_within_a_radius_equal_brute_force(spark, few):
         near[name] += [(other, math.dist(centre, place)) for other, *place in things if math.dist(centre, place) <= 1]
     expected = [(name, len(dict(found)), min((d for _, d in found), default=None)) for name, found in near.items()]
     inputs = (frame(spark, "id string, x double, y double", rows) for rows in (centres, things))
-    assert_rows(rows_of(count_within(*inputs, ["x", "y"], 1, few)), expected)
+    assert_rows(rows_of(count_within(*inputs, Space(["x", "y"]), 1, tile_size)), expected)
+
+
+def test_counting_by_patches_equals_trying_every_pair():
+    rng = np.random.default_rng(8)
+
+    def some_points(count):
+        _, firsts, group = np.unique(rng.integers(0, 3 * count, count), return_index=True, return_inverse=True)
+        return OwnedPoints(rng.normal(size=(2, count)).round(1), firsts[group], firsts[group] % 10 == 0)
+
+    centres, things, sizes = some_points(1500), some_points(2000), rng.integers(1, 5, 2000)
+    close = ((centres.positions[:, :, None] - things.positions[:, None]) ** 2).sum(axis=0) <= 1.05**2
+    pairs = {(centre, things.owner[point]) for centre, point in zip(*np.nonzero(close))}
+    listed = {(centre, owner) for centre, owner in pairs if centres.is_partial[centre] or things.is_partial[owner]}
+    counted_centres, counted_owners = np.array(list(pairs - listed)).T
+
+    counts, *found = count_in_range(centres, things, sizes, 1.05)
+    assert counts.tolist() == np.bincount(counted_centres, sizes[counted_owners], 1500).tolist()
+    assert sorted(zip(*found)) == sorted({(centres.owner[centre], owner) for centre, owner in listed})

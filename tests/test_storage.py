@@ -2,11 +2,11 @@
 
 import json
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hexastat.functions.geometry import OUTLINE_TYPE, point
 from hexastat.kernels.rings import signed_area
@@ -92,6 +92,21 @@ def test_database_table_is_replaced_with_its_values_intact(spark):
     ]
 
 
+def test_copy_with_repeated_rows_is_done_again(spark, monkeypatch):
+    write, attempts = DataFrameWriter.jdbc, []
+
+    def repeats_a_task_once(writer, url, table, **options):
+        write(writer, url, table, **options)
+        if not attempts:
+            write(spark.range(1).write, url, table, "append")
+        attempts.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", repeats_a_task_once)
+    database = Database.of_session(spark)
+    database.replace_table(spark.range(2), "essai", "nombres")
+    assert rows_of(database.read_table("essai", "nombres")) == [(0,), (1,)] and len(attempts) == 2
+
+
 def test_names_that_a_database_would_confuse_are_rejected():
     assert database_names(["é" * 40]) == ["é" * 31]
     with pytest.raises(ValueError, match="collide"):
@@ -117,9 +132,9 @@ def test_features_are_wound_as_map_tools_expect(spark, tmp_path):
 
 
 def test_a_small_box_meets_few_clustered_files(spark, tmp_path):
-    points = spark.range(1_000_000).selectExpr("id", "rand(1) * 10 AS x", "41 + rand(2) * 10 AS y")
-    clustered_by_position(points, "x", "y", "id").write.parquet(str(tmp_path / "points"))
-    files = [pq.read_table(file) for file in Path(tmp_path / "points").glob("*.parquet")]
-    extents = [[(file[axis].to_numpy().min(), file[axis].to_numpy().max()) for axis in "xy"] for file in files]
-    met = [1 for (west, east), (south, north) in extents if west <= 0.5 <= east and south <= 41.5 <= north]
-    assert len(files) >= 4 and len(met) == 1
+    points = spark.range(200_000).selectExpr("id", "rand(1) * 10 AS x", "41 + rand(2) * 10 AS y")
+    clustered_by_position(points, "x", "y", "id").write.option("maxRecordsPerFile", 2000).parquet(f"{tmp_path}/points")
+    files = [pq.read_table(file, columns=["x", "y"]).to_pandas().to_numpy() for file in tmp_path.glob("*/*.parquet")]
+    probes = np.random.default_rng(0).uniform((0, 41), (10, 51), (500, 2))
+    shares = [((probes >= file.min(axis=0)) & (probes <= file.max(axis=0))).all(axis=1).mean() for file in files]
+    assert len(files) >= 100 and np.mean(shares) < 0.04

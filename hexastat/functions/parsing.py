@@ -24,7 +24,7 @@ def french_number(text: str) -> Column:
 
 
 def rounded_number(text: str) -> Column:
-    """A number rounded half away from zero, judged on its decimal digits rather than on a double."""
+    """A number rounded half away from zero, from its decimal digits rather than from a double."""
     return number(text, "decimal(13, 0)").cast("bigint")
 
 

@@ -29,7 +29,7 @@ def merged_outlines(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 def departments(commune_table: DataFrame) -> DataFrame:
     """One row per département of the given communes, with its région and their summed population.
 
-    A city and its districts both count; filter the districts out of the input to count inhabitants once.
+    A city and its districts both count; to count inhabitants once, pass only the communes without a `code_ville`.
     """
     described = named(
         nom_departement="min(nom_departement)",

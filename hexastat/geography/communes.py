@@ -76,9 +76,8 @@ def layer(contours: DataFrame, *layers: str) -> DataFrame:
 def with_outlines(commune_table: DataFrame, contours: DataFrame) -> DataFrame:
     """Add `commune_contour` and, for a district, `code_ville`: the city whose outline covers its own."""
     shapes = layer(contours).where("couche != 'iris'")
-    outlines = shapes.selectExpr(
-        "code AS code_commune", "contour AS commune_contour", "nullif(insee_com, code) AS code_ville"
-    )
+    city = "if(couche = 'arrondissement_municipal', insee_com, NULL) AS code_ville"
+    outlines = shapes.selectExpr("code AS code_commune", "contour AS commune_contour", city)
     return commune_table.join(outlines, "code_commune", "left")
 
 

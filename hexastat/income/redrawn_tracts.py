@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from hexastat.functions.expressions import named
 from hexastat.income.indicators import TRACT_INDICATORS, cleaned
-from hexastat.operators.joins import stack
 
 
 def tract_crosswalk(old_tracts: DataFrame, current_tracts: DataFrame) -> DataFrame:
@@ -19,29 +18,21 @@ def tract_crosswalk(old_tracts: DataFrame, current_tracts: DataFrame) -> DataFra
     - `pooled`: tracts were split or merged; each new one draws on the commune's retired ones as a whole, and
       `ancien_iris` is the code of the commune.
     """
-    codes = old_tracts.toDF("code").selectExpr("code", "true AS was").join(
-        current_tracts.toDF("code").selectExpr("code", "true AS stays"), "code", "full"
+    old, current = old_tracts.toDF("code"), current_tracts.toDF("code")
+    unchanged = current.join(old, "code", "left_semi")
+    retired = _in_turn(old.join(current, "code", "left_anti")).withColumnRenamed("code", "retired")
+    redrawn = _in_turn(current.join(old, "code", "left_anti")).join(retired, ["commune", "turn", "size"], "left")
+    return unchanged.selectExpr("code AS code_iris", "code AS ancien_iris", "'unchanged' AS methode").union(
+        redrawn.selectExpr("code", "coalesce(retired, commune)", "if(retired IS NULL, 'pooled', 'renumbered')")
     )
-    in_commune = "PARTITION BY left(code, 5), was"
-    changed = codes.where("was IS NULL OR stays IS NULL").selectExpr(
+
+
+def _in_turn(tracts: DataFrame) -> DataFrame:
+    """Each tract with its `commune`, its `turn` there in code order, and how many there are: the `size`."""
+    return tracts.selectExpr("code", "left(code, 5) AS commune").selectExpr(
         "*",
-        "left(code, 5) AS commune",
-        f"row_number() OVER ({in_commune} ORDER BY code) AS turn",
-        f"count(*) OVER ({in_commune}) AS size",
-    )
-    retired = changed.where("was").selectExpr("commune", "turn", "size", "code AS retired")
-    redrawn = changed.where("stays").join(retired, ["commune", "turn", "size"], "left")
-    return stack(
-        [
-            codes.where("was AND stays").selectExpr(
-                "code AS code_iris", "code AS ancien_iris", "'unchanged' AS methode"
-            ),
-            redrawn.selectExpr(
-                "code AS code_iris",
-                "coalesce(retired, commune) AS ancien_iris",
-                "if(retired IS NULL, 'pooled', 'renumbered') AS methode",
-            ),
-        ]
+        "row_number() OVER (PARTITION BY commune ORDER BY code) AS turn",
+        "count(*) OVER (PARTITION BY commune) AS size",
     )
 
 

@@ -5,16 +5,19 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+MAX_TABLE_BYTES = 256 * 2**20
+
 
 def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather a stream of Arrow batches into tables of about `rows` rows."""
-    held, count = [], 0
+    """Gather a stream of Arrow batches into tables of about `rows` rows, or fewer if they are very long."""
+    held, count, size = [], 0, 0
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
-        if count >= rows:
+        size += batch.nbytes
+        if count >= rows or size >= MAX_TABLE_BYTES:
             yield pa.Table.from_batches(held)
-            held, count = [], 0
+            held, count, size = [], 0, 0
     if count:
         yield pa.Table.from_batches(held)
 
@@ -22,3 +25,18 @@ def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 def coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
     """The coordinate columns as an `(axes, rows)` array; a null becomes NaN."""
     return np.array([table[axis].to_numpy() for axis in axes], dtype=float)
+
+
+def number_values(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Number the distinct values of a column, null included: each row's number, and the values."""
+    encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def number_groups(rows: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's group number, and the position of the first row of each group."""
+    group, firsts = np.zeros(len(rows), dtype=np.int64), np.zeros(1, dtype=np.int64)
+    for key in keys:
+        numbers, values = number_values(rows[key])
+        _, firsts, group = np.unique(group * len(values) + numbers, return_index=True, return_inverse=True)
+    return group, firsts

@@ -6,8 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from hexastat.kernels.batches import coordinates
-from hexastat.kernels.tally import number_groups
+from hexastat.kernels.batches import coordinates, number_groups
 
 _PAIRS_AT_ONCE = 50_000
 

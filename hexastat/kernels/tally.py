@@ -1,29 +1,16 @@
-"""Sum weights per group and category in one bounded batch of rows."""
+"""Sum weights per group and label in one bounded batch of rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+from hexastat.kernels.batches import number_groups, number_values
 
-def encode(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """Number the distinct values of a column, null included: each row's number, and the values."""
-    encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
-
-def number_groups(rows: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's group number, and the position of one row of each group."""
-    group, firsts = np.zeros(len(rows), dtype=np.int64), np.zeros(1, dtype=np.int64)
-    for key in keys:
-        numbers, values = encode(rows[key])
-        _, firsts, group = np.unique(group * len(values) + numbers, return_index=True, return_inverse=True)
-    return group, firsts
-
-
-def number_labels(column: pa.ChunkedArray, label_by_value: Mapping[str, str] | None) -> tuple[np.ndarray, pa.Array]:
+def _number_labels(column: pa.ChunkedArray, label_by_value: Mapping[str, str] | None) -> tuple[np.ndarray, pa.Array]:
     """Each row's label number, and the labels, null last. Without a mapping, each value is its own label."""
-    numbers, values = encode(column)
+    numbers, values = number_values(column)
     if label_by_value is None:
         return numbers, values
     position = {label: index for index, label in enumerate([*dict.fromkeys(label_by_value.values()), None])}
@@ -31,8 +18,40 @@ def number_labels(column: pa.ChunkedArray, label_by_value: Mapping[str, str] | N
     return renumbered[numbers], pa.array(list(position), pa.string())
 
 
-def sum_cells(cell: np.ndarray, weights: pa.Table) -> tuple[np.ndarray, list[pa.Array]]:
-    """The cell numbers that occur and, for each weight column, its exact sum in each of them."""
-    grouped = weights.append_column("_cell", pa.array(cell)).group_by("_cell", use_threads=False)
-    sums = grouped.aggregate([(name, "sum") for name in weights.column_names])
-    return sums["_cell"].to_numpy(), [sums[f"{name}_sum"].combine_chunks() for name in weights.column_names]
+def tally_wide(rows: pa.Table, keys: Sequence[str], labels: Mapping[str, Mapping[str, str]], weight: str) -> pa.Table:
+    """One row per group: its keys and `cells`, the summed weight of every label of every column in turn."""
+    group, firsts = number_groups(rows, keys)
+    weights, blocks = rows[weight].to_numpy().astype(np.int64), []
+    for column, label_by_value in labels.items():
+        label, names = _number_labels(rows[column], label_by_value)
+        sums = np.zeros((len(firsts), len(names)), dtype=np.int64)
+        np.add.at(sums.ravel(), group * len(names) + label, weights)
+        block = np.ma.array(sums[:, :-1])
+        labelled_rows = np.bincount(group[label < len(names) - 1], minlength=len(firsts))
+        block[labelled_rows == 0] = np.ma.masked
+        blocks.append(block)
+    cells = np.ma.hstack(blocks)
+    offsets = np.arange(len(firsts) + 1, dtype=np.int32) * cells.shape[1]
+    listed = pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))
+    return rows.select(keys).take(firsts).append_column("cells", listed)
+
+
+def tally_long(
+    rows: pa.Table, keys: Sequence[str], labels: Mapping[str, Mapping[str, str] | None], weights: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """One row per group, `variable` and `label` that occurs, with the exact sum of each weight."""
+    group, firsts = number_groups(rows, keys)
+    groups = {key: rows[key].take(firsts).combine_chunks() for key in keys}
+    for column, label_by_value in labels.items():
+        label, names = _number_labels(rows[column], label_by_value)
+        cells = rows.select(weights).append_column("_cell", pa.array(group * len(names) + label))
+        sums = cells.group_by("_cell", use_threads=False).aggregate([(name, "sum") for name in weights])
+        cell_group, cell_label = np.divmod(sums["_cell"].to_numpy(), len(names))
+        yield pa.record_batch(
+            {
+                **{key: values.take(cell_group) for key, values in groups.items()},
+                "variable": pa.repeat(column, len(sums)),
+                "label": names.take(cell_label),
+                **{name: sums[f"{name}_sum"].combine_chunks() for name in weights},
+            }
+        )

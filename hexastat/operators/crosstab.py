@@ -7,14 +7,13 @@ number of columns; both measure about five times slower. Only tallies are shuffl
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from hexastat.functions.expressions import named, quoted
 from hexastat.kernels.batches import regroup
-from hexastat.kernels.tally import number_groups, number_labels, sum_cells
+from hexastat.kernels.tally import tally_long, tally_wide
 
 ROWS_PER_TALLY = 250_000
 
@@ -31,23 +30,12 @@ def weighted_crosstab(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in regroup(batches, ROWS_PER_TALLY):
-            group, firsts = number_groups(rows, keys)
-            weights, blocks = rows[weight].to_numpy().astype(np.int64), []
-            for column, label_by_value in labels.items():
-                label, names = number_labels(rows[column], label_by_value)
-                sums = np.zeros(len(firsts) * len(names), dtype=np.int64)
-                np.add.at(sums, group * len(names) + label, weights)
-                unlabelled = np.bincount(group[label < len(names) - 1], minlength=len(firsts)) == 0
-                blocks.append(np.ma.array(sums, mask=unlabelled.repeat(len(names))).reshape(len(firsts), -1)[:, :-1])
-            cells = np.ma.hstack(blocks)
-            offsets = np.arange(len(firsts) + 1, dtype=np.int32) * cells.shape[1]
-            listed = pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))
-            yield from rows.select(keys).take(firsts).append_column("_cells", listed).to_batches()
+            yield from tally_wide(rows, keys, labels, weight).to_batches()
 
     names = [label for label_by_value in labels.values() for label in dict.fromkeys(label_by_value.values())]
-    schema = StructType([df.schema[key] for key in keys]).toNullable().add("_cells", ArrayType(LongType()))
+    schema = StructType([df.schema[key] for key in keys]).toNullable().add("cells", ArrayType(LongType()))
     tallies = df.selectExpr(*map(quoted, dict.fromkeys([*keys, *labels, weight]))).mapInArrow(tally, schema)
-    return tallies.groupBy(*keys).agg(*named(**{name: f"sum(_cells[{index}])" for index, name in enumerate(names)}))
+    return tallies.groupBy(*keys).agg(*named(**{name: f"sum(cells[{index}])" for index, name in enumerate(names)}))
 
 
 def weighted_counts(
@@ -62,14 +50,7 @@ def weighted_counts(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in regroup(batches, ROWS_PER_TALLY):
-            group, firsts = number_groups(rows, keys)
-            groups = [rows[key].take(firsts).combine_chunks() for key in keys]
-            for column, label_by_value in labels.items():
-                label, names = number_labels(rows[column], label_by_value)
-                cell, sums = sum_cells(group * len(names) + label, rows.select(weights))
-                owners = [values.take(cell // len(names)) for values in groups]
-                described = [*owners, pa.repeat(column, len(cell)), names.take(cell % len(names)), *sums]
-                yield pa.record_batch(described, [*keys, "variable", "label", *weights])
+            yield from tally_long(rows, keys, labels, weights)
 
     schema = StructType([df.schema[key] for key in keys]).add("variable", "string").add("label", "string")
     schema = StructType([*schema, *(df.schema[name] for name in weights)]).toNullable()

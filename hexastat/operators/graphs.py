@@ -1,5 +1,6 @@
 """Questions about chains of links of any length. Every pass is stored, so lineage stays short."""
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -25,28 +26,16 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
     a hash, which takes a logarithmic number of passes even on a long chain. A hub appears once per batch, so
     it never weighs on one task.
     """
-    node_type = edges.schema[0].dataType
-    schema = StructType().add("node", node_type).add("root", node_type)
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(local_roots, regroup(batches, batch_size))
-
     links, passes = edges.toDF("a", "b").dropna(), []
     while True:
-        roots = links.selectExpr("a", "b", "xxhash64(a) AS a_priority", "xxhash64(b) AS b_priority")
-        # Sorted, a task that is run again cuts the same batches, and so agrees with what was read of it before.
-        roots = roots.sortWithinPartitions("a_priority", "b_priority")
-        by_priority = "OVER (PARTITION BY node ORDER BY xxhash64(root))"
-        roots = roots.mapInArrow(contract, schema).select(
-            "*", *named(component=f"first(root) {by_priority}", chosen=f"row_number() {by_priority} = 1")
-        )
-        roots, open_links = materialize_and_measure(roots, "count_if(root != component)")
+        roots, open_links = materialize_and_measure(_contracted(links, batch_size), "count_if(root != component)")
         passes.append(roots.where("chosen").select("node", "component"))
         if not open_links:
             break
         links = roots.where("root != component").selectExpr("root AS a", "component AS b")
-        links = links.repartition(-(-open_links // batch_size), "a")
+        links = links.repartition(math.ceil(open_links / batch_size), "a")
 
+    # From the last pass back to the first, each component learns what it was merged into.
     components = passes.pop()
     while passes:
         merged = components.toDF("component", "merged")
@@ -56,6 +45,23 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
     return components
 
 
+def _contracted(links: DataFrame, batch_size: int) -> DataFrame:
+    """Each `node` with the `root` that each batch gives it; one row of a node is `chosen` to name its `component`."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(local_roots, regroup(batches, batch_size))
+
+    node_type = links.schema["a"].dataType
+    by_priority = "OVER (PARTITION BY node ORDER BY xxhash64(root))"
+    return (
+        links.selectExpr("a", "b", "xxhash64(a) AS a_priority", "xxhash64(b) AS b_priority")
+        # Sorted, a task that is run again cuts the same batches, and so agrees with what was read of it before.
+        .sortWithinPartitions("a_priority", "b_priority")
+        .mapInArrow(contract, StructType().add("node", node_type).add("root", node_type))
+        .select("*", *named(component=f"first(root) {by_priority}", chosen=f"row_number() {by_priority} = 1"))
+    )
+
+
 def linked_groups(links: DataFrame, batch_size: int = EDGES_PER_BATCH) -> DataFrame:
     """Group the members in the first text column of `links` by the connectors in the second that they share.
 
@@ -113,18 +119,22 @@ def spread_values(nodes: DataFrame, edges: DataFrame, steps_per_pass: int = 4) -
     state = nodes.toDF("node", "value").join(neighbours, "node", "left")
     state = state.select("node", "neighbours", *named(value="double(value)", step="if(value IS NULL, NULL, 0)"))
     for step in count(1):
-        # Every node writes to itself, and those filled at the step before also write to their neighbours.
-        addressees = f"concat(array(node), coalesce(if(step = {step - 1}, neighbours, NULL), array()))"
-        messages = state.selectExpr(f"posexplode({addressees}) AS (hop, node)", "neighbours", "value", "step")
-        received = named(
-            neighbours="first(if(hop = 0, neighbours, NULL), true)",
-            value="coalesce(max(if(hop = 0, value, NULL)), avg(value))",
-            step=f"coalesce(max(if(hop = 0, step, NULL)), if(count(value) > 0, {step}, NULL))",
-            is_node="min(hop) = 0",
-        )
-        state = messages.groupBy("node").agg(*received).where("is_node")
+        state = _spread_once(state, step)
         if step % steps_per_pass == 0:
             unfinished = f"max(step) = {step} AND bool_or(step IS NULL AND neighbours IS NOT NULL)"
             state, goes_on = materialize_and_measure(state, unfinished)
             if not goes_on:
                 return state.select("node", "value", "step")
+
+
+def _spread_once(state: DataFrame, step: int) -> DataFrame:
+    """Every node writes to itself, and those filled at the step before also write to their neighbours."""
+    addressees = f"concat(array(node), coalesce(if(step = {step - 1}, neighbours, NULL), array()))"
+    messages = state.selectExpr(f"posexplode({addressees}) AS (hop, node)", "neighbours", "value", "step")
+    received = named(
+        neighbours="first(if(hop = 0, neighbours, NULL), true)",
+        value="coalesce(max(if(hop = 0, value, NULL)), avg(value))",
+        step=f"coalesce(max(if(hop = 0, step, NULL)), if(count(value) > 0, {step}, NULL))",
+        is_node="min(hop) = 0",
+    )
+    return messages.groupBy("node").agg(*received).where("is_node")

@@ -5,7 +5,6 @@ session's threshold, and otherwise shuffles it and splits the hot keys.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,4 +21,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All the rows of several DataFrames, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    first, *others = frames
+    if not others:
+        return first
+    # Spark analyses a union anew at each step, so many frames are joined by halves rather than one by one.
+    middle = len(others) // 2
+    return stack([first, *others[:middle]]).unionByName(stack(others[middle:]), allowMissingColumns=True)

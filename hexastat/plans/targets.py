@@ -1,6 +1,5 @@
 """Targets: `production` builds from the whole country, `dev` from regional extracts of the two large tables."""
 
-from hexastat.concurrency import map_concurrently
 from hexastat.sources.raw import RawTables
 from hexastat.storage.warehouse import RAW, Warehouse
 
@@ -26,6 +25,5 @@ def warehouse_of(target: str, warehouse: Warehouse) -> Warehouse:
 
 def with_extracts(raw: RawTables, warehouse: Warehouse) -> RawTables:
     """Cut the extracts from the full tables, store them as `_dev` raw tables, and add them to `raw`."""
-    tables = {f"{name}_dev": raw[name].where(kept) for name, kept in EXTRACTS.items()}
-    map_concurrently(warehouse.spark, lambda name: warehouse.table(name, RAW).write(tables[name]), tables)
-    return RawTables(lambda name: warehouse.table(name, RAW).read() if name in tables else raw[name])
+    stored = warehouse.write_all({f"{name}_dev": raw[name].where(kept) for name, kept in EXTRACTS.items()}, RAW)
+    return RawTables(lambda name: stored[name] if name in stored else raw[name])

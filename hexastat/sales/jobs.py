@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexastat.concurrency import map_concurrently
 from hexastat.functions.expressions import named
 from hexastat.geography.communes import communes, current_entities, with_centres
 from hexastat.operators.grid import clustered_by_position
@@ -114,10 +113,8 @@ def parcel_linked_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dvf_typed_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed lines as `dvf_types` and bad ones as `dvf_quarantaine`, and count both by vintage and status."""
-    warehouse = Warehouse.of_session(spark)
-    parts = dict(zip(("dvf_types", "dvf_quarantaine"), quarantine.split_lines(raw_tables(spark, data_dir)["dvf"])))
-    valid, rejected = map_concurrently(
-        spark, lambda name: warehouse.table(name, INTERMEDIATE).write(parts[name]).read(), parts
-    )
+    typed, bad = quarantine.split_lines(raw_tables(spark, data_dir)["dvf"])
+    stored = Warehouse.of_session(spark).write_all({"dvf_types": typed, "dvf_quarantaine": bad}, INTERMEDIATE)
+    valid, rejected = stored.values()
     lines = rejected.select("millesime", "statut").union(valid.selectExpr("millesime", f"'{quarantine.VALID}'"))
     return lines.groupBy("millesime", "statut").agg(*named(nb_lignes="count(*)"))

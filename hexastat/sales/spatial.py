@@ -48,9 +48,8 @@ def with_tract(sales: DataFrame, contours: DataFrame) -> DataFrame:
 def misplaced_sales(sales: DataFrame, contours: DataFrame) -> DataFrame:
     """The sales whose point is outside their commune's outline, with the commune that does hold it, if any."""
     shapes = layer(contours).where("couche != 'iris'")
-    checkable = sales.dropna(subset=list(_BOX)).join(
-        shapes.selectExpr("code AS code_commune"), "code_commune", "left_semi"
-    )
+    outlined = shapes.selectExpr("code AS code_commune")
+    checkable = sales.dropna(subset=["longitude", "latitude"]).join(outlined, "code_commune", "left_semi")
     placed = _with_shapes_around(checkable, shapes.selectExpr("struct(code, couche) AS code", "contour"))
     actual = "array_min(filter(containing, shape -> shape.couche = 'commune').code)"
     outside = placed.where("NOT array_contains(containing.code, code_commune)")

@@ -24,6 +24,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all those under this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of a small file, or the first `limit` bytes of any."""
         stream = self._file_system.open(self._path)

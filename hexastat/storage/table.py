@@ -19,6 +19,7 @@ from hexastat.operators.ranking import top_per_group
 from hexastat.storage.files import Location
 
 MAX_PENDING_UPSERTS = 16
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -60,14 +61,12 @@ class Table:
     def read(self) -> DataFrame:
         """The rows of the last complete write; later writes do not change the returned DataFrame."""
         version = self._current()
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version.folders, schema)
+        rows = self._scan(version.folders, StructType.fromJson(version.schema))
         if not version.upserts:
             return rows
-        changes = self._scan(version.upserts, schema.add("_deleted", "boolean").add("_version", "integer"))
-        latest = top_per_group(changes, version.keys, "_version DESC").where("NOT _deleted")
+        changes = self._latest_changes(version)
         untouched = join_null_safe(rows, changes.select(*version.keys), version.keys, "left_anti")
-        return untouched.unionByName(latest.drop("_deleted", "_version"))
+        return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version"))
 
     def write(self, rows: DataFrame, partition_by: str | None = None, tag: str | None = None) -> "Table":
         """Create the table, or replace all its rows."""
@@ -96,7 +95,8 @@ class Table:
     ) -> "Table":
         """Insert or replace one row per key, and remove the keys whose boolean column `deleted` is true.
 
-        Only the changes are written. They are applied on reading, and folded in once they have piled up.
+        Only the changes are written, and they are applied on reading. Once many have piled up they are merged, and
+        the table itself is rewritten only when they have grown to a good share of it.
         """
         changes = rows.withColumnRenamed(deleted, "_deleted") if deleted else rows.withColumn("_deleted", F.lit(False))
         previous = self.version()
@@ -104,8 +104,12 @@ class Table:
             return self.write(changes.where("NOT _deleted").drop("_deleted"), tag=tag)
         number = previous.number + 1
         upserts = previous.upserts + self._write_folder(changes.withColumn("_version", F.lit(number)), None)
-        self._publish(replace(previous, number=number, keys=list(keys), upserts=upserts, tag=tag))
-        return self.compact() if len(upserts) >= MAX_PENDING_UPSERTS else self
+        version = replace(previous, number=number, keys=list(keys), upserts=upserts, tag=tag)
+        if len(upserts) < MAX_PENDING_UPSERTS:
+            return self._publish(version)
+        if self._size(upserts) >= REWRITE_SHARE * self._size(version.folders):
+            return self._publish(version).compact()
+        return self._publish(replace(version, upserts=self._write_folder(self._latest_changes(version), None)))
 
     def compact(self) -> "Table":
         """Rewrite the table as one plain Parquet folder."""
@@ -125,6 +129,13 @@ class Table:
             raise FileNotFoundError(f"No complete table at {self.path}")
         return version
 
+    def _latest_changes(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add("_deleted", "boolean").add("_version", "integer")
+        return top_per_group(self._scan(version.upserts, schema), version.keys, "_version DESC")
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)

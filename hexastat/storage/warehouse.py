@@ -2,10 +2,12 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexastat.concurrency import map_concurrently
 from hexastat.functions.expressions import quoted
 from hexastat.storage.files import Location
 from hexastat.storage.scratch import shared_folder
@@ -46,6 +48,11 @@ class Warehouse:
                 raise ValueError(f"Not a valid schema or table name: {part!r}")
         return Table(self.spark, f"{self.root}/{schema}/{name}")
 
+    def write_all(self, tables: Mapping[str, DataFrame], schema: str = PUBLISHED) -> dict[str, DataFrame]:
+        """Store several tables side by side, and return them as read from there."""
+        stored = map_concurrently(self.spark, lambda name: self.table(name, schema).write(tables[name]).read(), tables)
+        return dict(zip(tables, stored))
+
     def table_names(self, schema: str = PUBLISHED) -> list[str]:
         """The complete tables of a schema."""
         names = Location(self.spark, f"{self.root}/{schema}").names()

@@ -29,9 +29,7 @@ def density(professionels_sante: DataFrame, cog: DataFrame) -> DataFrame:
     """Professionals per 100,000 inhabitants by département, year and profession; rank 1 is the least served."""
     known = cog.where("type_entite = 'departement'").selectExpr("code AS departement")
     whole_communes = current_entities(cog).where("type_entite = 'commune-actuelle'")
-    inhabitants = whole_communes.groupBy(*named(departement="code_departement")).agg(
-        *named(population="sum(population)")
-    )
+    inhabitants = whole_communes.groupBy("code_departement").sum("population").toDF("departement", "population")
     rank = "rank() OVER (PARTITION BY annee, profession_sante ORDER BY densite NULLS LAST)"
     return (
         professionels_sante.where(f"classe_age = '{ALL_AGES}' AND libelle_sexe = '{ALL_SEXES}'")

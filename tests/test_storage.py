@@ -53,7 +53,9 @@ def test_partitions_are_replaced_added_and_emptied(spark, warehouse):
     assert emptied.columns == ["year", "value"] and emptied.count() == 0
 
 
-def test_upserts_insert_update_delete_and_get_folded_in(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "pending"), [(0, 0), (1000, 1)])
+def test_upserts_insert_update_delete_and_get_folded_in(spark, warehouse, monkeypatch, rewrite_share, pending):
+    monkeypatch.setattr(table_module, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
     table = warehouse.table("keyed")
 
@@ -66,7 +68,7 @@ def test_upserts_insert_update_delete_and_get_folded_in(spark, warehouse, monkey
     assert upsert(("a", 2, True), (None, 2, False), ("b", 2, False)) == {None: 2, "b": 2}
     assert upsert(("a", 3, False), ("b", 3, True)) == {"a": 3, None: 2}
     assert upsert() == {"a": 3, None: 2}
-    assert table.version().upserts == []
+    assert len(table.version().upserts) == pending
 
 
 def test_names_cannot_leave_the_warehouse(warehouse):

@@ -1,5 +1,6 @@
 """Build and store the models of a target."""
 
+import logging
 from collections.abc import Iterable
 from concurrent.futures import Future
 from functools import cache
@@ -16,6 +17,8 @@ from hexastat.sources.raw import RawTables
 from hexastat.storage.files import Location
 from hexastat.storage.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def build(
     raw: RawTables, output: Warehouse, target: str = PRODUCTION, only: Iterable[str] | None = None, resume: bool = True
@@ -41,7 +44,9 @@ def build(
 
     def store(model: Model) -> DataFrame:
         table = warehouse.table(model.name, model.schema)
-        if table.tag() != run:
+        if table.tag() == run:
+            _log.info("Kept %s from the stopped %s", model.name, run)
+        else:
             inputs = [raw[name] if name in raw_names else stored[name].result() for name in model.inputs]
             table.write(model.rows(*inputs), model.partition_by, tag=run)
         return table.read()

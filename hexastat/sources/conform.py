@@ -84,7 +84,7 @@ def loaded_tables(warehouse: Warehouse) -> RawTables:
             if (match := re.fullmatch(pattern, table))
         ]
         if not parts:
-            raise FileNotFoundError(f"Nothing has been loaded for the raw table {name} in {warehouse.root}")
+            raise FileNotFoundError(f"The raw table {name} has been neither loaded nor extracted in {warehouse.root}")
         return stack(parts)
 
     return RawTables(open_table)

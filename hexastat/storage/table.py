@@ -5,6 +5,7 @@ that make up the table. A stopped job thus leaves the previous content in place,
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,8 @@ from hexastat.storage.files import Location
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.25
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -155,4 +158,5 @@ class Table:
 
     def _publish(self, version: Version) -> "Table":
         Location(self.spark, f"{self.path}/_versions/{version.number:010}.json").create(json.dumps(asdict(version)))
+        _log.info("Wrote version %d of %s", version.number, self.path)
         return self

@@ -1,6 +1,5 @@
 """A folder of schemas, each a folder of tables."""
 
-import logging
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -37,9 +36,7 @@ class Warehouse:
     @classmethod
     def new(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse under a dated name in the shared folder. Unlike scratch space, it stays."""
-        root = f"{shared_folder(spark)}/hexastat-warehouses/{_dated_name()}"
-        logging.getLogger(__name__).info("Storing tables in %s", root)
-        return cls(spark, root)
+        return cls(spark, f"{shared_folder(spark)}/hexastat-warehouses/{_dated_name()}")
 
     def table(self, name: str, schema: str = PUBLISHED) -> Table:
         """The table of that name, whether or not it has been written yet."""

@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -126,6 +127,13 @@ def test_loader_skips_resumes_and_never_trusts_a_failed_load(spark, tmp_path, wa
     assert warehouse.table("sample", RAW).version().number == 1
 
 
+def test_example_manifest_is_valid(spark):
+    pytest.importorskip("yaml")
+    examples = Path(__file__).parents[1] / "examples"
+    census = read_manifest(spark, str(examples / "manifest.yml"))["logement_2020"]
+    assert census == Source(f"{examples}/recensement/logement.csv", "csv", ";", csv_multiline=False, production=True)
+
+
 def test_unsupported_format_is_rejected():
     with pytest.raises(ValueError, match="Unsupported format"):
         Source("a.xlsx", "excel")

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-MAX_TABLE_BYTES = 256 * 2**20
+MAX_TABLE_BYTES = 128 * 2**20
 
 
 def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -30,7 +30,7 @@ def coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
 def number_values(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct values of a column, null included: each row's number, and the values."""
     encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+    return encoded.indices.to_numpy(), encoded.dictionary
 
 
 def number_groups(rows: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -32,10 +32,12 @@ class KdTree:
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and squared distances of the `self.k` nearest points, query after query.
 
-        Among points at the same distance, the lowest position wins.
+        Among points at the same distance, the lowest position wins. Equal queries share one search.
         """
-        starts = range(0, queries.shape[1], _QUERIES_AT_ONCE)
-        return self._search_parts([queries[:, start : start + _QUERIES_AT_ONCE] for start in starts])
+        distinct, same = np.unique(queries, axis=1, return_inverse=True)
+        parts = np.array_split(distinct, distinct.shape[1] // _QUERIES_AT_ONCE + 1, axis=1)
+        positions, distances = (found.reshape(-1, self.k)[same].ravel() for found in self._search_parts(parts))
+        return positions, distances
 
     def _search_parts(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         positions, distances = zip(*map(self._search, parts))
@@ -54,7 +56,9 @@ class KdTree:
         distances = self._leaf_distances(queries[:, query], node)
         visit, slot = np.nonzero(distances <= reach[query, None])
         query, positions, distances = query[visit], self.leaf_members[node[visit], slot], distances[visit, slot]
-        ranking = np.lexsort((positions, distances, query))
+        # Query, distance and position make one integer key, which sorts much faster than three.
+        _, closeness = np.unique(distances, return_inverse=True)
+        ranking = np.argsort((query * len(distances) + closeness) * self.leaf_members.size + positions)
         best = ranking[(np.searchsorted(query, np.arange(count))[:, None] + np.arange(self.k)).ravel()]
         return positions[best], distances[best]
 

@@ -4,26 +4,34 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hexastat.kernels.batches import number_groups, number_values
 
 
-def _number_labels(column: pa.ChunkedArray, label_by_value: Mapping[str, str] | None) -> tuple[np.ndarray, pa.Array]:
-    """Each row's label number, and the labels, null last. Without a mapping, each value is its own label."""
-    numbers, values = number_values(column)
-    if label_by_value is None:
-        return numbers, values
-    position = {label: index for index, label in enumerate([*dict.fromkeys(label_by_value.values()), None])}
-    renumbered = np.array([position[label_by_value.get(value)] for value in values.to_pylist()])
-    return renumbered[numbers], pa.array(list(position), pa.string())
+def _numbered_labels(
+    rows: pa.Table, labels: Mapping[str, Mapping[str, str] | None]
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """For each column packed into `_values`: each row's label number, and the labels.
+
+    With a mapping, the last label is the null of unmapped values; without, each value is its own label.
+    """
+    numbers, values = number_values(pc.list_flatten(rows["_values"]))
+    for value, label_by_value in zip(numbers.reshape(len(rows), -1).T, labels.values()):
+        if label_by_value is None:
+            yield value, values
+            continue
+        names = pa.array([*dict.fromkeys(label_by_value.values()), None], pa.string())
+        entry = pc.index_in(values, pa.array(label_by_value.keys(), values.type))
+        label_of_value = pc.index_in(pa.array(label_by_value.values(), pa.string()).take(entry), names)
+        yield label_of_value.to_numpy()[value], names
 
 
 def tally_wide(rows: pa.Table, keys: Sequence[str], labels: Mapping[str, Mapping[str, str]], weight: str) -> pa.Table:
     """One row per group: its keys and `cells`, the summed weight of every label of every column in turn."""
     group, firsts = number_groups(rows, keys)
     weights, blocks = rows[weight].to_numpy().astype(np.int64), []
-    for column, label_by_value in labels.items():
-        label, names = _number_labels(rows[column], label_by_value)
+    for label, names in _numbered_labels(rows, labels):
         sums = np.zeros((len(firsts), len(names)), dtype=np.int64)
         np.add.at(sums.ravel(), group * len(names) + label, weights)
         block = np.ma.array(sums[:, :-1])
@@ -42,8 +50,7 @@ def tally_long(
     """One row per group, `variable` and `label` that occurs, with the exact sum of each weight."""
     group, firsts = number_groups(rows, keys)
     groups = {key: rows[key].take(firsts).combine_chunks() for key in keys}
-    for column, label_by_value in labels.items():
-        label, names = _number_labels(rows[column], label_by_value)
+    for column, (label, names) in zip(labels, _numbered_labels(rows, labels)):
         cells = rows.select(weights).append_column("_cell", pa.array(group * len(names) + label))
         sums = cells.group_by("_cell", use_threads=False).aggregate([(name, "sum") for name in weights])
         cell_group, cell_label = np.divmod(sums["_cell"].to_numpy(), len(names))

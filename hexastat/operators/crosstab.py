@@ -5,7 +5,7 @@ the same work generates more code than the JVM compiles well, and as an unpivot
 number of columns; both measure about five times slower. Only tallies are shuffled, so a hot group is harmless.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +18,11 @@ from hexastat.kernels.tally import tally_long, tally_wide
 ROWS_PER_TALLY = 250_000
 
 
+def _packed(df: DataFrame, kept: Iterable[str], counted: Iterable[str]) -> DataFrame:
+    # One array converts to Arrow faster than as many separate columns.
+    return df.selectExpr(*map(quoted, kept), f"array({', '.join(map(quoted, counted))}) AS _values")
+
+
 def weighted_crosstab(
     df: DataFrame, keys: Sequence[str], labels: Mapping[str, Mapping[str, str]], weight: str
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def weighted_crosstab(
 
     names = [label for label_by_value in labels.values() for label in dict.fromkeys(label_by_value.values())]
     schema = StructType([df.schema[key] for key in keys]).toNullable().add("cells", ArrayType(LongType()))
-    tallies = df.selectExpr(*map(quoted, dict.fromkeys([*keys, *labels, weight]))).mapInArrow(tally, schema)
+    tallies = _packed(df, [*keys, weight], labels).mapInArrow(tally, schema)
     return tallies.groupBy(*keys).agg(*named(**{name: f"sum(cells[{index}])" for index, name in enumerate(names)}))
 
 
@@ -54,5 +59,5 @@ def weighted_counts(
 
     schema = StructType([df.schema[key] for key in keys]).add("variable", "string").add("label", "string")
     schema = StructType([*schema, *(df.schema[name] for name in weights)]).toNullable()
-    tallies = df.selectExpr(*map(quoted, dict.fromkeys([*keys, *labels, *weights]))).mapInArrow(tally, schema)
+    tallies = _packed(df, [*keys, *weights], labels).mapInArrow(tally, schema)
     return tallies.groupBy(*keys, "variable", "label").agg(*named(**{name: f"sum({name})" for name in weights}))

@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from hexastat.storage.warehouse import RAW, Warehouse
 _OUTLINE = {"srid": "geometry.srid", "geom": "geometry.polygons"}
 _VINTAGE = {"millesime": r"\1"}
 
-# For each raw table: the patterns that the names of its loaded parts match, and the columns that a part gains.
+# For each raw table: the patterns that the names of its loaded parts match, and the columns that a part gains,
+# as SQL in which \1 is what the pattern captured.
 _PARTS = {
     "dvf": {r"dvf_(\d{4})": _VINTAGE},
     "dvf_dev": {r"dvf_(\d{4})_dev": _VINTAGE},
@@ -74,14 +75,8 @@ def loaded_tables(warehouse: Warehouse) -> RawTables:
     stored = warehouse.table_names(RAW)
 
     def open_table(name: str) -> DataFrame:
-        patterns = {name: {}} if name in stored else _PARTS.get(name, {})
         parts = [
-            _conformed(
-                warehouse.table(table, RAW).read(), name, {column: match.expand(sql) for column, sql in added.items()}
-            )
-            for pattern, added in patterns.items()
-            for table in stored
-            if (match := re.fullmatch(pattern, table))
+            _conformed(warehouse.table(table, RAW).read(), name, added) for table, added in _parts_of(name, stored)
         ]
         if not parts:
             raise FileNotFoundError(f"The raw table {name} has been neither loaded nor extracted in {warehouse.root}")
@@ -90,6 +85,15 @@ def loaded_tables(warehouse: Warehouse) -> RawTables:
     return RawTables(open_table)
 
 
+def _parts_of(name: str, stored: Sequence[str]) -> Iterator[tuple[str, dict[str, str]]]:
+    """The stored tables that make up a raw table, each with the columns that it gains."""
+    patterns = {name: {}} if name in stored else _PARTS.get(name, {})
+    for pattern, added in patterns.items():
+        for table in stored:
+            if match := re.fullmatch(pattern, table):
+                yield table, {column: match.expand(sql) for column, sql in added.items()}
+
+
 def _conformed(part: DataFrame, name: str, added: Mapping[str, str]) -> DataFrame:
     name = name.removesuffix("_dev")
     part = part.toDF(*map(plain_name, part.columns)).withColumnsRenamed(_RENAMED.get(name, {}))

@@ -28,11 +28,11 @@ class Location:
         """The bytes of this file, or of all those under this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first `limit` bytes of any."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

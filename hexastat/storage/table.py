@@ -22,6 +22,9 @@ from hexastat.storage.files import Location
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.25
 
+# Folders are named like a partition column, so that Spark reads several writes in one scan.
+_WRITE = "table_write"
+
 _log = logging.getLogger(__name__)
 
 
@@ -124,7 +127,7 @@ class Table:
         version = self._current()
         used = {folder.partition("/")[0] for folder in version.folders + version.upserts}
         names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
+        return [f"{self.path}/{name}" for name in names if name.startswith(_WRITE) and name not in used]
 
     def _current(self) -> Version:
         version = self.version()
@@ -143,13 +146,13 @@ class Table:
         if not folders:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(_WRITE)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _write_folder(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         if not rows.columns:
             return []
-        name = f"write=w{uuid.uuid4().hex[:12]}"
+        name = f"{_WRITE}=w{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         if partition_by is None:
             return [name]

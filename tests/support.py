@@ -58,11 +58,16 @@ def assert_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
+def assert_same_table(actual, expected):
+    """An Arrow table has the columns and the rows of a non-empty other."""
+    assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
+    assert len(expected), "an empty expectation proves nothing"
+    assert_rows(*(zip(*(column.to_pylist() for column in table.columns)) for table in (actual, expected)))
+
+
 def assert_matches(df, expected):
     """A DataFrame has the columns and the rows of a non-empty Arrow table."""
-    assert df.columns == expected.column_names, f"{df.columns} instead of {expected.column_names}"
-    assert len(expected), "an empty expectation proves nothing"
-    assert_rows(*(zip(*(column.to_pylist() for column in table.columns)) for table in (df.toArrow(), expected)))
+    assert_same_table(df.toArrow(), expected)
 
 
 def ring(*corners):

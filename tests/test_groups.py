@@ -11,7 +11,7 @@ from hexastat.operators.crosstab import weighted_counts, weighted_crosstab
 from hexastat.operators.quantiles import exact_quantiles
 from hexastat.operators.ranking import central_member, dominant
 from hexastat.operators.reshape import pivot_cells, pivot_sums, pivot_values, roll_up
-from hexastat.operators.skew import with_group_totals, with_previous
+from hexastat.operators.skew import deal_into_slices, look_up, with_group_totals, with_previous
 from tests.support import assert_rows, frame, rows_of, text_frame
 
 
@@ -61,6 +61,22 @@ def test_group_totals_reach_every_row(spark):
     )
 
 
+def test_look_up_equals_a_left_join(spark):
+    rows = spark.range(300).selectExpr("id", "nullif(least(id, 5), 0) AS key")
+    table = spark.range(3, 8).selectExpr("id AS key", "-id AS found")
+    expected = rows.join(table, "key", "left")
+    assert rows_of(look_up(rows, table, ["key"], ["id"], salts=7), *expected.columns) == rows_of(expected)
+
+
+def test_a_hot_key_is_dealt_evenly_and_each_slice_gets_its_partners(spark):
+    rows = spark.range(4001).selectExpr("id", "if(id = 0, 'cold', NULL) AS key")
+    slices = frame(spark, "key string, _slices bigint", [(None, 4)])
+    dealt, copied = deal_into_slices(rows, rows.select("key").distinct(), ["key"], slices)
+    sizes = dealt.groupBy("key", "_slice").count()
+    assert rows_of(sizes, "key", "_slice") == rows_of(copied) == [("cold", 0), *((None, n) for n in range(4))]
+    assert max(rows_of(sizes, "count")) < (1100,)
+
+
 def test_dominant_category_and_its_ties(spark):
     rows = [("sum", "a", 3), ("sum", "b", 2), ("sum", "b", 2), ("tie", None, 5), ("tie", "z", 5), ("tie", "y", 5)]
     rows += [("unknown", "a", None), ("unknown", None, -1)]

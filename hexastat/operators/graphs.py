@@ -26,6 +26,7 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
     a hash, which takes a logarithmic number of passes even on a long chain. A hub appears once per batch, so
     it never weighs on one task.
     """
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links, passes = edges.toDF("a", "b").dropna(), []
     while True:
         roots, open_links = materialize_and_measure(_contracted(links, batch_size), "count_if(root != component)")
@@ -33,7 +34,8 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
         if not open_links:
             break
         links = roots.where("root != component").selectExpr("root AS a", "component AS b")
-        links = links.repartition(math.ceil(open_links / batch_size), "a")
+        # Links are spread thinly while there are tasks to spare; only a small last rest comes together in one.
+        links = links.repartition(min(math.ceil(10 * open_links / batch_size), most_tasks), "a")
 
     # From the last pass back to the first, each component learns what it was merged into.
     components = passes.pop()

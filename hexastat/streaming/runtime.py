@@ -69,7 +69,12 @@ def upsert_into(
     def write_batch(batch: DataFrame, number: int) -> None:
         table.upsert(batch, keys, deleted, tag=f"batch-{number}")
 
-    with _defaults(updates.sparkSession, {} if small_state else _STATE_ON_DISK):
+    spark = updates.sparkSession
+    settings = {} if small_state else dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Spark never merges a stream's partitions, and its default of 200 stores would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return _start(updates.writeStream.outputMode("update").foreachBatch(write_batch), table.path, interval)
 
 

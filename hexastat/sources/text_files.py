@@ -1,14 +1,17 @@
 """Read CSV and JSON files as all-text tables, changing no value and failing on anything malformed."""
 
 import csv
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hexastat.functions.expressions import named, quoted, text_literal
+
 # Spark reads this text as null. Its default is the empty string, which would lose the difference between
 # `""` and nothing at all; these two code points are reserved by Unicode never to be characters.
-_NEVER_IN_TEXT = "\uffff\ufffe"
+NEVER_IN_TEXT = "\uffff\ufffe"
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -25,25 +28,50 @@ def csv_options(delimiter: str = ",", multiline: bool = True, line_end: str = "\
         "lineSep": line_end,
         "multiLine": multiline,
         "escape": '"',
-        "nullValue": _NEVER_IN_TEXT,
+        "nullValue": NEVER_IN_TEXT,
         "unescapedQuoteHandling": "RAISE_ERROR",
         "mode": "FAILFAST",
     }
 
 
+def _occurrences(text: str, part: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, {text_literal(part)})))"
+
+
+def unbalanced_lines(lines: DataFrame) -> DataFrame:
+    """The `file` of every line, read as `value`, that has an odd number of quotes and so opens or closes a field."""
+    return lines.where(_occurrences("value", '"') + " % 2 = 1").selectExpr("_metadata.file_path AS file")
+
+
 def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bool = True) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of files with one header. An unquoted empty field is null.
 
-    A file whose fields may hold line breaks cannot be split, so it is read by one task. Pass `multiline=False`
-    for large files known to have none.
+    A file whose fields may hold line breaks cannot be split, so it is parsed by one task. Files are split all the
+    same if a scan finds no such field. With `multiline=False`, one would be an error.
     """
-    first_line = spark.read.text(path, lineSep="\n").head()
+    lines = spark.read.text(path, lineSep="\n")
+    first_line = lines.head()
     if first_line is None:
         raise ValueError(f"{path} has no header")
+    # Spark would let a quote that is never closed swallow the rest of its file.
+    odd_files = unbalanced_lines(lines).groupBy("file").count()
+    spanning, unclosed = odd_files.selectExpr("min(file)", "min(file) FILTER (WHERE count % 2 = 1)").first()
+    if malformed := unclosed if multiline else spanning:
+        raise ValueError(f"{malformed} is malformed: a quote is never closed")
+
     header = first_line.value
     names = next(csv.reader([header.removesuffix("\r")], delimiter=delimiter))
-    options = csv_options(delimiter, multiline, "\r\n" if header.endswith("\r") else "\n")
-    return spark.read.schema(text_schema(names)).options(**options).csv(path)
+    options = csv_options(delimiter, spanning is not None or len(names) == 1, "\r\n" if header.endswith("\r") else "\n")
+    rows = spark.read.schema(text_schema(names)).options(**options).csv(path)
+    return _with_null_records(rows, lines) if len(names) == 1 else rows
+
+
+def _with_null_records(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """With one column a null record is an empty line, which Spark skips: they are the lines that no row is on."""
+    value = quoted(rows.columns[0])
+    (parsed,) = rows.selectExpr(f"count(*) + coalesce(sum({_occurrences(value, chr(10))}), 0)").first()
+    (records,) = lines.select(*named(file="_metadata.file_path")).selectExpr("count(*) - count(DISTINCT file)").first()
+    return rows.union(rows.sparkSession.range(records - parsed).selectExpr("string(NULL)"))
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -51,8 +79,11 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
 
     The columns are all the fields that occur. Numbers keep their spelling, and arrays stay arrays.
     """
-    # Spark stops after a file's first JSON value, which would silently drop the records that follow it.
-    is_one_array = r"value RLIKE r'\A\x{FEFF}?\s*\[' AND endswith(btrim(value, ' \t\r\n'), ']')"
+    # Spark stops after a file's first JSON value, which would silently drop the records that follow it. Only a
+    # single value can stand in an object right before a key that the document cannot know.
+    document, last_key = r"regexp_replace(value, r'\A\x{FEFF}?\s*', '')", uuid.uuid4().hex
+    keys = f"""json_object_keys(concat('{{"first":', {document}, ',"{last_key}":0}}'))"""
+    is_one_array = f"startswith({document}, '[') AND {keys} <=> array('first', '{last_key}')"
     if not spark.read.text(path, wholetext=True).where(f"NOT ({is_one_array})").isEmpty():
         raise ValueError(f"{path} is malformed: a JSON document must be one array of records")
     return spark.read.json(path, multiLine=True, primitivesAsString=True, allowSingleQuotes=False, mode="FAILFAST")

@@ -2,10 +2,12 @@
 
 import gzip
 import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hexastat.sources.conform import plain_name
 from hexastat.sources.loader import Source, load, read_manifest
@@ -47,12 +49,38 @@ def test_csv_may_be_compressed_or_read_by_lines(spark, tmp_path):
         assert tuple(read_csv(spark, str(tmp_path), multiline=multiline).first()) == ("69381", None, "45.77,4.82")
 
 
-@pytest.mark.parametrize("record", ["1,2,3", "1", '"1"x,2', '"1,2'])
+@pytest.mark.parametrize("record", ["1,2,3", "1", '"1"x,2', '"1\n2",3,4', '1,"x\n2,"y'])
 def test_malformed_csv_fails(spark, tmp_path, record):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, written(tmp_path, "a.csv", f"a,b\n{record}\n")).collect()
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("records", ['"1,2\n', '1,"x\n2,y\n3,z\n', '1,"x\ny"\n2,"z""'])
+def test_a_quote_that_is_never_closed_fails_the_load(tmp_path, warehouse, records, multiline):
+    source = Source(written(tmp_path, "a.csv", f"a,b\n{records}"), "csv", csv_multiline=multiline)
+    with pytest.raises(ValueError, match="never closed"):
+        load({"broken": source}, warehouse)
+    assert warehouse.table_names(RAW) == []
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_null_records_of_a_single_column_survive(spark, tmp_path, line_end):
+    for name in ("a.csv", "b.csv"):
+        written(tmp_path, name, line_end.join(["code", "", '""', '"x\n\ny"', " ", "z", "", ""]))
+    assert Counter(row.code for row in read_csv(spark, str(tmp_path)).collect()) == Counter(
+        [None, "", "x\n\ny", " ", "z", None] * 2
+    )
+
+
+def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    table = read_csv(session, written(tmp_path, "a.csv", "a,b\n" + '1,"x,\ry"\n' * 1000))
+    assert table.select(F.spark_partition_id()).distinct().count() > 5
+    assert list(map(tuple, table.collect())) == [("1", "x,\ry")] * 1000
+
+
 def test_files_of_a_folder_must_share_their_header(spark, tmp_path):
     written(tmp_path, "a.csv", "a,b\n1,2\n")
     written(tmp_path, "b.csv", "b,a\n2,1\n")
@@ -72,7 +100,19 @@ def test_json_values_stay_as_written(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("document", ['[{"a": 1}, {"a": ', '[{"a": 1} {"a": 2}]', '{"a": 1}\n{"a": 2}\n'])
+@pytest.mark.parametrize(
+    "document",
+    [
+        '[{"a": 1}, {"a": ',
+        '[{"a": 1} {"a": 2}]',
+        '{"a": 1}\n{"a": 2}\n',
+        '[{"a": 1}]\n[{"a": 2}]',
+        '[{"a": 1}], {"a": 2}]',
+        '[{"a": 1}] garbage ]',
+        '[{"a": 1}], "first": [{"a": 2}]',
+        '[{"a": 1}]} [{"a": 2}]',
+    ],
+)
 def test_malformed_json_fails(spark, tmp_path, document):
     with pytest.raises(Exception, match="(?i)malformed"):
         read_json_records(spark, written(tmp_path, "a.json", document)).collect()

@@ -1,77 +1,86 @@
 """Count what lies within a radius of many centres in one tile, without trying every pair."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from hexastat.kernels.batches import coordinates, number_groups
 
 _PAIRS_AT_ONCE = 50_000
 
 
-class OwnedPoints(NamedTuple):
-    """Points as `(axes, n)`, each with its owner, known by its first point, and whether that is only in part here."""
+class Bundles(NamedTuple):
+    """Points as `(axes, n)` in the order of their `owner`, and whether each owner is only a part of its id."""
 
     positions: np.ndarray
     owner: np.ndarray
     is_partial: np.ndarray
 
+    def only(self, kept: np.ndarray) -> "Bundles":
+        """The same owners with some of their points."""
+        return Bundles(self.positions[:, kept], self.owner[kept], self.is_partial)
+
 
-def owned_points(table: pa.Table, axes: Sequence[str]) -> OwnedPoints:
-    """The points of a table with the columns `axes`, `id` and `is_partial`."""
-    group, firsts = number_groups(table, ["id"])
-    return OwnedPoints(coordinates(table, axes), firsts[group], table["is_partial"].to_numpy())
+def _by_point_count(centres: Bundles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The owners that have the same number of points, with those as `(points, axes, owners)`."""
+    counts = np.bincount(centres.owner)
+    for count in np.unique(counts[counts > 0]):
+        owners = np.flatnonzero(counts == count)
+        points = np.searchsorted(centres.owner, owners) + np.arange(count)[:, None]
+        yield owners, centres.positions[:, points].swapaxes(0, 1)
 
 
 def _blocks_in_range(
-    centres: np.ndarray, points: np.ndarray, owner: np.ndarray, radius: float
+    centres: np.ndarray, things: Bundles, radius: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Every centre with every owner of a point in its range, once, as blocks of centres times owners.
+    """Every centre with every thing that one of its points has in range, once, as blocks of centres times things.
 
     A block comes with a mask of its pairs, or None if all are in range. Centres are halved again and again;
-    an owner that is in range of a whole half, or out of its range, is settled for all its centres at once.
+    a thing that is in range of a whole half, or out of its range, is settled for all its centres at once.
     """
-    pending = [(np.arange(centres.shape[1]), np.argsort(owner))]
+    owner = things.owner
+    pending = [(np.arange(centres.shape[2]), np.arange(len(owner)))]
     while pending:
         here, near = pending.pop()
-        block, others = centres[:, here], points[:, near]
-        low, high = block.min(axis=1, keepdims=True), block.max(axis=1, keepdims=True)
-        reaches_some = ((others - np.clip(others, low, high)) ** 2).sum(axis=0) <= radius**2
-        reaches_all = (np.maximum(others - low, high - others) ** 2).sum(axis=0) <= radius**2
+        block, others = centres[:, :, here], things.positions[:, near]
+        low, high = block.min(axis=2, keepdims=True), block.max(axis=2, keepdims=True)
+        reaches_some = (((others - np.clip(others, low, high)) ** 2).sum(axis=1) <= radius**2).any(axis=0)
+        reaches_all = ((np.maximum(others - low, high - others) ** 2).sum(axis=1) <= radius**2).any(axis=0)
         settled = np.unique(owner[near[reaches_all]])
         yield here, settled, None
 
         near = near[reaches_some & ~np.isin(owner[near], settled)]
         if len(here) * len(near) > _PAIRS_AT_ONCE:
-            along_widest_axis = here[np.argsort(block[np.argmax(high - low)])]
+            along_widest_axis = here[np.argsort(block.reshape(-1, len(here))[np.argmax(high - low)])]
             pending += [(half, near) for half in np.array_split(along_widest_axis, 2)]
         elif len(near):
-            close = sum((c[:, None] - p) ** 2 for c, p in zip(block, points[:, near])) <= radius**2
+            others, close = things.positions[:, near], False
+            for points in block:
+                close = close | (sum((c[:, None] - p) ** 2 for c, p in zip(points, others)) <= radius**2)
             owners, firsts = np.unique(owner[near], return_index=True)
             yield here, owners, np.logical_or.reduceat(close, firsts, axis=1)
 
 
 def count_in_range(
-    centres: OwnedPoints, things: OwnedPoints, size: np.ndarray, radius: float
+    centres: Bundles, things: Bundles, size: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each centre, the summed `size` of the owners in its range; then the pairs of owners left uncounted.
+    """For each centre, the summed `size` of the things in range of any of its points; then the pairs left uncounted.
 
-    Where either owner is partial, the pair is listed instead, so that it can be counted once in the end.
+    Where either of the two is partial, the pair is listed instead, so that it can be counted once in the end.
     """
-    counts, listed = np.zeros(len(centres.owner), dtype=np.int64), []
-    for here, owners, close in _blocks_in_range(centres.positions, things.positions, things.owner, radius):
-        partial_centres, partial_things = centres.is_partial[here], things.is_partial[owners]
-        whole_sizes = np.where(partial_things, 0, size[owners])
-        # A pair of owners is coded as one number.
-        askers = centres.owner[here] * len(size)
-        if close is None:
-            counts[here] += whole_sizes.sum()
-            listed.append(np.add.outer(np.unique(askers), owners[partial_things]).ravel())
-            listed.append(np.add.outer(np.unique(askers[partial_centres]), owners).ravel())
-        else:
-            counts[here] += close @ whole_sizes
-            rows, columns = np.nonzero(close & (partial_centres[:, None] | partial_things))
-            listed.append(np.unique(askers[rows] + owners[columns]))
-    return np.where(centres.is_partial, 0, counts), *np.divmod(np.unique(np.concatenate(listed)), len(size))
+    counts, listed = np.zeros(len(centres.is_partial), dtype=np.int64), [np.zeros(0, dtype=np.int64)]
+    for members, positions in _by_point_count(centres):
+        for places, owners, close in _blocks_in_range(positions, things, radius):
+            here = members[places]
+            partial_centres, partial_things = centres.is_partial[here], things.is_partial[owners]
+            whole_sizes = np.where(partial_things, 0, size[owners])
+            # A pair is coded as one number.
+            askers = here * len(size)
+            if close is None:
+                counts[here] += whole_sizes.sum()
+                listed.append(np.add.outer(askers, owners[partial_things]).ravel())
+                listed.append(np.add.outer(askers[partial_centres], owners[~partial_things]).ravel())
+            else:
+                counts[here] += close @ whole_sizes
+                rows, columns = np.nonzero(close & (partial_centres[:, None] | partial_things))
+                listed.append(askers[rows] + owners[columns])
+    return np.where(centres.is_partial, 0, counts), *np.divmod(np.concatenate(listed), len(size))

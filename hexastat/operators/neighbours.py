@@ -26,19 +26,12 @@ from hexastat.storage.scratch import materialize
 
 
 def with_nearest(
-    rows: DataFrame,
-    candidates: DataFrame,
-    space: Space,
-    fields: Sequence[str],
-    k: int,
-    tile_size: int = TILE_SIZE,
-    slack: float = 1.0,
+    rows: DataFrame, candidates: DataFrame, space: Space, fields: Sequence[str], k: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Add `nearest`: the `k` closest candidates, as structs of `squared_distance` and their `fields`.
 
     The array is sorted by distance, then by `fields`, which break ties. It is shorter if there are fewer
-    candidates, and empty for a row without coordinates. A `slack` above 1 saves searches across tile borders
-    and allows neighbours up to that many times farther than the true k-th.
+    candidates, and empty for a row without coordinates. `tile_size` never changes the result.
 
     Both inputs are read more than once; materialize them first if they are costly.
     """
@@ -51,26 +44,20 @@ def with_nearest(
 
     workload = Workload.measure(as_one_tile(rows), as_one_tile(usable), space, search.slice_size)
     if workload.most_candidates > tile_size and (tiling := Tiling.fit(usable, space, tile_size)).depth > 0:
-        found = search.across_tiles(rows, offered, tiling, slack)
+        found = search.across_tiles(rows, offered, tiling)
     else:
         found = search.in_tiles(as_one_tile(rows), as_one_tile(offered), workload)
     return found.select(*rows.columns, "nearest")
 
 
 def with_nearest_others(
-    rows: DataFrame,
-    space: Space,
-    identifier: str,
-    value: str,
-    k: int,
-    tile_size: int = TILE_SIZE,
-    slack: float = 1.0,
+    rows: DataFrame, space: Space, identifier: str, value: str, k: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Add `nearest`, the `k` closest other rows, and `nearest_mean`, the mean of their non-null `value`.
 
     `identifier` must be unique within a space; the least one wins a tie.
     """
-    found = with_nearest(rows, rows, space, [identifier, value], k + 1, tile_size, slack)
+    found = with_nearest(rows, rows, space, [identifier, value], k + 1, tile_size)
     others = f"slice(filter(nearest, other -> other.{identifier} != {identifier}), 1, {k})"
     known = f"array_compact(nearest.{value})"
     mean = f"try_divide(aggregate({known}, 0D, (total, one) -> total + one), size({known}))"
@@ -107,10 +94,10 @@ class _Search:
         workload = workload or Workload.measure(rows, candidates, self.space, self.slice_size)
         return workload.apply(rows, candidates, search, schema)
 
-    def across_tiles(self, rows: DataFrame, candidates: DataFrame, tiling: Tiling, slack: float) -> DataFrame:
+    def across_tiles(self, rows: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
         """Add `nearest` from each row's own tile and, where that may not be all, from the others within reach."""
         place, candidates = self.space.place, materialize(tiling.assign(candidates))
-        radius = f"sqrt(get(nearest, {self.k - 1}).squared_distance) * {double_literal(SAFETY / slack)}"
+        radius = f"sqrt(get(nearest, {self.k - 1}).squared_distance) * {double_literal(SAFETY)}"
         unplaced = " OR ".join(f"{column} IS NULL" for column in place)
         at_home = materialize(
             self.in_tiles(tiling.assign(rows), candidates)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hexastat.functions.expressions import double_literal, named
 from hexastat.kernels.kdtree import KdTree
-from hexastat.kernels.ranges import count_in_range, owned_points
+from hexastat.kernels.ranges import Bundles, count_in_range
 from hexastat.operators.graphs import connected_components
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.joins import stack
@@ -26,6 +26,9 @@ WITNESSES_PER_CELL = 16
 # A count costs more than a search for a few neighbours, so its tiles and slices are smaller.
 COUNTING_TILE_SIZE = 32_000
 
+# The points of an id travel together if there are at most this many; more are dealt into bundles of about as many.
+POINTS_PER_BUNDLE = 32
+
 # What a centre finds in one tile: a count and a distance, or one listed thing and its size.
 _FINDINGS = pa.schema({"id": pa.string(), "thing": pa.string(), "count": pa.int64(), "distance": pa.float64()})
 
@@ -89,49 +92,84 @@ def _linked_by_some_point(points: DataFrame, pairs: DataFrame, space: Space, rad
 
 
 def count_within(
-    centres: DataFrame, things: DataFrame, space: Space, radius: float, tile_size: int = COUNTING_TILE_SIZE
+    centres: DataFrame,
+    things: DataFrame,
+    space: Space,
+    radius: float,
+    tile_size: int = COUNTING_TILE_SIZE,
+    bundle_size: int = POINTS_PER_BUNDLE,
 ) -> DataFrame:
     """Per centre `id`: the `count` of distinct thing ids within `radius`, and their least `distance`.
 
-    Both inputs have a text `id` and the axes. An id may have several points, and is near as soon as one of them
-    is. Things are cut into tiles, and a centre visits those in its range, where they are counted by whole
-    patches. Only where counts could overlap, for a centre with several points or a thing in several tiles, are
-    pairs listed and told apart.
+    Both inputs have a text `id` and the axes. An id may have several points, and is near as soon as one of them is.
+    """
+    return (
+        stack([tile_findings(centres, things, space, radius, tile_size, bundle_size), centres.select("id")])
+        .groupBy("id", "thing")
+        .agg(*named(count="if(thing IS NULL, sum(count), max(count))", distance="min(distance)"))
+        .groupBy("id")
+        .agg(*named(count="coalesce(sum(count), 0)", distance="min(distance)"))
+    )
+
+
+def tile_findings(
+    centres: DataFrame, things: DataFrame, space: Space, radius: float, tile_size: int, bundle_size: int
+) -> DataFrame:
+    """What each centre finds in each tile of things within its range: one row, however many things are near.
+
+    A centre visits a tile with all its points, and things are counted there by whole patches. A thing that also
+    lies in earlier tiles brings those points along, and is not counted again if one of them is near. Only an id
+    with more points than a bundle holds has its pairs listed, to be told apart afterwards.
     """
     axes = list(space.axes)
 
+    def bundles_of(rows: pa.Table) -> tuple[Bundles, pa.StructArray]:
+        lists = rows["points"].combine_chunks()
+        points, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
+        positions = np.array([points.field(axis).to_numpy() for axis in axes])
+        return Bundles(positions, owners, rows["is_partial"].to_numpy()), points
+
     def count_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors):
             return _FINDINGS.empty_table()
-        asking, offered = owned_points(visitors, axes), owned_points(residents, axes)
-        counts, centre, thing = count_in_range(asking, offered, residents["size"].to_numpy(), radius)
-        _, squared = KdTree(offered.positions, 1).nearest(asking.positions)
+        (asking, _), (offered, points) = bundles_of(visitors), bundles_of(residents)
+        sizes = residents["size"].to_numpy()
+        counts, centre, thing = count_in_range(asking, offered, sizes, radius)
+        counts -= count_in_range(asking, offered.only(points.field("is_earlier").to_numpy(False)), sizes, radius)[0]
+        squared = np.full(len(visitors), np.inf)
+        np.minimum.at(squared, asking.owner, KdTree(offered.positions, 1).nearest(asking.positions)[1])
         distances = pa.array(np.sqrt(squared), mask=squared > radius**2)
         counted = [visitors["id"], pa.nulls(len(counts)), counts, distances]
         listed = [visitors["id"].take(centre), *residents.select(["id", "size"]).take(thing), pa.nulls(len(thing))]
         return pa.concat_tables(pa.table(columns, schema=_FINDINGS) for columns in (counted, listed))
 
     tiling = Tiling.fit(things, space, tile_size)
-    residents = materialize(_residents(tiling.assign(things.select("id", *axes).distinct()), axes))
-    balls = with_group_totals(centres.select("id", *axes).distinct(), "id", axes, {"points": ("sum", "1")})
-    balls = balls.selectExpr("id", *axes, "points > 1 AS is_partial", f"{double_literal(radius * SAFETY)} AS _radius")
-    visitors = materialize(tiling.reached(balls, tiling.boxes(residents)))
+    placed = materialize(tiling.assign(things.select("id", *axes).distinct()))
+    residents = materialize(_residents(_bundles(placed, [*axes, "_tile"], bundle_size), axes))
+    balls = _bundles(centres.select("id", *axes).distinct(), axes, bundle_size)
+    balls = balls.selectExpr("*", "inline(points)", f"{double_literal(radius * SAFETY)} AS _radius")
+    visitors = materialize(tiling.reached(balls, tiling.boxes(placed)).drop(*axes, "_radius").distinct())
     workload = Workload.measure(visitors, residents, space, slice_size=tile_size // 8)
-    return (
-        stack([workload.apply(visitors, residents, count_in_tile, from_arrow_schema(_FINDINGS)), centres.select("id")])
-        .groupBy("id", "thing")
-        .agg(*named(count="if(thing IS NULL, sum(count), max(count))", distance="min(distance)"))
-        .groupBy("id")
-        .agg(*named(count="coalesce(sum(count), 0)", distance="min(distance)"))
-    )
+    return workload.apply(visitors, residents, count_in_tile, from_arrow_schema(_FINDINGS))
+
+
+def _bundles(points: DataFrame, fields: list[str], size: int) -> DataFrame:
+    """The `points` of each `id` as a list; a list `is_partial` if its id needs several."""
+    counted = with_group_totals(points, "id", fields, {"total": ("sum", "1")})
+    bundle = named(is_partial=f"total > {size}", number=f"pmod(xxhash64({', '.join(fields)}), ceil(total / {size}))")
+    listed = named(points=f"sort_array(collect_list(struct({', '.join(fields)})))")
+    return counted.groupBy("id", *bundle).agg(*listed).drop("number")
 
 
-def _residents(points: DataFrame, axes: list[str]) -> DataFrame:
-    """Mark the ids that lie in several tiles, and let one `id` stand for the `size` that have the same one point."""
-    totals = {"points": ("sum", "1"), "first_tile": ("min", "_tile"), "last_tile": ("max", "_tile")}
+def _residents(bundles: DataFrame, axes: list[str]) -> DataFrame:
+    """A bundle in each of its tiles, with its points up to that tile; one `id` stands for `size` equal whole ones."""
+    alike = bundles.groupBy("points", "is_partial", *named(own_id="if(is_partial, id, NULL)"))
+    position = ", ".join(f"point.{axis}" for axis in axes)
+    so_far = f"""transform(
+        filter(points, point -> point._tile <= _tile), point -> struct({position}, point._tile < _tile AS is_earlier)
+    )"""
     return (
-        with_group_totals(points, "id", axes, totals)
-        .groupBy("_tile", *axes, *named(own_id="if(points > 1, id, NULL)", is_partial="first_tile != last_tile"))
-        .agg(*named(id="min(id)", size="count(*)"))
-        .drop("own_id")
+        alike.agg(*named(id="min(id)", size="count(*)"))
+        .selectExpr("*", "explode(array_distinct(points._tile)) AS _tile")
+        .selectExpr("_tile", "id", "size", "is_partial", f"{so_far} AS points")
     )

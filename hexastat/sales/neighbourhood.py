@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hexastat.functions.expressions import double_literal
 from hexastat.operators.neighbours import with_nearest, with_nearest_others
-from hexastat.operators.tiles import Space
+from hexastat.operators.tiles import TILE_SIZE, Space
 from hexastat.sales.consolidation import SALE_KEY
 
 # A home is larger than this many square metres, and so is each of its main rooms.
@@ -14,38 +14,41 @@ LEGAL_MINIMUM_SURFACE = 9
 VINTAGE_MAP = Space(axes=("longitude", "latitude"), by=("millesime",))
 
 
-def with_neighbour_price(sales: DataFrame, k: int = 5, space: Space = VINTAGE_MAP) -> DataFrame:
+def with_neighbour_price(sales: DataFrame, k: int = 5, among: str = "true", tile_size: int = TILE_SIZE) -> DataFrame:
     """Add `nb_voisins` and `prix_m2_knn_<k>`, the mean price of the `k` nearest other sales of the vintage.
 
-    `sales` is read several times and should be a stored table.
+    Only the sales that meet the condition `among` have or are neighbours. The search sees their key, position and
+    price alone. `sales` is read several times and should be a stored table.
     """
-    found = with_nearest_others(sales, space, "id_mutation", "prix_m2", k)
-    return found.selectExpr(*sales.columns, "size(nearest) AS nb_voisins", f"nearest_mean AS prix_m2_knn_{k}")
+    searched = sales.where(among).select(*SALE_KEY, *VINTAGE_MAP.axes, "prix_m2").dropna(subset=VINTAGE_MAP.place)
+    found = with_nearest_others(searched, VINTAGE_MAP, "id_mutation", "prix_m2", k, tile_size)
+    found = found.selectExpr(*SALE_KEY, "size(nearest) AS nb_voisins", f"nearest_mean AS prix_m2_knn_{k}")
+    joined = sales.join(found, list(SALE_KEY), "left")
+    return joined.selectExpr(*sales.columns, "coalesce(nb_voisins, 0) AS nb_voisins", f"prix_m2_knn_{k}")
 
 
-def with_verdict(sales: DataFrame, k: int = 10, tolerated_ratio: float = 1.5) -> DataFrame:
+def with_verdict(sales: DataFrame, k: int = 10, tolerated_ratio: float = 1.5, tile_size: int = TILE_SIZE) -> DataFrame:
     """Add a `verdict`: `too_small`, `no_price`, `overpriced` against its `k` neighbours, or `kept`.
 
     Only sales that are large enough and priced have or are neighbours.
     """
     large_enough = f"coalesce(total_surface > {LEGAL_MINIMUM_SURFACE}, false)"
-    compared_in = f"if({large_enough} AND prix_m2 IS NOT NULL, millesime, NULL) AS compared_in"
     verdict = f"""
         CASE WHEN NOT {large_enough} THEN 'too_small'
              WHEN prix_m2 IS NULL THEN 'no_price'
              WHEN prix_m2 > {double_literal(tolerated_ratio)} * prix_m2_knn_{k} THEN 'overpriced'
              ELSE 'kept'
         END"""
-    compared = with_neighbour_price(sales.selectExpr("*", compared_in), k, Space(VINTAGE_MAP.axes, ["compared_in"]))
+    compared = with_neighbour_price(sales, k, f"{large_enough} AND prix_m2 IS NOT NULL", tile_size)
     return compared.selectExpr(*sales.columns, f"prix_m2_knn_{k}", f"{verdict} AS verdict")
 
 
-def comparables(sales: DataFrame, k: int = 5) -> DataFrame:
+def comparables(sales: DataFrame, k: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each sale, one row for each of the `k` nearest priced sales of the same type in the year before."""
     evidence = sales.where("prix_m2 IS NOT NULL").withColumn("millesime", F.expr("add_months(millesime, 12)"))
     space = Space(VINTAGE_MAP.axes, ["millesime", "type_local"])
     # One more is fetched because the same transfer may also be filed in the year before.
-    found = with_nearest(sales, evidence, space, ["id_mutation", "prix_m2"], k + 1)
+    found = with_nearest(sales, evidence, space, ["id_mutation", "prix_m2"], k + 1, tile_size)
     others = f"slice(filter(nearest, other -> other.id_mutation != id_mutation), 1, {k})"
     return found.selectExpr(*SALE_KEY, f"posexplode({others}) AS (position, comparable)").selectExpr(
         *SALE_KEY,
@@ -56,17 +59,17 @@ def comparables(sales: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def nearby_prices(sales: DataFrame, k: int = 20, slack: float = 1.25, margin: float = 0.0005) -> DataFrame:
+def nearby_prices(sales: DataFrame, k: int = 20, margin: float = 0.0005, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each placed and priced sale, `k` nearby ones of its vintage and their mean price.
 
-    None is farther than `slack` times the distance of the true k-th, plus `margin` degrees. In exchange, sales
-    are snapped to a grid, so that all those of a block share one search, and fewer searches cross tiles.
+    None is more than `margin` degrees farther than the true k-th. In exchange, sales are snapped to a grid, so
+    that all those of a block share one search. The lists depend neither on the tiles nor on the partitioning.
     """
     # Snapping changes a distance by at most a cell's diagonal: once for the true k-th, once for a listed sale.
-    step = double_literal(0.99 * margin / ((1 + slack) * 2**0.5))
+    step = double_literal(0.99 * margin / (2 * 2**0.5))
     snapped = {axis: F.expr(f"rint({axis} / {step}) * {step}") for axis in VINTAGE_MAP.axes}
     usable = sales.dropna(subset=[*snapped, "prix_m2"]).withColumns(snapped)
-    return with_nearest_others(usable, VINTAGE_MAP, "id_mutation", "prix_m2", k, slack=slack).selectExpr(
+    return with_nearest_others(usable, VINTAGE_MAP, "id_mutation", "prix_m2", k, tile_size).selectExpr(
         *SALE_KEY,
         "size(nearest) AS nb_voisins",
         "sort_array(nearest.id_mutation) AS voisins",

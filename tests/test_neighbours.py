@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 
 from hexastat.functions.sphere import space_position
 from hexastat.kernels.kdtree import KdTree
-from hexastat.kernels.ranges import OwnedPoints, count_in_range
+from hexastat.kernels.ranges import Bundles, count_in_range
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.neighbours import with_nearest, with_nearest_others
-from hexastat.operators.proximity import chain_clusters, count_within
+from hexastat.operators.proximity import chain_clusters, count_within, tile_findings
 from hexastat.operators.tiles import GLOBE, Space, Tiling
 from tests.support import assert_rows, frame, groups_of, rows_of
 
@@ -103,15 +103,11 @@ def test_no_candidates_gives_empty_lists(spark):
     assert rows_of(found, "id", "nearest") == [("a", [])]
 
 
-def test_slack_bounds_the_error(spark):
+def test_searches_across_tiles_are_exact(spark):
     points, candidates = awkward_points(3), awkward_points(4)
-    found = with_nearest(
-        frame(spark, POINTS, points), frame(spark, POINTS, candidates), PLANE, ["id"], 4, 16, slack=1.25
-    )
+    found = with_nearest(frame(spark, POINTS, points), frame(spark, POINTS, candidates), PLANE, ["id"], 4, tile_size=16)
     for *row, nearest in found.collect():
-        exact = nearest_by_brute_force(tuple(row), candidates, 4)
-        assert len({other.id for other in nearest}) == len(exact)
-        assert all(other.squared_distance <= 1.25**2 * exact[-1][0] for other in nearest)
+        assert list(map(tuple, nearest)) == nearest_by_brute_force(tuple(row), candidates, 4)
 
 
 def test_tiles_stay_small_around_a_dense_town(spark):
@@ -145,8 +141,8 @@ def test_chain_clusters_equal_brute_force(spark, witnesses):
     assert {frozenset(members) for _, members in clusters.collect()} == expected
 
 
-@pytest.mark.parametrize("tile_size", [32, 100_000])
-def test_counts_within_a_radius_equal_brute_force(spark, tile_size):
+@pytest.mark.parametrize(("tile_size", "bundle_size"), [(32, 32), (32, 2), (100_000, 32)])
+def test_counts_within_a_radius_equal_brute_force(spark, tile_size, bundle_size):
     rng = random.Random(6)
 
     def scattered(ids, count):
@@ -159,22 +155,32 @@ def test_counts_within_a_radius_equal_brute_force(spark, tile_size):
         near[name] += [(other, math.dist(centre, place)) for other, *place in things if math.dist(centre, place) <= 1]
     expected = [(name, len(dict(found)), min((d for _, d in found), default=None)) for name, found in near.items()]
     inputs = (frame(spark, "id string, x double, y double", rows) for rows in (centres, things))
-    assert_rows(rows_of(count_within(*inputs, Space(["x", "y"]), 1, tile_size)), expected)
+    assert_rows(rows_of(count_within(*inputs, Space(["x", "y"]), 1, tile_size, bundle_size)), expected)
+
+
+def test_ids_on_two_points_in_a_dense_area_list_no_pairs(spark):
+    def crowd(ids):
+        return spark.range(2 * ids).selectExpr("string(id DIV 2) AS id", f"rand({ids}) AS x", f"rand({ids + 1}) AS y")
+
+    for sites in (200, 400):
+        findings = tile_findings(crowd(sites), crowd(10 * sites), Space(["x", "y"]), 2, 3000, bundle_size=32)
+        rows, listed, counted = findings.selectExpr("count(*)", "count(thing)", "sum(count)").first()
+        assert (rows, listed, counted) == (4 * sites, 0, sites * 10 * sites)
 
 
 def test_counting_by_patches_equals_trying_every_pair():
     rng = np.random.default_rng(8)
 
     def some_points(count):
-        _, firsts, group = np.unique(rng.integers(0, 3 * count, count), return_index=True, return_inverse=True)
-        return OwnedPoints(rng.normal(size=(2, count)).round(1), firsts[group], firsts[group] % 10 == 0)
+        owners = np.sort(rng.integers(0, count, count))
+        return Bundles(rng.normal(size=(2, count)).round(1), owners, np.arange(count) % 10 == 0)
 
     centres, things, sizes = some_points(1500), some_points(2000), rng.integers(1, 5, 2000)
     close = ((centres.positions[:, :, None] - things.positions[:, None]) ** 2).sum(axis=0) <= 1.05**2
-    pairs = {(centre, things.owner[point]) for centre, point in zip(*np.nonzero(close))}
+    pairs = set(zip(*(side.owner[points].tolist() for side, points in zip((centres, things), np.nonzero(close)))))
     listed = {(centre, owner) for centre, owner in pairs if centres.is_partial[centre] or things.is_partial[owner]}
     counted_centres, counted_owners = np.array(list(pairs - listed)).T
 
     counts, *found = count_in_range(centres, things, sizes, 1.05)
     assert counts.tolist() == np.bincount(counted_centres, sizes[counted_owners], 1500).tolist()
-    assert sorted(zip(*found)) == sorted({(centres.owner[centre], owner) for centre, owner in listed})
+    assert sorted(zip(*found)) == sorted(listed)

@@ -41,15 +41,18 @@ def usable_sales(sales: DataFrame, commune_table: DataFrame, income: DataFrame)
     )
 
 
-def fit(training: DataFrame) -> DataFrame:
-    """The model as rows of `niveau`, `code` and `valeur`: its global terms, then each area's effect."""
+def fit(training: DataFrame, implausible_ratio: float = IMPLAUSIBLE_RATIO) -> DataFrame:
+    """The model as rows of `niveau`, `code` and `valeur`: its global terms, then each area's effect.
+
+    Sales priced `implausible_ratio` times above or below the median are not learned from.
+    """
     spark = training.sparkSession
     prices = training.selectExpr("0 AS everywhere", "prix_m2")
     overall = exact_quantiles(prices, ["everywhere"], "prix_m2", {"median": 0.5}).first()
     if overall is None:
         return spark.createDataFrame([], "niveau string, code string, valeur double")
     target = f"ln(prix_m2 / {double_literal(overall.median)})"
-    plausible = training.where(f"abs({target}) < ln({IMPLAUSIBLE_RATIO})")
+    plausible = training.where(f"abs({target}) < ln({double_literal(implausible_ratio)})")
     features = list(FEATURES.values())
     coefficients = ridge(moments(plausible, features, target)[0])
 

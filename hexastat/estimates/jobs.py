@@ -34,7 +34,7 @@ def sales_rooms_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = home_sales(raw_tables(spark, data_dir)["dvf"]).select(
         *SALE_KEY, "type_local", "total_surface", "total_pieces"
     )
-    return rooms.with_corrected_rooms(sales)
+    return rooms.with_corrected_rooms(materialize(sales))
 
 
 def _housing_shares(raw: RawTables) -> DataFrame:

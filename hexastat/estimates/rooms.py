@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from hexastat.functions.expressions import named
+from hexastat.functions.expressions import double_literal, named
 from hexastat.sales.neighbourhood import LEGAL_MINIMUM_SURFACE
 
 _PLAUSIBLE = f"coalesce(total_pieces >= 1 AND total_surface >= {LEGAL_MINIMUM_SURFACE} * total_pieces, false)"
 
 
-def _room_rules(sales: DataFrame) -> DataFrame:
-    """Per type of home, the line `rooms = base + per_m2 * surface`; a type without plausible sales borrows one.
+def _room_estimate(sales: DataFrame) -> str:
+    """SQL for `base + per_m2 * surface` by type of home; a type without plausible sales borrows the other's line.
 
     The line is fitted to rooms per square metre, which is bounded, so that a sale of a whole building weighs
     no more than that of one flat.
@@ -21,21 +21,21 @@ def _room_rules(sales: DataFrame) -> DataFrame:
             per_m2=f"greatest(coalesce(regr_intercept({density}, {smallness}), avg({density})), 0)",
         )
     )
-    offered = fitted.selectExpr(
-        "type_local AS fitted_on", "base", "per_m2", "explode(array('Maison', 'Appartement')) AS type_local"
-    )
-    return offered.groupBy("type_local").agg(*named(rule="max_by(struct(base, per_m2), fitted_on = type_local)"))
+    lines = {
+        kind: f"{double_literal(base)} + {double_literal(per_m2)} * total_surface"
+        for kind, base, per_m2 in fitted.where("type_local IN ('Maison', 'Appartement')").collect()
+    }
+    either = min(lines.values(), default="1")
+    return f"if(type_local = 'Maison', {lines.get('Maison', either)}, {lines.get('Appartement', either)})"
 
 
 def with_corrected_rooms(sales: DataFrame) -> DataFrame:
     """The sales of a legal surface with `plausible`, `pieces_estimees` and `pieces_corrigees`.
 
-    A count is plausible if there is at least one room and each can have the legal minimum surface.
+    A count is plausible if there is at least one room and each can have the legal minimum surface. `sales` is
+    read twice, and never shuffled: the fitted lines become part of the plan.
     """
     homes = sales.where(f"total_surface > {LEGAL_MINIMUM_SURFACE}")
-    estimate = "greatest(floor(rule.base + rule.per_m2 * total_surface + 0.5), 1)"
-    return (
-        homes.join(_room_rules(homes), "type_local", "left")
-        .selectExpr(*sales.columns, f"{_PLAUSIBLE} AS plausible", f"{estimate} AS pieces_estimees")
-        .selectExpr("*", "if(plausible, total_pieces, pieces_estimees) AS pieces_corrigees")
-    )
+    estimate = f"greatest(floor({_room_estimate(homes)} + 0.5D), 1)"
+    estimated = homes.selectExpr("*", f"{_PLAUSIBLE} AS plausible", f"{estimate} AS pieces_estimees")
+    return estimated.selectExpr("*", "if(plausible, total_pieces, pieces_estimees) AS pieces_corrigees")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexastat.census.dwellings import TRACT
 from hexastat.census.tables import TOTAL, dwelling_stock
-from hexastat.geography.communes import HIERARCHY, communes, mapped_communes
+from hexastat.geography.communes import HIERARCHY, communes, mapped_communes, successors
 from hexastat.geography.tracts import mapped_tracts
 from hexastat.income.indicators import COMMUNE_INDICATORS, TRACT_INDICATORS, commune_income, long_form, tract_income
 from hexastat.income.redrawn_tracts import on_current_tracts
@@ -33,7 +33,8 @@ def revenu_iris_on_current_tracts(spark: SparkSession, data_dir: str) -> DataFra
     """Carry tract indicators over to the current tract division, so that redrawn tracts keep their figures."""
     raw = raw_tables(spark, data_dir)
     current = raw["contours"].where("couche = 'iris'").select("code")
-    return on_current_tracts(raw["filosofi"], current, dwelling_stock(raw["logement"], TRACT).select(TRACT, TOTAL))
+    dwellings = dwelling_stock(raw["logement"], TRACT).select(TRACT, TOTAL)
+    return on_current_tracts(raw["filosofi"], current, raw["iris_passage"], successors(raw["cog"]), dwellings)
 
 
 def income_indicators_long(spark: SparkSession, data_dir: str) -> DataFrame:

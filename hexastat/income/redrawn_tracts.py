@@ -1,62 +1,91 @@
 """Carry tract indicators from the division they were published on over to the current one.
 
-The older tracts have no outline, but a tract never leaves its commune, whose code starts its own. Within a
-commune, the retired tracts therefore cover the same ground as the new ones.
+A crosswalk says how many dwellings each older tract shares with each current one. It has gaps, which are filled
+from the codes: a tract's code starts with that of its commune.
 """
 
 from pyspark.sql import DataFrame
 
 from hexastat.functions.expressions import named
+from hexastat.functions.parsing import number
 from hexastat.income.indicators import TRACT_INDICATORS, cleaned
+from hexastat.operators.joins import stack
+from hexastat.storage.scratch import materialize
 
+_CHANGE = """
+    CASE WHEN sources > 1 THEN if(widest_spread > 1, 'redrawn', 'merged')
+         WHEN widest_spread > 1 THEN 'split'
+         WHEN ancien_iris = code_iris THEN 'unchanged'
+         WHEN left(ancien_iris, 5) = left(code_iris, 5) THEN 'renumbered'
+         ELSE 'moved'
+    END"""
 
-def tract_crosswalk(old_tracts: DataFrame, current_tracts: DataFrame) -> DataFrame:
-    """Pairs of a current `code_iris` and an `ancien_iris`, from two one-column lists, with the `methode` used.
 
-    - `unchanged`: the code is in both divisions.
-    - `renumbered`: the commune has as many new codes as retired ones; they are paired in code order.
-    - `pooled`: tracts were split or merged; each new one draws on the commune's retired ones as a whole, and
-      `ancien_iris` is the code of the commune.
+def tract_links(
+    old_tracts: DataFrame, current_tracts: DataFrame, iris_passage: DataFrame, successors: DataFrame
+) -> DataFrame:
+    """Pairs of a current `code_iris` and an `ancien_iris` from two one-column lists, with the `dwellings` they share.
+
+    From the crosswalk, `methode` says what happened to the current tract. It is one whole older tract:
+    `unchanged`, `renumbered` or `moved` to another commune. Or it is part of one, `split`; several whole ones,
+    `merged`; or parts of several, `redrawn`. A tract that the crosswalk lacks goes by the `same_code`, or else
+    takes the `commune_mean` of the older tracts of its commune and of the communes that have joined it.
     """
-    old, current = old_tracts.toDF("code"), current_tracts.toDF("code")
-    unchanged = current.join(old, "code", "left_semi")
-    retired = _in_turn(old.join(current, "code", "left_anti")).withColumnRenamed("code", "retired")
-    redrawn = _in_turn(current.join(old, "code", "left_anti")).join(retired, ["commune", "turn", "size"], "left")
-    return unchanged.selectExpr("code AS code_iris", "code AS ancien_iris", "'unchanged' AS methode").union(
-        redrawn.selectExpr("code", "coalesce(retired, commune)", "if(retired IS NULL, 'pooled', 'renumbered')")
+    old, current = old_tracts.toDF("ancien_iris"), current_tracts.toDF("code_iris")
+    crosswalk = iris_passage.select("code_iris_2022", "code_iris_2024", number("nb_logements"))
+    crosswalk = crosswalk.toDF("ancien_iris", "code_iris", "dwellings").distinct()
+    topology = named(
+        sources="count(*) OVER (PARTITION BY code_iris)", widest_spread="max(spread) OVER (PARTITION BY code_iris)"
     )
+    known = (
+        crosswalk.selectExpr("*", "count(*) OVER (PARTITION BY ancien_iris) AS spread")
+        .select("*", *topology)
+        .selectExpr("code_iris", "ancien_iris", "dwellings", f"{_CHANGE} AS methode")
+    )
+    known = materialize(known.join(old, "ancien_iris", "left_semi").join(current, "code_iris", "left_semi"))
 
-
-def _in_turn(tracts: DataFrame) -> DataFrame:
-    """Each tract with its `commune`, its `turn` there in code order, and how many there are: the `size`."""
-    return tracts.selectExpr("code", "left(code, 5) AS commune").selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY commune ORDER BY code) AS turn",
-        "count(*) OVER (PARTITION BY commune) AS size",
+    same_code = current.join(known, "code_iris", "left_anti").join(old.toDF("code_iris"), "code_iris", "left_semi")
+    unknown = current.join(crosswalk, "code_iris", "left_anti").join(same_code, "code_iris", "left_anti")
+    by_commune = old.selectExpr("*", "left(ancien_iris, 5) AS ancien_code").join(successors, "ancien_code", "left")
+    by_commune = by_commune.selectExpr("ancien_iris", "coalesce(code_actuel, ancien_code) AS commune")
+    pooled = unknown.selectExpr("code_iris", "left(code_iris, 5) AS commune").join(by_commune, "commune")
+    return stack(
+        [
+            known,
+            same_code.selectExpr("code_iris", "code_iris AS ancien_iris", "'same_code' AS methode"),
+            pooled.selectExpr("code_iris", "ancien_iris", "'commune_mean' AS methode"),
+        ]
     )
 
 
-def on_current_tracts(filosofi: DataFrame, current_tracts: DataFrame, dwellings_per_tract: DataFrame) -> DataFrame:
-    """One row per current tract that the income file covers, with its indicators, their origin and its dwellings.
+def on_current_tracts(
+    filosofi: DataFrame,
+    current_tracts: DataFrame,
+    iris_passage: DataFrame,
+    successors: DataFrame,
+    dwellings_per_tract: DataFrame,
+) -> DataFrame:
+    """One row per current tract that an older one's indicators reach, with its sources, `methode` and dwellings.
 
-    Pooled figures are means weighted by the dwellings that the census counts under the retired codes, or plain
-    means where it has none. For medians and deciles that is an approximation, which `methode` makes visible.
+    Figures from several tracts are means weighted by the dwellings shared. For medians and deciles that is an
+    approximation, which `methode` makes visible. An unknown weight is the mean of the tract's known ones, and
+    without any positive weight all count alike. An older tract that reaches no current one is not lost either:
+    it keeps a row without a current code, `unmatched`.
     """
     old = cleaned(filosofi, "iris", "ancien_iris")
-    sizes = dwellings_per_tract.toDF("code_iris", "nb_logements")
-    retired = old.join(current_tracts.toDF("ancien_iris"), "ancien_iris", "left_anti")
-    weighted = retired.join(sizes.toDF("ancien_iris", "dwellings"), "ancien_iris", "left")
-    weighted = weighted.selectExpr("*", "double(greatest(dwellings, 1)) AS weight")
-    means = {
-        name: f"cast(sum({name} * weight) / sum(if({name} IS NULL, NULL, weight)) AS decimal(20, 6))"
-        for name in TRACT_INDICATORS.values()
-    }
-    pools = weighted.groupBy(*named(ancien_iris="left(ancien_iris, 5)")).agg(*named(**means))
+    links = tract_links(old.select("ancien_iris"), current_tracts, iris_passage, successors)
+    weight = "greatest(coalesce(dwellings, avg(dwellings) OVER (PARTITION BY code_iris)), 0) AS weight"
+
+    def mean(name: str) -> str:
+        weighted = f"try_divide(sum({name} * weight), sum(if({name} IS NULL, NULL, weight)))"
+        return f"cast(coalesce({weighted}, avg({name})) AS decimal(20, 6))"
+
+    means = {name: mean(name) for name in TRACT_INDICATORS.values()}
     return (
-        tract_crosswalk(old.select("ancien_iris"), current_tracts)
-        .join(old.unionByName(pools), "ancien_iris")
-        .join(sizes, "code_iris", "left")
-        .selectExpr(
-            "code_iris AS code_iris_2024", "ancien_iris", "methode", "coalesce(nb_logements, 0) AS nb_logements", *means
-        )
+        old.join(links.selectExpr("*", weight), "ancien_iris", "left")
+        .groupBy("code_iris", "methode", *named(unmatched="if(code_iris IS NULL, ancien_iris, NULL)"))
+        .agg(*named(anciens_iris="sort_array(collect_list(ancien_iris))", **means))
+        .join(dwellings_per_tract.toDF("code_iris", "nb_logements"), "code_iris", "left")
+        .fillna({"methode": "unmatched", "nb_logements": 0})
+        .selectExpr("code_iris AS code_iris_2024", "anciens_iris", "methode", "nb_logements", *means)
     )

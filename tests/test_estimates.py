@@ -98,30 +98,41 @@ def test_only_published_rate_informs_everyone_else(spark):
     assert found.pop("0") is None and list(found.values()) == pytest.approx([12] * 40)
 
 
-def test_redrawn_tracts_inherit_from_retired_ones(spark):
-    medians = {
-        "010010101": "10",
-        "010015102": "20",
-        "010020101": "10",
-        "010020102": "40",
-        "010020103": "ns",
-        "010030101": "7",
+def test_redrawn_tracts_keep_their_figures_and_say_how(spark):
+    # Per current tract: its older tracts, each with its median and the dwellings shared; then what is expected.
+    crossed = {
+        "010010101": ({"010010101": ("10", "9")}, "unchanged", 10),
+        "010010102": ({"010015102": ("20", None)}, "renumbered", 20),
+        "010020101": ({"010020101": ("30", "70")}, "split", 30),
+        "010020102": ({"010020101": ("30", "30")}, "split", 30),
+        "010030101": ({"010030101": ("10", "200"), "010030102": ("40", "100"), "010030103": ("ns", "5")}, "merged", 20),
+        "010040101": ({"010990101": ("50", "0")}, "moved", 50),
+        "010050101": ({"010050101": ("10", "nd"), "010050102": ("20", "4.5")}, "redrawn", 15),
+        "010050102": ({"010050102": ("20", "50")}, "split", 20),
     }
+    links = [(old, new, count) for new, (olds, *_) in crossed.items() for old, (_, count) in olds.items()]
+    medians = {old: median for olds, *_ in crossed.values() for old, (median, _) in olds.items()}
+    medians |= {"010060101": "60", "010980101": "70", "010980102": "90", "010970101": "7"}
     rows = [{"codgeo": code, "niveau": "iris", "dec_med21": median} for code, median in medians.items()]
-    filosofi = text_frame(spark, " ".join(["codgeo", "niveau", *TRACT_INDICATORS]), rows)
-    current = text_frame(spark, "code", [("010010101",), ("010010102",), ("010020201",), ("010040000",)])
-    dwellings = frame(
-        spark, "code string, dwellings bigint", [("010020101", 200), ("010020102", 100), ("010010102", 5)]
+    carried = on_current_tracts(
+        text_frame(spark, " ".join(["codgeo", "niveau", *TRACT_INDICATORS]), rows),
+        text_frame(spark, "code", [(code,) for code in (*crossed, "010060101", "010070101", "010080000")]),
+        text_frame(spark, "code_iris_2022 code_iris_2024 nb_logements", links + links[:5]),
+        text_frame(spark, "ancien_code code_actuel", [("01098", "01007")]),
+        frame(spark, "code string, dwellings bigint", [("010060101", 5)]),
     )
-    carried = on_current_tracts(filosofi, current, dwellings)
-    assert rows_of(carried, "code_iris_2024", "methode", "nb_logements", "mediane_euro") == [
-        ("010010101", "unchanged", 0, Decimal(10)),
-        ("010010102", "renumbered", 5, Decimal(20)),
-        ("010020201", "pooled", 0, Decimal(20)),
+    assert rows_of(carried, "code_iris_2024", "anciens_iris", "methode", "nb_logements", "mediane_euro") == [
+        *((code, list(olds), method, 0, Decimal(median)) for code, (olds, method, median) in crossed.items()),
+        ("010060101", ["010060101"], "same_code", 5, Decimal(60)),
+        ("010070101", ["010980101", "010980102"], "commune_mean", 0, Decimal(80)),
+        (None, ["010970101"], "unmatched", 0, Decimal(7)),
     ]
 
 
 def test_carrying_over_covers_more_tracts_than_matching_codes(spark, data_dir, duck):
-    codes = [row[0] for row in rows_of(revenu_iris_on_current_tracts(spark, data_dir), "code_iris_2024")]
+    carried = rows_of(revenu_iris_on_current_tracts(spark, data_dir), "code_iris_2024", "anciens_iris")
+    published = duck("SELECT codgeo FROM filosofi WHERE niveau = 'iris'")["codgeo"].to_pylist()
+    assert {old for _, olds in carried for old in olds} == set(published)
+    codes = [code for code, _ in carried if code]
     matching = duck("SELECT code FROM contours JOIN filosofi ON code = codgeo WHERE couche = 'iris'")
     assert len(codes) == len(set(codes)) and set(matching["code"].to_pylist()) < set(codes)

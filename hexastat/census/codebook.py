@@ -14,8 +14,8 @@ IGNORED = "IGNORE"
 
 CODE_WIDTH = 3
 
-# Published columns follow the variables' names, except that activity opens with the number of students.
-FIRST_VARIABLE = "INEEM"
+# The activity tables open with the number of students.
+LEADING_VARIABLES = ("INEEM",)
 
 # Labels become columns, so the codebook is read into the plan; a real one has under a thousand entries.
 MAX_ENTRIES = 20_000
@@ -74,9 +74,12 @@ class Codebook:
     names: tuple[str, ...]
 
     @classmethod
-    def read(cls, logement_valeurs: DataFrame) -> "Codebook":
-        """Read the raw codebook, rejecting a code with two labels and a label shared by two variables."""
-        column_order = F.expr(f"cod_var != '{FIRST_VARIABLE}'"), "cod_var", "code"
+    def read(cls, logement_valeurs: DataFrame, leading: Iterable[str] = LEADING_VARIABLES) -> "Codebook":
+        """Read the raw codebook, rejecting a code with two labels and a label shared by two variables.
+
+        Published columns follow the variables' names, with the `leading` variables ahead of the others.
+        """
+        column_order = ~F.col("cod_var").isin(list(leading)), "cod_var", "code"
         rows = entries(logement_valeurs).orderBy(*column_order).take(MAX_ENTRIES + 1)
         if len(rows) > MAX_ENTRIES:
             raise ValueError(f"The codebook has more than {MAX_ENTRIES} entries")

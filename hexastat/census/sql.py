@@ -30,7 +30,7 @@ ANSWERS = f"""
         answer FOR cod_var IN (
             COLUMNS(* EXCLUDE (code_commune_insee, code_iris, ipondl, poids_du_logement, weight))))"""
 
-_LABELLED_ANSWERS = f"""
+LABELLED_ANSWERS = f"""
     SELECT * FROM ({ANSWERS})
     JOIN (SELECT DISTINCT theme, cod_var FROM ({PUBLISHED_CODES})) USING (cod_var)
     LEFT JOIN ({PUBLISHED_CODES}) USING (theme, cod_var, code)"""
@@ -48,17 +48,17 @@ LABELLED_MOBILITY = f"""
 
 MOBILITY_ANSWERS = f"""
     SELECT code_commune_insee, code_iris, poids_du_logement, cod_var AS champs, libelle AS valeur
-    FROM ({_LABELLED_ANSWERS}) WHERE theme = 'mobilite'"""
+    FROM ({LABELLED_ANSWERS}) WHERE theme = 'mobilite'"""
 
 EXACT_LABEL_COUNTS = f"""
     SELECT code_commune_insee, cod_var, libelle,
            round(sum({number("ipondl", "DECIMAL(38, 20)")}))::BIGINT AS population_par_champs_valeur
-    FROM ({_LABELLED_ANSWERS}) GROUP BY ALL"""
+    FROM ({LABELLED_ANSWERS}) GROUP BY ALL"""
 
 DOMINANT_LABELS = f"""
     WITH sums AS (
         SELECT code_commune_insee, cod_var, libelle, sum(weight)::BIGINT AS poids
-        FROM ({_LABELLED_ANSWERS}) WHERE libelle IS NOT NULL GROUP BY ALL)
+        FROM ({LABELLED_ANSWERS}) WHERE libelle IS NOT NULL GROUP BY ALL)
     SELECT *, poids / nullif(sum(poids) OVER (PARTITION BY code_commune_insee, cod_var), 0) AS proportion
     FROM sums QUALIFY row_number() OVER (PARTITION BY code_commune_insee, cod_var ORDER BY poids DESC, libelle) = 1"""
 
@@ -88,7 +88,7 @@ def _cells(area: str) -> str:
     return f"""
         WITH label_sums AS (
             SELECT {area} AS code, cod_var, libelle AS used, sum(weight) AS weight
-            FROM ({_LABELLED_ANSWERS}) GROUP BY ALL),
+            FROM ({LABELLED_ANSWERS}) GROUP BY ALL),
         stock(colonne, counted) AS (VALUES
             ('nombre_de_menage_base_ou_logements_occupee', '1'),
             ('nombre_de_logements_occasionnels', '2'),

@@ -21,10 +21,10 @@ TOTAL = "nombre_de_logements_total_tous_status_occupation"
 STOCK_COUNTS = (*COUNT_BY_OCCUPANCY.values(), TOTAL)
 
 
-def dwelling_stock(logement: DataFrame, area: str) -> DataFrame:
-    """The five `STOCK_COUNTS` per commune or per tract, which need no codebook. `logement` may be a stream."""
+def dwelling_stock(logement: DataFrame, *areas: str) -> DataFrame:
+    """The five `STOCK_COUNTS` per commune, tract or both, which need no codebook. `logement` may be a stream."""
     counts = {name: f"sum(if(catl = '{code}', {WEIGHT}, 0))" for code, name in COUNT_BY_OCCUPANCY.items()}
-    return countable_dwellings(logement).groupBy(area).agg(*named(**counts, **{TOTAL: f"sum({WEIGHT})"}))
+    return countable_dwellings(logement).groupBy(*areas).agg(*named(**counts, **{TOTAL: f"sum({WEIGHT})"}))
 
 
 def dwelling_counts(logement: DataFrame, variables: Sequence[Variable], areas: Sequence[str]) -> DataFrame:

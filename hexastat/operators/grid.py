@@ -4,11 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from hexastat.functions.expressions import double_literal
+from hexastat.functions.expressions import double_literal, named
 
-MAX_PUSHED_BOXES = 200
+# The partition column of a table stored by position: one of 256 by 256 squares of about 1.4 degrees.
+CELL = "cellule"
+
+# However many boxes are looked up, the scan gets a filter of at most this many rectangles around them.
+PUSHED_RECTANGLES = 200
 
 _CURVE_BITS = 26
+_CELL_BITS = 8
 
 
 def join_within_boxes(
@@ -32,26 +37,51 @@ def join_within_boxes(
     return points.join(boxes, cells).where(inside).drop(*cells)
 
 
-def clustered_by_position(df: DataFrame, longitude: str, latitude: str, tie_breaker: str) -> DataFrame:
-    """The rows in Z-order, to be written so that each file and page covers a small patch of the map.
+def _step(degrees: str, bits: int) -> str:
+    """Which of 2^bits equal steps from -180 to 180 degrees a coordinate falls in; null falls in the first."""
+    finest = f"floor(least(greatest((({degrees}) + 180) / 360, 0), 1) * {2**_CURVE_BITS - 1})"
+    return f"shiftright({finest}, {_CURVE_BITS - bits})"
 
-    Parquet's minimum and maximum of the coordinates then do the work of a spatial index. `tie_breaker` spreads
-    rows that share a point, or have none, over several files.
-    """
 
-    def spread_bits(degrees: str) -> str:
-        step = f"floor(least(greatest(({degrees} + 180) / 360, 0), 1) * {2**_CURVE_BITS - 1})"
-        # Binary digits read in base 4 have a free bit between each two.
-        return f"bigint(conv(bin({step}), 4, 10))"
+def _z_order(x_step: str, y_step: str) -> str:
+    # Binary digits read in base 4 have a free bit between each two.
+    return f"(bigint(conv(bin({x_step}), 4, 10)) + 2 * bigint(conv(bin({y_step}), 4, 10)))"
 
-    on_curve = df.selectExpr("*", f"2 * {spread_bits(latitude)} + {spread_bits(longitude)} AS _curve")
-    return on_curve.repartitionByRange("_curve", tie_breaker).sortWithinPartitions("_curve").drop("_curve")
+
+def clustered_by_position(df: DataFrame, longitude: str, latitude: str, tie_breaker: str) -> DataFrame:
+    """The rows in Z-order with their `CELL`, to be written partitioned by it.
+
+    Each file and page then covers a small patch of the map, and Parquet's minimum and maximum of the coordinates
+    do the work of a spatial index. `tie_breaker` spreads rows that share a point, or have none, over several files.
+    """
+    curve = _z_order(_step(longitude, _CURVE_BITS), _step(latitude, _CURVE_BITS))
+    on_curve = df.selectExpr("*", f"{curve} AS _curve")
+    on_curve = on_curve.selectExpr("*", f"int(shiftright(_curve, {2 * (_CURVE_BITS - _CELL_BITS)})) AS {CELL}")
+    return on_curve.repartitionByRange("_curve", tie_breaker).sortWithinPartitions(CELL, "_curve").drop("_curve")
 
 
 def prefilter_by_boxes(points: DataFrame, boxes: DataFrame, limits: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Turn a short list of boxes into a filter that reaches the scan of `points`; a long list filters nothing."""
-    rows = boxes.selectExpr(*(limit for pair in limits.values() for limit in pair)).dropna().take(MAX_PUSHED_BOXES + 1)
-    if len(rows) > MAX_PUSHED_BOXES:
-        return points
+    """Narrow the scan of a table stored by position to what any number of boxes may hold.
+
+    `limits` gives the boxes' limits for the longitude, then for the latitude. Only the partitions that a box
+    overlaps are listed. Within them, pages are skipped by rectangles that each enclose the boxes of one square,
+    on the finest grid where few enough squares have any. What is collected is bounded by the grids, not the boxes.
+    """
+    boxes = boxes.selectExpr(*(limit for pair in limits.values() for limit in pair)).toDF("x0", "x1", "y0", "y1")
+    boxes = overlapped = boxes.where("x0 <= x1 AND y0 <= y1")
+    for axis in "xy":
+        steps = f"sequence({_step(f'{axis}0', _CELL_BITS)}, {_step(f'{axis}1', _CELL_BITS)})"
+        overlapped = overlapped.selectExpr("*", f"explode({steps}) AS {axis}")
+    cells = [str(cell) for (cell,) in overlapped.selectExpr(_z_order("x", "y")).distinct().collect()]
+    if not cells:
+        return points.where("false")
+
+    corner = _z_order(_step("x0", _CURVE_BITS), _step("y0", _CURVE_BITS))
+    grids = boxes.selectExpr(f"{corner} AS corner", f"explode(sequence(0, {2 * _CURVE_BITS}, 2)) AS shift")
+    grids = grids.groupBy("shift").agg(*named(squares="count(DISTINCT shiftright(corner, shift))"))
+    (shift,) = grids.where(f"squares <= {PUSHED_RECTANGLES}").selectExpr("min(shift)").first()
+    rectangles = boxes.groupBy(*named(square=f"shiftright({corner}, {shift})"))
+    rectangles = rectangles.agg(*named(x0="min(x0)", x1="max(x1)", y0="min(y0)", y1="max(y1)")).drop("square")
     inside = " AND ".join(f"{axis} >= {{}} AND {axis} <= {{}}" for axis in limits)
-    return points.where(" OR ".join(f"({inside.format(*map(double_literal, row))})" for row in rows) or "false")
+    in_any = " OR ".join(f"({inside.format(*map(double_literal, row))})" for row in rectangles.collect())
+    return points.where(f"{CELL} IN ({', '.join(cells)})").where(in_any)

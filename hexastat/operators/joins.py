@@ -1,7 +1,7 @@
 """Joins and unions in the forms that the models keep needing.
 
-No join here or elsewhere carries a broadcast hint: Spark broadcasts a side only when its size is under the
-session's threshold, and otherwise shuffles it and splits the hot keys.
+No join of the territorial models carries a broadcast hint: Spark broadcasts a side only when its size is under
+the session's threshold, and otherwise shuffles it and splits the hot keys.
 """
 
 from collections.abc import Iterable, Sequence

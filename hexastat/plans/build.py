@@ -8,9 +8,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from hexastat.census.codebook import Codebook
-from hexastat.census.dwellings import create_theme_views
 from hexastat.concurrency import SparkThreads, map_concurrently
-from hexastat.geography.postal import postal_bridge
+from hexastat.plans.catalog import VIEWS, define_views, view_rows
 from hexastat.plans.models import RAW_COLUMNS, Model, all_models, needed_for
 from hexastat.plans.targets import PRODUCTION, sources_of, warehouse_of
 from hexastat.sources.raw import RawTables
@@ -26,7 +25,8 @@ def build(
     """Build all models, or `only` some with what they need, under `<output>/<target>`; return the stored tables.
 
     The raw tables are checked first. Each table is then made from the stored rows of its inputs as soon as
-    they are complete. If the last build was stopped, its finished tables are kept unless `resume` is off.
+    they are complete. If the last build was stopped, its finished tables are kept unless `resume` is off. The
+    views over the raw tables that are read are defined for this session and for later ones.
     """
     raw, warehouse = sources_of(target, raw), warehouse_of(target, output)
     codebook = cache(lambda: Codebook.read(raw["logement_valeurs"]))
@@ -34,21 +34,21 @@ def build(
     raw_names = {name for model in models for name in model.inputs if name in RAW_COLUMNS}
 
     check_columns(warehouse.spark, raw, raw_names | {"logement_valeurs"} if "logement" in raw_names else raw_names)
-    if "logement" in raw_names:
-        create_theme_views(raw["logement"], codebook())
-    if "cog_poste" in raw_names:
-        postal_bridge(raw["cog_poste"]).createOrReplaceTempView("postes_communes")
+    views = [name for name, source in VIEWS.items() if source in raw_names]
+    for name in views:
+        view_rows(name, raw, codebook).createOrReplaceTempView(name)
+    define_views(output, views, target, raw.data_dir)
 
     run = _start_run(warehouse, resume)
     stored: dict[str, Future[DataFrame]] = {}
 
     def store(model: Model) -> DataFrame:
         table = warehouse.table(model.name, model.schema)
-        if table.tag() == run:
+        if table.notes().get("build") == run:
             _log.info("Kept %s from the stopped %s", model.name, run)
         else:
             inputs = [raw[name] if name in raw_names else stored[name].result() for name in model.inputs]
-            table.write(model.rows(*inputs), model.partition_by, tag=run)
+            table.write(model.rows(*inputs), model.partition_by, {**model.notes(raw, warehouse), "build": run})
         return table.read()
 
     with SparkThreads(warehouse.spark, len(models)) as threads:

@@ -16,8 +16,11 @@ from hexastat.income.indicators import COMMUNE_INDICATORS, commune_income
 from hexastat.places.hazards import sites
 from hexastat.places.tourism import places_table
 from hexastat.sales.consolidation import NUMERIC_COLUMNS, SALE_KEY, sales_table
+from hexastat.sales.incremental import notes_of_build
 from hexastat.sales.neighbourhood import with_neighbour_price
-from hexastat.storage.warehouse import INTERMEDIATE, PUBLISHED
+from hexastat.sources.raw import RawTables
+from hexastat.storage.table import Notes
+from hexastat.storage.warehouse import INTERMEDIATE, PUBLISHED, Warehouse
 from hexastat.workforce.health import headcount_table
 from hexastat.workforce.hiring import needs_table
 
@@ -76,13 +79,17 @@ RAW_COLUMNS = {
 
 @dataclass(frozen=True)
 class Model:
-    """A stored table: `rows` is called with the raw or stored tables named in `inputs`."""
+    """A stored table: `rows` is called with the raw or stored tables named in `inputs`.
+
+    `notes` gives what the table must record for later updates to start from it.
+    """
 
     name: str
     inputs: Sequence[str]
     rows: Callable[..., DataFrame]
     schema: str = PUBLISHED
     partition_by: str | None = None
+    notes: Callable[[RawTables, Warehouse], Notes] = lambda raw, warehouse: {}
 
 
 def all_models(codebook: Callable[[], Codebook]) -> list[Model]:
@@ -94,8 +101,21 @@ def all_models(codebook: Callable[[], Codebook]) -> list[Model]:
         Model("infos_postes", ["cog_poste", "cog"], postal_codes),
         Model("commune_centroid_poste", ["cog_poste", "infos_communes", "cog"], central_communes),
         Model("infos_scot", ["communes_to_scot", "infos_communes"], mapped_planning_areas),
-        Model("ventes_immobilieres", ["dvf", "infos_communes"], sales_table, INTERMEDIATE, partition_by="millesime"),
-        Model("ventes_immobilieres_enrichies", ["ventes_immobilieres"], with_neighbour_price, partition_by="millesime"),
+        Model(
+            "ventes_immobilieres",
+            ["dvf", "infos_communes"],
+            sales_table,
+            INTERMEDIATE,
+            partition_by="millesime",
+            notes=lambda raw, _: notes_of_build(raw["dvf"]),
+        ),
+        Model(
+            "ventes_immobilieres_enrichies",
+            ["ventes_immobilieres"],
+            with_neighbour_price,
+            partition_by="millesime",
+            notes=lambda _, warehouse: warehouse.table("ventes_immobilieres", INTERMEDIATE).notes(),
+        ),
         Model("revenu_commune", ["filosofi", "infos_communes"], commune_income),
         Model("professionels_sante_departement", ["professionels_sante", "infos_departements"], headcount_table),
         Model("besoin_main_oeuvre_departement", ["bmo", "infos_departements"], needs_table),

@@ -1,6 +1,7 @@
 """Targets: `production` builds from the whole country, `dev` from regional extracts of the two large tables."""
 
-from hexastat.sources.raw import RawTables
+from hexastat.sources.conform import loaded_tables
+from hexastat.sources.raw import RawTables, raw_tables
 from hexastat.storage.warehouse import RAW, Warehouse
 
 PRODUCTION = "production"
@@ -11,11 +12,25 @@ TARGETS = (DEV, PRODUCTION)
 EXTRACTS = {"dvf": "code_departement = '34'", "logement": "code_region = '76'"}
 
 
+def project_tables(warehouse: Warehouse, data_dir: str | None = None) -> RawTables:
+    """The raw tables that a warehouse has loaded, or those of `data_dir` with the warehouse's extracts."""
+    loaded = loaded_tables(warehouse)
+    if data_dir is None:
+        return loaded
+    given = raw_tables(warehouse.spark, data_dir)
+    return RawTables(lambda name: loaded[name] if name.endswith("_dev") else given[name], data_dir)
+
+
+def source_name(target: str, name: str) -> str:
+    """Under `dev`, a raw table with an extract is read from `<name>_dev`."""
+    return f"{name}_dev" if target == DEV and name in EXTRACTS else name
+
+
 def sources_of(target: str, raw: RawTables) -> RawTables:
-    """The raw tables as a target sees them: under `dev`, a table with an extract is read from `<name>_dev`."""
+    """The raw tables as a target sees them."""
     if target not in TARGETS:
         raise ValueError(f"Unknown target {target!r}; use one of {TARGETS}")
-    return RawTables(lambda name: raw[f"{name}_dev" if target == DEV and name in EXTRACTS else name])
+    return RawTables(lambda name: raw[source_name(target, name)], raw.data_dir)
 
 
 def warehouse_of(target: str, warehouse: Warehouse) -> Warehouse:
@@ -26,4 +41,4 @@ def warehouse_of(target: str, warehouse: Warehouse) -> Warehouse:
 def with_extracts(raw: RawTables, warehouse: Warehouse) -> RawTables:
     """Cut the extracts from the full tables, store them as `_dev` raw tables, and add them to `raw`."""
     stored = warehouse.write_all({f"{name}_dev": raw[name].where(kept) for name, kept in EXTRACTS.items()}, RAW)
-    return RawTables(lambda name: stored[name] if name in stored else raw[name])
+    return RawTables(lambda name: stored[name] if name in stored else raw[name], raw.data_dir)

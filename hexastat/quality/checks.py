@@ -1,12 +1,13 @@
 """Checks that apply to any table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hexastat.functions.expressions import double_literal, named, quoted, text_literal
 from hexastat.operators.joins import stack
+from hexastat.sources.raw import RawTables
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -20,7 +21,7 @@ class ColumnRule(NamedTuple):
     rule: str
 
 
-def broken_rules(tables: Mapping[str, DataFrame], rules: Sequence[ColumnRule]) -> DataFrame:
+def broken_rules(tables: RawTables, rules: Sequence[ColumnRule]) -> DataFrame:
     """One row per repeated value and per column with nulls, with the number of rows concerned.
 
     All the rules share one aggregation, and a column is read once for both of its rules.

@@ -8,6 +8,7 @@ from hexastat.quality.checks import broken_rules, differences
 from hexastat.sales.consolidation import SALE_KEY, home_sales
 from hexastat.sales.spatial import misplaced_sales
 from hexastat.sources.raw import raw_tables
+from hexastat.storage.scratch import materialize
 from hexastat.storage.warehouse import Warehouse
 
 
@@ -67,5 +68,8 @@ def check_sale_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_sales_against_baseline(spark: SparkSession, data_dir: str, since: str = "2024-01-01") -> DataFrame:
     """List the sales that the deliveries since a day have removed, added or repriced."""
     dvf = raw_tables(spark, data_dir)["dvf"]
-    baseline = home_sales(dvf.where(f"date_livraison < DATE '{since}'"))
-    return differences(baseline, home_sales(dvf), SALE_KEY, "prix_m2")
+    is_early = f"date_livraison < DATE '{since}'"
+    # Only a transfer with a later line can differ.
+    touched = materialize(dvf.where(f"({is_early}) IS NOT TRUE").select(*SALE_KEY).distinct())
+    lines = dvf.join(touched, list(SALE_KEY), "left_semi")
+    return differences(home_sales(lines.where(is_early)), home_sales(lines), SALE_KEY, "prix_m2")

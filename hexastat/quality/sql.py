@@ -68,7 +68,7 @@ _COUNTED_DEPARTMENTS = f"""
     WHERE code_departement IS NOT NULL"""
 
 # Table, column, whether the column must also be unique, and the table's rows.
-_TESTED_COLUMNS = (
+TESTED_COLUMNS = (
     ("ventes_immobilieres", "id_mutation", True, HOME_SALES),
     ("infos_communes", "code_commune", True, COMMUNES),
     ("infos_postes", "code_postal", True, POSTAL_CODES),
@@ -88,7 +88,7 @@ BROKEN_COLUMN_RULES = " UNION ALL ".join(
     SELECT '{table}' AS modele, '{column}' AS colonne, if({column} IS NULL, 'not_null', 'unique') AS regle,
            {column}::VARCHAR AS valeur, count(*) AS nb_lignes
     FROM ({rows}) GROUP BY {column} HAVING {column} IS NULL OR (count(*) > 1 AND {unique})"""
-    for table, column, unique, rows in _TESTED_COLUMNS
+    for table, column, unique, rows in TESTED_COLUMNS
 )
 
 _VIOLATIONS = {
@@ -102,11 +102,11 @@ _VIOLATIONS = {
     },
     **{
         f"not_null:{table}.{column}": f"FROM ({rows}) WHERE {column} IS NULL"
-        for table, column, _, rows in _TESTED_COLUMNS
+        for table, column, _, rows in TESTED_COLUMNS
     },
     **{
         f"unique:{table}.{column}": f"SELECT 1 FROM ({rows}) GROUP BY {column} HAVING count({column}) > 1"
-        for table, column, unique, rows in _TESTED_COLUMNS
+        for table, column, unique, rows in TESTED_COLUMNS
         if unique
     },
 }

@@ -1,16 +1,18 @@
 """The test suite of a build: assumptions about the sources, and declared keys of the published tables."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hexastat.census.codebook import THEMES
 from hexastat.census.dwellings import COMMUNE, TRACT
-from hexastat.census.tables import commune_table, department_table, dwelling_stock
+from hexastat.census.tables import commune_table, department_table, dwelling_stock, sum_by
 from hexastat.concurrency import map_concurrently
 from hexastat.functions.expressions import named
 from hexastat.geography.areas import departments, planning_areas
@@ -23,6 +25,7 @@ from hexastat.quality.checks import NOT_NULL, UNIQUE, ColumnRule, broken_rules,
 from hexastat.sales.consolidation import home_sales
 from hexastat.sources.raw import RawTables
 from hexastat.storage.scratch import materialize
+from hexastat.storage.table import Table
 from hexastat.storage.warehouse import Warehouse
 
 # Communes and municipal districts in the official geography of 2024.
@@ -42,24 +45,47 @@ KEY_COLUMNS = {
     "sites_seveso": "id_site",
 }
 
+# The same for the tables that are tested only once they are stored.
+STORED_KEY_COLUMNS = {
+    "ventes_immobilieres_enrichies": "id_mutation",
+    "filosofi_commune_2021": "codgeo",
+    "filosofi_iris_2021": "codgeo",
+    **{
+        f"{theme}_{level}": key
+        for theme in THEMES
+        for level, key in {"communes": COMMUNE, "iris": TRACT, "departements": "code_departement"}.items()
+        if f"{theme}_{level}" not in KEY_COLUMNS
+    },
+}
+
 COLUMN_RULES = (
     *(ColumnRule(table, column, rule) for table, column in KEY_COLUMNS.items() for rule in (UNIQUE, NOT_NULL)),
     ColumnRule("sites_seveso", "longitude", NOT_NULL),
     ColumnRule("sites_seveso", "latitude", NOT_NULL),
 )
 
+ALL_COLUMN_RULES = (
+    *COLUMN_RULES,
+    *(ColumnRule(table, column, rule) for table, column in STORED_KEY_COLUMNS.items() for rule in (UNIQUE, NOT_NULL)),
+    ColumnRule("sites_seveso", "point", NOT_NULL),
+)
+
 REPORT_SCHEMA = "qualite"
 
 _log = logging.getLogger(__name__)
 
 
 class Check(NamedTuple):
-    """A query of violations that serves the named tests; SQL says to which test a row belongs and for how many."""
+    """A query of violations that serves the named tests; SQL says to which test a row belongs and for how many.
+
+    If the query cannot run, its `parts` are run instead, so that only the tests at fault go without a result.
+    """
 
     tests: Sequence[str]
     violations: Callable[[], DataFrame]
     test_of_row: str
     violations_of_row: str = "1"
+    parts: Sequence["Check"] = ()
 
 
 class Report(NamedTuple):
@@ -69,22 +95,28 @@ class Report(NamedTuple):
     passed: bool
 
 
-def tested_tables(raw: RawTables) -> dict[str, DataFrame]:
-    """The tested tables with all their rows but without outlines or label columns, to test ahead of a build."""
-    current = materialize(communes(raw["cog"]))
-    by_commune = dwelling_stock(raw["logement"], COMMUNE)
-    return {
-        "ventes_immobilieres": home_sales(raw["dvf"]),
-        "infos_communes": current,
-        "infos_postes": postal_departments(raw["cog_poste"]),
-        "infos_departements": departments(current),
-        "infos_scot": planning_areas(raw["communes_to_scot"], current),
-        "revenu_commune": commune_income(raw["filosofi"], current),
-        "habitat_communes": by_commune,
-        "demographie_iris": dwelling_stock(raw["logement"], TRACT),
-        "activite_departements": department_table(commune_table(by_commune, current), [], departments(current)),
-        "sites_seveso": sites(raw["seveso"]),
+def tested_tables(raw: RawTables) -> RawTables:
+    """The tested tables with all their rows but without outlines or label columns, to test ahead of a build.
+
+    Each is made when it is first asked for, so a missing source fails only the tests that need it.
+    """
+    makers = {
+        "ventes_immobilieres": lambda: home_sales(raw["dvf"]),
+        "infos_communes": lambda: materialize(communes(raw["cog"])),
+        "infos_postes": lambda: postal_departments(raw["cog_poste"]),
+        "infos_departements": lambda: departments(tables["infos_communes"]),
+        "infos_scot": lambda: planning_areas(raw["communes_to_scot"], tables["infos_communes"]),
+        "revenu_commune": lambda: commune_income(raw["filosofi"], tables["infos_communes"]),
+        "logement_comptes": lambda: materialize(dwelling_stock(raw["logement"], COMMUNE, TRACT)),
+        "habitat_communes": lambda: sum_by(tables["logement_comptes"], COMMUNE, []),
+        "demographie_iris": lambda: sum_by(tables["logement_comptes"], TRACT, []),
+        "activite_departements": lambda: department_table(
+            commune_table(tables["habitat_communes"], tables["infos_communes"]), [], tables["infos_departements"]
+        ),
+        "sites_seveso": lambda: sites(raw["seveso"]),
     }
+    tables = RawTables(lambda name: makers[name]())
+    return tables
 
 
 def wrong_commune_count(commune_rows: DataFrame, expected: int = OFFICIAL_COMMUNE_COUNT) -> DataFrame:
@@ -92,9 +124,22 @@ def wrong_commune_count(commune_rows: DataFrame, expected: int = OFFICIAL_COMMUN
     return unexpected_count(commune_rows, "code_commune", expected, "commune_count")
 
 
-def all_checks(
-    raw: RawTables, tables: Mapping[str, DataFrame], commune_count: int = OFFICIAL_COMMUNE_COUNT
-) -> list[Check]:
+def column_check(tables: RawTables, rules: Sequence[ColumnRule]) -> Check:
+    """One check for all the rules, whose parts are those of each table, and theirs those of each column."""
+    several_tables = len({rule.table for rule in rules}) > 1
+    parts = defaultdict(list)
+    for rule in rules:
+        parts[rule.table if several_tables else rule.column].append(rule)
+    return Check(
+        tests=[f"{rule}:{table}.{column}" for table, column, rule in rules],
+        violations=lambda: broken_rules(tables, rules),
+        test_of_row="concat(regle, ':', modele, '.', colonne)",
+        violations_of_row=f"if(regle = '{NOT_NULL}', nb_lignes, 1)",
+        parts=[column_check(tables, part) for part in parts.values()] if len(parts) > 1 else (),
+    )
+
+
+def all_checks(raw: RawTables, tables: RawTables, commune_count: int = OFFICIAL_COMMUNE_COUNT) -> list[Check]:
     """Every test on the raw tables and on the published `tables`."""
     single = {
         "check_one_price_per_sale": lambda: sources.transfers_with_several_prices(raw["dvf"]),
@@ -107,35 +152,51 @@ def all_checks(
         violations=lambda: sources.repeated_codes(raw["cog"]),
         test_of_row="concat('unique:cog.', type_entite)",
     )
-    columns = Check(
-        tests=[f"{rule}:{table}.{column}" for table, column, rule in COLUMN_RULES],
-        violations=lambda: broken_rules(tables, COLUMN_RULES),
-        test_of_row="concat(regle, ':', modele, '.', colonne)",
-        violations_of_row=f"if(regle = '{NOT_NULL}', nb_lignes, 1)",
-    )
-    return [columns, codes, *(Check([name], query, f"'{name}'") for name, query in single.items())]
+    singles = (Check([name], query, f"'{name}'") for name, query in single.items())
+    return [column_check(tables, COLUMN_RULES), codes, *singles]
 
 
 def run_checks(checks: Sequence[Check], warehouse: Warehouse) -> Report:
     """Run every check and store `qualite/rapport_tests`.
 
-    A check that cannot run fails its tests, with a null count, and does not keep the others from running.
+    A test that cannot run fails, with a null count, and does not keep the others from running.
     """
+    counts = _count_violations(warehouse.spark, checks)
+    passes = [count == 0 for count in counts.values()]
+    rows = {"nom_test": list(counts), "nb_violations": pa.array(counts.values(), pa.int64()), "reussi": passes}
+    return Report(_stored(rows, warehouse.table("rapport_tests", REPORT_SCHEMA)), all(passes))
 
-    def count_violations(check: Check) -> dict[str, int | None]:
+
+def run_column_rules(
+    tables: RawTables, warehouse: Warehouse, rules: Sequence[ColumnRule] = ALL_COLUMN_RULES
+) -> Report:
+    """Test the rules on tables as they are stored, and store the report as `qualite/rapport_colonnes`.
+
+    The `statut` of a rule is `pass`, `fail`, or `error` if its table or column is missing or cannot be read.
+    """
+    check = column_check(tables, rules)
+    found = _count_violations(warehouse.spark, [check])
+    counts = [found[test] for test in check.tests]
+    statuses = ["error" if count is None else "fail" if count else "pass" for count in counts]
+    rows = dict(zip(("modele", "colonne", "regle"), zip(*rules)))
+    rows |= {"nb_violations": pa.array(counts, pa.int64()), "statut": statuses}
+    return Report(_stored(rows, warehouse.table("rapport_colonnes", REPORT_SCHEMA)), set(statuses) == {"pass"})
+
+
+def _count_violations(spark: SparkSession, checks: Sequence[Check]) -> dict[str, int | None]:
+    def count(check: Check) -> dict[str, int | None]:
         try:
             per_test = check.violations().groupBy(*named(test=check.test_of_row))
             found = dict(per_test.agg(*named(violations=f"sum({check.violations_of_row})")).take(len(check.tests)))
-        except (PySparkException, Py4JJavaError, FileNotFoundError, KeyError):
-            _log.exception("Could not run %s", ", ".join(check.tests))
+        except (PySparkException, Py4JJavaError, FileNotFoundError, KeyError) as error:
+            if check.parts:
+                return _count_violations(spark, check.parts)
+            _log.error("Could not run %s: %s", ", ".join(check.tests), str(error).partition("\n")[0])
             return dict.fromkeys(check.tests)
         return {test: found.get(test, 0) for test in check.tests}
 
-    outcomes = map_concurrently(warehouse.spark, count_violations, checks)
-    counts = {test: count for outcome in outcomes for test, count in outcome.items()}
-    passes = [count == 0 for count in counts.values()]
-    rows = pa.table(
-        {"nom_test": list(counts), "nb_violations": pa.array(counts.values(), pa.int64()), "reussi": passes}
-    )
-    report = warehouse.table("rapport_tests", REPORT_SCHEMA).write(warehouse.spark.createDataFrame(rows).coalesce(1))
-    return Report(report.read(), all(passes))
+    return {test: total for outcome in map_concurrently(spark, count, checks) for test, total in outcome.items()}
+
+
+def _stored(columns: dict[str, Sequence], table: Table) -> DataFrame:
+    return table.write(table.spark.createDataFrame(pa.table(columns)).coalesce(1)).read()

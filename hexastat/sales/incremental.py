@@ -1,91 +1,173 @@
-"""Keep the stored sales current without rebuilding them all. Every step can be stopped and run again."""
+"""Keep the stored sales and their published form current without rebuilding them all.
 
+The sales table notes how many register lines of each vintage and delivery it reflects, and a revision of each
+vintage. The published table notes the revisions that it was made from. What is left to do is thus read from the
+tables themselves, and every step can be stopped and run again.
+"""
+
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hexastat.sales.consolidation import SALE_KEY, describe_transfers, home_sales, placed_sales, summarize_transfers
+from hexastat.sales.neighbourhood import with_neighbour_price
+from hexastat.storage.scratch import materialize
+from hexastat.storage.table import Notes, Table
+
+# Numbers of lines by vintage and delivery date, both as text. Lines without a date count under the empty text.
+Ledger = dict[str, dict[str, int]]
 
-from hexastat.sales.consolidation import (
-    SALE_KEY,
-    describe_transfers,
-    home_sales,
-    placed_sales,
-    sales_table,
-    summarize_transfers,
-)
-from hexastat.storage.table import Table
-
-# Deliveries come twice a year; this many distinct dates would mean that the column holds something else.
+# Deliveries come twice a year; this many pairs of a vintage and a date would mean that a column holds something else.
 MAX_DELIVERIES = 10_000
 
 _LAST_DELIVERY = "derniere_livraison"
-_TAG_PREFIX = "deliveries:"
+
+
+def count_lines(dvf: DataFrame) -> Ledger:
+    """The ledger of a register."""
+    cells = _dated(dvf).where("millesime IS NOT NULL").groupBy("millesime", "date_livraison").count()
+    found = cells.take(MAX_DELIVERIES + 1)
+    if len(found) > MAX_DELIVERIES:
+        raise ValueError(f"The register has more than {MAX_DELIVERIES} deliveries of vintages")
+    ledger = defaultdict(dict)
+    for vintage, delivery, count in found:
+        ledger[str(vintage)][str(delivery or "")] = count
+    return dict(ledger)
+
+
+def notes_of_build(dvf: DataFrame) -> Notes:
+    """What a sales table that is built from all of `dvf` has to note, so that later lines can be merged into it."""
+    return _noting({}, count_lines(dvf))
+
+
+def rebuild_from_deliveries(table: Table, dvf: DataFrame, commune_table: DataFrame) -> list[date | None]:
+    """Replace the stored sales by those of all the lines, each with its last delivery; return the deliveries."""
+    notes = notes_of_build(dvf)
+    table.write(placed_sales(home_sales(_dated(dvf), _LAST_DELIVERY), commune_table), "millesime", notes)
+    return _dates(notes["lines"])
 
 
 def refresh_vintages(table: Table, dvf: DataFrame, commune_table: DataFrame, vintages: Iterable[int]) -> Table:
     """Rebuild the given vintages of the stored sales from all their lines; other vintages' files stay as they are."""
     years = sorted(set(vintages))
-    lines = dvf.where(dvf["millesime"].isin(years))
+    lines = _dated(dvf).where(dvf["millesime"].isin(years))
+    notes = _noting(table.notes(), {str(year): {} for year in years} | count_lines(lines))
+    rebuilt = placed_sales(home_sales(lines, *_extras(table)), commune_table)
     if not table.exists():
-        return table.write(sales_table(lines, commune_table), partition_by="millesime")
-    extras = [name for name in table.read().columns if name == _LAST_DELIVERY]
-    rebuilt = placed_sales(home_sales(lines, *extras), commune_table)
-    return table.replace_partitions(rebuilt, [date(year, 1, 1) for year in years], table.tag())
+        return table.write(rebuilt, "millesime", notes)
+    return table.replace_partitions(rebuilt, _first_days(years), notes)
 
 
-def applied_deliveries(table: Table) -> set[date]:
-    """The deliveries whose lines the stored sales reflect; none if the table was made in another way."""
-    tag = table.tag() or ""
-    return set(map(date.fromisoformat, tag.split()[1:])) if tag.startswith(_TAG_PREFIX) else set()
+def apply_delivery(table: Table, dvf: DataFrame, commune_table: DataFrame, delivery: date) -> None:
+    """Insert, update and delete the sales that one delivery of `dvf` touches; do nothing if it is recorded."""
+    delivered = dvf.where(dvf["date_livraison"] == delivery)
+    if "lines" in table.notes():
+        _merge(table, dvf, commune_table, _unrecorded(count_lines(delivered), table.notes()["lines"]))
+    else:
+        rebuild_from_deliveries(table, delivered, commune_table)
 
 
-def _tag(deliveries: Iterable[date]) -> str:
-    return " ".join([_TAG_PREFIX, *map(str, sorted(deliveries))])
+def catch_up(table: Table, dvf: DataFrame, commune_table: DataFrame, at_once: bool = False) -> list[date | None]:
+    """Merge the deliveries that have lines which the stored sales do not reflect yet, and return their dates.
 
+    They are applied oldest first, or `at_once`. A vintage that has lost lines since is rebuilt.
+    """
+    if "lines" not in table.notes():
+        return rebuild_from_deliveries(table, dvf, commune_table)
+    received = count_lines(dvf)
+    if shrunk := _unrecorded(table.notes()["lines"], received):
+        refresh_vintages(table, dvf, commune_table, map(int, shrunk))
+    pending = _unrecorded(received, table.notes()["lines"])
+    for arrived in [pending] if at_once else [_of_delivery(pending, delivery) for delivery in _dates(pending)]:
+        _merge(table, dvf, commune_table, arrived)
+    return _dates(pending)
 
-def deliveries_of(dvf: DataFrame) -> list[date]:
-    """The dates on which the lines were delivered, oldest first."""
-    found = dvf.select("date_livraison").distinct().orderBy("date_livraison").take(MAX_DELIVERIES + 1)
-    if len(found) > MAX_DELIVERIES:
-        raise ValueError(f"The register has more than {MAX_DELIVERIES} delivery dates")
-    return [row.date_livraison for row in found]
 
+def touched_transfers(dvf: DataFrame, so_far: Ledger, arrived: Ledger, *extras: str) -> DataFrame:
+    """The summaries, over their lines `so_far`, of the transfers that have a line among the `arrived`.
 
-def rebuild_from_deliveries(table: Table, dvf: DataFrame, commune_table: DataFrame) -> list[date]:
-    """Replace the stored sales by those of all the lines, and record and return their deliveries."""
-    deliveries = deliveries_of(dvf)
-    table.write(placed_sales(home_sales(dvf, _LAST_DELIVERY), commune_table), "millesime", _tag(deliveries))
-    return deliveries
+    Only the vintages concerned are read, and only the lines of those transfers are summed.
+    """
+    keys = materialize(_lines_of(dvf, arrived).select(*SALE_KEY).distinct())
+    return summarize_transfers(_lines_of(dvf, so_far).join(keys, list(SALE_KEY), "left_semi"), *extras)
 
 
-def apply_delivery(table: Table, dvf: DataFrame, commune_table: DataFrame, delivery: date) -> None:
-    """Insert, update and delete the sales that one delivery of `dvf` touches; do nothing if it is recorded.
+def republish(sales: Table, published: Table) -> list[int]:
+    """Work out the neighbour prices of the vintages whose sales have changed since they were published.
 
-    A late line can complete, change or disqualify a transfer of any vintage, so the touched transfers are
-    worked out again from all their lines so far. Only their rows are written, in the same step that records
-    the delivery.
+    Returns those vintages. One new sale can change the neighbours of others, but only within its vintage.
     """
-    applied = applied_deliveries(table)
-    if delivery in applied:
+    notes = {name: sales.notes().get(name, {}) for name in ("lines", "revisions")}
+    now, before = notes["revisions"], published.notes().get("revisions", {})
+    stale = sorted(int(vintage) for vintage in now | before if now.get(vintage) != before.get(vintage))
+    if not before:
+        published.write(with_neighbour_price(materialize(sales.read())), "millesime", notes)
+    elif stale:
+        changed = materialize(sales.read().where(F.col("millesime").isin(_first_days(stale))))
+        published.replace_partitions(with_neighbour_price(changed), _first_days(stale), notes)
+    return stale
+
+
+def with_freshness(table: Table) -> DataFrame:
+    """Stored sales with `a_jour_au`: the latest delivery among the lines of their vintage that they reflect."""
+    latest = (f"{vintage}, '{max(counts, default='')}'" for vintage, counts in table.notes()["lines"].items())
+    by_vintage = f"cast(map({', '.join(latest)}) AS map<int, string>)"
+    return table.read().selectExpr("*", f"try_cast({by_vintage}[year(millesime)] AS date) AS a_jour_au")
+
+
+def _merge(table: Table, dvf: DataFrame, commune_table: DataFrame, arrived: Ledger) -> None:
+    """A late line can complete, change or disqualify a transfer, so touched transfers are worked out again."""
+    if not arrived:
         return
-    delivered = dvf.where(dvf["date_livraison"] == delivery)
-    if not applied:
-        rebuild_from_deliveries(table, delivered, commune_table)
-        return
-    applied.add(delivery)
-    so_far = summarize_transfers(dvf.where(dvf["date_livraison"].isin(applied)), _LAST_DELIVERY)
-    # When the keys are few enough to broadcast, Spark applies this join to the lines, before summing them.
-    touched = so_far.join(delivered.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_semi")
-    changes = placed_sales(describe_transfers(touched), commune_table)
-    table.upsert(changes, SALE_KEY, deleted="excluded", tag=_tag(applied))
-
-
-def catch_up(table: Table, dvf: DataFrame, commune_table: DataFrame) -> list[date]:
-    """Apply, oldest first, the deliveries of `dvf` that are not recorded yet, and return their dates."""
-    applied = applied_deliveries(table)
-    if not applied:
-        return rebuild_from_deliveries(table, dvf, commune_table)
-    pending = [delivery for delivery in deliveries_of(dvf) if delivery not in applied]
-    for delivery in pending:
-        apply_delivery(table, dvf, commune_table, delivery)
-    return pending
+    notes = table.notes()
+    so_far = {vintage: notes["lines"].get(vintage, {}) | counts for vintage, counts in arrived.items()}
+    changes = placed_sales(describe_transfers(touched_transfers(dvf, so_far, arrived, *_extras(table))), commune_table)
+    table.upsert(changes, SALE_KEY, deleted="excluded", notes=_noting(notes, so_far))
+
+
+def _noting(notes: Notes, changed: Ledger) -> Notes:
+    revisions = dict.fromkeys(changed, uuid.uuid4().hex)
+    return {"lines": notes.get("lines", {}) | changed, "revisions": notes.get("revisions", {}) | revisions}
+
+
+def _unrecorded(ledger: Ledger, recorded: Ledger) -> Ledger:
+    """The entries of a ledger that count more lines than another does."""
+    grown = {
+        vintage: {day: count for day, count in counts.items() if count > recorded.get(vintage, {}).get(day, 0)}
+        for vintage, counts in ledger.items()
+    }
+    return {vintage: counts for vintage, counts in grown.items() if counts}
+
+
+def _of_delivery(ledger: Ledger, delivery: date | None) -> Ledger:
+    day = str(delivery or "")
+    return {vintage: {day: counts[day]} for vintage, counts in ledger.items() if day in counts}
+
+
+def _dates(ledger: Ledger) -> list[date | None]:
+    return [date.fromisoformat(day) if day else None for day in sorted(set().union(*ledger.values()))]
+
+
+def _lines_of(dvf: DataFrame, ledger: Ledger) -> DataFrame:
+    def of_vintage(vintage: str) -> str:
+        days = ", ".join(f"DATE '{day}'" for day in ledger[vintage] if day) or "NULL"
+        undated = " OR date_livraison IS NULL" if "" in ledger[vintage] else ""
+        return f"(millesime = {vintage} AND (date_livraison IN ({days}){undated}))"
+
+    return _dated(dvf).where(f"millesime IN ({', '.join(ledger)})").where(" OR ".join(map(of_vintage, ledger)))
+
+
+def _dated(dvf: DataFrame) -> DataFrame:
+    return dvf if "date_livraison" in dvf.columns else dvf.selectExpr("*", "date(NULL) AS date_livraison")
+
+
+def _extras(table: Table) -> list[str]:
+    return [_LAST_DELIVERY] if table.exists() and _LAST_DELIVERY in table.read().columns else []
+
+
+def _first_days(years: Iterable[int]) -> list[date]:
+    return [date(year, 1, 1) for year in years]

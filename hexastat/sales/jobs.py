@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexastat.functions.expressions import named
 from hexastat.geography.communes import communes, current_entities, with_centres
-from hexastat.operators.grid import clustered_by_position
-from hexastat.sales import market, neighbourhood, quarantine, resales, spatial
+from hexastat.operators.grid import CELL, clustered_by_position
+from hexastat.sales import geocoding, market, neighbourhood, quarantine, resales, spatial
 from hexastat.sales.consolidation import SALE_KEY, home_sales, sales_table
 from hexastat.sources.raw import raw_tables
 from hexastat.storage.scratch import materialize
@@ -56,11 +56,17 @@ def sales_spatial_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales by position, and look up those around the seat of each département."""
     raw = raw_tables(spark, data_dir)
     sales = clustered_by_position(sales_table(raw["dvf"], communes(raw["cog"])), "longitude", "latitude", "id_mutation")
-    stored = publish(sales, "ventes_immobilieres_par_position", INTERMEDIATE)
+    stored = publish(sales, "ventes_immobilieres_par_position", INTERMEDIATE, partition_by=CELL)
     boxes = spatial.boxes_around_seats(raw["cog"], with_centres(current_entities(raw["cog"]), raw["cog_poste"]))
     return spatial.sales_in_boxes(stored, materialize(boxes), "code_departement")
 
 
+def sales_geocode_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sale a point, from its parcel, street or commune if it has none, and say where it comes from."""
+    raw = raw_tables(spark, data_dir)
+    return geocoding.geocoded_sales(raw["dvf"], with_centres(current_entities(raw["cog"]), raw["cog_poste"]))
+
+
 def commune_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact price quartiles per commune, vintage and type of home."""
     return market.price_quartiles(_home_sales(spark, data_dir), ["code_commune", "millesime", "type_local"])

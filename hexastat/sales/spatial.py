@@ -28,7 +28,7 @@ def boxes_around_seats(cog: DataFrame, centred_communes: DataFrame, half_side: f
 
 def sales_in_boxes(stored_sales: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
     """Number and mean price of the sales in each box, given by `key`, `west`, `east`, `south` and `north`."""
-    points = prefilter_by_boxes(stored_sales.select(*_BOX, "prix_m2"), boxes, _BOX)
+    points = prefilter_by_boxes(stored_sales, boxes, _BOX).select(*_BOX, "prix_m2")
     found = join_within_boxes(points, boxes, _BOX, _LOOKUP_CELL_DEGREES)
     found = found.groupBy(key).agg(*named(nb_ventes="count(*)", prix_m2_moyen="avg(prix_m2)"))
     return boxes.select(key).join(found, key, "left").fillna(0, "nb_ventes")

@@ -146,3 +146,35 @@ LINE_STATUS_COUNTS = f"""
            END AS statut,
            count(*) AS nb_lignes
     FROM dvf GROUP BY ALL"""
+
+
+def _borrowed_points(keys: str) -> str:
+    return f"""
+        SELECT millesime, id_mutation, usual.point
+        FROM lines JOIN (
+            SELECT {keys}, point FROM lines WHERE point IS NOT NULL GROUP BY {keys}, point
+            QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, point) = 1
+        ) usual USING ({keys})
+        WHERE type_local IN ('Maison', 'Appartement')
+        QUALIFY row_number() OVER (PARTITION BY millesime, id_mutation ORDER BY {keys}) = 1"""
+
+
+_USABLE_POINT = "if(abs(x) <= 180 AND abs(y) <= 90 AND (x <> 0 OR y <> 0), [x, y], NULL)"
+
+GEOCODED_SALES = f"""
+    WITH lines AS (
+        SELECT * REPLACE (make_date(millesime, 1, 1) AS millesime),
+               {number("longitude")} AS x, {number("latitude")} AS y, {_USABLE_POINT} AS point
+        FROM dvf),
+    own AS (SELECT *, longitude AS x, latitude AS y, {_USABLE_POINT} AS point FROM ({HOME_SALES}))
+    SELECT millesime, id_mutation,
+           coalesce(own.point[1], parcel.point[1], street.point[1], commune_longitude) AS longitude,
+           coalesce(own.point[2], parcel.point[2], street.point[2], commune_latitude) AS latitude,
+           CASE WHEN own.point IS NOT NULL THEN 'own' WHEN parcel.point IS NOT NULL THEN 'parcel'
+                WHEN street.point IS NOT NULL THEN 'street' WHEN commune_latitude IS NOT NULL THEN 'commune'
+                ELSE 'none'
+           END AS origine
+    FROM own
+    LEFT JOIN ({_borrowed_points("id_parcelle")}) parcel USING (millesime, id_mutation)
+    LEFT JOIN ({_borrowed_points("code_commune, adresse_code_voie")}) street USING (millesime, id_mutation)
+    LEFT JOIN ({CENTRED_COMMUNES}) USING (code_commune)"""

@@ -19,4 +19,8 @@ SETTINGS = {
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without `master`, the one given to `spark-submit` is used."""
     builder = SparkSession.builder.appName("hexastat").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Spark never merges a stream's partitions, and its default of 200 state stores would swamp one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

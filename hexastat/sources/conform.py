@@ -1,4 +1,4 @@
-"""Present loaded files, one table each and under their publishers' headers, as the twelve raw tables."""
+"""Present loaded files, one table each and under their publishers' headers, as the raw tables."""
 
 import re
 import unicodedata
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hexastat.functions.expressions import quoted
 from hexastat.operators.joins import stack
 from hexastat.sources.raw import RawTables
+from hexastat.storage.table import Table
 from hexastat.storage.warehouse import RAW, Warehouse
 
 _OUTLINE = {"srid": "geometry.srid", "geom": "geometry.polygons"}
@@ -18,8 +19,8 @@ _VINTAGE = {"millesime": r"\1"}
 # For each raw table: the patterns that the names of its loaded parts match, and the columns that a part gains,
 # as SQL in which \1 is what the pattern captured.
 _PARTS = {
-    "dvf": {r"dvf_(\d{4})": _VINTAGE},
-    "dvf_dev": {r"dvf_(\d{4})_dev": _VINTAGE},
+    "dvf": {r"dvf_(\d{4})": _VINTAGE, "dvf_flux": {}},
+    "dvf_dev": {r"dvf_(\d{4})_dev": _VINTAGE, "dvf_dev_flux": {}},
     "logement": {"logement_2020": {}},
     "logement_dev": {"logement_2020_dev": {}},
     "logement_valeurs": {"logement_2020_valeurs": {}},
@@ -38,7 +39,7 @@ _PARTS = {
     },
     "filosofi": {
         "filosofi_commune_2021": {"niveau": "'commune'"},
-        "filosofi_iris_2021": {"niveau": "'iris'", "codgeo": "iris"},
+        "filosofi_iris_2021": {"niveau": "'iris'"},
     },
     "bmo": {"bmo_2024": {}},
     "seveso": {"seveso_2024": {}},
@@ -55,6 +56,7 @@ _RENAMED = {
         "cheflieu": "chef_lieu",
         "codespostaux": "codes_postaux",
     },
+    "filosofi": {"iris": "codgeo"},
     "logement": {"region": "code_region"},
     "professionels_sante": {"region": "code_region"},
     "seveso": {"identifier": "site_identifier", "name": "site_name", "status": "site_status", "type": "site_type"},
@@ -85,6 +87,18 @@ def loaded_tables(warehouse: Warehouse) -> RawTables:
     return RawTables(open_table)
 
 
+def conformed_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """One loaded table, under the column names of the raw table that it is a part of."""
+    wholes = ((name, added) for name in _PARTS for _, added in _parts_of(name, [table]))
+    return _conformed(warehouse.table(table, RAW).read(), *next(wholes, (table, {})))
+
+
+def table_for_new_lines(warehouse: Warehouse, register: str = "dvf") -> Table:
+    """Where lines must be appended for builds to read them: the register if it is one table, or else a part of it."""
+    whole = warehouse.table(register, RAW)
+    return whole if whole.exists() else warehouse.table(f"{register}_flux", RAW)
+
+
 def _parts_of(name: str, stored: Sequence[str]) -> Iterator[tuple[str, dict[str, str]]]:
     """The stored tables that make up a raw table, each with the columns that it gains."""
     patterns = {name: {}} if name in stored else _PARTS.get(name, {})

@@ -1,4 +1,4 @@
-"""The twelve raw tables that all models start from."""
+"""The raw tables that all models start from."""
 
 from collections.abc import Callable
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class RawTables:
-    """Raw tables by name, each opened on first use: `raw["dvf"]`."""
+    """Tables by name, each opened on first use: `raw["dvf"]`. `data_dir` is their folder, if outside a warehouse."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], data_dir: str | None = None):
+        self.data_dir = data_dir
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -20,4 +21,4 @@ class RawTables:
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     """The raw tables of a folder that holds them as `<name>.parquet`."""
-    return RawTables(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return RawTables(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"), data_dir)

@@ -1,5 +1,6 @@
 """Publish tables to a relational database over JDBC, for analysts and map tools."""
 
+import hashlib
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from hexastat.functions.expressions import quoted
-from hexastat.functions.geometry import outline_ewkt, point_ewkt
+from hexastat.functions.geometry import outline, outline_ewkt, point_ewkt
 
 DATABASE_SETTING = "spark.hexastat.jdbc.url"
 
@@ -21,6 +22,9 @@ MAX_NAME_BYTES = 63
 
 COPY_ATTEMPTS = 3
 
+# In each schema, this table records the content of every complete copy.
+_COPIES = "hexastat_copies"
+
 _EMBEDDED_URL = "jdbc:derby:memory:hexastat;create=true"
 
 
@@ -51,40 +55,71 @@ class Database:
         one. A task that loses its executor just after committing is run again and leaves repeats; the count
         shows them, and the copy starts over.
         """
+        self._copy(rows, schema, name, *_content(rows))
+
+    def publish_raw_tables(self, tables: Mapping[str, DataFrame], schema: str) -> dict[str, str]:
+        """Copy raw tables as `raw_texts` has them, and tell whether each was `copied` or already `present`.
+
+        A table is present if a complete copy of the very same rows was recorded and still has them all. Any
+        other table of its name, partly filled or out of date, is replaced.
+        """
+        statuses = {}
+        for name, table in tables.items():
+            count, checksum = _content(table)
+            is_present = self._recorded_checksum(schema, name) == checksum and self._count(schema, name) == count
+            if not is_present:
+                self._copy(raw_texts(table), schema, name, count, checksum)
+            statuses[name] = "present" if is_present else "copied"
+        return statuses
+
+    def read_table(self, schema: str, name: str, slices: Sequence[str] | None = None) -> DataFrame:
+        """Read a table, with one task for each of the disjoint SQL conditions `slices`."""
+        return self.spark.read.jdbc(
+            self.url, _identifier(schema, name), predicates=slices or None, properties=dict(self.properties)
+        )
+
+    def _count(self, schema: str, name: str) -> int:
+        with self._transaction() as connection:
+            counted = connection.createStatement().executeQuery(f"SELECT count(*) FROM {_identifier(schema, name)}")
+            counted.next()
+            return counted.getLong(1)
+
+    def _copy(self, rows: DataFrame, schema: str, name: str, expected: int, checksum: str) -> None:
         flat = _flattened(rows).toDF(*database_names(rows.columns))
-        writer, expected = flat.write.option("numPartitions", self.max_writers), rows.count()
+        writer = flat.write.option("numPartitions", self.max_writers)
         with self._transaction() as connection:
             if not connection.getMetaData().getSchemas(None, schema).next():
                 _execute(connection, f"CREATE SCHEMA {_identifier(schema)}")
+            if not _is_present(connection, schema, _COPIES):
+                columns = "table_name VARCHAR(255), checksum VARCHAR(64)"
+                _execute(connection, f"CREATE TABLE {_identifier(schema, _COPIES)} ({columns})")
         for _ in range(COPY_ATTEMPTS):
             draft = f"draft_{uuid.uuid4().hex}"
             try:
                 writer.jdbc(self.url, _identifier(schema, draft), properties=dict(self.properties))
                 if self._count(schema, draft) == expected:
-                    self._promote(schema, draft, name)
+                    self._promote(schema, draft, name, checksum)
                     return
             finally:
                 with self._transaction() as connection:
                     _drop_if_present(connection, schema, draft)
         raise RuntimeError(f"{schema}.{name} was left as it was: no copy had the {expected} rows that were sent")
 
-    def read_table(self, schema: str, name: str, slices: Sequence[str] | None = None) -> DataFrame:
-        """Read a table, with one task for each of the disjoint SQL conditions `slices`."""
-        return self.spark.read.jdbc(
-            self.url, _identifier(schema, name), predicates=slices or None, properties=dict(self.properties)
-        )
-
-    def _count(self, schema: str, name: str) -> int:
-        with self._transaction() as connection:
-            counted = connection.createStatement().executeQuery(f"SELECT count(*) FROM {_identifier(schema, name)}")
-            counted.next()
-            return counted.getLong(1)
-
-    def _promote(self, schema: str, draft: str, name: str) -> None:
+    def _promote(self, schema: str, draft: str, name: str, checksum: str) -> None:
         with self._transaction() as connection:
             _drop_if_present(connection, schema, name)
             rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
             _execute(connection, rename.format(_identifier(schema, draft), _identifier(name)))
+            _execute(connection, f"DELETE FROM {_identifier(schema, _COPIES)} WHERE table_name = ?", name)
+            _execute(connection, f"INSERT INTO {_identifier(schema, _COPIES)} VALUES (?, ?)", name, checksum)
+
+    def _recorded_checksum(self, schema: str, name: str) -> str | None:
+        with self._transaction() as connection:
+            if not (_is_present(connection, schema, _COPIES) and _is_present(connection, schema, name)):
+                return None
+            query = f"SELECT checksum FROM {_identifier(schema, _COPIES)} WHERE table_name = ?"
+            found = _prepared(connection, query, name).executeQuery()
+            return found.getString(1) if found.next() else None
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -111,6 +146,24 @@ def database_names(columns: Sequence[str]) -> list[str]:
     return names
 
 
+def raw_texts(table: DataFrame) -> DataFrame:
+    """A raw table with its plain values as text, as in its files. A layer of outlines keeps its typed attributes."""
+    if {"geom", "srid"} <= set(table.columns):
+        return table.withColumn("geom", outline("geom", "srid"))
+    if "geometry" in table.columns:
+        return table
+    plain = [own.name for own in table.schema if not isinstance(own.dataType, StructType | ArrayType | MapType)]
+    return table.withColumns({name: F.col(quoted(name)).cast("string") for name in plain})
+
+
+def _content(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a checksum of them and their columns that does not depend on their order."""
+    # Hashes skip nulls, so where those are is hashed too.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, rows.columns))})"
+    count, total = rows.selectExpr("count(*)", f"sum(cast({row_hash} AS decimal(28, 0)))").first()
+    return count, hashlib.sha256(f"{rows.dtypes} {total}".encode()).hexdigest()
+
+
 def _flattened(rows: DataFrame) -> DataFrame:
     geometries = {("x", "y", "srid"): point_ewkt, ("srid", "polygons"): outline_ewkt}
     texts = {}
@@ -125,15 +178,26 @@ def _identifier(*parts: str) -> str:
     return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
 
 
-def _execute(connection: JavaObject, statement: str) -> None:
-    connection.createStatement().executeUpdate(statement)
+def _prepared(connection: JavaObject, statement: str, *values: str) -> JavaObject:
+    prepared = connection.prepareStatement(statement)
+    for place, value in enumerate(values, start=1):
+        prepared.setString(place, value)
+    return prepared
 
 
-def _drop_if_present(connection: JavaObject, schema: str, name: str) -> None:
+def _execute(connection: JavaObject, statement: str, *values: str) -> None:
+    _prepared(connection, statement, *values).executeUpdate()
+
+
+def _is_present(connection: JavaObject, schema: str, name: str) -> bool:
     # In these look-ups an underscore matches any character, so the names are compared again.
     tables = connection.getMetaData().getTables(None, schema, name, None)
     present = False
     while tables.next():
         present |= (tables.getString("TABLE_SCHEM"), tables.getString("TABLE_NAME")) == (schema, name)
-    if present:
+    return present
+
+
+def _drop_if_present(connection: JavaObject, schema: str, name: str) -> None:
+    if _is_present(connection, schema, name):
         _execute(connection, f"DROP TABLE {_identifier(schema, name)}")

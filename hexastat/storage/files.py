@@ -18,6 +18,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system and from the root, as any later session would have to name it."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it is missing."""
         if not self.exists():
@@ -50,8 +54,7 @@ class Location:
 
     def temporary_child(self, prefix: str) -> "Location":
         """Create a new folder inside this one; it alone is removed when the application ends."""
-        in_full = self._file_system.makeQualified(self._path).toString()
-        child = Location(self._spark, f"{in_full}/{prefix}-{uuid.uuid4().hex}")
+        child = Location(self._spark, f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(child._path)
         self._file_system.deleteOnExit(child._path)
         return child

@@ -7,8 +7,9 @@ that make up the table. A stopped job thus leaves the previous content in place,
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,50 +20,58 @@ from hexastat.operators.joins import join_null_safe
 from hexastat.operators.ranking import top_per_group
 from hexastat.storage.files import Location
 
+Notes = Mapping[str, Any]
+
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.25
 
 # Folders are named like a partition column, so that Spark reads several writes in one scan.
 _WRITE = "table_write"
 
+# The only file that a plain Parquet read of the table's path sees. It fails on it, rather than mix versions.
+_SIGNPOST = "read-with-hexastat.txt"
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one write. `tag` says which build, delivery or batch made it."""
+    """What a table consists of after one write. `notes` say which build, deliveries or batches it reflects."""
 
     number: int
-    schema: dict
-    folders: list[str]
-    tag: str | None = None
+    schema: dict | None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
     partition_by: str | None = None
     keys: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
 
 class Table:
-    """One table under `path`, for one writer at a time and any number of readers."""
+    """One table under `path`, for one writer at a time and any number of readers.
+
+    Every change takes `notes`, which are recorded in the same step. They join those already there, unless all
+    the rows are replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._writes = f"{path}/_writes"
 
     def version(self) -> Version | None:
-        """The last complete write, if there was any."""
-        names = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".json")]
-        if not names:
-            return None
-        return Version(**json.loads(Location(self.spark, f"{self.path}/_versions/{names[-1]}").read_bytes()))
+        """The last complete write, unless there was none or the table was dropped since."""
+        last = self._last_record()
+        return last if last and last.schema else None
 
     def exists(self) -> bool:
         """Whether some write went through to its end."""
         return self.version() is not None
 
-    def tag(self) -> str | None:
-        """The tag of the last complete write, by which a restarted job sees how far it got."""
+    def notes(self) -> dict[str, Any]:
+        """The notes of the last complete write, by which a restarted job sees how far it got."""
         version = self.version()
-        return version and version.tag
+        return version.notes if version else {}
 
     def read(self) -> DataFrame:
         """The rows of the last complete write; later writes do not change the returned DataFrame."""
@@ -74,30 +83,42 @@ class Table:
         untouched = join_null_safe(rows, changes.select(*version.keys), version.keys, "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version"))
 
-    def write(self, rows: DataFrame, partition_by: str | None = None, tag: str | None = None) -> "Table":
+    def write(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> "Table":
         """Create the table, or replace all its rows."""
-        previous = self.version()
-        folders = self._write_folder(rows, partition_by)
+        previous = self._last_record()
         number = previous.number + 1 if previous else 1
-        return self._publish(Version(number, rows.schema.jsonValue(), folders, tag, partition_by))
+        folders = self._write_folder(rows, partition_by)
+        return self._publish(Version(number, rows.schema.jsonValue(), folders, dict(notes or {}), partition_by))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object], tag: str | None = None) -> "Table":
+    def append(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> "Table":
+        """Add rows that have the table's columns, cast to its types. `partition_by` serves if there is none yet."""
+        previous = self.version()
+        if previous is None:
+            return self.write(rows, partition_by, notes)
+        columns = StructType.fromJson(previous.schema)
+        typed = rows.select(*(F.col(quoted(own.name)).cast(own.dataType).alias(own.name) for own in columns))
+        added = self._write_folder(typed, previous.partition_by)
+        return self._publish(_after(previous, notes, folders=previous.folders + added))
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object], notes: Notes | None = None) -> "Table":
         """Replace the partitions of the given dates or numbers, even by nothing; other files stay as they are."""
-        previous = self._current()
+        previous, values = self._current(), list(values)
         column = previous.partition_by
         if column is None:
             raise ValueError(f"{self.path} is not partitioned")
-        if previous.upserts:
+        if previous.upserts and column not in previous.keys:
             previous = self.compact()._current()
         replaced = tuple(f"/{column}={value}" for value in values)
         written = self._write_folder(rows, column)
         if not all(folder.endswith(replaced) for folder in written):
             raise ValueError(f"Some rows lie outside the partitions to replace in {self.path}")
         kept = [folder for folder in previous.folders if not folder.endswith(replaced)]
-        return self._publish(replace(previous, number=previous.number + 1, folders=kept + written, tag=tag))
+        is_elsewhere = ~F.col(quoted(column)).isin(values).eqNullSafe(True)
+        upserts = previous.upserts and self._write_folder(self._latest_changes(previous).where(is_elsewhere), None)
+        return self._publish(_after(previous, notes, folders=kept + written, upserts=upserts))
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], deleted: str | None = None, tag: str | None = None
+        self, rows: DataFrame, keys: Sequence[str], deleted: str | None = None, notes: Notes | None = None
     ) -> "Table":
         """Insert or replace one row per key, and remove the keys whose boolean column `deleted` is true.
 
@@ -107,10 +128,10 @@ class Table:
         changes = rows.withColumnRenamed(deleted, "_deleted") if deleted else rows.withColumn("_deleted", F.lit(False))
         previous = self.version()
         if previous is None:
-            return self.write(changes.where("NOT _deleted").drop("_deleted"), tag=tag)
-        number = previous.number + 1
-        upserts = previous.upserts + self._write_folder(changes.withColumn("_version", F.lit(number)), None)
-        version = replace(previous, number=number, keys=list(keys), upserts=upserts, tag=tag)
+            return self.write(changes.where("NOT _deleted").drop("_deleted"), notes=notes)
+        numbered = changes.withColumn("_version", F.lit(previous.number + 1))
+        upserts = previous.upserts + self._write_folder(numbered, None)
+        version = _after(previous, notes, keys=list(keys), upserts=upserts)
         if len(upserts) < MAX_PENDING_UPSERTS:
             return self._publish(version)
         if self._size(upserts) >= REWRITE_SHARE * self._size(version.folders):
@@ -120,14 +141,24 @@ class Table:
     def compact(self) -> "Table":
         """Rewrite the table as one plain Parquet folder."""
         version = self._current()
-        return self.write(self.read(), version.partition_by, version.tag)
+        return self.write(self.read(), version.partition_by, version.notes)
+
+    def drop(self) -> None:
+        """Make the table absent. Its files stay, for those who are still reading them."""
+        self._publish(Version(self._current().number + 1, schema=None))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of older or stopped writes, which an operator may delete while no job uses the table."""
-        version = self._current()
-        used = {folder.partition("/")[0] for folder in version.folders + version.upserts}
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith(_WRITE) and name not in used]
+        version = self.version()
+        used = {folder.partition("/")[0] for folder in version.folders + version.upserts} if version else set()
+        names = Location(self.spark, self._writes).names()
+        return [f"{self._writes}/{name}" for name in names if name.startswith(_WRITE) and name not in used]
+
+    def _last_record(self) -> Version | None:
+        names = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".json")]
+        if not names:
+            return None
+        return Version(**json.loads(Location(self.spark, f"{self.path}/_versions/{names[-1]}").read_bytes()))
 
     def _current(self) -> Version:
         version = self.version()
@@ -140,26 +171,34 @@ class Table:
         return top_per_group(self._scan(version.upserts, schema), version.keys, "_version DESC")
 
     def _size(self, folders: Sequence[str]) -> int:
-        return sum(Location(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+        return sum(Location(self.spark, f"{self._writes}/{folder}").size() for folder in folders)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(_WRITE)
+        reader = self.spark.read.schema(schema).option("basePath", self._writes)
+        rows = reader.parquet(*(f"{self._writes}/{folder}" for folder in folders)).drop(_WRITE)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _write_folder(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         if not rows.columns:
             return []
         name = f"{_WRITE}=w{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        rows.write.parquet(f"{self._writes}/{name}", partitionBy=partition_by)
         if partition_by is None:
             return [name]
-        children = Location(self.spark, f"{self.path}/{name}").names()
+        children = Location(self.spark, f"{self._writes}/{name}").names()
         return [f"{name}/{child}" for child in children if child.startswith(f"{partition_by}=")]
 
     def _publish(self, version: Version) -> "Table":
         Location(self.spark, f"{self.path}/_versions/{version.number:010}.json").create(json.dumps(asdict(version)))
+        if version.number == 1:
+            Location(self.spark, f"{self.path}/{_SIGNPOST}").create(
+                "The last file of _versions names the folders of _writes that make up this table.\n"
+            )
         _log.info("Wrote version %d of %s", version.number, self.path)
         return self
+
+
+def _after(previous: Version, notes: Notes | None, **changes: object) -> Version:
+    return replace(previous, number=previous.number + 1, notes={**previous.notes, **(notes or {})}, **changes)

@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hexastat.concurrency import map_concurrently
-from hexastat.functions.expressions import quoted
 from hexastat.storage.files import Location
 from hexastat.storage.scratch import shared_folder
 from hexastat.storage.table import Table
@@ -50,19 +49,22 @@ class Warehouse:
         stored = map_concurrently(self.spark, lambda name: self.table(name, schema).write(tables[name]).read(), tables)
         return dict(zip(tables, stored))
 
+    def schemas(self) -> list[str]:
+        """The folders that may hold tables."""
+        return _visible(Location(self.spark, self.root))
+
     def table_names(self, schema: str = PUBLISHED) -> list[str]:
         """The complete tables of a schema."""
-        names = Location(self.spark, f"{self.root}/{schema}").names()
-        return [name for name in names if not name.startswith((".", "_")) and self.table(name, schema).exists()]
+        names = _visible(Location(self.spark, f"{self.root}/{schema}"))
+        return [name for name in names if self.table(name, schema).exists()]
 
     def export_folder(self, name: str) -> str:
         """A new, dated folder for files that are meant for other tools."""
         return f"{self.root}/exports/{name}/{_dated_name()}"
 
-    def create_views(self, schema: str = PUBLISHED) -> None:
-        """Make every table of a schema available to `spark.sql` under its name."""
-        for name in self.table_names(schema):
-            self.table(name, schema).read().createOrReplaceTempView(quoted(name))
+
+def _visible(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith((".", "_"))]
 
 
 def _dated_name() -> str:

@@ -4,14 +4,16 @@ Public files correct the past for years, so no stream has a watermark and no row
 default a stream takes what has arrived and stops; run it again, or give it an interval, to take the rest.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hexastat.sources.text_files import csv_options, text_schema
+from hexastat.sources.text_files import NEVER_IN_TEXT, csv_options, text_schema, unbalanced_lines
 from hexastat.storage.table import Table
 
 FILES_PER_BATCH = 1000
@@ -40,16 +42,51 @@ def arriving_csv(
     columns: Sequence[str],
     delimiter: str = ",",
     files_per_batch: int = FILES_PER_BATCH,
+    multiline: bool = True,
 ) -> DataFrame:
-    """The rows, all text, of the CSV files that land in a folder; a file with another header stops the stream."""
-    reader = spark.readStream.schema(text_schema(columns)).options(**csv_options(delimiter))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).csv(folder)
+    """The rows, all text, of the CSV files that land in a folder.
 
+    A file with another header, or with a quote that is never closed, stops the stream before its batch is stored.
+    Without `multiline`, no field may hold a line break, and large files are split over several tasks.
+    """
+    if len(columns) < 2:
+        raise ValueError("A stream needs two columns or more: with one, Spark would skip the null records")
+
+    def files(schema: StructType, options: Mapping[str, str | bool]) -> DataFrame:
+        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        return reader.options(**options).csv(folder)
+
+    def reject_open_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, lines in Counter(file for batch in batches for file in batch["file"].to_pylist()).items():
+            if lines % 2 or not multiline:
+                raise ValueError(f"{file} is malformed: a quote is never closed")
+        return iter(())
+
+    # The same files as bare lines. This branch gives no rows; it only fails the batch.
+    lines = files(text_schema(["value"]), {"sep": NEVER_IN_TEXT, "quote": "", "lineSep": "\n", "multiLine": multiline})
+    rows = files(text_schema(columns), csv_options(delimiter, multiline))
+    return rows.union(unbalanced_lines(lines).mapInArrow(reject_open_quotes, rows.schema))
+
+
+def append_to(
+    rows: DataFrame,
+    table: Table,
+    partition_by: str,
+    interval: str | None = None,
+    then: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
+    """Append each batch of a stream to a table exactly once, and `then` bring what depends on it up to date.
 
-def append_to_folder(rows: DataFrame, folder: str, partition_by: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to partitioned Parquet. Spark's file log makes each input file count exactly once."""
-    writer = rows.writeStream.format("parquet").partitionBy(partition_by).option("path", folder)
-    return _start(writer, folder, interval)
+    The table notes the batch in the step that adds its rows. A batch that is repeated after a stop is therefore
+    not appended again, and only calls `then`.
+    """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        if table.notes().get("batch") != number:
+            table.append(batch, partition_by, {"batch": number})
+        then()
+
+    return _start(rows.writeStream.foreachBatch(write_batch), table.path, interval)
 
 
 def upsert_into(
@@ -64,23 +101,19 @@ def upsert_into(
 
     A row holds its key's whole value so far, not an increment, so a batch repeated after a stop changes nothing.
     The aggregate's state is kept on disk, unless the caller knows it to be small or the session names a store.
+    There is one store per shuffle partition for the life of the stream, so size that setting before it first starts.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.upsert(batch, keys, deleted, tag=f"batch-{number}")
-
-    spark = updates.sparkSession
-    settings = {} if small_state else dict(_STATE_ON_DISK)
-    if spark.sparkContext.master.startswith("local"):
-        # Spark never merges a stream's partitions, and its default of 200 stores would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+        table.upsert(batch, keys, deleted, {"batch": number})
+
+    with _defaults(updates.sparkSession, {} if small_state else _STATE_ON_DISK):
         return _start(updates.writeStream.outputMode("update").foreachBatch(write_batch), table.path, interval)
 
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks while a stream starts; the stream keeps its own copy."""
+    """Supply the state-store settings that the session lacks while a stream starts and takes its own copy."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

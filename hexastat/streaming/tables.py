@@ -8,16 +8,38 @@ from hexastat.census.tables import dwelling_stock
 from hexastat.functions.expressions import named
 from hexastat.functions.parsing import iso_date
 from hexastat.places.tourism import PLACE, current_places
+from hexastat.plans.targets import PRODUCTION, source_name, warehouse_of
 from hexastat.sales.consolidation import SALE_KEY, describe_transfers, summarize_transfers
+from hexastat.sales.incremental import catch_up, republish
+from hexastat.sources.conform import loaded_tables, table_for_new_lines
 from hexastat.storage.table import Table
-from hexastat.streaming.runtime import append_to_folder, upsert_into
+from hexastat.storage.warehouse import INTERMEDIATE, Warehouse
+from hexastat.streaming.runtime import append_to, upsert_into
 
 LATE_AFTER_DAYS = 365
 
 
-def keep_raw_lines(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def keep_raw_lines(lines: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Append arriving register lines, unchanged, to a raw table stored by vintage."""
-    return append_to_folder(lines, folder, "millesime", interval)
+    return append_to(lines, table, "millesime", interval)
+
+
+def keep_published_sales(
+    lines: DataFrame, root: Warehouse, commune_table: DataFrame, target: str = PRODUCTION, interval: str | None = None
+) -> StreamingQuery:
+    """Carry arriving lines through an existing build: into the raw register, its sales and their neighbour prices.
+
+    After each batch, only the touched transfers are worked out again, and only their vintages are published again.
+    There is no state but the tables, so a stop between two layers is caught up when the batch is repeated.
+    """
+    register, warehouse = source_name(target, "dvf"), warehouse_of(target, root)
+    sales = warehouse.table("ventes_immobilieres", INTERMEDIATE)
+
+    def update_sales() -> None:
+        catch_up(sales, loaded_tables(root)[register], commune_table, at_once=True)
+        republish(sales, warehouse.table("ventes_immobilieres_enrichies"))
+
+    return append_to(lines, table_for_new_lines(root, register), "millesime", interval, then=update_sales)
 
 
 def keep_sales(lines: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:

@@ -16,6 +16,7 @@ _LINE = {
     "code_commune": "01004",
     "code_departement": "01",
     "id_parcelle": "P1",
+    "adresse_code_voie": "0010",
     "longitude": "3.0",
     "latitude": "46.5",
 }

@@ -3,12 +3,16 @@
 import pytest
 
 from hexastat.plans.build import build
+from hexastat.plans.catalog import define_views, open_warehouse, query_warehouse, stored_tables
 from hexastat.plans.models import RAW_COLUMNS, all_models
 from hexastat.plans.targets import PRODUCTION, warehouse_of
-from hexastat.quality.checks import differences
+from hexastat.quality import suite
+from hexastat.quality.checks import NOT_NULL, UNIQUE, ColumnRule, differences
 from hexastat.quality.profiles import count_profiles, row_counts, text_profiles
-from hexastat.quality.suite import Check, run_checks
+from hexastat.quality.sql import TEST_REPORT
+from hexastat.quality.suite import Check, run_checks, run_column_rules
 from hexastat.sources.raw import RawTables
+from hexastat.storage.warehouse import RAW
 from tests.support import frame, rows_of, text_frame
 
 SMALL_MODELS = ("infos_postes", "sites_seveso")
@@ -62,6 +66,49 @@ def test_a_check_that_cannot_run_fails_alone(spark, warehouse):
     ]
 
 
+def test_a_missing_source_fails_only_the_tests_that_need_it(raw, duck, warehouse):
+    without_sites = altered(raw, "seveso", lambda _: warehouse.table("seveso", RAW).read())
+    report = run_checks(suite.all_checks(without_sites, suite.tested_tables(without_sites)), warehouse)
+    expected = {row["nom_test"]: row["nb_violations"] for row in duck(TEST_REPORT).to_pylist()}
+    expected |= {name: None for name in expected if "sites_seveso" in name}
+    assert dict(rows_of(report.rows, "nom_test", "nb_violations")) == expected
+
+
+def test_column_rules_find_planted_faults_and_survive_what_is_missing(spark, warehouse):
+    built = warehouse_of(PRODUCTION, warehouse)
+    built.table("keyed").write(text_frame(spark, "key", [("a",), ("a",), ("a",), ("A",), (None,), (None,)]))
+    warehouse.table("filosofi_iris_2021", RAW).write(text_frame(spark, "IRIS", [("010010101",)]))
+    expected = [
+        ("absent", "key", UNIQUE, None, "error"),
+        ("filosofi_iris_2021", "codgeo", UNIQUE, 0, "pass"),
+        ("keyed", "absent", NOT_NULL, None, "error"),
+        ("keyed", "key", NOT_NULL, 2, "fail"),
+        ("keyed", "key", UNIQUE, 1, "fail"),
+    ]
+    rules = [ColumnRule(*row[:3]) for row in expected]
+    report = run_column_rules(stored_tables(warehouse), built, rules)
+    assert rows_of(report.rows) == expected and not report.passed
+    assert run_column_rules(stored_tables(warehouse), built, rules[1:2]).passed
+    assert len(set(suite.ALL_COLUMN_RULES)) == 47 and built.table("keyed").version().number == 1
+
+
+def test_views_follow_their_sources_into_later_sessions(spark, warehouse):
+    def store(*rows):
+        warehouse.table("cog_poste", RAW).write(text_frame(spark, "code_postal code_commune_insee", rows))
+
+    store(("1400", "01004"))
+    define_views(warehouse)
+    store(("2100", "02691"), ("02100", "02691"))
+    bridge = query_warehouse(spark.newSession(), warehouse.root, "SELECT * FROM postes_communes")
+    assert rows_of(bridge) == [("02100", "02691")]
+    assert open_warehouse(spark.newSession(), warehouse.root) == {"cog_poste": "table", "postes_communes": "view"}
+
+
+def test_a_build_from_a_folder_leaves_views_over_that_folder(spark, raw, warehouse):
+    build(raw, warehouse, only=["infos_postes"])
+    assert open_warehouse(spark.newSession(), warehouse.root) == {"infos_postes": "table", "postes_communes": "view"}
+
+
 def test_differences_see_missing_rows_and_nulls(spark):
     expected = frame(spark, "key int, v double", [(1, 1.0), (2, None), (3, None), (4, 1.0), (5, None), (7, 1.0)])
     actual = frame(spark, "key int, v double", [(1, 1.0000001), (2, None), (3, 1.0), (4, 1.1), (6, None), (7, None)])

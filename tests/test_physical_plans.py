@@ -2,17 +2,32 @@
 
 import re
 
+import pytest
+
 from hexastat.census.codebook import Codebook
 from hexastat.census.dwellings import COMMUNE, TRACT
 from hexastat.census.tables import dwelling_counts
+from hexastat.estimates.rooms import with_corrected_rooms
 from hexastat.geography.communes import layer
 from hexastat.operators.containment import with_containing
 from hexastat.sales import jobs
 from hexastat.sales.consolidation import home_sales
+from hexastat.sales.incremental import touched_transfers
 from hexastat.sales.neighbourhood import with_neighbour_price
+from hexastat.sources.raw import raw_tables
+from hexastat.storage.scratch import materialize
 from tests.support import physical_plan
 
 
+@pytest.fixture
+def large_register(spark, data_dir):
+    """The register as Spark plans for it when nothing is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return raw_tables(session, data_dir)["dvf"]
+
+
 def test_sales_take_one_narrow_scan_and_one_shuffle_of_partial_summaries(raw):
     plan = physical_plan(home_sales(raw["dvf"]))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
@@ -41,3 +56,18 @@ def test_one_vintage_is_read_alone(spark, data_dir):
 
 def test_look_up_boxes_reach_the_scan(spark, data_dir):
     assert re.search(r"PushedFilters: \[[^]]*Or\(", physical_plan(jobs.sales_spatial_lookup(spark, data_dir)))
+
+
+def test_a_delivery_sums_only_the_lines_of_its_transfers(large_register):
+    arrived = {"2021": {"2024-04-01": 1}}
+    plan = physical_plan(touched_transfers(large_register, {"2021": {"2022-04-01": 1, **arrived["2021"]}}, arrived))
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi") and "EqualTo(millesime,2021)" in plan
+
+
+def test_room_counts_are_corrected_without_a_shuffle(large_register):
+    assert "Exchange" not in physical_plan(with_corrected_rooms(materialize(home_sales(large_register))))
+
+
+def test_only_key_position_and_price_enter_the_neighbour_search(raw):
+    (search,) = re.findall("FlatMapCoGroupsInArrow.*", physical_plan(with_neighbour_price(home_sales(raw["dvf"]))))
+    assert "prix_m2" in search and not re.search("code_commune|total_surface", search)

@@ -8,14 +8,17 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from hexastat.concurrency import map_concurrently
 from hexastat.geography.communes import communes
 from hexastat.geography.sql import COMMUNE_BORDERS, COMMUNES
-from hexastat.sales import jobs, sql
+from hexastat.sales import jobs, neighbourhood, sql
 from hexastat.sales.consolidation import home_sales, sales_table
+from hexastat.sales.geocoding import geocoded_sales
 from hexastat.sales.incremental import apply_delivery, catch_up, refresh_vintages
 from hexastat.sales.market import estimated_parcels
+from hexastat.storage.scratch import materialize
 from tests.registers import code_list, entity, line, register
-from tests.support import assert_rows, groups_of, rows_of
+from tests.support import assert_rows, frame, groups_of, rows_of
 
 FIRST, SECOND, THIRD = date(2021, 10, 1), date(2022, 4, 1), date(2022, 10, 1)
 
@@ -111,6 +114,51 @@ def test_deliveries_in_any_order_equal_a_full_build(spark, warehouse, commune_ta
     assert table.version().number == 3 and first_files < set(table.read().inputFiles())
 
 
+def test_later_lines_of_a_recorded_delivery_and_withdrawn_lines_are_noticed(spark, warehouse, commune_table):
+    table, lines = warehouse.table("ventes"), [line("a"), line("withdrawn", millesime=2020), line("b", millesime=2019)]
+    for received in (lines, [*lines, line("a"), line("c", date_livraison=None)], [line("a"), line("a"), lines[2]]):
+        dvf = register(spark, received)
+        catch_up(table, dvf, commune_table)
+        expected = sales_table(dvf, commune_table)
+        assert rows_of(table.read(), *expected.columns) == rows_of(expected)
+    assert catch_up(table, dvf, commune_table) == [] and table.version().number == 4
+
+
+def test_a_missing_point_comes_from_the_parcel_then_the_street_then_the_commune(spark):
+    def at(name, parcel, street, longitude=None, type_local="Maison", **others):
+        place = {"id_parcelle": parcel, "adresse_code_voie": street, "longitude": longitude}
+        return line(name, type_local, **place, **others)
+
+    lenders = [at(None, "P2", "S1", x, None, millesime=2014) for x in ("5", "5.0", "4", "4", "6", "6", "3", "999")]
+    lenders += [at(None, "P3", "S2", "7", None), *[at(None, None, "S1", "8", None)] * 3]
+    sales = [
+        at("own", "P9", None, "1"),
+        *(at("parcel", parcel, "S2") for parcel in ("P1", "P2", "P3")),
+        at("street", "P1", "S1", "0", latitude="0"),
+        at("street", "P3", None, type_local="Dépendance"),
+        at("commune", None, "S1", code_commune="01005"),
+        at("none", "P1", "S1", code_commune=None),
+    ]
+    centres = frame(spark, "code_commune string, commune_longitude double, commune_latitude double", [("01005", 9, 45)])
+    assert [row[1:] for row in rows_of(geocoded_sales(register(spark, lenders + sales), centres))] == [
+        ("commune", 9, 45, "commune"),
+        ("none", None, None, "none"),
+        ("own", 1, 46.5, "own"),
+        ("parcel", 4, 46.5, "parcel"),
+        ("street", 8, 46.5, "street"),
+    ]
+
+
+def test_neighbours_of_sales_do_not_depend_on_the_tiles(spark, raw):
+    sales = materialize(home_sales(raw["dvf"].where("millesime >= 2022")))
+
+    def compare(search):
+        assert_rows(rows_of(search(sales, tile_size=128)), rows_of(search(sales)))
+
+    searches = neighbourhood.with_neighbour_price, neighbourhood.with_verdict, neighbourhood.comparables
+    map_concurrently(spark, compare, [*searches, neighbourhood.nearby_prices])
+
+
 def test_nearby_sales_are_within_the_allowed_distance(spark, data_dir, duck):
     vintages = defaultdict(dict)
     for sale in duck(f"FROM ({sql.HOME_SALES}) WHERE longitude + latitude + prix_m2 IS NOT NULL").to_pylist():

@@ -1,6 +1,7 @@
 """Tables, scratch space, databases and map files."""
 
 import json
+import re
 from datetime import date
 
 import numpy as np
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrameWriter
 
 from hexastat.functions.geometry import OUTLINE_TYPE, point
 from hexastat.kernels.rings import signed_area
-from hexastat.operators.grid import clustered_by_position
+from hexastat.operators.grid import CELL, clustered_by_position, prefilter_by_boxes
 from hexastat.storage import table as table_module
 from hexastat.storage.database import Database, database_names
 from hexastat.storage.geojson import write_features
 from hexastat.storage.scratch import SHARED_FOLDER_SETTING, materialize_and_measure
-from tests.support import frame, rows_of, shape, square
+from tests.support import frame, physical_plan, rows_of, shape, square
 
 YEARLY = "year date, value int"
 Y1, Y2, Y3 = (date(year, 1, 1) for year in (2021, 2022, 2023))
@@ -41,6 +42,30 @@ def test_replacing_disturbs_no_reader(spark, warehouse):
     assert len(table.obsolete_folders()) == 1
 
 
+def test_a_plain_parquet_read_fails_rather_than_mix_versions(spark, warehouse):
+    table = warehouse.table("numbers").write(spark.range(10)).write(spark.range(10))
+    for reader in (spark.read, spark.read.schema("id long")):
+        with pytest.raises(Exception, match="read-with-hexastat"):
+            reader.parquet(table.path).collect()
+
+
+def test_appends_keep_types_and_notes_and_a_dropped_table_can_return(spark, warehouse):
+    table = warehouse.table("yearly").append(frame(spark, YEARLY, [(Y1, 1)]), "year", {"first": 1})
+    table.append(frame(spark, "value string, year string", [("1", str(Y1))]), notes={"second": 2})
+    assert rows_of(table.read()) == [(Y1, 1)] * 2 and table.notes() == {"first": 1, "second": 2}
+    table.drop()
+    assert warehouse.table_names() == [] and len(table.obsolete_folders()) == 2
+    assert rows_of(table.write(spark.range(1)).read()) == [(0,)] and table.notes() == {}
+
+
+def test_replacing_a_partition_keeps_the_files_and_changes_of_the_others(spark, warehouse):
+    table = warehouse.table("yearly").write(frame(spark, YEARLY, [(Y1, 1), (Y2, 2)]), partition_by="year")
+    first_year = {name for name in table.read().inputFiles() if str(Y1) in name}
+    table.upsert(frame(spark, YEARLY, [(Y1, 10), (Y2, 20)]), ["year", "value"])
+    table.replace_partitions(frame(spark, YEARLY, [(Y2, 3)]), [Y2])
+    assert rows_of(table.read()) == [(Y1, 1), (Y1, 10), (Y2, 3)] and first_year < set(table.read().inputFiles())
+
+
 def test_partitions_are_replaced_added_and_emptied(spark, warehouse):
     table = warehouse.table("yearly").write(frame(spark, YEARLY, [(Y1, 1), (Y2, 2)]), partition_by="year")
     first_year = [name for name in table.read().inputFiles() if str(Y1) in name]
@@ -94,6 +119,19 @@ def test_database_table_is_replaced_with_its_values_intact(spark):
     ]
 
 
+def test_only_a_complete_copy_of_the_same_raw_rows_is_left_alone(spark):
+    database, long_text = Database.of_session(spark), " é😀\n" * 20_000
+
+    def publish(*rows):
+        return database.publish_raw_tables({"brut": frame(spark, "text string, year int", rows)}, "essai")["brut"]
+
+    rows = [("", 2021), (long_text, None), (None, 2021)]
+    assert [publish(*rows), publish(*rows[::-1])] == ["copied", "present"]
+    assert rows_of(database.read_table("essai", "brut")) == [(long_text, None), ("", "2021"), (None, "2021")]
+    spark.range(1).write.jdbc(database.url, '"essai"."brut"', "overwrite")
+    assert [publish(*rows), publish(*rows[:2], (None, 2022))] == ["copied", "copied"]
+
+
 def test_copy_with_repeated_rows_is_done_again(spark, monkeypatch):
     write, attempts = DataFrameWriter.jdbc, []
 
@@ -140,3 +178,17 @@ def test_a_small_box_meets_few_clustered_files(spark, tmp_path):
     probes = np.random.default_rng(0).uniform((0, 41), (10, 51), (500, 2))
     shares = [((probes >= file.min(axis=0)) & (probes <= file.max(axis=0))).all(axis=1).mean() for file in files]
     assert len(files) >= 100 and np.mean(shares) < 0.04
+
+
+def test_thousands_of_boxes_in_one_area_read_few_files_and_lose_no_point(spark, warehouse):
+    points = spark.range(50_000).selectExpr("id", "rand(1) * 10 AS x", "if(id > 9, 41 + rand(2) * 10, NULL) AS y")
+    stored = warehouse.table("points").write(clustered_by_position(points, "x", "y", "id"), CELL).read()
+    boxes = spark.range(5000).selectExpr("2.5D + id % 100 / 100 AS west", "44.7D + id DIV 100 / 100 AS south")
+    limits = {"x": ("west", "west + 0.011"), "y": ("south", "south + 0.011")}
+    narrowed, area = prefilter_by_boxes(stored, boxes, limits), "x BETWEEN 2.5 AND 3.5 AND y BETWEEN 44.7 AND 45.2"
+    (cells,) = re.findall(rf"PartitionFilters: \[{CELL}#\d+ IN \((.*?)\)", physical_plan(narrowed))
+    assert len(cells.split(",")) == 4 and len(stored.inputFiles()) >= 64
+    assert stored.where(area).count() == narrowed.where(area).count() > 0.9 * narrowed.count()
+    assert prefilter_by_boxes(stored, boxes.limit(0), limits).count() == 0
+    steps = [np.abs(np.diff(pq.read_table(file)["x"].to_numpy())) for file in stored.inputFiles()]
+    assert np.median(np.concatenate(steps)) < 0.1

@@ -1,19 +1,23 @@
 """Streams end with the batch result, whatever the batch boundaries and restarts."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hexastat.census.dwellings import COMMUNE
 from hexastat.census.tables import dwelling_stock
-from hexastat.geography.communes import current_entities
+from hexastat.geography.communes import communes, current_entities
 from hexastat.places.sql import CURRENT_PLACES
-from hexastat.sales.consolidation import home_sales
+from hexastat.plans.targets import PRODUCTION, warehouse_of
+from hexastat.sales.consolidation import home_sales, sales_table
+from hexastat.sales.incremental import notes_of_build, republish, with_freshness
 from hexastat.storage.table import Table
+from hexastat.storage.warehouse import INTERMEDIATE, RAW
 from hexastat.streaming import tables
 from hexastat.streaming.runtime import arriving_csv, arriving_parquet
-from tests.registers import line, register
+from tests.registers import code_list, entity, line, register
 from tests.support import assert_matches, rows_of
 
 
@@ -74,16 +78,55 @@ def test_older_versions_arriving_late_replace_nothing(raw, duck, warehouse, deli
     assert_matches(places, duck(CURRENT_PLACES))
 
 
-def test_each_file_is_loaded_once_and_its_header_is_checked(spark, tmp_path):
-    landing, table = tmp_path / "landing", str(tmp_path / "raw")
+@pytest.mark.parametrize(
+    ("malformed", "problem", "multiline"),
+    [
+        ("millesime,id_mutation\n2023,c\n", "FAILED_READ_FILE", True),
+        ('id_mutation,millesime\nc,"2023\nd,2023\n', "never closed", True),
+        ('id_mutation,millesime\nc,"2023\nd,"2023\n', "never closed", False),
+    ],
+)
+def test_each_file_is_loaded_once_and_a_malformed_one_never(spark, tmp_path, warehouse, malformed, problem, multiline):
+    landing, table = tmp_path / "landing", warehouse.table("dvf", RAW)
     landing.mkdir()
 
     def land(name, text):
         (landing / name).write_text(text)
-        tables.keep_raw_lines(arriving_csv(spark, str(landing), ["id_mutation", "millesime"]), table).awaitTermination()
+        lines = arriving_csv(spark, str(landing), ["id_mutation", "millesime"], multiline=multiline)
+        tables.keep_raw_lines(lines, table).awaitTermination()
 
+    # These files are made up, the corrupted ones too.
+    quoted = "x\ny" if multiline else "x,y"
     land("first.csv", "id_mutation,millesime\na,2021\na,2021\n")
-    land("second.csv", 'id_mutation,millesime\n"",2022\n')
-    with pytest.raises(StreamingQueryException):
-        land("third.csv", "millesime,id_mutation\n2023,c\n")
-    assert rows_of(spark.read.parquet(table)) == [("", 2022), ("a", 2021), ("a", 2021)]
+    land("second.csv", f'id_mutation,millesime\n"",2022\n"{quoted}",2022\n')
+    with pytest.raises(StreamingQueryException, match=problem):
+        land("third.csv", malformed)
+    assert rows_of(table.read()) == [("", "2022"), ("a", "2021"), ("a", "2021"), (quoted, "2022")]
+
+
+def test_lines_reach_the_published_sales_after_a_stop_between_layers(spark, tmp_path, warehouse, monkeypatch):
+    commune_table = communes(code_list(spark, [entity("01004", code_departement="01")]))
+    first = [line("untouched", millesime=2019), line("only one", millesime=2020), line("a"), line("neighbour")]
+    later = [line("a"), line("a"), line("only one", millesime=2020, nature_mutation="Echange")]
+    later += [line("new", millesime=2022), line(None, date_livraison=date(2024, 4, 1))]
+    built, raw_table = warehouse_of(PRODUCTION, warehouse), warehouse.table("dvf", RAW).write(register(spark, first))
+    sales, published = built.table("ventes_immobilieres", INTERMEDIATE), built.table("ventes_immobilieres_enrichies")
+    sales.write(sales_table(raw_table.read(), commune_table), "millesime", notes_of_build(raw_table.read()))
+    republish(sales, published)
+    untouched = {name for name in published.read().inputFiles() if "=2019" in name}
+
+    register(spark, later).write.parquet(str(tmp_path / "landing"))
+    lines = arriving_parquet(spark, str(tmp_path / "landing"), raw_table.read().schema)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(tables, "republish", Mock(side_effect=RuntimeError("stopped")))
+        tables.keep_published_sales(lines, warehouse, commune_table).awaitTermination()
+    tables.keep_published_sales(lines, warehouse, commune_table).awaitTermination()
+
+    assert rows_of(raw_table.read()) == rows_of(register(spark, first + later))
+    assert rows_of(with_freshness(published), "id_mutation", "total_surface", "prix_m2_knn_5", "a_jour_au") == [
+        ("a", 150, 2000, date(2024, 4, 1)),
+        ("neighbour", 50, 100_000 / 150, date(2024, 4, 1)),
+        ("new", 50, None, date(2021, 10, 1)),
+        ("untouched", 50, None, date(2021, 10, 1)),
+    ]
+    assert untouched and untouched < set(published.read().inputFiles())

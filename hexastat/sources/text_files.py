@@ -61,7 +61,9 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bo
 
     header = first_line.value
     names = next(csv.reader([header.removesuffix("\r")], delimiter=delimiter))
-    options = csv_options(delimiter, spanning is not None or len(names) == 1, "\r\n" if header.endswith("\r") else "\n")
+    # Reading line by line, Spark would also skip the records that consist of white space.
+    as_a_whole = spanning is not None or len(names) == 1 or (multiline and delimiter.isspace())
+    options = csv_options(delimiter, as_a_whole, "\r\n" if header.endswith("\r") else "\n")
     rows = spark.read.schema(text_schema(names)).options(**options).csv(path)
     return _with_null_records(rows, lines) if len(names) == 1 else rows
 

@@ -132,11 +132,19 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a table with a row for some documents as the hashed side of its join to their texts.
+
+    It grows with the corpus, so it is never broadcast, however well it compresses. Nor are the texts sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def with_looked_up(df: DataFrame, id_col: str, table: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add the fields that `derive` makes of the one row of `table` with the same `id`, as a struct, or of null."""
     key, found = private_name(), private_name()
     rows = table.select(F.col("id").alias(key), F.struct("*").alias(found))
-    joined = df.join(rows, column(id_col).cast("long") == F.col(key), "left")
+    joined = df.join(per_document(rows), column(id_col).cast("long") == F.col(key), "left")
     return with_fields(joined, derive(F.col(found))).drop(key, found)
 
 

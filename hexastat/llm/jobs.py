@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexastat.llm.frames import stored, word_count
+from hexastat.llm.frames import per_document, stored, word_count
 from hexastat.llm.language_id import fit_language_model, with_language
 from hexastat.llm.line_dedup import drop_repeated_lines
 from hexastat.llm.mixing import cyclic_weights, with_repetitions
@@ -77,7 +77,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, by a model that has learned from three quarters of the labels."""
     texts, labels = _texts(spark, data_dir), raw_tables(spark, data_dir)["labels"].select("doc_id", "quality")
-    model = fit_quality_model(texts.join(labels, "doc_id").where(~is_held_out()))
+    model = fit_quality_model(texts.join(per_document(labels), "doc_id").where(~is_held_out()))
     return with_quality_score(texts, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -26,6 +26,7 @@ from hexastat.llm.frames import (
     flat_map_texts,
     identified_texts,
     join_counted,
+    per_document,
     private_name,
     stored,
     with_looked_up,
@@ -80,7 +81,7 @@ def drop_near_duplicates(
     """One unchanged row for each class of `with_duplicate_class`, even if that row is repeated."""
     key, place = private_name(), private_name()
     duplicates = _duplicates(identified_texts(docs, id_col, text_col), nearness).select(F.col("id").alias(key))
-    firsts = docs.withColumn(key, column(id_col).cast("long")).join(duplicates, key, "left_anti")
+    firsts = docs.withColumn(key, column(id_col).cast("long")).join(per_document(duplicates), key, "left_anti")
     numbered = firsts.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(column(text_col))))
     return numbered.where(f"{key} IS NOT NULL AND {place} = 1").drop(key, place)
 
@@ -93,9 +94,10 @@ def _duplicates(texts: DataFrame, nearness: Nearness) -> DataFrame:
     copies = join_counted(sketches, stored(originals), ["high", "low"], "copies")
     copies = stored(copies.where("id != original").select("id", "original"))
 
-    members = _bucket_members(sketches.join(copies, "id", "left_anti"))
+    members = _bucket_members(sketches.join(per_document(copies), "id", "left_anti"))
     placed = stored(_in_blocks(stored(_with_home(members)), ["home"], nearness.block_shingles))
-    candidate_texts = stored(texts.join(placed, "id", "left_semi").groupBy("id").agg(*named(text="min(text)")))
+    candidate_texts = texts.join(per_document(placed), "id", "left_semi")
+    candidate_texts = stored(candidate_texts.groupBy("id").agg(*named(text="min(text)")))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         grouped = tiles.join(candidate_texts, "id").groupBy("tile")

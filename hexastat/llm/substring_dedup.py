@@ -26,6 +26,7 @@ from hexastat.llm.frames import (
     flat_map_texts,
     identified_texts,
     join_counted,
+    per_document,
     stored,
     text_function,
     with_looked_up,
@@ -99,8 +100,8 @@ def _first_occurrences(occurrences: DataFrame, keys: list[str]) -> DataFrame:
 
 def _read_ranges(texts: DataFrame, wanted: DataFrame, read: Callable[..., Columns], schema: str) -> DataFrame:
     """Bring the `wanted` ranges of each document to its text, and store what `read` finds there."""
-    per_document = wanted.groupBy("id").agg(*named(ranges="collect_list(struct(start, length))"))
-    return stored(flat_map_texts(texts.join(per_document, "id"), read, schema))
+    requests = wanted.groupBy("id").agg(*named(ranges="collect_list(struct(start, length))"))
+    return stored(flat_map_texts(texts.join(per_document(requests), "id"), read, schema))
 
 
 def _compacted(pieces: DataFrame, window: int) -> DataFrame:

@@ -4,8 +4,8 @@ Pairs of candidates are never listed. Documents that share a band are brought to
 a task compares a whole tile at once, and only a spanning forest of its links leaves it:
 
 1. Copies collapse into one representative.
-2. Each representative goes to one tile, that of the most central member of its fullest bucket. This links most of
-   any group of near copies in linear work.
+2. Each representative goes to one tile, that of the most central document around it. This links most of any
+   group of near copies in linear work.
 3. A bucket is still open if it spans several of those tiles and several classes. Its members meet in further
    tiles, except those already in one class, so no bucket is capped and no candidate is skipped.
 """
@@ -114,20 +114,24 @@ def _duplicates(texts: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The rows of the buckets that have several. A document's `centrality` is the summed `size` of its buckets."""
+    """The rows of the buckets that have several. A document's `centrality` is the summed size of its buckets."""
     bands = sketches.selectExpr("id", f"greatest(shingles, {_LEAST_LOAD}) AS load", "explode(buckets) AS bucket")
     sizes = stored(bands.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"))
-    standing = named(
-        centrality="sum(size) OVER (PARTITION BY id)",
-        is_fullest="row_number() OVER (PARTITION BY id ORDER BY size DESC, bucket) = 1",
-    )
-    return stored(join_counted(bands, sizes, ["bucket"], "size").select("*", *standing))
+    centrality = "sum(size) OVER (PARTITION BY id) AS centrality"
+    return stored(join_counted(bands, sizes, ["bucket"], "size").selectExpr("id", "load", "bucket", centrality))
 
 
 def _with_home(members: DataFrame) -> DataFrame:
-    """One row per document, with the most central member of its fullest bucket as its `home`."""
-    centres = stored(members.groupBy("bucket", "size").agg(*named(home="max(struct(centrality, id)).id")))
-    return join_counted(members.where("is_fullest"), centres, ["bucket", "size"], "size").select("id", "load", "home")
+    """One row per document, with the most central one that it reaches through two buckets as its `home`.
+
+    Through one bucket, a loose group would keep dozens of homes, whose thin blocks would all have to meet.
+    """
+    reached = members.selectExpr("bucket", "struct(centrality, id) AS home")
+    for _ in range(2):
+        centres = stored(reached.groupBy("bucket").agg(*named(centre="max(home)", size="count(*)")))
+        reached = join_counted(members, centres, ["bucket"], "size")
+        reached = reached.selectExpr("id", "load", "bucket", "max(centre) OVER (PARTITION BY id) AS home")
+    return reached.selectExpr("id", "load", "home.id AS home").distinct()
 
 
 def _in_blocks(documents: DataFrame, keys: list[str], block_load: int) -> DataFrame:

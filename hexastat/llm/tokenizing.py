@@ -1,7 +1,10 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import os
-from functools import cached_property
+import re
+from collections.abc import Callable
+from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +23,11 @@ SEQUENCE_TOKENS = 2048
 # Vocabularies are broadcast, so their size is checked.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+# A word that needs no normalizer and no pre-tokenizer: ASCII letters, then common punctuation.
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:;?]*)")
+
+_TRIAL_TEXT = "It's 12.5%,  Plain WORDS!!\n\tnaïve... (end)."
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that the variable TOKENIZER_DIR names."""
@@ -47,13 +55,16 @@ def token_pieces(
 
     Returns the id, `piece` from 0, `start`, the number of the document's tokens before it, `length`, and `ids`
     as little-endian unsigned 32-bit integers. `tokenizer_path` is a JSON file of the tokenizers library. If that
-    tokenizer splits at white space and drops it, `by_word` gives the same ids several times faster, by encoding
-    a word only when it is new to a worker.
+    tokenizer folds case, drops white space and parts letters from punctuation, `by_word` gives the same ids
+    several times faster, by encoding a word only when it is new to a worker. A trial text rejects other kinds.
 
     A null or empty text is one piece that holds `end_id`. Every row is a document of its own, whether its id is
     repeated or null. Other columns are left behind, and an empty table has no pieces.
     """
-    encoder = shipped(docs.sparkSession, _Encoder(read_vocabulary(docs.sparkSession, tokenizer_path)))
+    definition = read_vocabulary(docs.sparkSession, tokenizer_path)
+    if by_word and not _Encoder(definition).agrees_by_word(_TRIAL_TEXT):
+        raise ValueError(f"{tokenizer_path} cannot be applied word by word")
+    encoder = shipped(docs.sparkSession, _Encoder(definition))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, counts = (encoder().by_word if by_word else encoder().whole)(batch["text"])
@@ -85,6 +96,14 @@ class _Encoder:
     def _memo(self) -> WordMemo:
         return WordMemo(self._encode_words)
 
+    @cached_property
+    def _part_ids(self) -> Callable[[str], tuple[int, ...]]:
+        model = self._tokenizer.model
+        return lru_cache(2**17)(lambda part: tuple([token.id for token in model.tokenize(part)]))
+
+    def agrees_by_word(self, text: str) -> bool:
+        return np.array_equal(self.whole(pa.array([text]))[0], self.by_word(pa.array([text]))[0])
+
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings_of(texts))
         ids = [np.array(encoding.ids, dtype=np.uint32) for encoding in encodings]
@@ -96,6 +115,10 @@ class _Encoder:
         return ids, words.sum(counts)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(words))
-        return np.array(encoding.ids, dtype=np.uint32), counts
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        ids = [self._part_ids(parts[1].lower()) + self._part_ids(parts[2]) if parts else [] for parts in plain]
+        others = [place for place, parts in enumerate(plain) if not parts]
+        encoding = self._tokenizer.encode([words[at] for at in others], is_pretokenized=True, add_special_tokens=False)
+        for word, token in zip(encoding.word_ids, encoding.ids):
+            ids[others[word]].append(token)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pytest
@@ -47,12 +48,19 @@ def assert_well_packed(rows, capacity):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
-    some = [*ODD_TEXTS, "It's 12<|endoftext|>we'll go", "a " * 63, "a " * 64, prose(0, 50_000)]
+    some = [*ODD_TEXTS, "It's 12<|endoftext|>we'll\u2028go", "a " * 63, "a " * 64, prose(0, 50_000)]
+    some += [text.upper() for text in some if text and len(text) < 50]
+    some += [" ".join(f"WoRd{first}{last} a{first}s" for first in punctuation for last in punctuation)]
     rows = [*enumerate(some), (3, "one"), (None, "no id")]
     found = token_pieces(cluttered(texts(spark, rows), "piece"), vocabulary_path(name), 64, by_word=by_word)
     assert_rows(rows_of(found), pieces_by_tokenizer(rows, name, 64))
 
 
+def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        token_pieces(texts(spark, []), vocabulary_path("byte_bpe_50k.json"), by_word=True)
+
+
 def test_packing_is_tight_and_the_same_in_one_block_or_many(spark):
     rng = random.Random(0)
     lengths = [rng.choice([rng.randint(1, 100), 34, 100]) for _ in range(1500)]

@@ -49,7 +49,7 @@ def texts(spark, rows):
 
 def documents(spark, rows):
     """Rows of `doc_id`, `text` and `source`, with the other columns of a document table."""
-    return frame(spark, DOCUMENTS, [(key, text, "en", source, text and len(text) or None) for key, text, source in rows])
+    return frame(spark, DOCUMENTS, [(key, text, None, source, len(text or "")) for key, text, source in rows])
 
 
 def cluttered(df, *results):

@@ -37,7 +37,7 @@ def by_brute_force(rows):
 
 def test_odd_long_and_repeated_rows_equal_brute_force(spark):
     rng = random.Random(0)
-    shared = ["ten points", " TEN Points\r", "nine only", "éééééééééé", "ÉÉÉÉÉÉÉÉÉÉ", "😀" * 9, " ten points", ""]
+    shared = ["ten points", " TEN Points\r", "nine only", "éééééééééé", "ÉÉÉÉÉÉÉÉÉÉ", "😀" * 9, "\u00a0ten points", ""]
     some = ["\n".join(rng.choices([*shared, prose(seed % 40, 4)], k=5)) for seed in range(120)]
     some += [*ODD_TEXTS, *ODD_TEXTS, "\n".join(prose(seed, 4) for seed in range(20_000))]
     rows = [(70 - place, text) for place, text in enumerate(some)]
@@ -48,7 +48,8 @@ def test_odd_long_and_repeated_rows_equal_brute_force(spark):
 
 
 def test_counts_are_of_documents_and_fingerprints_reject_strangers(spark):
-    rows = [(7, "in two of them\nin all three\nin two of them"), (8, "in two of them\nin all three"), (9, "in all three")]
+    both = "in two of them\nin all three"
+    rows = [(7, f"{both}\nin two of them"), (8, both), (9, "in all three")]
     index = LineIndex.of(stored(hashed_lines(texts(spark, rows))))
     others = "\n".join(["In all three", "in two of them", *(prose(seed, 5) for seed in range(5000))])
     assert rows_of(index.repeats(hashed_lines(texts(spark, [(1, others)])))) == [(1, 0, 3, 7), (1, 1, 2, 7)]

@@ -6,18 +6,27 @@ from pyspark.sql import functions as F
 from hexastat.functions.expressions import double_literal, named
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.outlines import EDGE, edges
+from hexastat.operators.skew import GROUP_LIMIT, deal_into_slices
 from hexastat.storage.scratch import materialize
 
+_CELL = ["_row", "_column"]
+
 
 def with_containing(
-    points: DataFrame, shapes: DataFrame, key: str, shape: str, cell_width: float = 4000, cell_height: float = 1000
+    points: DataFrame,
+    shapes: DataFrame,
+    key: str,
+    shape: str,
+    cell_width: float = 4000,
+    cell_height: float = 1000,
+    slice_size: int = GROUP_LIMIT,
 ) -> DataFrame:
     """Add `containing`: the keys of the shapes that hold the point, a hole being outside.
 
     A point is inside when a ray going east from it crosses the border an odd number of times, and that ray
     only meets edges at the point's own height. Shapes are therefore cut into horizontal bands, and each grid
     cell lists the bands that pass over it. A point joins its one cell and needs no regrouping afterwards. The
-    size of the cells never changes the result.
+    points of a crowded cell are dealt into slices of about `slice_size`. No size ever changes the result.
     """
     width, height = double_literal(cell_width), double_literal(cell_height)
     bands = (
@@ -26,19 +35,20 @@ def with_containing(
         .groupBy(key, "_row")
         .agg(*named(west="min(x1)", east="max(x2)", edges=f"collect_list(struct({', '.join(EDGE)}))"))
     )
-    # Once stored, the cells have a known size: Spark broadcasts them if they are small, and else splits hot ones.
-    cells = materialize(
+    cells = (
         bands.selectExpr("*", f"explode(sequence(floor(west / {width}), floor(east / {width}))) AS _column")
-        .groupBy("_row", "_column")
+        .groupBy(*_CELL)
         .agg(*named(_bands=f"collect_list(struct({key} AS key, west, east, edges))"))
     )
+    placed = materialize(points.selectExpr("*", f"floor(y / {height}) AS _row", f"floor(x / {width}) AS _column"))
+    crowded = placed.groupBy(*_CELL).agg(*named(_slices=f"ceil(count(*) / {slice_size})")).where("_slices > 1")
+    placed, cells = deal_into_slices(placed, cells, _CELL, materialize(crowded))
+
     crossed = "e -> (e.y1 > y) != (e.y2 > y) AND x < e.x1 + (y - e.y1) * try_divide(e.x2 - e.x1, e.y2 - e.y1)"
     holds = f"band -> x >= band.west AND x <= band.east AND size(filter(band.edges, {crossed})) % 2 = 1"
-    return (
-        points.selectExpr("*", f"floor(y / {height}) AS _row", f"floor(x / {width}) AS _column")
-        .join(cells, ["_row", "_column"], "left")
-        .select(*points.columns, *named(containing=f"coalesce(filter(_bands, {holds}).key, array())"))
-    )
+    # Once stored, the cells have a known size, and Spark broadcasts them only if they are small.
+    joined = placed.join(materialize(cells), [*_CELL, "_slice"], "left")
+    return joined.select(*points.columns, *named(containing=f"coalesce(filter(_bands, {holds}).key, array())"))
 
 
 def shapes_within(points: DataFrame, shapes: DataFrame, key: str, shape: str, distance: float) -> DataFrame:

@@ -28,6 +28,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session without broadcasts or adaptive plans, in which a job must spread its hot keys by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))

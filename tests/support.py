@@ -1,6 +1,7 @@
 """Build small inputs and compare results."""
 
 import math
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -108,6 +109,12 @@ def groups_of(nodes, is_linked):
     return set(groups)
 
 
+def busiest_share(df):
+    """The share of a DataFrame's rows that the busiest task of its last stage produces."""
+    tasks = Counter(df.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def physical_plan(df):
     """The text of a DataFrame's physical plan."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from hexastat.functions.expressions import named
 from hexastat.kernels.batches import regroup
 from hexastat.kernels.forests import local_roots
-from hexastat.operators.skew import with_group_totals
+from hexastat.operators.skew import look_up, with_group_totals
 from hexastat.storage.scratch import materialize, materialize_and_measure
 
 EDGES_PER_BATCH = 1_000_000
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
 
     In each pass, tasks contract bounded batches of edges to one root per local component. A node that got
     several roots links them, and those links are the much smaller graph of the next pass. Roots are chosen by
-    a hash, which takes a logarithmic number of passes even on a long chain. A hub appears once per batch, so
-    it never weighs on one task.
+    a hash, which takes a logarithmic number of passes even on a long chain. A hub appears once per batch, and
+    the nodes of a giant component are salted when they learn its name, so neither weighs on one task.
     """
     most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links, passes = edges.toDF("a", "b").dropna(), []
@@ -33,15 +33,14 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
         passes.append(roots.where("chosen").select("node", "component"))
         if not open_links:
             break
-        links = roots.where("root != component").selectExpr("root AS a", "component AS b")
         # Links are spread thinly while there are tasks to spare; only a small last rest comes together in one.
-        links = links.repartition(min(math.ceil(10 * open_links / batch_size), most_tasks), "a")
+        links = _links_between(roots, min(math.ceil(10 * open_links / batch_size), most_tasks))
 
     # From the last pass back to the first, each component learns what it was merged into.
     components = passes.pop()
     while passes:
         merged = components.toDF("component", "merged")
-        components = passes.pop().join(merged, "component", "left")
+        components = look_up(passes.pop(), merged, ["component"], spread_by=["node"])
         components = components.selectExpr("node", "coalesce(merged, component) AS component")
         components = materialize(components) if passes else components
     return components
@@ -64,6 +63,11 @@ def _contracted(links: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
+def _links_between(roots: DataFrame, tasks: int) -> DataFrame:
+    """Two roots are linked by every node that they share; those repeats are combined before the links are dealt."""
+    return roots.where("root != component").selectExpr("root AS a", "component AS b").distinct().repartition(tasks, "a")
+
+
 def linked_groups(links: DataFrame, batch_size: int = EDGES_PER_BATCH) -> DataFrame:
     """Group the members in the first text column of `links` by the connectors in the second that they share.
 

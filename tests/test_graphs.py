@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
+from hexastat.operators import graphs
 from hexastat.operators.graphs import connected_components, follow_links, linked_groups, spread_values
-from tests.support import assert_rows, frame, groups_of, rows_of, text_frame
+from tests.support import assert_rows, busiest_share, frame, groups_of, rows_of, text_frame
 
 
 @pytest.mark.parametrize("batch_size", [60, 1_000_000])
@@ -24,6 +25,22 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, batch_size):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_a_giant_component_weighs_on_no_task(unaided, monkeypatch):
+    links_per_pass, contracted = [], graphs._contracted
+
+    def counted(links, batch_size):
+        links_per_pass.append(links.count())
+        return contracted(links, batch_size)
+
+    monkeypatch.setattr(graphs, "_contracted", counted)
+    # Eight stars, one per task, each of which shares half of its 2,000 leaves with the next.
+    stars = unaided.range(0, 16_000, numPartitions=8).selectExpr("-1 - id DIV 2000", "id - id DIV 2000 * 1000")
+    nodes = connected_components(stars)
+    assert rows_of(nodes.groupBy("component").count(), "count") == [(9008,)]
+    assert 0 < links_per_pass[1] < 8
+    assert busiest_share(nodes) < 0.16
+
+
 def test_no_edges_give_no_components(spark):
     assert connected_components(text_frame(spark, "a b", [])).count() == 0
 

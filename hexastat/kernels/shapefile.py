@@ -8,15 +8,17 @@ import io
 import struct
 import zipfile
 from collections.abc import Iterator
-from datetime import date
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from hexastat.kernels.rings import nest_rings
 
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
+_NUMBER_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 
 class Field(NamedTuple):
@@ -97,15 +99,30 @@ def _read_table_header(table: BinaryIO) -> tuple[int, int, list[Field]]:
     return count, record_length, fields
 
 
-def decode_attribute(record: bytes, field: Field, encoding: str) -> object:
-    """One value of a record; a blank one is None."""
-    text = record[field.start : field.end].rstrip(b" \0").decode(encoding)
+def decode_attribute(records: pa.Array, field: Field, encoding: str) -> pa.Array:
+    """One attribute of all the records. A blank value is null, and an unreadable one is an error."""
+    text = pc.utf8_rtrim(_as_text(pc.binary_slice(records, field.start, field.end), encoding), " \0")
     if field.data_type == "string":
-        return text or None
-    if not text.strip(" *?") or (field.data_type == "date" and not text.strip("0")):
-        return None
-    parsers = {"double": float, "date": date.fromisoformat, "boolean": lambda flag: flag in "TtYy"}
-    return parsers.get(field.data_type, int)(text.strip())
+        return _null_if_only(text, " ")
+    text = _null_if_only(pc.utf8_trim_whitespace(text), " *?")
+    if field.data_type == "boolean":
+        return pc.match_substring_regex(text, "^[TtYy]$")
+    if field.data_type == "date":
+        dashed = pc.replace_substring_regex(_null_if_only(text, "0"), r"^(\d{4})(\d\d)(\d\d)$", r"\1-\2-\3")
+        return dashed.cast(pa.date32())
+    return pc.utf8_ltrim(text, "+").cast(_NUMBER_TYPES[field.data_type])
+
+
+def _as_text(values: pa.Array, encoding: str) -> pa.Array:
+    if encoding == "utf-8":
+        return values.cast(pa.string())
+    # Arrow knows no other encoding, so Python decodes each distinct value.
+    coded = values.dictionary_encode()
+    return pa.array([value.decode(encoding) for value in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+
+
+def _null_if_only(text: pa.Array, fillers: str) -> pa.Array:
+    return pc.if_else(pc.equal(pc.utf8_trim(text, fillers), ""), None, text)
 
 
 def decode_polygons(shape: bytes) -> list[list[np.ndarray]]:

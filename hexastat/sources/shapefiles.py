@@ -27,15 +27,6 @@ _SRID_BY_PATTERN = {
     r'GEOGCS\["[^"]*rgf[_ ]?(19)?93': 4171,
 }
 
-_ARROW_TYPES = {
-    "string": "string",
-    "int": "int32",
-    "bigint": "int64",
-    "double": "double",
-    "date": "date32",
-    "boolean": "bool",
-}
-
 
 def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None) -> DataFrame:
     """Read the first shapefile of each archive at `path`: its attributes, and its outlines as `geometry`.
@@ -54,13 +45,7 @@ def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None) ->
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = batch["record"].to_pylist()
-            columns = {
-                field.name: pa.array(
-                    [decode_attribute(r, field, encoding) for r in records], _ARROW_TYPES[field.data_type]
-                )
-                for field in fields
-            }
+            columns = {field.name: decode_attribute(batch["record"], field, encoding) for field in fields}
             shapes = [decode_polygons(shape) for shape in batch["shape"].to_pylist()]
             yield pa.record_batch({**columns, GEOMETRY: outlines_to_arrow(shapes, srid)})
 

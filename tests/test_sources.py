@@ -6,9 +6,11 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hexastat.kernels.shapefile import Field, decode_attribute
 from hexastat.sources.conform import plain_name
 from hexastat.sources.loader import Source, load, read_manifest
 from hexastat.sources.shapefiles import read_shapefiles, srid_of
@@ -134,6 +136,34 @@ def test_shapefile_attributes_are_typed_and_holes_find_their_shell(spark, tmp_pa
     assert second == [None] * 6
 
 
+def decoded(data_type, values, encoding="utf-8"):
+    records = pa.array([b" " + value.encode(encoding).ljust(12) + b"next" for value in values], pa.binary())
+    return decode_attribute(records, Field("name", data_type, 1, 13), encoding).to_pylist()
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "cp1252"])
+@pytest.mark.parametrize(
+    ("data_type", "expected"),
+    [
+        ("string", {" Cœur": " Cœur", "": None, "a\0\0": "a", "*": "*"}),
+        ("int", {"    -12": -12, "+007": 7, "0": 0, "****": None}),
+        ("bigint", {"123456789012": 123456789012, "": None}),
+        ("double", {" 1.5e+003": 1500.0, ".5": 0.5, "2.": 2.0, "*": None}),
+        ("date", {"20240229": date(2024, 2, 29), "00000000": None, "": None}),
+        ("boolean", {"y": True, "F": False, "?": None}),
+    ],
+)
+def test_every_spelling_of_an_attribute_is_read(data_type, expected, encoding):
+    assert decoded(data_type, expected, encoding) == list(expected.values())
+    assert decoded(data_type, [], encoding) == []
+
+
+@pytest.mark.parametrize(("data_type", "value"), [("int", "1 2"), ("double", "1,5"), ("date", "20230229")])
+def test_an_unreadable_attribute_is_an_error(data_type, value):
+    with pytest.raises(ValueError):
+        decoded(data_type, [value])
+
+
 def test_coordinate_system_comes_from_the_projection_text():
     assert srid_of('GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984"]]') == 4326
     assert srid_of('PROJCS["x",GEOGCS["WGS 84",AUTHORITY["EPSG","4326"]],AUTHORITY["EPSG","3857"]]') == 3857

@@ -11,7 +11,7 @@ from hexastat.functions.geometry import OUTLINE_TYPE, interior_point, outline_me
 from hexastat.kernels.rings import signed_area
 from hexastat.operators.containment import shapes_within, with_containing
 from hexastat.operators.outlines import dissolve, shared_borders
-from tests.support import assert_rows, frame, groups_of, holds, ring, rows_of, shape, square
+from tests.support import assert_rows, busiest_share, frame, groups_of, holds, ring, rows_of, shape, square
 
 SHAPES = f"name string, s {OUTLINE_TYPE}"
 
@@ -109,6 +109,15 @@ def test_containment_equals_brute_force(spark, cell):
     assert {(x, y): set(names) for x, y, names in found.collect()} == {**expected, (None, None): set()}
 
 
+@pytest.mark.parametrize(("crowded_x", "inside"), [("0.5", 9000), ("NULL", 6000)])
+def test_a_third_of_the_points_in_one_place_weigh_on_no_task(unaided, crowded_x, inside):
+    points = unaided.range(9000).selectExpr("id", f"double(if(id % 3 = 0, {crowded_x}, id / 10)) AS x", "0.5D AS y")
+    shapes = frame(unaided, SHAPES, [("strip", shape([ring((0, 0), (900, 0), (900, 1), (0, 1))]))])
+    found = with_containing(points, shapes, "name", "s", cell_width=1, cell_height=1, slice_size=20)
+    assert found.count() == 9000 and found.where("containing = array('strip')").count() == inside
+    assert busiest_share(found) < 0.2
+
+
 def test_distance_is_zero_inside_and_a_hole_is_outside(spark):
     shapes = frame(spark, SHAPES, [("holed", shape([square(0, 0, 100), square(40, 40, 20)]))])
     places = {

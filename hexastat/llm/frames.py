@@ -50,6 +50,15 @@ def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts.where("id IS NOT NULL AND text IS NOT NULL")
 
 
+def versioned_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """`identified_texts` with a `version`, which tells apart the different texts that may share an id."""
+    return identified_texts(docs, id_col, text_col).withColumn("version", _version_of(F.col("text")))
+
+
+def _version_of(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
@@ -140,12 +149,20 @@ def per_document(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash")
 
 
-def with_looked_up(df: DataFrame, id_col: str, table: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
-    """Add the fields that `derive` makes of the one row of `table` with the same `id`, as a struct, or of null."""
+def with_looked_up(
+    df: DataFrame, id_col: str, table: DataFrame, derive: Callable[[Column], Column], text_col: str | None = None
+) -> DataFrame:
+    """Add the fields that `derive` makes of the one row of `table` with the same `id`, as a struct, or of null.
+
+    With `text_col`, the row must also have that text's `version`. This spreads the texts of one id, or of none,
+    over all tasks.
+    """
     key, found = private_name(), private_name()
     rows = table.select(F.col("id").alias(key), F.struct("*").alias(found))
-    joined = df.join(per_document(rows), column(id_col).cast("long") == F.col(key), "left")
-    return with_fields(joined, derive(F.col(found))).drop(key, found)
+    matches = column(id_col).cast("long") == F.col(key)
+    if text_col is not None:
+        matches &= _version_of(column(text_col)) == F.col(found)["version"]
+    return with_fields(df.join(per_document(rows), matches, "left"), derive(F.col(found))).drop(key, found)
 
 
 def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:

@@ -17,9 +17,9 @@ from hexastat.llm.frames import (
     Columns,
     column,
     flat_map_texts,
-    identified_texts,
     stored,
     text_function,
+    versioned_texts,
     with_looked_up,
 )
 from hexastat.llm.kernels.arrays import offsets_of, run_offsets
@@ -59,7 +59,7 @@ class LineIndex:
         return cls(stored(shards), shard_count)
 
     def repeats(self, lines: DataFrame) -> DataFrame:
-        """The `id` and `line` of those stored hashed lines whose key is repeated, with its `count` and `owner`.
+        """The `id`, `version` and `line` of stored hashed lines whose key is repeated, with its `count` and `owner`.
 
         Probes travel to their shard, so no machine needs the whole index. A shard that a common line makes busy
         is copied, and its probes are dealt among the copies. Indexed keys are always answered rightly; any
@@ -71,17 +71,17 @@ class LineIndex:
         busiest = F.broadcast(stored(busy.orderBy(F.desc("_slices"), "shard").limit(HOT_KEYS)))
         sides = deal_into_slices(probes, self.shards, ["shard"], busiest)
         probes, shards = (side.groupBy("shard", "_slice") for side in sides)
-        return probes.cogroup(shards).applyInArrow(_probe_shard, "id long, line int, count int, owner long")
+        return probes.cogroup(shards).applyInArrow(_probe_shard, "id long, version long, line int, count int, owner long")
 
 
 def hashed_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The `id`, `line` number and 128-bit key hash of every line whose key has `min_chars` code points or more.
+    """The `id`, `version`, `line` number and 128-bit key hash of lines whose key has `min_chars` code points or more.
 
     A key is the line without blanks at its ends and with A to Z in lower case. `is_first` marks the first line
     of a text with its key.
     """
-    schema = "id long, line int, high long, low long, is_first boolean"
-    return flat_map_texts(identified_texts(docs, id_col, text_col), partial(_hash_lines, min_chars=min_chars), schema)
+    schema = "id long, version long, line int, high long, low long, is_first boolean"
+    return flat_map_texts(versioned_texts(docs, id_col, text_col), partial(_hash_lines, min_chars=min_chars), schema)
 
 
 def drop_repeated_lines(
@@ -98,18 +98,18 @@ def drop_repeated_lines(
     Replaces each whole text by its other lines, joined by line feeds. With `counts`, adds `n_lines` before
     dropping and `n_dropped`, in place of any input columns of those names.
 
-    A null or empty text is one empty line and stays as it is. An id names one text: repeated rows get the same
-    result and take nothing from each other. A row without an id is neither counted nor changed. An empty table
-    stays empty.
+    A null or empty text is one empty line and stays as it is. Rows with the same id take nothing from each other,
+    and each is judged by its own text, so repeated rows agree. A row without an id is neither counted nor changed.
+    An empty table stays empty.
     """
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must be from 2 to {MAX_COUNT}")
     lines = stored(hashed_lines(docs, min_chars, id_col, text_col))
     repeats = LineIndex.of(lines, lines_per_shard).repeats(lines).where(f"count >= {min_documents} AND id > owner")
-    drops = stored(repeats.groupBy("id").agg(*named(lines="collect_list(line)")))
+    drops = stored(repeats.groupBy("id", "version").agg(*named(lines="collect_set(line)")))
     schema = f"{quoted(text_col)} string" + (", n_lines long, n_dropped long" if counts else "")
     rewritten = text_function(partial(_without_lines, text_col=text_col), schema)
-    return with_looked_up(docs, id_col, drops, lambda drop: rewritten(column(text_col), drop["lines"]))
+    return with_looked_up(docs, id_col, drops, lambda drop: rewritten(column(text_col), drop["lines"]), text_col)
 
 
 def _with_shard(hashed: DataFrame, shard_count: int) -> DataFrame:
@@ -131,7 +131,8 @@ def _hash_lines(docs: pa.RecordBatch, min_chars: int) -> Columns:
     is_first = np.zeros(len(long), dtype=bool)
     is_first[order[run_offsets(high[order], low[order], text[order])[:-1]]] = True
     line = long - lines.offsets[text]
-    return {"id": docs["id"].take(text), "line": line, "high": high, "low": low, "is_first": is_first}
+    origins = {name: docs[name].take(text) for name in ("id", "version")}
+    return {**origins, "line": line, "high": high, "low": low, "is_first": is_first}
 
 
 def _build_shard(keys: pa.Table) -> pa.Table:
@@ -153,8 +154,8 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
     hits = np.flatnonzero(slots >= 0)
     hits = hits[is_repeated[slots[hits]] & (arrays["fingerprints"][slots[hits]] == low[hits].astype(np.uint32))]
     counts, owners = arrays["counts"][slots[hits]], arrays["owners"][offsets_of(is_repeated)[slots[hits]]]
-    found = probes.take(hits)
-    return pa.table({"id": found["id"], "line": found["line"], "count": counts.astype(np.int32), "owner": owners})
+    found = {name: probes[name].take(hits) for name in ("id", "version", "line")}
+    return pa.table({**found, "count": counts.astype(np.int32), "owner": owners})
 
 
 def _without_lines(texts: pa.Array, numbers: pa.Array, text_col: str) -> Columns:

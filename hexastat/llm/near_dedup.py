@@ -63,8 +63,9 @@ def with_duplicate_class(
 
     Whole texts are compared, however long. One with fewer words than a shingle is linked only to its copies, so
     all texts without words form one class; a null text is linked to nothing. Rows with the same id are one
-    document. A row without an id has no class and is not kept. Input columns with the names of results are
-    replaced, and an empty table stays empty.
+    document; if their texts differ, near copies are compared with the one that sorts first. A row without an id
+    has no class and is not kept. Input columns with the names of results are replaced, and an empty table stays
+    empty.
     """
     own = column(id_col).cast("long")
 

@@ -12,7 +12,7 @@ from hexastat.llm import frames
 from hexastat.llm.kernels.memo import WordMemo
 from hexastat.llm.kernels.text import chunks, lines_of, strings_of, words_of
 from tests.llm.corpora import ODD_TEXTS, prose, words
-from tests.support import rows_of
+from tests.support import busiest_share, rows_of
 
 
 @settings(deadline=None, database=None)
@@ -51,6 +51,13 @@ def test_hot_keys_are_joined_where_they_lie(spark, monkeypatch):
     assert sum(row[1] for row in per_task) == 9000 and max(row[2] for row in per_task) == 500
 
 
+def test_texts_of_one_id_or_of_none_meet_their_results_in_all_tasks(unaided):
+    docs = unaided.range(4000).selectExpr("if(id % 2 = 0, 7, NULL) AS doc_id", "string(id) AS text")
+    results = frames.stored(frames.versioned_texts(docs, "doc_id", "text"))
+    joined = frames.with_looked_up(docs, "doc_id", results, lambda row: F.struct(row["text"].alias("found")), "text")
+    assert joined.count() == 4000 and joined.where("found = text").count() == 2000 and busiest_share(joined) < 0.2
+
+
 def test_running_totals_cross_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

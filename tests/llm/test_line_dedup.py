@@ -47,12 +47,19 @@ def test_odd_long_and_repeated_rows_equal_brute_force(spark):
     assert_clutter_kept(found)
 
 
+def test_different_texts_under_one_id_each_lose_their_own_lines(spark):
+    rows = [(1, "a common footer"), (2, "a common footer\nfirst draft"), (2, "second draft\na common footer")]
+    rows += [(2, None), (2, "short"), *[(3, "second draft\nthird draft")] * 300]
+    assert_rows(rows_of(drop_repeated_lines(texts(spark, rows))), by_brute_force(rows))
+
+
 def test_counts_are_of_documents_and_fingerprints_reject_strangers(spark):
     both = "in two of them\nin all three"
     rows = [(7, f"{both}\nin two of them"), (8, both), (9, "in all three")]
     index = LineIndex.of(stored(hashed_lines(texts(spark, rows))))
     others = "\n".join(["In all three", "in two of them", *(prose(seed, 5) for seed in range(5000))])
-    assert rows_of(index.repeats(hashed_lines(texts(spark, [(1, others)])))) == [(1, 0, 3, 7), (1, 1, 2, 7)]
+    repeats = index.repeats(hashed_lines(texts(spark, [(1, others)])))
+    assert rows_of(repeats, "id", "line", "count", "owner") == [(1, 0, 3, 7), (1, 1, 2, 7)]
     cleaned = drop_repeated_lines(texts(spark, rows), min_documents=3, counts=False)
     assert rows_of(cleaned) == [rows[0], (8, "in two of them"), (9, "")]
 

@@ -24,11 +24,11 @@ from hexastat.llm.frames import (
     Columns,
     column,
     flat_map_texts,
-    identified_texts,
     join_counted,
     per_document,
     stored,
     text_function,
+    versioned_texts,
     with_looked_up,
 )
 from hexastat.llm.kernels.arrays import covered_by, ranges
@@ -38,6 +38,10 @@ from hexastat.operators.skew import look_up
 
 WINDOW_WORDS = 50
 
+# The columns that name a text, and those that name the text it repeats.
+_TEXT = ["id", "version"]
+_SOURCE = ["source", "source_version"]
+
 
 def drop_repeated_spans(
     docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text"
@@ -48,15 +52,15 @@ def drop_repeated_spans(
     in place of any input columns of those names. Windows are judged on the input. A span goes only if its words
     have the digest of those in its source, so a collision of window hashes cannot remove anything.
 
-    A null or empty text has no words and stays as it is, like any text shorter than a window. An id names one
-    text: repeated rows get the same result and take nothing from each other, nor does a text from itself. A row
-    without an id is neither a source nor changed. An empty table stays empty.
+    A null or empty text has no words and stays as it is, like any text shorter than a window. Rows with the same
+    id take nothing from each other, nor does a text from itself; each is judged by its own text, so repeated rows
+    agree. A row without an id is neither a source nor changed. An empty table stays empty.
     """
     spans = repeated_spans(docs, window, id_col, text_col)
-    cuts = stored(spans.groupBy("id").agg(*named(spans="collect_list(struct(start, length, digest))")))
+    cuts = stored(spans.groupBy(*_TEXT).agg(*named(spans="collect_list(struct(start, length, digest))")))
     schema = f"{quoted(text_col)} string, n_words long, n_removed long"
     rewritten = text_function(partial(_without_spans, text_col=text_col), schema)
-    return with_looked_up(docs, id_col, cuts, lambda cut: rewritten(column(text_col), cut["spans"]))
+    return with_looked_up(docs, id_col, cuts, lambda cut: rewritten(column(text_col), cut["spans"]), text_col)
 
 
 def repeated_spans(
@@ -64,10 +68,11 @@ def repeated_spans(
 ) -> DataFrame:
     """The compacted paths: `length` words from word `start` of `id` repeat those from `source_start` of `source`.
 
-    The source has a smaller id, and `digest` is that of its words there.
+    The source has a smaller id, and `digest` is that of its words there. `version` and `source_version` tell apart
+    the texts that share an id.
     """
-    texts = identified_texts(docs, id_col, text_col)
-    schema = "id long, start int, edges int, minimizer long, label long"
+    texts = versioned_texts(docs, id_col, text_col)
+    schema = "id long, version long, start int, edges int, minimizer long, label long"
     walks = stored(flat_map_texts(texts, partial(_walks, k=window), schema))
     buckets = walks.groupBy("minimizer").agg(
         *named(walks="count(*)", is_shared="min(id) < max(id)", branches="min(label) < max(label)")
@@ -77,45 +82,48 @@ def repeated_spans(
 
     walk_keys = ["minimizer", "label", "edges", "branches"]
     first_walks = stored(_first_occurrences(shared, walk_keys))
-    forks = first_walks.where("branches").selectExpr("source AS id", "source_start AS start", "edges AS length")
-    edges = _read_ranges(texts, forks, partial(_edges, k=window), "id long, start int, label long")
+    forks = first_walks.where("branches").select(*_SOURCE, "source_start", "edges").toDF(*_TEXT, "start", "length")
+    edges = _read_ranges(texts, forks, partial(_edges, k=window), "id long, version long, start int, label long")
     first_edges = stored(_first_occurrences(edges, ["label"]).where("occurrences > 1"))
 
-    piece = "id", "start", "source", "source_start"
+    piece = *_TEXT, "start", *_SOURCE, "source_start"
     repeated_walks = join_counted(shared, first_walks, walk_keys, "occurrences").selectExpr(*piece, "edges")
     repeated_edges = join_counted(edges, first_edges, ["label"], "occurrences").selectExpr(*piece, "1 AS edges")
     pieces = stored(repeated_walks.union(repeated_edges).where("source < id"))
     paths = stored(_compacted(pieces, window))
 
-    coordinates = ["source", "source_start", "length"]
-    sources = paths.select(*coordinates).distinct().toDF("id", "start", "length")
-    digests = _read_ranges(texts, sources, _digests, "id long, start int, length int, digest binary")
-    return look_up(paths, digests.toDF(*coordinates, "digest").distinct(), coordinates, ["id"])
+    coordinates = [*_SOURCE, "source_start", "length"]
+    sources = paths.select(*coordinates).distinct().toDF(*_TEXT, "start", "length")
+    digests = _read_ranges(texts, sources, _digests, "id long, version long, start int, length int, digest binary")
+    return look_up(paths, digests.toDF(*coordinates, "digest").distinct(), coordinates, _TEXT)
 
 
 def _first_occurrences(occurrences: DataFrame, keys: list[str]) -> DataFrame:
-    firsts = occurrences.groupBy(*keys).agg(*named(first="min(struct(id, start))", occurrences="count(*)"))
-    return firsts.selectExpr(*keys, "first.id AS source", "first.start AS source_start", "occurrences")
+    firsts = occurrences.groupBy(*keys).agg(*named(first="min(struct(id, version, start))", occurrences="count(*)"))
+    sources = named(source="first.id", source_version="first.version", source_start="first.start")
+    return firsts.select(*keys, *sources, "occurrences")
 
 
 def _read_ranges(texts: DataFrame, wanted: DataFrame, read: Callable[..., Columns], schema: str) -> DataFrame:
     """Bring the `wanted` ranges of each document to its text, and store what `read` finds there."""
-    requests = wanted.groupBy("id").agg(*named(ranges="collect_list(struct(start, length))"))
-    return stored(flat_map_texts(texts.join(per_document(requests), "id"), read, schema))
+    requests = wanted.groupBy(*_TEXT).agg(*named(ranges="collect_list(struct(start, length))"))
+    return stored(flat_map_texts(texts.join(per_document(requests), _TEXT), read, schema))
 
 
 def _compacted(pieces: DataFrame, window: int) -> DataFrame:
     """Join the pieces that arrive at a node to those that leave it, both in their document and in its source.
 
-    Where the two match, the path goes on. The nodes without a match are the ends of maximal paths.
+    Where the two match, the path goes on. The nodes without a match are the ends of maximal paths. The pieces
+    of repeated rows combine before the join, which would otherwise pair each copy with every other.
     """
-    course = "id", "source", "source_start - start AS shift"
-    leaving = pieces.selectExpr(*course, "start AS node", "true AS leaves")
-    arriving = pieces.selectExpr(*course, "start + edges AS node", "true AS arrives")
-    ends = leaving.join(arriving, ["id", "source", "shift", "node"], "full").where("leaves IS NULL OR arrives IS NULL")
-    last_node = "lead(node) OVER (PARTITION BY id, source, shift ORDER BY node)"
+    course = [*_TEXT, *_SOURCE, "shift"]
+    shifted = pieces.selectExpr("*", "source_start - start AS shift")
+    leaving = shifted.selectExpr(*course, "start AS node").distinct().selectExpr("*", "true AS leaves")
+    arriving = shifted.selectExpr(*course, "start + edges AS node").distinct().selectExpr("*", "true AS arrives")
+    ends = leaving.join(arriving, [*course, "node"], "full").where("leaves IS NULL OR arrives IS NULL")
+    last_node = f"lead(node) OVER (PARTITION BY {', '.join(course)} ORDER BY node)"
     spans = named(start="node", length=f"{last_node} - node + {window - 1}", source_start="node + shift")
-    return ends.distinct().select("id", "source", "leaves", *spans).where("leaves AND length > 0").drop("leaves")
+    return ends.select(*_TEXT, *_SOURCE, "leaves", *spans).where("leaves AND length > 0").drop("leaves")
 
 
 def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,22 +133,25 @@ def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lists.value_parent_indices().to_numpy(), start, length
 
 
+def _origins(docs: pa.RecordBatch, rows: np.ndarray) -> Columns:
+    return {name: docs[name].take(rows) for name in _TEXT}
+
+
 def _walks(docs: pa.RecordBatch, k: int) -> Columns:
     walks = minimizer_walks(words_of(docs["text"]), k)
-    return {"id": docs["id"].take(walks.text), **walks._asdict()}
+    return {**_origins(docs, walks.text), **walks._asdict()}
 
 
 def _edges(docs: pa.RecordBatch, k: int) -> Columns:
     words, (text, start, length) = words_of(docs["text"]), _flattened(docs["ranges"])
-    length = np.clip(words.counts[text] - k + 1 - start, 0, length)
     text, start = np.repeat(text, length), ranges(start, length)
-    return {"id": docs["id"].take(text), "start": start, "label": edge_labels(words, k)[words.offsets[text] + start]}
+    return {**_origins(docs, text), "start": start, "label": edge_labels(words, k)[words.offsets[text] + start]}
 
 
 def _digests(docs: pa.RecordBatch) -> Columns:
     text, start, length = _flattened(docs["ranges"])
     digests = passage_digests(words_of(docs["text"]), text, start, length)
-    return {"id": docs["id"].take(text), "start": start, "length": length, "digest": digests}
+    return {**_origins(docs, text), "start": start, "length": length, "digest": digests}
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array, text_col: str) -> Columns:

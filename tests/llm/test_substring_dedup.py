@@ -39,6 +39,14 @@ def test_branching_odd_long_and_repeated_rows_equal_brute_force(spark):
     assert_clutter_kept(found)
 
 
+def test_different_texts_under_one_id_each_lose_their_own_passages(spark):
+    passage = prose(0, 90)
+    rows = [(1, edited(passage, seed, 2)) for seed in range(3)]
+    rows += [(2, passage), (2, prose(0, 40)), (2, edited(passage, 9, 1)), (2, None), *[(3, passage)] * 300]
+    found = rows_of(drop_repeated_spans(texts(spark, rows), window=7))
+    assert_rows([(doc_id, words(text), *counts) for doc_id, text, *counts in found], by_brute_force(rows, 7))
+
+
 def test_a_passage_is_one_path_and_goes_only_if_its_source_agrees(spark, monkeypatch):
     passage = prose(0, 300)
     rows = [(1, f"x y {passage} z"), (2, f"a\nb c {passage}\n\nd\te"), (3, prose(0, 49)), (4, prose(0, 50))]

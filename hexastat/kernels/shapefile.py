@@ -4,7 +4,6 @@ The layouts are those of the ESRI Shapefile Technical Description (1998) and of
 """
 
 import codecs
-import io
 import struct
 import zipfile
 from collections.abc import Iterator
@@ -30,11 +29,19 @@ class Field(NamedTuple):
     end: int
 
 
+class Layout(NamedTuple):
+    """What the archives of one table share: attributes, their encoding and the text of the projection."""
+
+    fields: list[Field]
+    encoding: str
+    projection: str
+
+
 class Archive:
     """The first shapefile of a zip archive."""
 
-    def __init__(self, content: bytes):
-        self._zip = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, file: BinaryIO):
+        self._zip = zipfile.ZipFile(file)
         self._names = {name.lower(): name for name in self._zip.namelist() if not name.startswith("__MACOSX/")}
         self._stem = next((name[:-4] for name in self._names if name.endswith(".shp")), None)
         if self._stem is None:
@@ -55,6 +62,10 @@ class Archive:
         with self._open(".dbf") as table:
             return _read_table_header(table)[2]
 
+    def layout(self) -> Layout:
+        """The layout, for which only the archive's directory and a few headers are read."""
+        return Layout(self.fields(), self.encoding(), self.text(".prj"))
+
     def blocks(self, block_bytes: int) -> Iterator[tuple[list[bytes], list[bytes]]]:
         """Undecoded attribute and shape records, about `block_bytes` at a time; deleted records are skipped."""
         with self._open(".dbf") as table, self._open(".shp") as geometry:

@@ -4,9 +4,10 @@ A zip archive cannot be split, so one task unpacks it, but only into raw records
 cluster before the costly part, decoding and assembling polygons. Spark limits an archive to 2 GB.
 """
 
-import json
+import io
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hexastat.functions.expressions import quoted
 from hexastat.functions.geometry import LAMBERT_93, OUTLINE_TYPE, WGS84
 from hexastat.kernels.rings import outlines_to_arrow
-from hexastat.kernels.shapefile import Archive, Field, decode_attribute, decode_polygons
+from hexastat.kernels.shapefile import Archive, Layout, decode_attribute, decode_polygons
+from hexastat.storage.files import Location
 
 GEOMETRY = "geometry"
 
@@ -31,16 +33,20 @@ _SRID_BY_PATTERN = {
 def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None) -> DataFrame:
     """Read the first shapefile of each archive at `path`: its attributes, and its outlines as `geometry`.
 
-    The encoding and, unless `srid` is given, the coordinate system come from the archives, which must agree.
+    The encoding and, unless `srid` is given, the coordinate system come from the headers of the first archive.
+    Any other that disagrees fails the job that reads it.
     """
     archives = spark.read.format("binaryFile").load(path).select("content")
-    fields, encoding, projection = _layout(archives, path)
+    fields, encoding, projection = layout = _first_layout(archives, path)
     srid = srid or srid_of(projection)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                for block in Archive(content.as_py()).blocks(_BLOCK_BYTES):
+                archive = Archive(io.BytesIO(content.as_py()))
+                if archive.layout() != layout:
+                    raise ValueError(f"All the archives of {path} must have the same layout")
+                for block in archive.blocks(_BLOCK_BYTES):
                     yield pa.record_batch([pa.array(part, pa.binary()) for part in block], ["record", "shape"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,19 +59,12 @@ def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None) ->
     return archives.mapInArrow(unpack, "record binary, shape binary").hint("rebalance").mapInArrow(decode, schema)
 
 
-def _layout(archives: DataFrame, path: str) -> tuple[list[Field], str, str]:
-    """The attributes, encoding and projection text that all the archives share."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            opened = (Archive(content.as_py()) for content in batch["content"])
-            yield pa.record_batch({"layout": [json.dumps([a.fields(), a.encoding(), a.text(".prj")]) for a in opened]})
-
-    least, greatest = archives.mapInArrow(describe, "layout string").selectExpr("min(layout)", "max(layout)").first()
-    if least is None or least != greatest:
-        raise ValueError(f"{path} must hold at least one archive, and all must have the same layout")
-    fields, encoding, projection = json.loads(least)
-    return [Field(*field) for field in fields], encoding, projection
+def _first_layout(archives: DataFrame, path: str) -> Layout:
+    uris = archives.inputFiles()
+    if not uris:
+        raise ValueError(f"{path} must hold at least one archive")
+    with Location(archives.sparkSession, unquote(min(uris))).open() as file:
+        return Archive(file).layout()
 
 
 def srid_of(projection: str) -> int:

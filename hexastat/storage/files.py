@@ -1,6 +1,8 @@
 """Small files and folder listings through Hadoop, so that every path Spark can reach works."""
 
+import io
 import uuid
+from typing import Any, BinaryIO
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,10 @@ class Location:
         finally:
             stream.close()
 
+    def open(self) -> BinaryIO:
+        """A file of any size, of which only the parts that are read are fetched."""
+        return io.BufferedReader(_SeekableFile(self._file_system.open(self._path), self.size()))
+
     def create(self, text: str) -> None:
         """Make a new small file appear whole or not at all."""
         folder, _, name = self.path.rpartition("/")
@@ -58,3 +64,33 @@ class Location:
         self._file_system.mkdirs(child._path)
         self._file_system.deleteOnExit(child._path)
         return child
+
+
+class _SeekableFile(io.RawIOBase):
+    """A Hadoop input stream as a Python file."""
+
+    def __init__(self, stream: Any, size: int):
+        self._stream, self._size = stream, size
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._stream.getPos(), io.SEEK_END: self._size}[whence]
+        if not 0 <= position <= self._size:
+            raise OSError(f"No byte {position} in a file of {self._size}")
+        self._stream.seek(position)
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()

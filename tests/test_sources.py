@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from hexastat.kernels.shapefile import Field, decode_attribute
@@ -136,6 +137,19 @@ def test_shapefile_attributes_are_typed_and_holes_find_their_shell(spark, tmp_pa
     assert second == [None] * 6
 
 
+def test_archives_must_be_there_and_agree(spark, tmp_path):
+    folder = tmp_path / "régions à 100%"
+    folder.mkdir()
+    with pytest.raises(ValueError, match="at least one archive"):
+        read_shapefiles(spark, str(folder))
+    for name in "ab":
+        write_archive(folder / f"{name}.zip", [("NOM", "C", 12, 0)], [(name, [square(0, 0)[::-1]])] * 500)
+    assert Counter(row.NOM for row in read_shapefiles(spark, str(folder)).collect()) == {"a": 500, "b": 500}
+    write_archive(folder / "c.zip", [("CODE", "C", 12, 0)], [("c", [])])
+    with pytest.raises(PythonException, match="same layout"):
+        read_shapefiles(spark, str(folder)).collect()
+
+
 def decoded(data_type, values, encoding="utf-8"):
     records = pa.array([b" " + value.encode(encoding).ljust(12) + b"next" for value in values], pa.binary())
     return decode_attribute(records, Field("name", data_type, 1, 13), encoding).to_pylist()

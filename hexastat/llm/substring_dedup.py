@@ -81,13 +81,15 @@ def repeated_spans(
     shared = stored(join_counted(walks, buckets, ["minimizer"], "walks").drop("walks"))
 
     walk_keys = ["minimizer", "label", "edges", "branches"]
-    first_walks = stored(_first_occurrences(shared, walk_keys))
-    forks = first_walks.where("branches").select(*_SOURCE, "source_start", "edges").toDF(*_TEXT, "start", "length")
+    traced = join_counted(shared, stored(_first_occurrences(shared, walk_keys)), walk_keys, "occurrences")
+    traced = stored(traced.where("source < id OR branches").drop("minimizer", "label", "branches", "occurrences"))
+    # Every occurrence in a walk's first document is opened: each may hold edges that an earlier document has.
+    forks = traced.where("source = id").selectExpr(*_TEXT, "start", "edges AS length")
     edges = _read_ranges(texts, forks, partial(_edges, k=window), "id long, version long, start int, label long")
     first_edges = stored(_first_occurrences(edges, ["label"]).where("occurrences > 1"))
 
     piece = *_TEXT, "start", *_SOURCE, "source_start"
-    repeated_walks = join_counted(shared, first_walks, walk_keys, "occurrences").selectExpr(*piece, "edges")
+    repeated_walks = traced.selectExpr(*piece, "edges")
     repeated_edges = join_counted(edges, first_edges, ["label"], "occurrences").selectExpr(*piece, "1 AS edges")
     pieces = stored(repeated_walks.union(repeated_edges).where("source < id"))
     paths = stored(_compacted(pieces, window))
@@ -106,7 +108,7 @@ def _first_occurrences(occurrences: DataFrame, keys: list[str]) -> DataFrame:
 
 def _read_ranges(texts: DataFrame, wanted: DataFrame, read: Callable[..., Columns], schema: str) -> DataFrame:
     """Bring the `wanted` ranges of each document to its text, and store what `read` finds there."""
-    requests = wanted.groupBy(*_TEXT).agg(*named(ranges="collect_list(struct(start, length))"))
+    requests = wanted.groupBy(*_TEXT).agg(*named(ranges="collect_set(struct(start, length))"))
     return stored(flat_map_texts(texts.join(per_document(requests), _TEXT), read, schema))
 
 

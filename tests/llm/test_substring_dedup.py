@@ -47,6 +47,14 @@ def test_different_texts_under_one_id_each_lose_their_own_passages(spark):
     assert_rows([(doc_id, words(text), *counts) for doc_id, text, *counts in found], by_brute_force(rows, 7))
 
 
+def test_a_text_that_repeats_itself_loses_every_occurrence_of_a_borrowed_passage(spark):
+    rows = [(seed, prose(seed, 50 + 3 * seed)) for seed in range(12)]
+    rows += [(100 + seed, f"{prose(-seed - 50, 60)} {text} {prose(seed + 200, 60)} " * 3) for seed, text in rows]
+    rows += [(doc_id, f"{text} revised") for doc_id, text in rows[-3:]]
+    found = rows_of(drop_repeated_spans(texts(spark, rows)))
+    assert_rows([(doc_id, words(text), *counts) for doc_id, text, *counts in found], by_brute_force(rows, 50))
+
+
 def test_a_passage_is_one_path_and_goes_only_if_its_source_agrees(spark, monkeypatch):
     passage = prose(0, 300)
     rows = [(1, f"x y {passage} z"), (2, f"a\nb c {passage}\n\nd\te"), (3, prose(0, 49)), (4, prose(0, 50))]

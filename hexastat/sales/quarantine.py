@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexastat.functions.parsing import iso_date, number
-from hexastat.sales.consolidation import NUMERIC_COLUMNS, typed_lines
+from hexastat.sales.consolidation import NUMERIC_COLUMNS
 
 VALID = "valid"
 
@@ -25,4 +25,7 @@ def with_status(dvf: DataFrame) -> DataFrame:
 def split_lines(dvf: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid lines, typed, and all the others, unchanged and with their `statut`."""
     lines = with_status(dvf)
-    return typed_lines(lines.where(f"statut = '{VALID}'").drop("statut")), lines.where(f"statut != '{VALID}'")
+    # The status has vouched for these texts, so they need not be matched against their patterns again.
+    types = {"date_mutation": "date", **dict.fromkeys(NUMERIC_COLUMNS, "double")}
+    typed = {name: F.col(name).try_cast(data_type) for name, data_type in types.items()}
+    return lines.where(f"statut = '{VALID}'").drop("statut").withColumns(typed), lines.where(f"statut != '{VALID}'")

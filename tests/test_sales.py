@@ -12,10 +12,11 @@ from hexastat.concurrency import map_concurrently
 from hexastat.geography.communes import communes
 from hexastat.geography.sql import COMMUNE_BORDERS, COMMUNES
 from hexastat.sales import jobs, neighbourhood, sql
-from hexastat.sales.consolidation import home_sales, sales_table
+from hexastat.sales.consolidation import home_sales, sales_table, typed_lines
 from hexastat.sales.geocoding import geocoded_sales
 from hexastat.sales.incremental import apply_delivery, catch_up, refresh_vintages
 from hexastat.sales.market import estimated_parcels
+from hexastat.sales.quarantine import split_lines
 from hexastat.storage.scratch import materialize
 from tests.registers import code_list, entity, line, register
 from tests.support import assert_rows, frame, groups_of, rows_of
@@ -246,3 +247,13 @@ def test_price_map_equals_a_breadth_first_fill(spark, data_dir, duck):
     assert_rows(
         rows_of(jobs.commune_price_fill(spark, data_dir)), [(code, *priced.get(code, (None, None))) for code in codes]
     )
+
+
+def test_valid_lines_are_typed_and_bad_ones_kept_as_they_came(spark):
+    # The faulty values are made up for the test.
+    valid = [line("a"), line("b", surface=" -1.50 ", rooms=None, date_mutation=None)]
+    faulty = [line(None, surface="x"), line("c", date_mutation="2021-02-30"), line("d", surface="1e5")]
+    typed, bad = split_lines(register(spark, valid + faulty))
+    expected = typed_lines(register(spark, valid))
+    assert typed.dtypes == expected.dtypes and rows_of(typed) == rows_of(expected)
+    assert rows_of(bad, "statut", "surface_reelle_bati") == [("bad_date", "50"), ("bad_number", "1e5"), ("no_id", "x")]

@@ -6,35 +6,50 @@ _QUERIES_AT_ONCE = 2048
 _MAX_OPEN_NODES = 250_000
 
 
+def _by_point(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that brings equal points together and, in that order, how many equal ones precede each."""
+    order = np.lexsort(points[::-1])
+    ordered, steps = points.take(order, axis=1), np.arange(len(order))
+    is_new = np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0))
+    return order, steps - np.maximum.accumulate(steps * is_new)
+
+
 class KdTree:
     """A balanced k-d tree over an `(axes, points)` array, built to answer searches for `k` neighbours."""
 
     def __init__(self, points: np.ndarray, k: int):
-        count = points.shape[1]
-        self.k = min(k, count)
+        self.size = points.shape[1]
+        self.k = min(k, self.size)
+        # Of a crowd on one point, only the first k can ever be chosen.
+        together, earlier = _by_point(points)
+        eligible = together[earlier < k]
+        points, count = points.take(eligible, axis=1), len(eligible)
         depth = max(count // max(k, 8), 1).bit_length() - 1
         ranks = np.argsort(np.argsort(points, axis=1), axis=1)
         order = np.arange(count)
         self.boxes = []
         for level in range(depth + 1):
             limits = (np.arange((1 << level) + 1) * count) >> level
-            low = np.minimum.reduceat(points[:, order], limits[:-1], axis=1)
-            high = np.maximum.reduceat(points[:, order], limits[:-1], axis=1)
+            ordered = points.take(order, axis=1)
+            low, high = (end.reduceat(ordered, limits[:-1], axis=1) for end in (np.minimum, np.maximum))
             self.boxes.append((low, high))
             node = np.repeat(np.arange(1 << level), np.diff(limits))
-            widest_axis = np.argmax(high - low, axis=0)[node]
-            order = order[np.argsort(node * count + ranks[widest_axis, order])]
+            widest_axis = np.argmax(high - low, axis=0)
+            order = order[np.argsort(node * count + ranks.take(widest_axis[node] * count + order))]
         # Leaves differ in size by at most one; the spare slot holds a point at infinity.
         slots = limits[:-1, None] + np.arange(np.diff(limits).max())
-        self.leaf_members = order[np.minimum(slots, count - 1)]
-        self.leaf_points = np.where(slots < limits[1:, None], points[:, self.leaf_members], np.inf)
+        members = order[np.minimum(slots, count - 1)]
+        self.leaf_members = eligible[members]
+        self.leaf_points = np.where(slots < limits[1:, None], points.take(members, axis=1), np.inf)
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and squared distances of the `self.k` nearest points, query after query.
 
         Among points at the same distance, the lowest position wins. Equal queries share one search.
         """
-        distinct, same = np.unique(queries, axis=1, return_inverse=True)
+        together, earlier = _by_point(queries)
+        distinct, same = queries.take(together[earlier == 0], axis=1), np.empty_like(together)
+        same[together] = np.cumsum(earlier == 0) - 1
         parts = np.array_split(distinct, distinct.shape[1] // _QUERIES_AT_ONCE + 1, axis=1)
         positions, distances = (found.reshape(-1, self.k)[same].ravel() for found in self._search_parts(parts))
         return positions, distances
@@ -48,17 +63,18 @@ class KdTree:
         reach = self._first_reach(queries)
         query, node = np.arange(count), np.zeros(count, dtype=np.int64)
         for level in range(1, len(self.boxes)):
-            query, node = np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
-            in_reach = self._box_distances(queries[:, query], level, node) <= reach[query]
+            query, node = np.repeat(query, 2), np.repeat(2 * node, 2)
+            node[1::2] += 1
+            in_reach = np.flatnonzero(self._box_distances(queries.take(query, axis=1), level, node) <= reach[query])
             query, node = query[in_reach], node[in_reach]
             if len(query) > _MAX_OPEN_NODES and count > 1:
                 return self._search_parts(np.array_split(queries, 2, axis=1))
-        distances = self._leaf_distances(queries[:, query], node)
+        distances = self._leaf_distances(queries.take(query, axis=1), node)
         visit, slot = np.nonzero(distances <= reach[query, None])
         query, positions, distances = query[visit], self.leaf_members[node[visit], slot], distances[visit, slot]
         # Query, distance and position make one integer key, which sorts much faster than three.
         _, closeness = np.unique(distances, return_inverse=True)
-        ranking = np.argsort((query * len(distances) + closeness) * self.leaf_members.size + positions)
+        ranking = np.argsort((query * len(distances) + closeness) * self.size + positions)
         best = ranking[(np.searchsorted(query, np.arange(count))[:, None] + np.arange(self.k)).ravel()]
         return positions[best], distances[best]
 
@@ -74,7 +90,8 @@ class KdTree:
         return np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
 
     def _box_distances(self, queries: np.ndarray, level: int, node: np.ndarray) -> np.ndarray:
-        return sum((q - np.clip(q, low[node], high[node])) ** 2 for q, low, high in zip(queries, *self.boxes[level]))
+        sides = zip(queries, *self.boxes[level])
+        return sum((q - np.minimum(np.maximum(q, low[node]), high[node])) ** 2 for q, low, high in sides)
 
     def _leaf_distances(self, queries: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        return sum((q[:, None] - points[leaf]) ** 2 for q, points in zip(queries, self.leaf_points))
+        return sum((q[:, None] - points.take(leaf, axis=0)) ** 2 for q, points in zip(queries, self.leaf_points))

@@ -1,13 +1,13 @@
 """Exact k-nearest-neighbour joins in at most two searches, however far the neighbours are.
 
-1. Candidates on one point are cut to the k that could ever be chosen, and space is cut into tiles that hold a
-   bounded number of the rest.
+1. Space is cut into tiles that hold a bounded number of points. If crowds on one point still swell a tile, they
+   are cut beforehand to the k candidates that could ever be chosen.
 2. Every row searches its own tile. The rows of a busy tile are dealt into slices of bounded size, each with a
    copy of the tile's candidates, so neither a dense city nor a crowd on one point weighs on one task.
 3. The few rows whose answer could lie across a border also search each tile within their reach.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,44 +24,65 @@ from hexastat.operators.skew import look_up
 from hexastat.operators.tiles import SAFETY, TILE_SIZE, Space, Tiling, Workload
 from hexastat.storage.scratch import materialize
 
+# Works row by row: it may add columns and replace `nearest`, and passes on all the others.
+Summary = Callable[[DataFrame], DataFrame]
+
 
 def with_nearest(
-    rows: DataFrame, candidates: DataFrame, space: Space, fields: Sequence[str], k: int, tile_size: int = TILE_SIZE
+    rows: DataFrame,
+    candidates: DataFrame,
+    space: Space,
+    fields: Sequence[str],
+    k: int,
+    tile_size: int = TILE_SIZE,
+    summarize: Summary = lambda found: found,
 ) -> DataFrame:
     """Add `nearest`: the `k` closest candidates, as structs of `squared_distance` and their `fields`.
 
     The array is sorted by distance, then by `fields`, which break ties. It is shorter if there are fewer
-    candidates, and empty for a row without coordinates. `tile_size` never changes the result.
+    candidates, and empty for a row without coordinates. `tile_size` never changes the result. `summarize` is
+    applied to each row as soon as its array is final, so that what it leaves out is never stored.
 
     Both inputs are read more than once; materialize them first if they are costly.
     """
-    usable = candidates.select(*space.place, *fields).dropna(subset=space.place)
-    offered = top_per_group(usable, space.place, ", ".join(fields), k)
-    search = _Search(space, list(fields), k, slice_size=tile_size // 2)
+    search = _Search(space, list(fields), k, tile_size, summarize)
 
     def as_one_tile(df: DataFrame) -> DataFrame:
         return df.withColumn("_tile", F.expr(space.whole()))
 
-    workload = Workload.measure(as_one_tile(rows), as_one_tile(usable), space, search.slice_size)
-    if workload.most_candidates > tile_size and (tiling := Tiling.fit(usable, space, tile_size)).depth > 0:
-        found = search.across_tiles(rows, offered, tiling)
-    else:
-        found = search.in_tiles(as_one_tile(rows), as_one_tile(offered), workload)
-    return found.select(*rows.columns, "nearest")
+    asking, offered = as_one_tile(rows), as_one_tile(search.usable(candidates))
+    workload = Workload.measure(asking, asking if rows is candidates else offered, space, tile_size)
+    if workload.most_candidates > tile_size and (tiling := Tiling.fit(offered, space, tile_size)).depth > 0:
+        return search.across_tiles(rows, candidates, tiling)
+    return summarize(search.in_tiles(asking, search.without_crowds(offered, workload), workload).drop("_tile"))
 
 
 def with_nearest_others(
-    rows: DataFrame, space: Space, identifier: str, value: str, k: int, tile_size: int = TILE_SIZE
+    rows: DataFrame,
+    space: Space,
+    identifier: str,
+    value: str,
+    k: int,
+    tile_size: int = TILE_SIZE,
+    kept: str = "nearest",
 ) -> DataFrame:
     """Add `nearest`, the `k` closest other rows, and `nearest_mean`, the mean of their non-null `value`.
 
-    `identifier` must be unique within a space; the least one wins a tie.
+    `identifier` must be unique within a space; the least one wins a tie. A caller that needs less than the whole
+    of `nearest` gives in `kept` the SQL expression that is to take its place.
     """
-    found = with_nearest(rows, rows, space, [identifier, value], k + 1, tile_size)
     others = f"slice(filter(nearest, other -> other.{identifier} != {identifier}), 1, {k})"
-    known = f"array_compact(nearest.{value})"
-    mean = f"try_divide(aggregate({known}, 0D, (total, one) -> total + one), size({known}))"
-    return found.withColumn("nearest", F.expr(others)).withColumn("nearest_mean", F.expr(mean))
+    mean = "try_divide(aggregate(_known, 0D, (total, one) -> total + one), size(_known))"
+
+    def summarize(found: DataFrame) -> DataFrame:
+        return (
+            found.withColumn("nearest", F.expr(others))
+            .withColumn("_known", F.expr(f"array_compact(nearest.{value})"))
+            .withColumns({"nearest": F.expr(kept), "nearest_mean": F.expr(mean)})
+            .drop("_known")
+        )
+
+    return with_nearest(rows, rows, space, [identifier, value], k + 1, tile_size, summarize)
 
 
 @dataclass(frozen=True)
@@ -71,13 +92,25 @@ class _Search:
     space: Space
     fields: list[str]
     k: int
-    slice_size: int
+    tile_size: int
+    summarize: Summary
+
+    def usable(self, candidates: DataFrame, *more: str) -> DataFrame:
+        """The candidates that have a place, with only the columns that the search reads and `more`."""
+        return candidates.select(*self.space.place, *self.fields, *more).dropna(subset=self.space.place)
+
+    def without_crowds(self, candidates: DataFrame, workload: Workload) -> DataFrame:
+        """Keep `k` candidates of each point if some tile is far over its size; else that shuffle is spared."""
+        if workload.most_candidates <= 2 * self.tile_size:
+            return candidates
+        return materialize(top_per_group(candidates, self.space.place, ", ".join(self.fields), self.k))
 
-    def in_tiles(self, rows: DataFrame, candidates: DataFrame, workload: Workload | None = None) -> DataFrame:
+    def in_tiles(self, rows: DataFrame, candidates: DataFrame, workload: Workload) -> DataFrame:
         """Add `nearest`, looking only at the candidates with the same `_tile` as the row."""
         axes, fields, k = list(self.space.axes), self.fields, self.k
 
         def search(points: pa.Table, offered: pa.Table) -> pa.Table:
+            offered = offered.drop_columns(["_tile", "_slice"])
             offered = offered.sort_by([(field, "ascending") for field in fields], null_placement="at_start")
             queries = coordinates(points, axes)
             is_placed = ~np.isnan(queries).any(axis=0)
@@ -91,24 +124,31 @@ class _Search:
 
         neighbour = StructType([StructField("squared_distance", DoubleType()), *(candidates.schema[f] for f in fields)])
         schema = StructType([*rows.schema, StructField("nearest", ArrayType(neighbour.toNullable()))])
-        workload = workload or Workload.measure(rows, candidates, self.space, self.slice_size)
         return workload.apply(rows, candidates, search, schema)
 
     def across_tiles(self, rows: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
         """Add `nearest` from each row's own tile and, where that may not be all, from the others within reach."""
-        place, candidates = self.space.place, materialize(tiling.assign(candidates))
+        if rows is candidates:
+            asking = offered = materialize(tiling.assign(rows))
+        else:
+            asking, offered = tiling.assign(rows), materialize(tiling.assign(self.usable(candidates)))
+        workload = Workload.measure(asking, offered, self.space, self.tile_size)
+        place, candidates = self.space.place, self.without_crowds(self.usable(offered, "_tile"), workload)
         radius = f"sqrt(get(nearest, {self.k - 1}).squared_distance) * {double_literal(SAFETY)}"
         unplaced = " OR ".join(f"{column} IS NULL" for column in place)
-        at_home = materialize(
-            self.in_tiles(tiling.assign(rows), candidates)
+        found = (
+            self.in_tiles(asking.select(*rows.columns, "_tile"), candidates, workload)
             .withColumn("_radius", F.expr(radius))
             .withColumn("_settled", F.expr(f"{unplaced} OR {self.space.holds_ball('_tile', '_radius')}"))
+            .withColumn("_so_far", F.expr("if(_settled, NULL, struct(_tile, _radius, nearest))"))
         )
-        unsettled = at_home.where("NOT _settled")
+        at_home = materialize(self.summarize(found.drop("_tile", "_radius")))
+        unsettled = materialize(at_home.where("NOT _settled").select(*rows.columns, "_so_far.*"))
         boxes = materialize(tiling.boxes(candidates))
         balls = self._with_sure_radius(unsettled.select(*place, "_tile", "_radius").distinct(), boxes)
         visits = tiling.reached(balls.withColumnRenamed("_tile", "_home"), boxes).where("_tile != _home")
-        abroad = self.in_tiles(materialize(visits.drop("_home")), candidates)
+        visits = materialize(visits.drop("_home"))
+        abroad = self.in_tiles(visits, candidates, Workload.measure(visits, visits, self.space, self.tile_size))
 
         met = abroad.selectExpr(*place, "_radius", "explode(nearest) AS _neighbour")
         met = met.where("sqrt(_neighbour.squared_distance) <= _radius")
@@ -116,7 +156,8 @@ class _Search:
         best = materialize(best.groupBy(*place).agg(*named(_abroad="collect_list(_neighbour)")))
         merged = F.expr(f"slice(sort_array(concat(nearest, coalesce(_abroad, array()))), 1, {self.k})")
         completed = look_up(unsettled, best, place, spread_by=rows.columns).withColumn("nearest", merged)
-        return at_home.where("_settled").unionByName(completed.drop("_abroad"))
+        settled = at_home.where("_settled").drop("_settled", "_so_far")
+        return settled.unionByName(self.summarize(completed.select(*rows.columns, "nearest")))
 
     def _with_sure_radius(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
         """Give a `_radius` to points whose tile has under `k` candidates: that of the smallest cell with enough."""

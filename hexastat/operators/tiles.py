@@ -156,8 +156,12 @@ class Workload:
     @classmethod
     def measure(cls, rows: DataFrame, candidates: DataFrame, space: Space, slice_size: int) -> "Workload":
         """Count both sides, for slices of at most about `slice_size` rows."""
-        both = rows.selectExpr(*space.tile, "true AS _asks").union(candidates.selectExpr(*space.tile, "false"))
-        sizes = named(_slices=f"ceil(count_if(_asks) / {slice_size})", _candidates="count_if(NOT _asks)")
+        if rows is candidates:
+            both, asking, offered = rows, "count(*)", "count(*)"
+        else:
+            both = rows.selectExpr(*space.tile, "true AS _asks").union(candidates.selectExpr(*space.tile, "false"))
+            asking, offered = "count_if(_asks)", "count_if(NOT _asks)"
+        sizes = named(_slices=f"ceil({asking} / {slice_size})", _candidates=offered)
         overall = "struct(max(_candidates), max(_slices), sum(_slices))"
         tiles, totals = materialize_and_measure(both.groupBy(*space.tile).agg(*sizes), overall)
         return cls(space, tiles, *(total or 0 for total in totals))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hexastat.sales.consolidation import SALE_KEY, describe_transfers, home_sales, placed_sales, summarize_transfers
 from hexastat.sales.neighbourhood import with_neighbour_price
+from hexastat.session import UNSORTED_WRITES, defaults
 from hexastat.storage.scratch import materialize
 from hexastat.storage.table import Notes, Table
 
@@ -104,11 +105,17 @@ def republish(sales: Table, published: Table) -> list[int]:
     notes = {name: sales.notes().get(name, {}) for name in ("lines", "revisions")}
     now, before = notes["revisions"], published.notes().get("revisions", {})
     stale = sorted(int(vintage) for vintage in now | before if now.get(vintage) != before.get(vintage))
-    if not before:
-        published.write(with_neighbour_price(materialize(sales.read())), "millesime", notes)
-    elif stale:
-        changed = materialize(sales.read().where(F.col("millesime").isin(_first_days(stale))))
-        published.replace_partitions(with_neighbour_price(changed), _first_days(stale), notes)
+
+    def with_prices(rows: DataFrame) -> DataFrame:
+        # The search reads its sales several times, and pending changes would be applied anew each time.
+        return with_neighbour_price(materialize(rows) if sales.version().upserts else rows)
+
+    with defaults(sales.spark, UNSORTED_WRITES):
+        if not before:
+            published.write(with_prices(sales.read()), "millesime", notes)
+        elif stale:
+            changed = sales.read().where(F.col("millesime").isin(_first_days(stale)))
+            published.replace_partitions(with_prices(changed), _first_days(stale), notes)
     return stale
 
 

@@ -21,9 +21,10 @@ def with_neighbour_price(sales: DataFrame, k: int = 5, among: str = "true", tile
     price alone. `sales` is read several times and should be a stored table.
     """
     searched = sales.where(among).select(*SALE_KEY, *VINTAGE_MAP.axes, "prix_m2").dropna(subset=VINTAGE_MAP.place)
-    found = with_nearest_others(searched, VINTAGE_MAP, "id_mutation", "prix_m2", k, tile_size)
-    found = found.selectExpr(*SALE_KEY, "size(nearest) AS nb_voisins", f"nearest_mean AS prix_m2_knn_{k}")
-    joined = sales.join(found, list(SALE_KEY), "left")
+    found = with_nearest_others(searched, VINTAGE_MAP, "id_mutation", "prix_m2", k, tile_size, kept="size(nearest)")
+    found = found.selectExpr(*SALE_KEY, "nearest AS nb_voisins", f"nearest_mean AS prix_m2_knn_{k}")
+    # The id comes first: a join sorts much faster on a first key that tells its rows apart.
+    joined = sales.join(found, ["id_mutation", "millesime"], "left")
     return joined.selectExpr(*sales.columns, "coalesce(nb_voisins, 0) AS nb_voisins", f"prix_m2_knn_{k}")
 
 

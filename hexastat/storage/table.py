@@ -79,8 +79,8 @@ class Table:
         rows = self._scan(version.folders, StructType.fromJson(version.schema))
         if not version.upserts:
             return rows
-        changes = self._latest_changes(version)
-        untouched = join_null_safe(rows, changes.select(*version.keys), version.keys, "left_anti")
+        changes, touched = self._latest_changes(version), self._scan(version.upserts, rows.schema)
+        untouched = join_null_safe(rows, touched.select(*version.keys), version.keys, "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version"))
 
     def write(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> "Table":

@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 from hexastat.functions.sphere import space_position
 from hexastat.kernels.kdtree import KdTree
 from hexastat.kernels.ranges import Bundles, count_in_range
+from hexastat.operators import neighbours
 from hexastat.operators.grid import join_within_boxes
 from hexastat.operators.neighbours import with_nearest, with_nearest_others
 from hexastat.operators.proximity import chain_clusters, count_within, tile_findings
 from hexastat.operators.tiles import GLOBE, Space, Tiling
-from tests.support import assert_rows, frame, groups_of, rows_of
+from hexastat.storage.scratch import materialize
+from tests.support import assert_rows, frame, groups_of, physical_plan, rows_of
 
 POINTS = "id string, year int, x double, y double"
 PLANE = Space(["x", "y"], by=["year"])
@@ -110,6 +112,31 @@ def test_searches_across_tiles_are_exact(spark):
         assert list(map(tuple, nearest)) == nearest_by_brute_force(tuple(row), candidates, 4)
 
 
+def scattered_points(spark, count):
+    return spark.range(count).selectExpr("string(id)", "1 AS year", "hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS y")
+
+
+def test_candidates_are_ranked_beforehand_only_if_a_crowd_swells_their_tile(spark, monkeypatch):
+    points = scattered_points(spark, 300)
+    assert "Window" not in physical_plan(with_nearest(points, points, PLANE, ["id"], 3))
+
+    stored = []
+    monkeypatch.setattr(neighbours, "materialize", lambda df: stored.append(df) or df)
+    crowd = points.selectExpr("id", "year", "0D AS x", "0D AS y")
+    found = with_nearest(crowd, crowd, PLANE, ["id"], 3, tile_size=100)
+    assert [df.count() for df in stored] == [3] and rows_of(found, "nearest.id") == [(["0", "1", "10"],)] * 300
+
+
+def test_lists_that_are_only_summarized_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbours, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    points = scattered_points(spark, 3000).selectExpr("*", "2 AS value")
+    found = with_nearest_others(points, PLANE, "id", "value", 3, tile_size=1500, kept="size(nearest)")
+    assert rows_of(found, "nearest", "nearest_mean") == [(3, 2.0)] * 3000
+    lists = [df.where("to_json(struct(*)) LIKE '%squared_distance%'").count() for df in stored]
+    assert 0 < max(lists) < 600
+
+
 def test_tiles_stay_small_around_a_dense_town(spark):
     town = "if(id % 3 = 0, 1e-4, 5)"
     points = spark.range(60_000).selectExpr("1 AS year", f"2 + randn(1) * {town} AS x", f"46 + randn(2) * {town} AS y")

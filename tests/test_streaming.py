@@ -104,6 +104,30 @@ def test_each_file_is_loaded_once_and_a_malformed_one_never(spark, tmp_path, war
     assert rows_of(table.read()) == [("", "2022"), ("a", "2021"), ("a", "2021"), (quoted, "2022")]
 
 
+def test_lines_are_stored_by_vintage_without_being_held_for_a_sort(spark, warehouse, deliver):
+    plans = []
+
+    def plan_a_write(session):
+        plans.append(session.sql("EXPLAIN INSERT INTO by_vintage SELECT id, id % 3 FROM range(9)").first()[0])
+
+    class PlansItsWrites(Table):
+        def append(self, rows, *args):
+            plan_a_write(rows.sparkSession)
+            return super().append(rows, *args)
+
+    # More vintages than a task keeps files open for.
+    lines = register(spark, [line(str(number), millesime=1990 + number % 40) for number in range(80)])
+    spark.sql("CREATE TABLE by_vintage (id bigint, millesime bigint) USING parquet PARTITIONED BY (millesime)")
+    try:
+        stored = deliver(lines, tables.keep_raw_lines, PlansItsWrites(spark, warehouse.table("dvf", RAW).path))
+        plan_a_write(spark)
+    finally:
+        spark.sql("DROP TABLE by_vintage")
+    in_the_stream, afterwards = plans
+    assert "WriteFiles" in in_the_stream and "Sort " not in in_the_stream and "Sort " in afterwards
+    assert rows_of(stored) == rows_of(lines)
+
+
 def test_lines_reach_the_published_sales_after_a_stop_between_layers(spark, tmp_path, warehouse, monkeypatch):
     commune_table = communes(code_list(spark, [entity("01004", code_departement="01")]))
     first = [line("untouched", millesime=2019), line("only one", millesime=2020), line("a"), line("neighbour")]

@@ -24,6 +24,9 @@ from hexastat.operators.skew import look_up
 from hexastat.operators.tiles import SAFETY, TILE_SIZE, Space, Tiling, Workload
 from hexastat.storage.scratch import materialize
 
+# A task holds all that it finds for one slice, so the more neighbours are asked for, the smaller tiles and slices are.
+NEIGHBOURS_PER_SLICE = 500_000
+
 # Works row by row: it may add columns and replace `nearest`, and passes on all the others.
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -45,6 +48,7 @@ def with_nearest(
 
     Both inputs are read more than once; materialize them first if they are costly.
     """
+    tile_size = min(tile_size, max(NEIGHBOURS_PER_SLICE // k, k))
     search = _Search(space, list(fields), k, tile_size, summarize)
 
     def as_one_tile(df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from hexastat.operators.tiles import Workload
 from hexastat.session import create_session
 from hexastat.sources.raw import raw_tables
 from hexastat.storage.warehouse import WAREHOUSE_SETTING, Warehouse
@@ -58,3 +59,20 @@ def warehouse(spark, tmp_path):
     spark.conf.set(WAREHOUSE_SETTING, str(tmp_path / "warehouse"))
     yield Warehouse.of_session(spark)
     spark.conf.unset(WAREHOUSE_SETTING)
+
+
+@pytest.fixture
+def small_searches(monkeypatch):
+    """Fail any task that holds more than 550,000 neighbours at once."""
+    apply = Workload.apply
+
+    def apply_watched(workload, rows, candidates, search, schema):
+        def watched(points, offered):
+            found = search(points, offered)
+            if (held := sum(len(lists.values) for lists in found["nearest"].chunks)) > 550_000:
+                raise MemoryError(f"{held} neighbours at once")
+            return found
+
+        return apply(workload, rows, candidates, watched, schema)
+
+    monkeypatch.setattr(Workload, "apply", apply_watched)

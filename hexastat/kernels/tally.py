@@ -1,6 +1,6 @@
 """Sum weights per group and label in one bounded batch of rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,22 +9,48 @@ import pyarrow.compute as pc
 from hexastat.kernels.batches import number_groups, number_values
 
 
+def _names(label_by_value: Mapping[str, str]) -> pa.Array:
+    return pa.array([*dict.fromkeys(label_by_value.values()), None], pa.string())
+
+
+def labelled(
+    batches: Iterable[pa.RecordBatch], labels: Mapping[str, Mapping[str, str] | None]
+) -> Iterator[pa.RecordBatch]:
+    """Unpack the `_values` of each batch as it arrives, so that rows wait for their tally as small label numbers.
+
+    A column without a mapping keeps its values.
+    """
+
+    def look_up_table(label_by_value: Mapping[str, str]) -> tuple[pa.Array, np.ndarray]:
+        names = _names(label_by_value)
+        numbers = pc.index_in(pa.array([*label_by_value.values(), None], pa.string()), names).to_numpy()
+        return pa.array(label_by_value.keys(), pa.string()), numbers.astype(np.min_scalar_type(len(names)))
+
+    tables = [None if mapping is None else look_up_table(mapping) for mapping in labels.values()]
+    for batch in filter(len, batches):
+        numbers, values = number_values(pa.chunked_array([pc.list_flatten(batch["_values"])]))
+        # The columns of a received batch share one buffer, which stays whole unless those that are kept are copied.
+        columns = {name: pa.concat_arrays([batch[name]]) for name in batch.schema.names if name != "_values"}
+        for place, (value, table) in enumerate(zip(numbers.reshape(len(batch), -1).T, tables)):
+            if table is None:
+                columns[f"_label_{place}"] = values.take(value)
+                continue
+            known, label_numbers = table
+            entry = pc.index_in(values, known.cast(values.type)).fill_null(len(known))
+            columns[f"_label_{place}"] = label_numbers[entry.to_numpy()].take(value)
+        yield pa.record_batch(columns)
+
+
 def _numbered_labels(
     rows: pa.Table, labels: Mapping[str, Mapping[str, str] | None]
 ) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """For each column packed into `_values`: each row's label number, and the labels.
+    """For each column of `labelled` rows: each row's label number, and the labels.
 
     With a mapping, the last label is the null of unmapped values; without, each value is its own label.
     """
-    numbers, values = number_values(pc.list_flatten(rows["_values"]))
-    for value, label_by_value in zip(numbers.reshape(len(rows), -1).T, labels.values()):
-        if label_by_value is None:
-            yield value, values
-            continue
-        names = pa.array([*dict.fromkeys(label_by_value.values()), None], pa.string())
-        entry = pc.index_in(values, pa.array(label_by_value.keys(), values.type))
-        label_of_value = pc.index_in(pa.array(label_by_value.values(), pa.string()).take(entry), names)
-        yield label_of_value.to_numpy()[value], names
+    for place, label_by_value in enumerate(labels.values()):
+        column = rows[f"_label_{place}"]
+        yield number_values(column) if label_by_value is None else (column.to_numpy(), _names(label_by_value))
 
 
 def tally_wide(rows: pa.Table, keys: Sequence[str], labels: Mapping[str, Mapping[str, str]], weight: str) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from hexastat.functions.expressions import named, quoted
 from hexastat.kernels.batches import regroup
-from hexastat.kernels.tally import tally_long, tally_wide
+from hexastat.kernels.tally import labelled, tally_long, tally_wide
 
 ROWS_PER_TALLY = 250_000
 
@@ -34,7 +34,7 @@ def weighted_crosstab(
     keys, labels = list(keys), dict(labels)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in regroup(batches, ROWS_PER_TALLY):
+        for rows in regroup(labelled(batches, labels), ROWS_PER_TALLY):
             yield from tally_wide(rows, keys, labels, weight).to_batches()
 
     names = [label for label_by_value in labels.values() for label in dict.fromkeys(label_by_value.values())]
@@ -54,7 +54,7 @@ def weighted_counts(
     keys, labels, weights = list(keys), dict(labels), list(weights)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in regroup(batches, ROWS_PER_TALLY):
+        for rows in regroup(labelled(batches, labels), ROWS_PER_TALLY):
             yield from tally_long(rows, keys, labels, weights)
 
     schema = StructType([df.schema[key] for key in keys]).add("variable", "string").add("label", "string")

@@ -1,10 +1,12 @@
 """Per-group operators, also when a group is too large for one task."""
 
 import random
+import tracemalloc
 from collections import Counter
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hexastat.operators.crosstab import weighted_counts, weighted_crosstab
@@ -152,3 +154,30 @@ def test_decimal_weights_are_summed_exactly(spark):
         frame(spark, "answer string, weight decimal(38, 20)", rows), [], {"answer": None}, ["weight"]
     )
     assert rows_of(counts, "label", "weight") == [("x", Decimal("2.5")), ("y", None)]
+
+
+def tally_a_large_task(spark, monkeypatch, operator, weight):
+    """Run an operator's task on 250,000 rows of 60 answers: its tallies, and the most bytes that it held."""
+    labels = {f"q{number}": {"001": f"yes{number}"} for number in range(60)}
+    answers = spark.range(1).selectExpr("1L AS weight", *(f"'001' AS {name}" for name in labels))
+    tasks, held, map_in_arrow = [], [], type(answers).mapInArrow
+    monkeypatch.setattr(type(answers), "mapInArrow", lambda df, *args: tasks.append(args[0]) or map_in_arrow(df, *args))
+    operator(answers.selectExpr("*", "'a' AS area"), ["area"], labels, weight)
+    one = pa.record_batch({"area": ["a"], "weight": [1], "_values": [["001"] * 60]})
+    before = pa.total_allocated_bytes()
+
+    def batches():
+        for _ in range(25):
+            held.append(pa.total_allocated_bytes() - before + tracemalloc.get_traced_memory()[0])
+            yield pa.ipc.read_record_batch(one.take(np.zeros(10_000, dtype=int)).serialize(), one.schema)
+
+    tracemalloc.start()
+    try:
+        return pa.Table.from_batches(tasks[0](batches())), max(held)
+    finally:
+        tracemalloc.stop()
+
+
+def test_answers_do_not_wait_for_their_counts_as_text(spark, monkeypatch):
+    tallies, held = tally_a_large_task(spark, monkeypatch, weighted_counts, ["weight"])
+    assert tallies["weight"].to_pylist() == [250_000] * 60 and held < 40e6

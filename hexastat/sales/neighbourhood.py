@@ -70,9 +70,10 @@ def nearby_prices(sales: DataFrame, k: int = 20, margin: float = 0.0005, tile_si
     step = double_literal(0.99 * margin / (2 * 2**0.5))
     snapped = {axis: F.expr(f"rint({axis} / {step}) * {step}") for axis in VINTAGE_MAP.axes}
     usable = sales.dropna(subset=[*snapped, "prix_m2"]).withColumns(snapped)
-    return with_nearest_others(usable, VINTAGE_MAP, "id_mutation", "prix_m2", k, tile_size).selectExpr(
+    ids = "sort_array(nearest.id_mutation)"
+    return with_nearest_others(usable, VINTAGE_MAP, "id_mutation", "prix_m2", k, tile_size, kept=ids).selectExpr(
         *SALE_KEY,
         "size(nearest) AS nb_voisins",
-        "sort_array(nearest.id_mutation) AS voisins",
+        "nearest AS voisins",
         "nearest_mean AS prix_m2_voisins",
     )

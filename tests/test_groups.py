@@ -181,3 +181,8 @@ def tally_a_large_task(spark, monkeypatch, operator, weight):
 def test_answers_do_not_wait_for_their_counts_as_text(spark, monkeypatch):
     tallies, held = tally_a_large_task(spark, monkeypatch, weighted_counts, ["weight"])
     assert tallies["weight"].to_pylist() == [250_000] * 60 and held < 40e6
+
+
+def test_answers_do_not_wait_for_their_crosstab_as_text(spark, monkeypatch):
+    tallies, held = tally_a_large_task(spark, monkeypatch, weighted_crosstab, "weight")
+    assert tallies["cells"].to_pylist() == [[250_000] * 60] and held < 40e6

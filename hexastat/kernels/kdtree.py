@@ -48,11 +48,15 @@ class KdTree:
         Among points at the same distance, the lowest position wins. Equal queries share one search.
         """
         together, earlier = _by_point(queries)
-        distinct, same = queries.take(together[earlier == 0], axis=1), np.empty_like(together)
-        same[together] = np.cumsum(earlier == 0) - 1
-        parts = np.array_split(distinct, distinct.shape[1] // _QUERIES_AT_ONCE + 1, axis=1)
-        positions, distances = (found.reshape(-1, self.k)[same].ravel() for found in self._search_parts(parts))
-        return positions, distances
+        firsts, same = together[earlier == 0], np.cumsum(earlier == 0) - 1
+        positions, distances = (np.empty((len(together), self.k), dtype=kind) for kind in (np.int32, float))
+        # Each part goes straight to its place, so that the neighbours are held only once.
+        for start in range(0, len(firsts), _QUERIES_AT_ONCE):
+            found = self._search(queries.take(firsts[start : start + _QUERIES_AT_ONCE], axis=1))
+            part = slice(*np.searchsorted(same, [start, start + _QUERIES_AT_ONCE]))
+            for whole, piece in zip((positions, distances), found):
+                whole[together[part]] = piece.reshape(-1, self.k)[same[part] - start]
+        return positions.ravel(), distances.ravel()
 
     def _search_parts(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         positions, distances = zip(*map(self._search, parts))

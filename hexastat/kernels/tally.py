@@ -1,4 +1,4 @@
-"""Sum weights per group and label in one bounded batch of rows."""
+"""Sum weights per group and label, holding a bounded number of rows or of sums."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
@@ -8,6 +8,11 @@ import pyarrow.compute as pc
 
 from hexastat.kernels.batches import number_groups, number_values
 
+_CELLS_PER_BATCH = 100_000
+
+# The known groups are numbered again with each batch, so there must not be many more of them than it has rows.
+_MAX_GROUPS = 50_000
+
 
 def _names(label_by_value: Mapping[str, str]) -> pa.Array:
     return pa.array([*dict.fromkeys(label_by_value.values()), None], pa.string())
@@ -53,21 +58,76 @@ def _numbered_labels(
         yield number_values(column) if label_by_value is None else (column.to_numpy(), _names(label_by_value))
 
 
-def tally_wide(rows: pa.Table, keys: Sequence[str], labels: Mapping[str, Mapping[str, str]], weight: str) -> pa.Table:
-    """One row per group: its keys and `cells`, the summed weight of every label of every column in turn."""
-    group, firsts = number_groups(rows, keys)
-    weights, blocks = rows[weight].to_numpy().astype(np.int64), []
-    for label, names in _numbered_labels(rows, labels):
-        sums = np.zeros((len(firsts), len(names)), dtype=np.int64)
-        np.add.at(sums.ravel(), group * len(names) + label, weights)
-        block = np.ma.array(sums[:, :-1])
-        labelled_rows = np.bincount(group[label < len(names) - 1], minlength=len(firsts))
-        block[labelled_rows == 0] = np.ma.masked
-        blocks.append(block)
-    cells = np.ma.hstack(blocks)
-    offsets = np.arange(len(firsts) + 1, dtype=np.int32) * cells.shape[1]
-    listed = pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))
-    return rows.select(keys).take(firsts).append_column("cells", listed)
+class _RunningSums:
+    """The summed weight of every label of every column, for as many numbered groups as fit in `max_cells`."""
+
+    def __init__(self, labels: Mapping[str, Mapping[str, str]], max_cells: int):
+        widths = [len(_names(label_by_value)) for label_by_value in labels.values()]
+        self.capacity = min(max(max_cells // sum(widths), 1), _MAX_GROUPS)
+        self._groups_per_batch = max(_CELLS_PER_BATCH // sum(widths), 1)
+        self._sums = [np.zeros((0, width), dtype=np.int64) for width in widths]
+        self._has_label = np.zeros((len(widths), 0), dtype=bool)
+
+    def add(self, rows: pa.RecordBatch, group: np.ndarray, weight: str) -> None:
+        """Add `labelled` rows, each to the sums of its `group`."""
+        self._make_room(group.max(initial=0) + 1)
+        weights = rows[weight].to_numpy().astype(np.int64)
+        for place, (sums, has_label) in enumerate(zip(self._sums, self._has_label)):
+            label, width = rows[f"_label_{place}"].to_numpy(), sums.shape[1]
+            np.add.at(sums.ravel(), group * width + label, weights)
+            has_label[group[label < width - 1]] = True
+
+    def drain(self, groups: pa.Table, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        """Give the keys and `cells` of `groups`, which are in the order of their numbers; then start from zero."""
+        for start in range(0, len(groups), self._groups_per_batch):
+            part = slice(start, min(start + self._groups_per_batch, len(groups)))
+            blocks = [sums[part, :-1] for sums in self._sums]
+            cells = np.hstack(blocks)
+            is_null = np.repeat(~self._has_label[:, part].T, [block.shape[1] for block in blocks], axis=1)
+            offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+            listed = pa.ListArray.from_arrays(offsets, pa.array(cells.ravel(), mask=is_null.ravel()))
+            yield pa.record_batch({**{key: groups[key][part].combine_chunks() for key in keys}, "cells": listed})
+        for sums, has_label in zip(self._sums, self._has_label):
+            sums[: len(groups)], has_label[: len(groups)] = 0, False
+
+    def _make_room(self, groups: int) -> None:
+        room = self._has_label.shape[1]
+        if groups > room:
+            more = min(max(groups, room * 5 // 4), self.capacity) - room
+            self._has_label = np.pad(self._has_label, ((0, 0), (0, more)))
+            # One column at a time, so that the sums are never all held twice.
+            for place, sums in enumerate(self._sums):
+                self._sums[place] = np.pad(sums, ((0, more), (0, 0)))
+
+
+def tally_wide(
+    batches: Iterable[pa.RecordBatch],
+    keys: Sequence[str],
+    labels: Mapping[str, Mapping[str, str]],
+    weight: str,
+    max_cells: int,
+) -> Iterator[pa.RecordBatch]:
+    """Rows of a group's keys and `cells`, the summed weight of every label of every column in turn.
+
+    Each batch of `labelled` rows is added to running sums and released. When a new group finds no room among
+    them, they are handed on first, so a group may come more than once.
+    """
+    sums, groups = _RunningSums(labels, max_cells), None
+    for rows in batches:
+        while len(rows):
+            seen = pa.table(rows) if groups is None else pa.concat_tables([groups, pa.table(rows)])
+            known = len(seen) - len(rows)
+            group, firsts = number_groups(seen, keys)
+            # Numbers follow the order of appearance, so the known groups, one row each at the top, keep theirs.
+            group, firsts = np.argsort(np.argsort(firsts))[group], np.sort(firsts)
+            end = firsts[sums.capacity] if len(firsts) > sums.capacity else len(seen)
+            sums.add(rows[: end - known], group[known:end], weight)
+            groups, rows = seen.take(firsts[: sums.capacity]), rows[end - known :]
+            if len(rows):
+                yield from sums.drain(groups, keys)
+                groups = None
+    if groups is not None:
+        yield from sums.drain(groups, keys)
 
 
 def tally_long(

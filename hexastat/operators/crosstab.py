@@ -17,6 +17,9 @@ from hexastat.kernels.tally import labelled, tally_long, tally_wide
 
 ROWS_PER_TALLY = 250_000
 
+# The running sums of a task, one for each group and label, take at most 32 MB.
+CELLS_PER_TALLY = 4_000_000
+
 
 def _packed(df: DataFrame, kept: Iterable[str], counted: Iterable[str]) -> DataFrame:
     # One array converts to Arrow faster than as many separate columns.
@@ -34,8 +37,7 @@ def weighted_crosstab(
     keys, labels = list(keys), dict(labels)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in regroup(labelled(batches, labels), ROWS_PER_TALLY):
-            yield from tally_wide(rows, keys, labels, weight).to_batches()
+        return tally_wide(labelled(batches, labels), keys, labels, weight, CELLS_PER_TALLY)
 
     names = [label for label_by_value in labels.values() for label in dict.fromkeys(label_by_value.values())]
     schema = StructType([df.schema[key] for key in keys]).toNullable().add("cells", ArrayType(LongType()))

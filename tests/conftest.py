@@ -17,11 +17,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Each folder of tests that imports this fixture sets up the same session again, so all must name one folder.
+    shared = tmp_path_factory.getbasetemp() / "shared"
+    shared.mkdir(exist_ok=True)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(shared),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = create_session("local[*]", settings)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hexastat.operators import crosstab
 from hexastat.operators.crosstab import weighted_counts, weighted_crosstab
 from hexastat.operators.quantiles import exact_quantiles
 from hexastat.operators.ranking import central_member, dominant
@@ -186,3 +187,44 @@ def test_answers_do_not_wait_for_their_counts_as_text(spark, monkeypatch):
 def test_answers_do_not_wait_for_their_crosstab_as_text(spark, monkeypatch):
     tallies, held = tally_a_large_task(spark, monkeypatch, weighted_crosstab, "weight")
     assert tallies["cells"].to_pylist() == [[250_000] * 60] and held < 40e6
+
+
+def test_a_crosstab_task_holds_bounded_sums_however_many_groups_it_meets(spark, monkeypatch):
+    areas = 30_000
+    labels = {f"q{number}": {str(code): f"q{number}_{code}" for code in range(9)} for number in range(60)}
+    answers = spark.range(1).selectExpr("id AS area", "1L AS weight", *(f"'0' AS {name}" for name in labels))
+    tasks, held, map_in_arrow = [], [], type(answers).mapInArrow
+    monkeypatch.setattr(type(answers), "mapInArrow", lambda df, *args: tasks.append(args[0]) or map_in_arrow(df, *args))
+    weighted_crosstab(answers, ["area"], labels, "weight")
+    same = {"weight": np.ones(10_000, dtype=np.int64), "_values": pa.array([["0"] * 60] * 10_000)}
+    batches = (pa.record_batch({"area": part % areas, **same}) for part in np.arange(2 * areas).reshape(6, -1))
+    totals, before = np.zeros((areas, 540), dtype=np.int64), pa.total_allocated_bytes()
+
+    tracemalloc.start()
+    try:
+        for tallies in tasks[0](batches):
+            held.append(pa.total_allocated_bytes() - before + tracemalloc.get_traced_memory()[1])
+            np.add.at(totals, tallies["area"].to_numpy(), tallies["cells"].flatten().to_numpy().reshape(-1, 540))
+    finally:
+        tracemalloc.stop()
+    assert (totals == ([2] + [0] * 8) * 60).all()
+    assert max(held) < 60e6
+
+
+@pytest.mark.parametrize("cells", [1, 35, 1000])
+def test_crosstab_does_not_depend_on_how_many_sums_a_task_holds(spark, monkeypatch, cells):
+    monkeypatch.setattr(crosstab, "CELLS_PER_TALLY", cells)
+    session, rng = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    labels = {"first": {"1": "one", "2": "two"}, "second": {"1": "yes"}}
+    places = [(area, tract) for area in ("a", "b", "", None) for tract in (*range(12), None)]
+    rows = [(*rng.choice(places), *rng.choices(["1", "2", "?", None], k=2), rng.randrange(-2, 5)) for _ in range(200)]
+
+    def expected_cells(place):
+        for column, codes in enumerate(labels.values(), start=2):
+            counted = [row for row in rows if row[:2] == place and row[column] in codes]
+            yield from (sum(row[-1] for row in counted if row[column] == code) if counted else None for code in codes)
+
+    answers = frame(session, "area string, tract int, first string, second string, weight bigint", rows).coalesce(1)
+    wide = weighted_crosstab(answers, ["area", "tract"], labels, "weight")
+    assert_rows(rows_of(wide), [(*place, *expected_cells(place)) for place in {row[:2] for row in rows}])

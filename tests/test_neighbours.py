@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -228,3 +229,18 @@ def test_counting_by_patches_equals_trying_every_pair():
     counts, *found = count_in_range(centres, things, sizes, 1.05)
     assert counts.tolist() == np.bincount(counted_centres, sizes[counted_owners], 1500).tolist()
     assert sorted(zip(*found)) == sorted(listed)
+
+
+def test_a_tree_holds_the_neighbours_that_it_finds_only_once():
+    rng = np.random.default_rng(0)
+    points, queries = rng.random((2, 500)), rng.random((2, 200_000)).round(3)
+    tree = KdTree(points, 6)
+    tracemalloc.start()
+    try:
+        positions, distances = (found.reshape(-1, 6)[::97] for found in tree.nearest(queries))
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    squared = ((queries[:, ::97, None] - points[:, None, :]) ** 2).sum(axis=0)
+    assert (positions == np.argsort(squared)[:, :6]).all() and (distances == np.sort(squared)[:, :6]).all()
+    assert held < 32e6
